@@ -1,0 +1,98 @@
+"""Summing up a feature matrix with NumPy inside tasks and merging the small results in a tree."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+import reelcast
+from reelcast.functions.numeric import as_column
+from reelcast.operators.vectors import width_of
+
+# Task code travels with the task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(reelcast)
+
+MAX_DENSE_WIDTH = 1024
+BLOCK_ROWS = 4096
+FAN_IN = 32
+COLLECT_BYTES = 256 << 20
+
+_PARTIALS = "key int, part int, summary binary"
+
+Summary = tuple
+Summarise = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterable[tuple[int, Summary]]]
+Merge = Callable[[Summary, Summary], Summary]
+
+
+class BlockScan:
+    """Repeatable passes over `features`, `label` and an integer group, in dense blocks of rows."""
+
+    def __init__(self, data: DataFrame, group: Column | str):
+        self.width = width_of(data)
+        if self.width > MAX_DENSE_WIDTH:
+            raise ValueError(f"{self.width} features are too many to sum up as a dense matrix")
+        self.rows = data.select(F.unwrap_udt("features"), F.col("label").cast("double"), as_column(group).cast("int"))
+        self.partitions = self.rows.rdd.getNumPartitions()
+
+    def run(self, summarise: Summarise, merge: Merge, n_keys: int) -> dict[int, Summary]:
+        """Merge, per key, all that `summarise(features, labels, groups)` yields for the blocks.
+
+        A summary holds about `width` squared numbers and there are at most `n_keys` of them. Tasks
+        merge them further until what is left is small enough to collect.
+        """
+        width = self.width
+
+        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = (pair for block in _blocks(batches, width) for pair in summarise(*block))
+            for key, summary in _merged(found, merge).items():
+                yield _packed(key, TaskContext.get().partitionId(), summary)
+
+        def merge_group(partials: pa.Table) -> pa.Table:
+            rows = partials.to_pylist()
+            ((key, summary),) = _merged(((row["key"], pickle.loads(row["summary"])) for row in rows), merge).items()
+            return pa.Table.from_batches([_packed(key, rows[0]["part"], summary)])
+
+        partials, parts = self.rows.mapInArrow(summarise_partition, _PARTIALS), self.partitions
+        while parts > 1 and (parts > FAN_IN**2 or parts * n_keys * 8 * (width + 2) ** 2 > COLLECT_BYTES):
+            parts = math.ceil(parts / FAN_IN)
+            regrouped = partials.withColumn("part", F.col("part") % parts).groupBy("key", "part")
+            partials = regrouped.applyInArrow(merge_group, _PARTIALS)
+        ordered = sorted(partials.collect(), key=lambda row: row.part)
+        return _merged(((row.key, pickle.loads(row.summary)) for row in ordered), merge)
+
+
+def _merged(summaries: Iterable[tuple[int, Summary]], merge: Merge) -> dict[int, Summary]:
+    totals: dict[int, Summary] = {}
+    for key, summary in summaries:
+        totals[key] = merge(totals[key], summary) if key in totals else summary
+    return totals
+
+
+def _packed(key: int, part: int, summary: Summary) -> pa.RecordBatch:
+    columns = [pa.array([key], pa.int32()), pa.array([part], pa.int32()), pa.array([pickle.dumps(summary)])]
+    return pa.record_batch(columns, ["key", "part", "summary"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            vectors, labels, groups = batch.slice(start, BLOCK_ROWS).columns
+            yield _dense(vectors, width), labels.to_numpy(), groups.to_numpy()
+
+
+def _dense(vectors: pa.StructArray, width: int) -> np.ndarray:
+    """Unpack a mix of sparse vectors, which have `indices`, and dense ones, which don't."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    lengths = values.value_lengths().to_numpy()
+    columns = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    columns[np.repeat(indices.is_valid().to_numpy(zero_copy_only=False), lengths)] = indices.flatten().to_numpy()
+    block = np.zeros((len(vectors), width))
+    block[np.repeat(np.arange(len(vectors)), lengths), columns] = values.flatten().to_numpy()
+    return block
