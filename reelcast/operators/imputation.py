@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import constant, finite
-from reelcast.operators.joins import lookup
-from reelcast.runtime import checkpoint
 
-SHORT_TEXT_BYTES = 128
+SORT_KEY_LENGTH = 80
 
 
 def finite_or_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,19 +28,23 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | Non
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """The commonest text of each column; ties go to the lowest by code point.
+    """The commonest whole text of each column; ties go to the lowest by code point.
 
-    Long cells are counted by a 128-bit digest, so they never enter a shuffle. Only if one of them
-    wins or ties is the column read a second time, to find its text.
+    Long cells would make a huge shuffle, so cells are counted by a 128-bit digest of the whole text
+    plus a short sort key. Only if the leader is longer than its key is the column read again, to
+    count the texts under that one key in full.
     """
     if not columns:
         return {}
-    counts = _cells(df, columns).groupBy("column_name", "short", "digest").count()
-    # Null sorts first, so `short` is null exactly when a long cell is among the commonest.
-    leaders = dict(counts.groupBy("column_name").agg(F.min(F.struct(F.negate("count"), "short"))).collect())
-    modes = {name: leaders[name].short if name in leaders else None for name in columns}
-    undecided = {name: -leader[0] for name, leader in leaders.items() if leader.short is None}
-    return modes | (_lowest_with_count(df, undecided) if undecided else {})
+    sort_key = F.substring("text", 1, SORT_KEY_LENGTH)
+    digested = _cells(df, columns).groupBy("column_name", sort_key.alias("text"), *_digest("text"))
+    leaders = _commonest(digested.count())
+    longer = {name: key for name, key in leaders.items() if len(key) == SORT_KEY_LENGTH}
+    if longer:
+        leading_key = constant(longer, "map<string,string>")[F.col("column_name")]
+        contenders = _cells(df, list(longer)).where(sort_key == leading_key)
+        leaders |= _commonest(contenders.groupBy("column_name", "text").count())
+    return {name: leaders.get(name) for name in columns}
 
 
 def fill(df: DataFrame, values: Mapping[str, Any], count_as: str | None = None) -> DataFrame:
@@ -55,19 +57,13 @@ def fill(df: DataFrame, values: Mapping[str, Any], count_as: str | None = None)
 
 
 def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = df.unpivot([], list(columns), "column_name", "text").dropna()
-    is_short = F.octet_length("text") <= SHORT_TEXT_BYTES
-    digest = F.struct(F.xxhash64("text").alias("first"), F.xxhash64(F.lit(1), "text").alias("second"))
-    return cells.withColumns({"short": F.when(is_short, F.col("text")), "digest": digest})
-
-
-def _lowest_with_count(df: DataFrame, top_counts: Mapping[str, int]) -> dict[str, str]:
-    """Each column's lowest text among those that occur `top_counts[column]` times."""
-    cells = _cells(df, list(top_counts))
-    top = constant(dict(top_counts), "map<string,bigint>")[F.col("column_name")]
-    keys = ["column_name", "digest"]
-    repeated = cells.where(top > 1)
-    tied = checkpoint(repeated.groupBy(*keys).count().where(F.col("count") == top).select(*keys))
-    # Too many ties to broadcast means that each is rare, so this join has no hot key to spread.
-    candidates = lookup(repeated, tied, keys, spread_by=keys, how="semi").unionByName(cells.where(top == 1))
-    return dict(candidates.groupBy("column_name").agg(F.min("text")).collect())
+    return df.unpivot([], list(columns), "column_name", "text").dropna()
+
+
+def _digest(text: str) -> list[Column]:
+    return [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
+
+
+def _commonest(counts: DataFrame) -> dict[str, str]:
+    leader = F.min(F.struct(F.negate("count"), "text"))["text"]
+    return dict(counts.groupBy("column_name").agg(leader).collect())

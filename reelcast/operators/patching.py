@@ -41,7 +41,8 @@ def patch_values(rows: DataFrame, winners: DataFrame, key: str, fields: Sequence
     )
     patched = {field: F.coalesce(F.try_element_at("fixes", F.lit(field))["new_value"], field) for field in fields}
     joined = lookup(rows, winners, [key], spread_by=[key], how=how)
-    return joined.withColumns({**patched, "applied": F.coalesce(applied, F.array())}).select(*rows.columns, "applied")
+    logged = joined.withColumn("applied", F.coalesce(applied, F.array()))
+    return logged.withColumns(patched).select(*rows.columns, "applied")
 
 
 def rejected_fixes(fixes: DataFrame, rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

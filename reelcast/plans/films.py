@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,11 +73,15 @@ class Ratings:
 
     def __init__(self, spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS):
         self._versions = rating_versions(spark, data_dir, splits)
-        agreed = agreed_rows(self._versions, RATING_KEY, RATING_MEASURES).withColumn("matched", F.lit(True))
-        self._agreed = SideTable(checkpoint(agreed), RATING_KEY)
+        self._agreed: SideTable | None = None
+        self._first_use = threading.Lock()
 
     def join_to(self, films: DataFrame) -> DataFrame:
         """Add the three measures and `matched` without losing or multiplying a film."""
+        with self._first_use:
+            if self._agreed is None:
+                agreed = agreed_rows(self._versions, RATING_KEY, RATING_MEASURES).withColumn("matched", F.lit(True))
+                self._agreed = SideTable(checkpoint(agreed), RATING_KEY)
         return self._agreed.join_to(films, spread_by=["id"]).fillna(False, ["matched"])
 
     def quarantine(self, workspace: Workspace) -> None:

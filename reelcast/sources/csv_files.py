@@ -102,7 +102,9 @@ def _decoded() -> Column:
 
 def _cells(record: Column) -> Column:
     def unquote(cell: Column) -> Column:
-        return F.when(cell.startswith('"'), F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")).otherwise(cell)
+        # A doubled quote stands for one; a single one closes the quoting, and what follows is literal.
+        unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), '(?s)"("|.*+)', "$1")
+        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
 
