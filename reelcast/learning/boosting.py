@@ -108,6 +108,14 @@ class Booster:
         return estimator.fit(data)
 
 
+# The three kinds of booster before any tuning.
+PRESETS = {
+    "boost_a": Booster(learning_rate=0.1, n_trees=100, max_depth=5, min_leaf_rows=20),
+    "boost_b": Booster(learning_rate=0.1, n_trees=100, max_depth=3, min_leaf_rows=1),
+    "boost_c": Booster(learning_rate=0.03, n_trees=1000, max_depth=6, min_leaf_rows=1),
+}
+
+
 def set_aside(seed: int) -> Column:
     """True for the rows that decide when to stop early."""
     return F.pmod(random_draw("id", "stopping", seed), F.lit(STOPPING_ONE_IN)) == 0

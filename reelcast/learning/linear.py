@@ -138,7 +138,11 @@ def lasso_validator(data: DataFrame, k: int) -> Callable[[Mapping[str, Any]], li
 
 
 def penalised_minimum(
-    curvature: np.ndarray, pull: np.ndarray, penalties: np.ndarray, positive: bool = False, start: np.ndarray | None = None
+    curvature: np.ndarray,
+    pull: np.ndarray,
+    penalties: np.ndarray,
+    positive: bool = False,
+    start: np.ndarray | None = None,
 ) -> np.ndarray:
     """Minimise `w.curvature.w / 2 - pull.w + penalties.|w|` by Lawson and Hanson's active set method.
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from reelcast.learning.linear import penalised_minimum
 from reelcast.learning.summaries import MAX_DENSE_WIDTH, BlockScan
+from reelcast.learning.validation import map_fits
 from reelcast.operators.ranking import roc_auc
 from reelcast.operators.vectors import dot, dot_by, width_of
-from reelcast.runtime import map_concurrently
 
 # 1 to 300 features, and 100 inverse penalty strengths from 1e-3 to 1e5.
 ELIMINATION_SPACE = {
@@ -33,8 +33,7 @@ ELIMINATION_SPACE = {
 }
 
 WEIGHT_TIE = 1e-6
-MAX_PASSES = 100
-_SETTLED = 1e-7
+MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -47,6 +46,7 @@ class Logistic:
     balanced: bool = False  # Weigh rows so that both classes count equally.
     features: tuple[int, ...] | None = None  # Use only these positions of the vector.
     left_out: int | None = None  # Don't fit on this fold.
+    tolerance: float = 1e-7  # Stop once a step gains about this little summed loss.
 
     def __post_init__(self):
         if self.penalty not in ("l1", "l2"):
@@ -94,7 +94,7 @@ class LogisticFitter:
     def fit(self, learners: Sequence[Logistic], start: LogisticModel | None = None) -> list[LogisticModel]:
         """Fit all learners in shared passes. `start` is a similar fit on at least the same features."""
         if self._scan is None:
-            return map_concurrently(self.data.sparkSession, self._fit_iteratively, learners)
+            return map_fits(self.data, self._fit_iteratively, learners)
         descents = [_Descent(learner, self._row_weights(learner), self.width, start) for learner in learners]
         for _ in range(MAX_PASSES):
             moving = [descent for descent in descents if not descent.settled]
@@ -186,7 +186,7 @@ class _Descent:
         self.surroundings[1][self.columns] = curvature @ self.point - slope
         self.objective, self.accepted, self.point = objective, self.point, self._local_minimum()
         step = self.point - self.accepted
-        self.settled = step @ curvature @ step + self.l2 @ step**2 < _SETTLED
+        self.settled = step @ curvature @ step + self.l2 @ step**2 < self.learner.tolerance
 
     def model(self) -> LogisticModel:
         """The model at the current point."""
@@ -209,9 +209,11 @@ def _block_derivatives(
         margin = chosen @ point
         softplus = np.logaddexp(0.0, margin)
         chance = np.exp(margin - softplus)
-        # The floor bounds the step where the model is almost certain.
-        stretched = chosen * np.sqrt(weight * np.maximum(chance * (1 - chance), 1e-12))[:, None]
-        yield at, (weight @ (softplus - labels * margin), (weight * (chance - labels)) @ chosen, stretched.T @ stretched)
+        miss = chance - labels
+        # The loss doesn't bend where the model is sure but wrong, so such rows would cause wild steps.
+        bend = np.where(np.abs(miss) > 0.998, 0.05, chance * (1 - chance) + 1e-12)
+        stretched = chosen * np.sqrt(weight * bend)[:, None]
+        yield at, (weight @ (softplus - labels * margin), (weight * miss) @ chosen, stretched.T @ stretched)
 
 
 def _added(first: tuple, second: tuple) -> tuple:

@@ -73,7 +73,8 @@ def propose(space: Space, history: Sequence[Trial], taken: Sequence[Settings], r
     ]
 
     def promise(settings: Settings) -> tuple[bool, float]:
-        return settings not in taken, math.prod(good[name][value] / rest[name][value] for name, value in settings.items())
+        odds = math.prod(good[name][value] / rest[name][value] for name, value in settings.items())
+        return settings not in taken, odds
 
     return max(draws, key=promise)
 
@@ -124,8 +125,8 @@ class Search:
 
     def _finish(self, trials: list[Trial]) -> list[Trial]:
         rows = [
-            (trial.number, {name: json.dumps(value) for name, value in trial.settings.items()}, trial.fold_losses, trial.loss)
-            for trial in trials
+            (t.number, {name: json.dumps(value) for name, value in t.settings.items()}, t.fold_losses, t.loss)
+            for t in trials
         ]
         schema = "trial int, settings map<string,string>, fold_losses array<double>, loss double"
         self.workspace.write("trials", local_table(self.workspace.spark, rows, schema))

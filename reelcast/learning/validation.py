@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from reelcast.runtime import checkpoint, map_concurrently
 
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 250_000
+MAX_FITS_AT_ONCE = 16
 
 
 class Scorer(Protocol):
@@ -30,7 +31,7 @@ class Learner(Protocol):
         """Learn `label` from `features`."""
 
 
-def training_table(data: DataFrame, key: str = "id") -> DataFrame:
+def training_table(data: DataFrame, key: str = "id", allow_empty: bool = False) -> DataFrame:
     """Lay labelled rows out for many passes.
 
     Tasks get enough rows to outweigh their overhead and few enough to fit in memory. The layout
@@ -38,13 +39,24 @@ def training_table(data: DataFrame, key: str = "id") -> DataFrame:
     the checkpoint spares every fit the lineage of the features.
     """
     rows = data.count()
-    if not rows:
+    if not rows and not allow_empty:
         raise ValueError("there are no labelled rows to fit on")
     cores = data.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+    tasks = max(1, min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
     return checkpoint(data.repartition(tasks, key).sortWithinPartitions(key))
 
 
+def map_fits(data: DataFrame, fit: Callable, items: Iterable) -> list:
+    """Run one fit on `data` per item, as many at a time as it takes to keep the cores busy.
+
+    Every MLlib fit caches its own copy of the rows, so a table that fills the cluster by itself
+    gets its fits one after another.
+    """
+    spark = data.sparkSession
+    room = 2 * spark.sparkContext.defaultParallelism // max(1, data.rdd.getNumPartitions())
+    return map_concurrently(spark, fit, items, at_once=min(max(room, 1), MAX_FITS_AT_ONCE))
+
+
 def with_predictions(df: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """Add one named column per model. This is a projection: no join or shuffle."""
     for name, model in models.items():
@@ -63,8 +75,8 @@ def fold_sides(data: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_folds(learner: Learner, data: DataFrame, k: int) -> list[Scorer]:
-    """For each fold, a model fitted on the other folds. The fits run side by side."""
-    return map_concurrently(data.sparkSession, lambda fold: learner.fit(fold_sides(data, fold)[0]), range(k))
+    """For each fold, a model fitted on the other folds."""
+    return map_fits(data, lambda fold: learner.fit(fold_sides(data, fold)[0]), range(k))
 
 
 def cross_validate(learner: Learner, data: DataFrame, k: int) -> list[float]:
@@ -74,4 +86,4 @@ def cross_validate(learner: Learner, data: DataFrame, k: int) -> list[float]:
         fitted, held_out = fold_sides(data, fold)
         return mean_squared_error(learner.fit(fitted), held_out)
 
-    return [loss for loss in map_concurrently(data.sparkSession, held_out_error, range(k)) if loss is not None]
+    return [loss for loss in map_fits(data, held_out_error, range(k)) if loss is not None]

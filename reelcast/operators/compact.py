@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import finite
+from reelcast.functions.records import RecordList
 from reelcast.functions.text import indicator_names
 from reelcast.operators.imputation import column_means, fill
 from reelcast.operators.lists import pluck
@@ -25,7 +26,7 @@ class CompactEncoder:
 
     means: dict[str, float]
     flags: Sequence[str]
-    item_keys: Mapping[str, str]
+    lists: Sequence[RecordList]
     items: Sequence[str]
 
     @classmethod
@@ -34,19 +35,24 @@ class CompactEncoder:
         rows: DataFrame,
         fitted: DataFrame,
         measures: Sequence[str],
-        flags: Sequence[str],
-        item_keys: Mapping[str, str],
+        flags: Sequence[str] = (),
+        lists: Sequence[RecordList] = (),
     ) -> CompactEncoder:
         """Learn the means from all `rows`, and the items from those that a model will be `fitted` on."""
 
         def find_items() -> list[str]:
-            seen = _with_indicators(fitted, item_keys).select(F.explode_outer("indicators")).distinct()
+            seen = _with_indicators(fitted, lists).select(F.explode_outer("indicators")).distinct()
             return sorted(row[0] for row in collect_at_most(seen, MAX_NAMED_FEATURES, "distinct items") if row[0])
 
         means, items = concurrently(
-            rows.sparkSession, lambda: column_means(_valid(rows, measures), measures), find_items if item_keys else list
+            rows.sparkSession, lambda: column_means(_valid(rows, measures), measures), find_items if lists else list
         )
-        return cls({name: mean or 0.0 for name, mean in means.items()}, list(flags), dict(item_keys), items)
+        return cls({name: mean or 0.0 for name, mean in means.items()}, list(flags), list(lists), items)
+
+    @classmethod
+    def from_document(cls, document: dict) -> CompactEncoder:
+        """Rebuild an encoder that was saved as a dict."""
+        return cls(**document | {"lists": [RecordList(**source) for source in document["lists"]]})
 
     @property
     def names(self) -> list[str]:
@@ -58,7 +64,7 @@ class CompactEncoder:
         numbers = {name: F.log1p(name) for name in self.means} | {name: F.isnotnull(name) for name in self.flags}
         prepared = fill(_valid(df, list(self.means)), self.means).withColumns(numbers)
         if self.items:
-            prepared = _with_indicators(prepared, self.item_keys)
+            prepared = _with_indicators(prepared, self.lists)
         return assemble(prepared, list(numbers), self.items).select(*keep, "features")
 
 
@@ -66,5 +72,5 @@ def _valid(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.when(F.col(name) >= 0, finite(name)) for name in measures})
 
 
-def _with_indicators(df: DataFrame, item_keys: Mapping[str, str]) -> DataFrame:
-    return pluck(df, item_keys).withColumn("indicators", indicator_names(list(item_keys)))
+def _with_indicators(df: DataFrame, lists: Sequence[RecordList]) -> DataFrame:
+    return pluck(df, lists).withColumn("indicators", indicator_names([source.column for source in lists]))

@@ -49,7 +49,8 @@ def densities(df: DataFrame, column: str, points: int = 100) -> DataFrame:
         if low < high:
             bandwidth = deviation * n**-0.2
             grids.append((transform, n, bandwidth, low - 3 * bandwidth, (high - low + 6 * bandwidth) / (points - 1)))
-    layout = local_table(df.sparkSession, grids, "transform string, n bigint, bandwidth double, start double, step double")
+    schema = "transform string, n bigint, bandwidth double, start double, step double"
+    layout = local_table(df.sparkSession, grids, schema)
 
     on_grid = (
         _transformed(_value_counts(df, column))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,11 @@ class Matrix:
     rows: DataFrame
     names: list[str]
 
+    def as_columns(self, *keep: str) -> DataFrame:
+        """Wide form: the `keep` columns, then one column per feature under its own name."""
+        dense = self.rows.select(*keep, vector_to_array(F.col("features")).alias("dense"))
+        return dense.selectExpr(*keep, *[f"dense[{at}]" for at in range(len(self.names))]).toDF(*keep, *self.names)
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -88,7 +94,8 @@ class FeatureTable:
         """Long form: `(*keys, feature, value)` for every nonzero feature."""
         names = F.concat(constant(self.numbers, "array<string>"), "indicators")
         values = F.concat(F.array(*self.numbers), F.array_repeat(F.lit(1.0), F.size("indicators")))
-        return self.rows.select(*keys, F.inline(F.arrays_zip(names, values)).alias("feature", "value")).where("value != 0")
+        pairs = F.inline(F.arrays_zip(names, values)).alias("feature", "value")
+        return self.rows.select(*keys, pairs).where("value != 0")
 
     def matrix(self) -> Matrix:
         """Vector form for learners: the numbers, then the indicators."""
@@ -107,7 +114,9 @@ class FeatureTable:
         """Store the rows, by `split` if they have one, with the feature names; return them reloaded."""
         by_split = [name for name in self.carried if name == "split"]
         concurrently(
-            workspace.spark, lambda: workspace.write("rows", self.rows, *by_split), lambda: self.vocabulary.save(workspace)
+            workspace.spark,
+            lambda: workspace.write("rows", self.rows, *by_split),
+            lambda: self.vocabulary.save(workspace),
         )
         workspace.save("number_names", self.numbers)
         return self.load(workspace)

@@ -8,40 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import constant
-from reelcast.functions.records import record_values, typed_records
+from reelcast.functions.records import RecordList, record_values, typed_records
 from reelcast.operators.ordering import top_per_group
+from reelcast.operators.table import explode_counted
 
 DISTINCT_SKETCH_BITS = 16
 
 
-def parse_records(df: DataFrame, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Turn list text into arrays of structs, given each column's keys and SQL types.
+def parse_records(df: DataFrame, lists: Sequence[RecordList]) -> DataFrame:
+    """Turn list text into arrays of structs with each column's declared fields.
 
     Null and broken cells become null; the added map `broken` keeps the text of the broken ones.
     """
-    parsed = df.withColumn("_values", record_values({column: list(keys) for column, keys in fields.items()}))
-    records = {column: typed_records(F.get("_values", at), keys) for at, (column, keys) in enumerate(fields.items())}
-    unparsed = F.zip_with(F.array(*fields), "_values", lambda text, values: F.when(values.isNull(), text))
-    broken = F.map_filter(F.map_from_arrays(F.lit(list(fields)), unparsed), lambda _, text: text.isNotNull())
+    names = [source.column for source in lists]
+    records = {source.column: typed_records(F.get("_values", at), source.fields) for at, source in enumerate(lists)}
+    unparsed = F.zip_with(F.array(*names), "_values", lambda text, values: F.when(values.isNull(), text))
+    broken = F.map_filter(F.map_from_arrays(F.lit(names), unparsed), lambda _, text: text.isNotNull())
+    parsed = df.withColumn("_values", record_values(lists, all_fields=True))
     return parsed.withColumns({**records, "broken": broken}).drop("_values")
 
 
-def pluck(df: DataFrame, item_keys: Mapping[str, str]) -> DataFrame:
+def pluck(df: DataFrame, lists: Sequence[RecordList]) -> DataFrame:
     """Replace list text by an array with one entry per record: its item, or null if it has none.
 
-    `item_keys` names the key that holds each column's item. Null and broken cells become null.
+    Null and broken cells become null.
     """
-    if not item_keys:
+    if not lists:
         return df
-    parsed = df.withColumn("_values", record_values({column: [key] for column, key in item_keys.items()}))
-    return parsed.withColumns({column: F.get("_values", at) for at, column in enumerate(item_keys)}).drop("_values")
+    parsed = df.withColumn("_values", record_values(lists))
+    return parsed.withColumns({source.column: F.get("_values", at) for at, source in enumerate(lists)}).drop("_values")
 
 
-def list_cells(df: DataFrame, item_keys: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+def list_cells(df: DataFrame, lists: Sequence[RecordList], keep: Sequence[str] = ()) -> DataFrame:
     """`pluck` in long form: one row per input row and `column_name`, with the array in `entries`."""
-    values = record_values({column: [key] for column, key in item_keys.items()})
-    by_column = F.map_from_arrays(constant(list(item_keys), "array<string>"), values)
-    return df.select(*keep, F.explode(by_column).alias("column_name", "entries"))
+    names = constant([source.column for source in lists], "array<string>")
+    return df.select(*keep, F.explode(F.map_from_arrays(names, record_values(lists))).alias("column_name", "entries"))
 
 
 def occurrences(cells: DataFrame, once_per_cell: bool = False) -> DataFrame:
@@ -57,13 +58,8 @@ def item_counts(cells: DataFrame) -> DataFrame:
 
 def item_frequencies(cells: DataFrame) -> DataFrame:
     """`n_occurrences` and the number of rows, `n_rows`, per column and item, in a single shuffle."""
-    ordered = cells.withColumn("entries", F.sort_array(F.array_compact("entries")))
-    marked = F.expr("transform(entries, (item, at) -> struct(item, not item <=> get(entries, at - 1) as is_first))")
-    return (
-        ordered.select("column_name", F.inline(marked).alias("item", "is_first"))
-        .groupBy("column_name", "item")
-        .agg(F.count("*").alias("n_occurrences"), F.count_if("is_first").alias("n_rows"))
-    )
+    items = explode_counted(cells, "entries", ["column_name"], "item").groupBy("column_name", "item")
+    return items.agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_rows"))
 
 
 def top_items(counts: DataFrame, limits: Mapping[str, int]) -> DataFrame:

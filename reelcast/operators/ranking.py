@@ -27,4 +27,4 @@ def roc_auc(df: DataFrame, group: str, is_positive: Column, score: str) -> DataF
             F.expr("sum(positives * (before + negatives / 2))").alias("wins"),
         )
     )
-    return totals.selectExpr(group, "n_positive", "n_negative", "try_divide(wins, double(n_positive) * n_negative) as auc")
+    return totals.withColumn("auc", F.expr("try_divide(wins, double(n_positive) * n_negative)")).drop("wins")

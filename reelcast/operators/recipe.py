@@ -15,11 +15,12 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, Literal
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelcast.functions.dates import date_parts, mixed_date, month_first_date, year_as_written
 from reelcast.functions.numeric import TRANSFORMS, constant
+from reelcast.functions.records import RecordList
 from reelcast.functions.text import (
     char_count,
     indicator_name,
@@ -45,11 +46,9 @@ def unchanged(df: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ListFeatures:
-    """What to make of one list column."""
+class ListFeatures(RecordList):
+    """A list column and what to make of it."""
 
-    column: str
-    item_key: str
     top: int | None = None  # Indicators for this many of the commonest items; None for all of them.
     count_as: str | None = None  # The name of a feature that counts the records.
 
@@ -91,13 +90,16 @@ class FeatureRecipe(Estimator):
         """Fit on `df` and encode it. `store` keeps the unscaled table and returns it as stored."""
         fills = _fill_values(df, enrich, self.recipe)
         unscaled = store(_derive(df, enrich, self.recipe, fills))
-        n_rows = unscaled.count()
-        ranges, top, (seen, universal) = concurrently(
+        held = unscaled.select(F.explode("indicators").alias("feature")).groupBy("feature").count()
+        n_rows, ranges, leaders, first_held = concurrently(
             df.sparkSession,
+            unscaled.count,
             lambda: column_ranges(unscaled, _number_names(unscaled, self.recipe)),
-            lambda: _top_indicators(unscaled, self.recipe, n_rows),
-            lambda: _seen_indicators(unscaled, n_rows),
+            lambda: _leading_contenders(unscaled, self.recipe),
+            held.limit(MAX_LISTED_NAMES + 1).collect,
         )
+        top = [row.item for row in leaders if row.n_occurrences < n_rows or _some_row_lacks(unscaled, row.item)]
+        seen, universal = _seen_indicators(held, dict(first_held), n_rows)
         varying = {name: (low, high) for name, (low, high) in ranges.items() if low != high}
         fitted = FittedRecipe(self.recipe, fills, varying, _extended(seen, top))
         # These rows hold no unseen name, so even a huge vocabulary needs no join.
@@ -148,10 +150,17 @@ class FittedRecipe(Model):
         return cls(recipe, saved["fills"], saved["ranges"], Vocabulary.load(workspace))
 
 
+def unscaled_numbers(df: DataFrame, recipe: Recipe, enrich: Step = unchanged) -> DataFrame:
+    """A recipe's numeric features after filling and logging but before scaling, for profiling."""
+    derived = _derive(df, enrich, recipe, _fill_values(df, enrich, recipe))
+    return derived.select(*_number_names(derived, recipe))
+
+
 def unusable_rows(unscaled: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of an unscaled table with a broken list, an invalid date or an undefined number."""
     undefined = failed_checks({name: F.isnull(name) for name in _number_names(unscaled, recipe)})
-    return unscaled.select(*recipe.keys, F.concat("unreadable", undefined).alias("problems")).where("size(problems) > 0")
+    problems = F.concat("unreadable", undefined).alias("problems")
+    return unscaled.select(*recipe.keys, problems).where("size(problems) > 0")
 
 
 def _fill_values(df: DataFrame, enrich: Step, recipe: Recipe) -> dict[str, Any]:
@@ -166,7 +175,7 @@ def _derive(df: DataFrame, enrich: Step, recipe: Recipe, fills: dict[str, Any])
     """The unscaled table: numbers, `indicators`, `contenders` for top items, and `unreadable` cells."""
     means = {name: fills[name] for name in recipe.measures}
     texts_filled = fill(spread(df, recipe.keys), {name: text for name, text in fills.items() if name not in means})
-    parsed = pluck(texts_filled, {entry.column: entry.item_key for entry in recipe.lists})
+    parsed = pluck(texts_filled, recipe.lists)
     unreadable = {entry.column: F.isnull(entry.column) for entry in recipe.lists}
     if recipe.date:
         parse = mixed_date if recipe.date_features == "mixed_calendar" else month_first_date
@@ -216,25 +225,26 @@ def _number_names(unscaled: DataFrame, recipe: Recipe) -> list[str]:
     return [name for name in unscaled.columns if name not in others]
 
 
-def _seen_indicators(unscaled: DataFrame, n_rows: int) -> tuple[Vocabulary, list[str]]:
-    """The names that some rows hold, and those that all do, of which there is at most a row's worth."""
-    counts = unscaled.select(F.explode("indicators").alias("feature")).groupBy("feature").count()
-    few = dict(counts.limit(MAX_LISTED_NAMES + 1).collect())
-    if len(few) <= MAX_LISTED_NAMES:
-        universal = [name for name, count in few.items() if count == n_rows]
-        return Vocabulary.of(unscaled.sparkSession, few.keys() - universal), universal
+def _seen_indicators(counts: DataFrame, first: dict[str, int], n_rows: int) -> tuple[Vocabulary, list[str]]:
+    """The names that some rows hold, and those that all do, of which there is at most a row's worth.
+
+    If the `first` rows of `counts` turned out to be all of them, the table isn't needed again.
+    """
+    if len(first) <= MAX_LISTED_NAMES:
+        universal = [name for name, count in first.items() if count == n_rows]
+        return Vocabulary.of(counts.sparkSession, first.keys() - universal), universal
     counts = checkpoint(counts)
     universal = [row.feature for row in counts.where(F.col("count") == n_rows).collect()]
     return Vocabulary(counts.where(F.col("count") < n_rows).select("feature")), universal
 
 
-def _top_indicators(unscaled: DataFrame, recipe: Recipe, n_rows: int) -> list[str]:
+def _leading_contenders(unscaled: DataFrame, recipe: Recipe) -> list[Row]:
     limits = {entry.column: entry.top for entry in recipe.lists if entry.top}
     if not limits:
         return []
-    counts = unscaled.select(F.explode("contenders").alias("item")).groupBy("item").agg(F.count("*").alias("n_occurrences"))
-    top = top_items(counts.withColumn("column_name", F.substring_index("item", "=", 1)), limits).collect()
-    return [row.item for row in top if row.n_occurrences < n_rows or _some_row_lacks(unscaled, row.item)]
+    names = unscaled.select(F.explode("contenders").alias("item"))
+    counts = names.groupBy("item").agg(F.count("*").alias("n_occurrences"))
+    return top_items(counts.withColumn("column_name", F.substring_index("item", "=", 1)), limits).collect()
 
 
 def _some_row_lacks(unscaled: DataFrame, name: str) -> bool:

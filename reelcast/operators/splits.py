@@ -57,7 +57,7 @@ def stratified_folds(df: DataFrame, stratum: str, k: int, seed: int = SEED, key:
     for row in ordered.rows.where(F.array_contains(starts[F.col("stratum")], F.col("position"))).collect():
         cuts[row.stratum].append(row.value)
     # Each stratum deals its spare rows to the folds after those that the last one served.
-    first_fold = {group: before % k for group, before in zip(sizes, accumulate(sizes.values(), initial=0), strict=False)}
+    first_fold = dict(zip(sizes, (before % k for before in accumulate(sizes.values(), initial=0)), strict=False))
     run = _cuts_reached(constant(cuts, "map<string,array<bigint>>")[name], draw)
     return (run + constant(first_fold, "map<string,int>")[name]) % k
 

@@ -28,6 +28,16 @@ def melt(
     return wide.unpivot(list(keep), list(values), name, "value")
 
 
+def explode_counted(df: DataFrame, values: Column | str, keep: Sequence[str], name: str) -> DataFrame:
+    """One row per distinct non-null element of an array, with its `count` there. Nothing is shuffled."""
+    ordered = df.select(*keep, F.sort_array(values).alias("ordered"))
+    # A run starts wherever an element differs from the one before; the last start is the array's end.
+    changes = "filter(sequence(0, array_size(ordered)), at -> not get(ordered, at) <=> get(ordered, at - 1))"
+    runs = ordered.withColumn("starts", F.expr(changes)).selectExpr("*", "posexplode_outer(starts) as (run, start)")
+    counted = runs.selectExpr(*keep, f"get(ordered, start) as `{name}`", "get(starts, run + 1) - start as count")
+    return counted.dropna(subset=[name])
+
+
 def with_blank_row(df: DataFrame) -> DataFrame:
     """Add one row of nulls, so that a report per melted column lists them all even without data."""
     return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from reelcast.operators import profiling
 from reelcast.operators.imputation import column_means, column_modes, fill, finite_or_null
 from reelcast.operators.lists import pluck
 from reelcast.operators.table import feature_columns, rows_with_nulls
-from reelcast.plans.films import ITEM_KEYS, KEYS, MEASURES, RATING_MEASURES, Ratings, read_films
+from reelcast.plans.films import KEYS, LIST_NAMES, LISTS, MEASURES, RATING_MEASURES, Ratings, read_films
 from reelcast.runtime import spread
 
 MODE_FILLED = (
@@ -62,8 +62,8 @@ def impute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def films_still_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the films that filling can't save: a broken list, an invalid date or an undefined logarithm."""
     films = read_films(spark, data_dir)
-    filled = fill(spread(films), column_modes(films, ["release_date", *ITEM_KEYS]))
+    filled = fill(spread(films), column_modes(films, ["release_date", *LIST_NAMES]))
     # A missing measure will take the mean, so only a number outside the logarithm's domain is a problem.
     cleaned = {name: F.log1p(F.coalesce(finite(name), F.lit(0.0))) for name in ("budget", "popularity")}
     cleaned["release_date"] = month_first_date("release_date")
-    return rows_with_nulls(pluck(filled, ITEM_KEYS).withColumns(cleaned), KEYS, [*cleaned, *ITEM_KEYS])
+    return rows_with_nulls(pluck(filled, LISTS).withColumns(cleaned), KEYS, [*cleaned, *LIST_NAMES])

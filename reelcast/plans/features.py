@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.ml.feature import VectorSlicer
@@ -9,23 +10,38 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.functions.numeric import constant
 from reelcast.jobs import job
 from reelcast.operators.feature_table import FeatureTable
-from reelcast.operators.recipe import FeatureRecipe, FittedRecipe, ListFeatures, Recipe, unchanged, unusable_rows
+from reelcast.operators.profiling import skew_profile
+from reelcast.operators.recipe import (
+    FeatureRecipe,
+    FittedRecipe,
+    ListFeatures,
+    Recipe,
+    unchanged,
+    unscaled_numbers,
+    unusable_rows,
+)
+from reelcast.operators.table import combine, only_split, rename_positional
 from reelcast.plans.cleaning import missing_values
 from reelcast.plans.films import (
-    ITEM_KEYS,
     KEYS,
-    LIST_COLUMNS,
+    LIST_COUNTS,
+    LIST_NAMES,
+    LISTS,
     MEASURES,
     PRESENCE_COLUMNS,
     RATING_MEASURES,
+    SPLITS,
     TEXT_COLUMNS,
+    TOP_ITEMS,
     Ratings,
     read_films,
     with_label,
 )
-from reelcast.runtime import concurrently, local_table
+from reelcast.runtime import concurrently, local_table, map_concurrently
+from reelcast.sources.tables import ddl
 from reelcast.sources.workspace import Workspace
 
 SHORT_LISTS = ("genres", "production_countries", "spoken_languages")
@@ -38,6 +54,15 @@ HEAVY_LOGS = {
     **dict.fromkeys(("countries_num", "languages_num", "companies_num", "words_title", "words_original_title"), "ln"),
 }
 
+
+def _every_item(columns: Collection[str]) -> list[ListFeatures]:
+    return [ListFeatures(**vars(source)) for source in LISTS if source.column in columns]
+
+
+def _counted(top: Mapping[str, int]) -> list[ListFeatures]:
+    return [ListFeatures(**vars(one), top=top.get(one.column), count_as=LIST_COUNTS[one.column]) for one in LISTS]
+
+
 BASIC = Recipe(
     keys=KEYS,
     label="revenue",
@@ -45,19 +70,16 @@ BASIC = Recipe(
     categories=["original_language"],
     nullable_categories=["status"],
     flags=[*PRESENCE_COLUMNS, *TEXT_COLUMNS],
-    lists=[ListFeatures(name, ITEM_KEYS[name]) for name in SHORT_LISTS],
+    lists=_every_item(SHORT_LISTS),
     date="release_date",
     date_features="calendar",
     calendar_prefix="release",
 )
-ALL_ITEMS = replace(BASIC, lists=[ListFeatures(*pair) for pair in ITEM_KEYS.items()], date_features="mixed_calendar")
+ALL_ITEMS = replace(BASIC, lists=_every_item(LIST_NAMES), date_features="mixed_calendar")
 COUNTS = replace(
     BASIC,
     flags=PRESENCE_COLUMNS,
-    lists=[
-        ListFeatures(name, column.item_key, None if name in SHORT_LISTS else 0, column.count_as)
-        for name, column in LIST_COLUMNS.items()
-    ],
+    lists=_counted({name: 0 for name in LIST_NAMES if name not in SHORT_LISTS}),
     texts=TEXT_COLUMNS,
     printed_words=True,
     date_features="parts",
@@ -68,7 +90,7 @@ LOG_HEAVY = replace(
     measures=[*MEASURES, *RATING_MEASURES],
     nullable_categories=[],
     flags=[*PRESENCE_COLUMNS, "status"],
-    lists=[ListFeatures(name, column.item_key, column.top, column.count_as) for name, column in LIST_COLUMNS.items()],
+    lists=_counted(TOP_ITEMS),
 )
 LOG_LIGHT = replace(LOG_HEAVY, printed_words=False, logs=dict.fromkeys(("budget", "popularity", "popularity2"), "ln1p"))
 
@@ -80,7 +102,7 @@ def saved_features(spark: SparkSession, data_dir: str, name: str, workspace: Wor
     store, recipe = workspace.child(f"features_{name}"), RECIPES[name]
     if FeatureTable.is_saved(store):
         return FeatureTable.load(store)
-    return _build(recipe, read_films(spark, data_dir), _ratings_for(recipe, spark, data_dir), store)
+    return _fit(recipe, read_films(spark, data_dir), _ratings_for(recipe, spark, data_dir), store).save(store)
 
 
 @job
@@ -151,29 +173,69 @@ def model_matrix_export(spark: SparkSession, data_dir: str, out: str | None = No
     return stored
 
 
+@job
+def feature_csv_export(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, recipe: str = "basic"
+) -> DataFrame:
+    """Export a feature table as CSV with one column per feature, for tools that read nothing else.
+
+    Stores `train_csv` and `test_csv`, whose feature columns are named 1 to n, and `column_names`.
+    Returns the files as read back, with the features gathered in an array.
+    """
+    workspace = Workspace(spark, out)
+    matrix = saved_features(spark, data_dir, recipe, workspace).matrix()
+    wide, names = rename_positional(matrix.as_columns(*KEYS), matrix.names)
+    workspace.save("column_names", names)
+
+    def write_and_reload(split: str) -> DataFrame:
+        folder = workspace.write_csv(f"{split}_csv", only_split(wide, split).drop("split"))
+        reloaded = spark.read.csv(folder, ddl({"id": "bigint"} | dict.fromkeys(names, "double")), header=True)
+        return reloaded.select("id", F.array(*names).alias("features"))
+
+    return combine(**dict(zip(SPLITS, map_concurrently(spark, write_and_reload, SPLITS), strict=True)))
+
+
+@job
+def feature_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the skewness of every numeric feature, raw and logged, to check the main recipe's choices.
+
+    Unlike `skew_profile` this covers ratings, list counts and date fields, after filling.
+    `in_recipe` marks the transform that the main recipe applies.
+    """
+    films, ratings = read_films(spark, data_dir), Ratings(spark, data_dir)
+    numbers = unscaled_numbers(films, replace(LOG_HEAVY, logs={}), ratings.join_to)
+    profile = skew_profile(numbers.unpivot([], None, "column_name", "value"), ["identity", "ln", "ln1p"])
+    applied = F.coalesce(constant(HEAVY_LOGS, "map<string,string>")[F.col("column_name")], F.lit("identity"))
+    return profile.withColumn("in_recipe", F.col("transform") == applied).withColumnRenamed("column_name", "feature")
+
+
 def _ratings_for(recipe: Recipe, spark: SparkSession, data_dir: str) -> Ratings | None:
     return Ratings(spark, data_dir) if set(RATING_MEASURES) & set(recipe.measures) else None
 
 
-def _build(recipe: Recipe, films: DataFrame, ratings: Ratings | None, store: Workspace) -> FeatureTable:
-    """Fit on train and test films together; store the `unscaled` table, the `recipe` and the features."""
+def _fit(recipe: Recipe, films: DataFrame, ratings: Ratings | None, store: Workspace) -> FeatureTable:
+    """Fit on train and test films together, store the `unscaled` table and the `recipe`, and encode."""
     fitted, table = FeatureRecipe(recipe).fit_encode(
         films, ratings.join_to if ratings else unchanged, lambda unscaled: store.write("unscaled", unscaled)
     )
     fitted.save(store.child("recipe"))
-    return table.save(store)
+    return table
 
 
 def _build_and_audit(spark: SparkSession, data_dir: str, name: str, out: str | None) -> DataFrame:
-    """`_build`, with the null counts before filling, the conflicting ratings and the `unusable_films`."""
+    """Store a feature table with the null counts before filling, the conflicting ratings and `unusable_films`."""
     store, recipe = Workspace(spark, out).child(f"features_{name}"), RECIPES[name]
     films, ratings = read_films(spark, data_dir), _ratings_for(recipe, spark, data_dir)
 
     def audit_input() -> None:
-        store.report("null_counts", {row.column_name: row.n_missing for row in missing_values(films, ratings).collect()})
+        profile = missing_values(films, ratings).collect()
+        store.report("null_counts", {row.column_name: row.n_missing for row in profile})
         if ratings:
             ratings.quarantine(store)
 
-    table, _ = concurrently(spark, lambda: _build(recipe, films, ratings, store), audit_input)
-    store.write("unusable_films", unusable_rows(store.read("unscaled"), recipe))
-    return table.entries(*KEYS)
+    def audit_output() -> None:
+        store.write("unusable_films", unusable_rows(store.read("unscaled"), recipe))
+
+    table, _ = concurrently(spark, lambda: _fit(recipe, films, ratings, store), audit_input)
+    stored, _ = concurrently(spark, lambda: table.save(store), audit_output)
+    return stored.entries(*KEYS)

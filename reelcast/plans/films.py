@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.functions.metrics import mse, r2, rmse, rmsle
 from reelcast.functions.numeric import INVERSES, TRANSFORMS
+from reelcast.functions.records import RecordList
 from reelcast.operators.joins import SideTable, agreed_rows, conflicting_rows, row_versions
 from reelcast.operators.table import combine, only_split
 from reelcast.runtime import checkpoint, concurrently
@@ -27,34 +27,41 @@ TEXT_COLUMNS = ("title", "original_title", "tagline", "overview")
 FIXABLE_FIELDS = ("spoken_languages", "genres", "release_date", "original_language", "status")
 HIT_REVENUE = 100_000_000
 
+_NAMED = {"id": "bigint", "name": "string"}
+_PERSON = {"gender": "int", **_NAMED}
+GENRES = RecordList("genres", "name", _NAMED)
+LISTS = (
+    GENRES,
+    RecordList("production_countries", "iso_3166_1", {"iso_3166_1": "string", "name": "string"}),
+    RecordList("spoken_languages", "iso_639_1", {"iso_639_1": "string", "name": "string"}),
+    RecordList("production_companies", "name", {"name": "string", "id": "bigint"}),
+    RecordList("keywords", "name", _NAMED),
+    RecordList("cast_list", "name", {"character": "string", **_PERSON, "order": "int", "profile_path": "string"}),
+    RecordList("crew_list", "name", {"unit": "string", "job": "string", **_PERSON, "profile_path": "string"}),
+)
+LIST_NAMES = tuple(source.column for source in LISTS)
+
+# The feature that counts each list's records.
+LIST_COUNTS = {
+    "genres": "genres_num",
+    "production_countries": "countries_num",
+    "spoken_languages": "languages_num",
+    "production_companies": "companies_num",
+    "keywords": "keywords_num",
+    "cast_list": "cast_num",
+    "crew_list": "crew_num",
+}
 
-@dataclass(frozen=True)
-class ListColumn:
-    """The records of a list column, the key that names their item, and how it is encoded."""
-
-    fields: dict[str, str]
-    item_key: str
-    count_as: str
-    top: int | None
-
-
-_PERSON = {"gender": "int", "id": "bigint", "name": "string"}
-LIST_COLUMNS = {
-    "genres": ListColumn({"id": "bigint", "name": "string"}, "name", "genres_num", None),
-    "production_countries": ListColumn({"iso_3166_1": "string", "name": "string"}, "iso_3166_1", "countries_num", 20),
-    "spoken_languages": ListColumn({"iso_639_1": "string", "name": "string"}, "iso_639_1", "languages_num", 20),
-    "production_companies": ListColumn({"name": "string", "id": "bigint"}, "name", "companies_num", 35),
-    "keywords": ListColumn({"id": "bigint", "name": "string"}, "name", "keywords_num", 35),
-    "cast_list": ListColumn(
-        {"character": "string", **_PERSON, "order": "int", "profile_path": "string"}, "name", "cast_num", 40
-    ),
-    "crew_list": ListColumn(
-        {"unit": "string", "job": "string", **_PERSON, "profile_path": "string"}, "name", "crew_num", 40
-    ),
+# How many of a long list's commonest items get an indicator.
+TOP_ITEMS = {
+    "production_countries": 20,
+    "spoken_languages": 20,
+    "production_companies": 35,
+    "keywords": 35,
+    "cast_list": 40,
+    "crew_list": 40,
 }
-ITEM_KEYS = {name: column.item_key for name, column in LIST_COLUMNS.items()}
-TOP_ITEMS = {name: column.top for name, column in LIST_COLUMNS.items() if column.top}
-TOP_ITEM_KEYS = {name: ITEM_KEYS[name] for name in TOP_ITEMS}
+LONG_LISTS = tuple(source for source in LISTS if source.column in TOP_ITEMS)
 
 
 def read_films(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:

@@ -27,6 +27,7 @@ from reelcast.operators.table import melt
 from reelcast.operators.vectors import dot_by
 from reelcast.plans.features import saved_features
 from reelcast.plans.films import (
+    GENRES,
     KEYS,
     MEASURES,
     fit_figures,
@@ -48,7 +49,7 @@ LASSO_ALPHA = 0.01
 
 def baseline_encoder(train: DataFrame, genres: bool = True) -> CompactEncoder:
     """The baseline features: logged measures, three presence flags and the labelled films' genres."""
-    return CompactEncoder.fit(train, labelled(train), MEASURES, BASELINE_FLAGS, {"genres": "name"} if genres else {})
+    return CompactEncoder.fit(train, labelled(train), MEASURES, BASELINE_FLAGS, [GENRES] if genres else [])
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class RevenueModel:
     def load(cls, workspace: Workspace) -> RevenueModel:
         """Read what `save` stored."""
         saved = workspace.load("model")
-        encoder = CompactEncoder(**saved["encoder"])
+        encoder = CompactEncoder.from_document(saved["encoder"])
         return cls(encoder, LinearModel.from_document(saved, encoder.names))
 
 
@@ -137,11 +138,11 @@ def permutation_importance_linear(spark: SparkSession, data_dir: str, *, top: in
 @job
 def out_of_fold_linear(spark: SparkSession, data_dir: str, out: str | None = None, *, k: int = 5) -> DataFrame:
     """Predict each labelled film with a linear model that didn't see it, and the rest with the models' mean."""
-    train = read_table(spark, data_dir, "films_train")
-    encoder, films = concurrently(
-        spark, lambda: baseline_encoder(train, genres=False), lambda: with_shuffled_folds(read_films(spark, data_dir), k)
+    train, films = read_table(spark, data_dir, "films_train"), read_films(spark, data_dir)
+    encoder, folded = concurrently(
+        spark, lambda: baseline_encoder(train, genres=False), lambda: with_shuffled_folds(films, k)
     )
-    encoded = encoder.transform(films, *KEYS, "label", "fold")
+    encoded = encoder.transform(folded, *KEYS, "label", "fold")
     folds = moments_by(encoded.where("label is not null"), "fold", k)
     models = [LeastSquares().solve(pool(rows for at, rows in folds.items() if at != left_out)) for left_out in range(k)]
     predictions, errors = out_of_fold(encoded, {"prediction": models})

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.functions.records import RecordList
 from reelcast.jobs import job
 from reelcast.operators import lists
 from reelcast.operators.encoding import multi_hot
 from reelcast.operators.imputation import column_modes, fill
 from reelcast.operators.ordering import number_rows
 from reelcast.operators.table import with_blank_row
-from reelcast.plans.films import ITEM_KEYS, KEYS, LIST_COLUMNS, TOP_ITEM_KEYS, TOP_ITEMS, read_films
+from reelcast.plans.films import KEYS, LIST_COUNTS, LIST_NAMES, LISTS, LONG_LISTS, TOP_ITEMS, read_films
 from reelcast.runtime import checkpoint, spread
 from reelcast.sources.workspace import Workspace
 
@@ -24,12 +25,11 @@ def parse_list_columns(spark: SparkSession, data_dir: str, out: str | None = Non
     and those cells again in `quarantine`.
     """
     workspace, films = Workspace(spark, out), spread(read_films(spark, data_dir))
-    parsed = lists.parse_records(films, {name: column.fields for name, column in LIST_COLUMNS.items()})
-    typed = workspace.write("films", parsed, "split")
+    typed = workspace.write("films", lists.parse_records(films, LISTS), "split")
     workspace.write("quarantine", typed.select(*KEYS, F.explode("broken").alias("column_name", "text")))
 
-    def cell(name: str) -> Column:
-        items = f"{name}.{ITEM_KEYS[name]}"
+    def cell(source: RecordList) -> Column:
+        name, items = source.column, f"{source.column}.{source.item_key}"
         state = F.when(F.isnotnull(items), "ok").when(F.map_contains_key("broken", name), "broken").otherwise("null")
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -38,22 +38,22 @@ def parse_list_columns(spark: SparkSession, data_dir: str, out: str | None = Non
             F.array_compact(items).alias("item_values"),
         )
 
-    return typed.select(*KEYS, F.inline(F.array(*map(cell, LIST_COLUMNS))))
+    return typed.select(*KEYS, F.inline(F.array(*map(cell, LISTS))))
 
 
 @job
 def list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records in each of a film's lists, after a missing list has taken the commonest one."""
     films = read_films(spark, data_dir)
-    parsed = lists.pluck(fill(spread(films), column_modes(films, list(LIST_COLUMNS))), ITEM_KEYS)
-    sizes = [F.zeroifnull(F.array_size(name)).alias(column.count_as) for name, column in LIST_COLUMNS.items()]
+    parsed = lists.pluck(fill(spread(films), column_modes(films, LIST_NAMES)), LISTS)
+    sizes = [F.zeroifnull(F.array_size(name)).alias(count) for name, count in LIST_COUNTS.items()]
     return parsed.select(*KEYS, *sizes)
 
 
 @job
 def list_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every distinct item of each list column, and count its records and its films."""
-    counts = lists.item_frequencies(lists.list_cells(spread(read_films(spark, data_dir)), ITEM_KEYS))
+    counts = lists.item_frequencies(lists.list_cells(spread(read_films(spark, data_dir)), LISTS))
     numbered = number_rows(counts, ["item"], within="column_name").rows
     return numbered.selectExpr("column_name", "item", "position + 1 as item_no", "n_occurrences", "n_rows as n_films")
 
@@ -61,7 +61,7 @@ def list_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def top_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the commonest 20 countries and languages, 35 companies and keywords, and 40 cast and crew."""
-    cells = lists.list_cells(spread(read_films(spark, data_dir)), TOP_ITEM_KEYS)
+    cells = lists.list_cells(spread(read_films(spark, data_dir)), LONG_LISTS)
     return lists.top_items(lists.item_counts(cells), TOP_ITEMS)
 
 
@@ -71,7 +71,7 @@ def multi_hot_top_items(spark: SparkSession, data_dir: str, out: str | None = No
 
     Stores the ranked `vocabularies`, which say what each position means.
     """
-    cells = checkpoint(lists.list_cells(spread(read_films(spark, data_dir)), TOP_ITEM_KEYS, KEYS))
+    cells = checkpoint(lists.list_cells(spread(read_films(spark, data_dir)), LONG_LISTS, KEYS))
     ranked = Workspace(spark, out).write("vocabularies", lists.top_items(lists.item_counts(cells), TOP_ITEMS))
     in_order = sorted(ranked.collect(), key=lambda row: row.item_rank)
     return multi_hot(cells, {name: [row.item for row in in_order if row.column_name == name] for name in TOP_ITEMS})
@@ -80,10 +80,10 @@ def multi_hot_top_items(spark: SparkSession, data_dir: str, out: str | None = No
 @job
 def approx_matrix_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many indicator columns each list would add, before paying for its vocabulary."""
-    return lists.approximate_widths(lists.list_cells(spread(with_blank_row(read_films(spark, data_dir))), ITEM_KEYS))
+    return lists.approximate_widths(lists.list_cells(spread(with_blank_row(read_films(spark, data_dir))), LISTS))
 
 
 @job
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items above a thousandth of their list column without counting every rare one."""
-    return lists.frequent_items(lists.list_cells(spread(read_films(spark, data_dir)), ITEM_KEYS))
+    return lists.frequent_items(lists.list_cells(spread(read_films(spark, data_dir)), LISTS))

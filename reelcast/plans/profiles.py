@@ -11,7 +11,7 @@ from reelcast.operators import profiling
 from reelcast.operators.distributions import densities, histograms
 from reelcast.operators.lists import list_cells, occurrences
 from reelcast.operators.table import melt, with_blank_row
-from reelcast.plans.films import ITEM_KEYS, KEYS, MEASURES, TEXT_COLUMNS, labelled, read_films
+from reelcast.plans.films import KEYS, LISTS, MEASURES, TEXT_COLUMNS, labelled, read_films
 from reelcast.runtime import spread
 from reelcast.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def mean_revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean revenue and log revenue of each genre, country, language, company, keyword and person."""
     films = labelled(spread(read_table(spark, data_dir, "films_train"))).withColumnRenamed("label", "log_revenue")
     targets = ["revenue", "log_revenue"]
-    items = occurrences(list_cells(films, ITEM_KEYS, targets), once_per_cell=True)
+    items = occurrences(list_cells(films, LISTS, targets), once_per_cell=True)
     return profiling.target_means(items, ["column_name", "item"], targets).withColumnRenamed("n", "n_films")
 
 

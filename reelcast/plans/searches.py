@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import finite
 from reelcast.jobs import job
+from reelcast.learning.boosting import FULL_SPACES
 from reelcast.learning.search import Settings, Space
 from reelcast.operators.table import melt
 from reelcast.operators.trials import best_trials, decode_picks
 from reelcast.runtime import concurrently
-from reelcast.sources.tables import BOOSTER_SETTINGS, read_table
+from reelcast.sources.tables import BOOSTER_SETTINGS, read_table, table_path
 from reelcast.sources.workspace import Workspace
 
 
 def read_space(spark: SparkSession, data_dir: str, learner: str) -> Space:
-    """One learner's choices per setting; settings that it lacks are left out."""
+    """One learner's choices for the settings it has; the full-size ones if there is no such table."""
+    if table_path(spark, data_dir, "search_spaces") is None:
+        return FULL_SPACES[learner]
     row = read_table(spark, data_dir, "search_spaces").where(F.col("learner") == learner).first()
     if row is None:
         raise ValueError(f"search_spaces has no row for {learner}")

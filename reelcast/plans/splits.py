@@ -14,10 +14,10 @@ from reelcast.sources.tables import read_table
 REVENUE_STRATA = 10
 
 
-def with_shuffled_folds(films: DataFrame, k: int) -> DataFrame:
-    """Add the log `label`, and a random `fold` for the films that have one."""
-    fold = splits.shuffled_folds(labelled(films), k)
-    return with_label(films).withColumn("fold", F.when(F.isnotnull("label"), fold))
+def with_shuffled_folds(films: DataFrame, k: int, scale: str = "ln1p") -> DataFrame:
+    """Add `label`, and a random `fold` for the films that have one."""
+    fold = splits.shuffled_folds(labelled(films, scale), k)
+    return with_label(films, scale).withColumn("fold", F.when(F.isnotnull("label"), fold))
 
 
 def with_stratified_folds(films: DataFrame, k: int, seed: int = SEED) -> DataFrame:

@@ -8,8 +8,7 @@ from collections.abc import Mapping, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from reelcast.sources.tables import ddl
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Cell texts that spreadsheets and data frames write for a missing value.
 NULL_TOKENS = ("", "#N/A", "N/A", "NA", "NULL", "null", "NaN", "nan")
@@ -25,24 +24,30 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str], multi_line: bool = True) -> DataFrame:
-    """Read trusted UTF-8 files with Spark's own reader; a malformed record fails the job.
+def read_csv(
+    spark: SparkSession, path: str, fields: Mapping[str, str], encoding: str = "utf-8", multi_line: bool = True
+) -> DataFrame:
+    """Read trusted files, with `fields` in that order, by Spark's own reader; a bad record fails the job.
 
     Turn `multi_line` off when no field holds a line break, so that large files can be split.
+    Spark accepts a Windows code page only with `spark.sql.legacy.javaCharsets=true`.
     """
-    text = spark.read.csv(
-        path, schema=ddl(dict.fromkeys(fields, "string")), header=True, escape='"', multiLine=multi_line, mode="FAILFAST"
-    )
+    as_text = StructType([StructField(name, StringType()) for name in fields])
+    reader = spark.read.options(header=True, encoding=encoding, escape='"', multiLine=multi_line, mode="FAILFAST")
+    text = reader.csv(path, as_text)
     return text.select(*[_unless_null_token(text[name]).cast(kind).alias(name) for name, kind in fields.items()])
 
 
-def read_deliveries(spark: SparkSession, path: str, code_page: str = "utf-8") -> DataFrame:
-    """Load a folder of delivered files, one per row, in the shape that `check_records` takes."""
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Load a folder of delivered files, one per row, in the shape that `check_records` takes.
+
+    Files are in UTF-8 unless they are sorted into subfolders such as `code_page=gbk`.
+    """
     files = spark.read.format("binaryFile").load(path)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),
-        F.lit(code_page).alias("code_page"),
+        "code_page" if "code_page" in files.columns else F.lit("utf-8").alias("code_page"),
         F.col("content").alias("csv_bytes"),
     )
 

@@ -1,9 +1,15 @@
-"""The input tables and their declared schemas. Table NAME is the file or folder `NAME.parquet`."""
+"""The input tables and their declared schemas.
+
+Table NAME is the file or folder `NAME.parquet`. For batch jobs a flat table may be `NAME.csv`
+instead, and `film_files.csv` may be the folder of the delivered files themselves.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcast.sources.csv_files import read_csv, read_deliveries
+
 FILM_FIELDS = {
     "id": "bigint",
     "belongs_to_collection": "string",
@@ -77,9 +83,23 @@ def ddl(fields: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a table lies, or None if it is absent."""
+    for suffix in (".parquet", ".csv"):
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{data_dir}/{name}{suffix}")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return f"{data_dir}/{name}{suffix}"
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    path = table_path(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor {name}.csv")
+    if path.endswith(".parquet"):
+        return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    return read_deliveries(spark, path) if name == "film_files" else read_csv(spark, path, TABLES[name])
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

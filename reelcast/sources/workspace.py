@@ -54,8 +54,7 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Store a Parquet table and return it as read back from storage."""
-        folder = self._write_table(name, df, *partition_by)
-        return self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+        return self._read_table(self._write_table(name, df, *partition_by), df.schema)
 
     def snapshot(self, name: str, df: DataFrame) -> None:
         """`write` for a table that a stream keeps republishing.
@@ -70,8 +69,7 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         """Read a stored table with the schema and column order it was written with."""
         folder = self.location(name)
-        schema = StructType.fromJson(self._get(f"{folder}/{_SCHEMA_FILE}"))
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+        return self._read_table(folder, StructType.fromJson(self._get(f"{folder}/{_SCHEMA_FILE}")))
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Store CSV part files, each with a header, and return their folder."""
@@ -130,6 +128,10 @@ class Workspace:
         self._put(folder, _SCHEMA_FILE, df.schema.json())
         return folder
 
+    def _read_table(self, folder: str, schema: StructType) -> DataFrame:
+        table = self.spark.read.schema(schema).parquet(folder)
+        return table if table.columns == schema.names else table.select(*schema.names)
+
     def _versions(self, name: str) -> list[int]:
         found = self._files.globStatus(self._path(f"{self.root}/{name}/v*")) or []
         names = [status.getPath().getName() for status in found]

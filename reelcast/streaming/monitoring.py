@@ -12,7 +12,7 @@ from reelcast.operators.lists import item_counts, list_cells, top_items
 from reelcast.operators.profiling import summary_statistics
 from reelcast.operators.table import melt
 from reelcast.operators.trials import best_trials
-from reelcast.plans.films import MEASURES, TOP_ITEM_KEYS, TOP_ITEMS
+from reelcast.plans.films import LONG_LISTS, MEASURES, TOP_ITEMS
 from reelcast.runtime import local_table
 from reelcast.sources.tables import read_stream
 from reelcast.sources.workspace import Workspace
@@ -60,7 +60,7 @@ def stream_top_items(
         workspace.snapshot("top_items", top_items(counts, TOP_ITEMS))
 
     films = read_stream(spark, data_dir, "films_train", files_per_batch)
-    catch_up(item_counts(list_cells(films, TOP_ITEM_KEYS)), workspace, rerank, mode="update")
+    catch_up(item_counts(list_cells(films, LONG_LISTS)), workspace, rerank, mode="update")
     return last_snapshot(workspace, "top_items", _TOP_ITEMS)
 
 

@@ -26,7 +26,7 @@ def stream_score_films(
     workspace, ratings = Workspace(spark, out), Ratings(spark, data_dir)
     if not workspace.has("model"):
         train = ratings.join_to(read_films(spark, data_dir, ["train"]))
-        encoder = CompactEncoder.fit(train, labelled(train), [*MEASURES, *RATING_MEASURES], flags=[], item_keys={})
+        encoder = CompactEncoder.fit(train, labelled(train), [*MEASURES, *RATING_MEASURES])
         RevenueModel.fit(train, encoder).save(workspace)
     model = RevenueModel.load(workspace)
 

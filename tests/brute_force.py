@@ -29,9 +29,12 @@ LISTS = {
 }
 MEASURES = ["budget", "popularity", "runtime"]
 RATINGS = ["popularity2", "rating", "total_votes"]
+FLAGS = ["belongs_to_collection", "homepage", "tagline"]
 TEXTS = ["title", "original_title", "tagline", "overview"]
 LIGHT_LOGS = ["budget", "popularity", "popularity2"]
-MORE_LOGS = "total_votes genres_num keywords_num cast_num crew_num len_title len_original_title len_tagline words_tagline"
+MORE_LOGS = (
+    "total_votes genres_num keywords_num cast_num crew_num len_title len_original_title len_tagline words_tagline"
+)
 PLAIN_LOGS = "countries_num languages_num companies_num words_title words_original_title"
 
 
@@ -145,7 +148,11 @@ def features(recipe: str, fit_on: list[dict], encode: list[dict]) -> list[dict[s
     ranges = {name: (min(found), max(found)) for name, found in values.items() if len(set(found)) > 1}
     encoded = []
     for numbers, ones in map(raw, encode):
-        scaled = {n: (numbers[n] - low) / (high - low) for n, (low, high) in ranges.items() if numbers[n] not in (None, low)}
+        scaled = {
+            name: (numbers[name] - low) / (high - low)
+            for name, (low, high) in ranges.items()
+            if numbers[name] not in (None, low)
+        }
         encoded.append(scaled | {name: 1.0 for name in ones if 0 < seen[name] < len(fit_on)})
     return encoded
 
@@ -167,10 +174,10 @@ def feature_matrix(tables: dict, recipe: str) -> tuple[list[dict], list[str], np
 class Baseline:
     """The small feature set of the linear jobs, with the labelled films in id order."""
 
-    def __init__(self, train: list[dict], measures=MEASURES, flags=("belongs_to_collection", "homepage", "tagline"), genres=True):
+    def __init__(self, train: list[dict], measures=MEASURES, flags=FLAGS, genres=True):
         self.films = sorted(filter(has_label, train), key=lambda film: film["id"])
         self.flags = flags
-        self.means = {name: mean([x for film in train if (x := self._valid(film[name])) is not None] or [0]) for name in measures}
+        self.means = {name: mean([film[name] for film in train if self._valid(film[name])] or [0]) for name in measures}
         self.genres = sorted({item for film in self.films for item in items(film, "genres")}) if genres else []
         self.names = [*measures, *flags, *[f"genres={item}" for item in self.genres]]
         self.x = self.encode(self.films)
@@ -178,13 +185,13 @@ class Baseline:
         self.y = np.log1p(self.revenue)
 
     @staticmethod
-    def _valid(value) -> float | None:
-        return number(value) if number(value) is not None and value >= 0 else None
+    def _valid(value) -> bool:
+        return number(value) is not None and value >= 0
 
     def encode(self, films: list[dict]) -> np.ndarray:
         return np.array(
             [
-                [math.log1p(fill if self._valid(film[name]) is None else film[name]) for name, fill in self.means.items()]
+                [math.log1p(film[name] if self._valid(film[name]) else fill) for name, fill in self.means.items()]
                 + [film[name] is not None for name in self.flags]
                 + [item in items(film, "genres") for item in self.genres]
                 for film in films

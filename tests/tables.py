@@ -133,7 +133,9 @@ AWKWARD_ROWS = {
             "file_id": -3,
             "file_name": "empty.csv",
             "code_page": "windows-1252",
-            "csv_bytes": ("\n" + film_csv(FILM_FIELDS, [{"id": 1, "title": "@"}] * 2) + " ").encode().replace(b"@", b"\x80\x81"),
+            "csv_bytes": ("\n" + film_csv(FILM_FIELDS, [{"id": 1, "title": "@"}] * 2) + " ")
+            .encode()
+            .replace(b"@", b"\x80\x81"),
         },
     ],
     "film_fixes": [

@@ -120,7 +120,8 @@ def test_tuned_booster_and_its_saved_model(spark, data_dir, films, job_out):
     check_accuracy(found, np.log1p(found.revenue), np.log1p(found.actual), 1.0)
     check_prediction_file(workspace, found)
     assert set(found.cv_mse) == {min(row.loss for row in workspace.child("search").read("trials").collect())}
-    rescored = workspace.load_model("model").transform(saved_features(spark, data_dir, "log_heavy", workspace).matrix().rows)
+    stored = saved_features(spark, data_dir, "log_heavy", workspace)
+    rescored = workspace.load_model("model").transform(stored.matrix().rows)
     assert_same_rows(rescored.selectExpr("split", "id", "expm1(prediction)"), rows_of(result.drop("cv_mse")))
 
 
@@ -156,6 +157,13 @@ def test_feature_selection_comparison(spark, data_dir, tables, films, job_out):
         assert 0 < row.cv_mse_fit < films.actual.var()
 
 
+def test_untuned_learner_comparison(spark, data_dir, job_out):
+    rows = sorted(comparisons.compare_untuned_learners(spark, data_dir, job_out("basic")).collect())
+    assert [row.learner for row in rows] == ["boost_a", "boost_b", "boost_c", "lasso"]
+    assert all(row.fit_rmse < row.baseline_rmse for row in rows)
+    assert min(row.holdout_rmse for row in rows) < rows[0].baseline_rmse
+
+
 def test_tree_count_comparison(spark, data_dir, job_out):
     rows = sorted(comparisons.compare_boosting_rounds(spark, data_dir, job_out("basic")).collect())
     assert [(row.multiple, row.n_trees) for row in rows] == [(1, 4), (3, 12), (6, 24)]
@@ -172,7 +180,8 @@ def test_blend_uses_the_best_saved_settings(spark, data_dir, tables, films, job_
     check_prediction_file(workspace, found)
     for learner, used in workspace.load("reports/settings").items():
         own = [row for row in tables["search_trials"] if row["learner"] == learner]
-        best = min((row for row in own if brute_force.number(row["loss"])), key=lambda row: (row["loss"], row["trial_id"]))
+        scored = [row for row in own if brute_force.number(row["loss"]) is not None]
+        best = min(scored, key=lambda row: (row["loss"], row["trial_id"]))
         for name, pick in (best["picks"] or {}).items():
             choices = dict(enumerate(space_of(tables, learner)[name] or []))
             assert used[name] == choices.get(pick, getattr(Booster, name))
@@ -184,6 +193,13 @@ def test_blend_in_money(spark, data_dir, films, job_out):
     check_accuracy(found, found.revenue, found.actual, 0.8)
 
 
+def test_stack_in_money(spark, data_dir, films, job_out):
+    found = per_film(ensembles.stack_raw_revenue_predict(spark, data_dir, job_out("log_heavy")), films)
+    meta = Workspace(spark, job_out()).load("meta_model")
+    np.testing.assert_allclose(found.revenue, found[BASES] @ pd.Series(meta["weights"]) + meta["intercept"])
+    check_accuracy(found, found.revenue, found.actual, 0.9)
+
+
 def test_stacking_table(spark, data_dir, films, job_out):
     found = per_film(ensembles.stacked_features_saved_best(spark, data_dir, job_out("log_heavy")), films)
     for name in BASES:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcast.functions import dates, metrics, numeric, text
+from reelcast.functions.records import RecordList
 from reelcast.operators.lists import pluck
 from reelcast.runtime import local_table
 from tests import brute_force
@@ -23,10 +24,11 @@ def apply(spark):
     return evaluate
 
 
-@pytest.fixture
-def names_in(spark):
+@pytest.fixture(params=[{}, {"id": "bigint", "name": "string"}], ids=["no fields declared", "fields declared"])
+def names_in(spark, request):
     def parse(cells: list) -> list:
-        return [row.x for row in pluck(local_table(spark, zip(cells), "x string"), {"x": "name"}).collect()]
+        source = RecordList("x", "name", request.param)
+        return [row.x for row in pluck(local_table(spark, zip(cells), "x string"), [source]).collect()]
 
     return parse
 
@@ -34,7 +36,8 @@ def names_in(spark):
 def test_month_first_dates(apply):
     valid = {"1/1/19": date(2019, 1, 1), "1/1/20": date(1920, 1, 1), "02/29/00": date(2000, 2, 29)}
     valid |= {"2/20/2015": date(2015, 2, 20), "10/10/1582": date(1582, 10, 10)}
-    invalid = ["2/30/15", "2/29/1900", "13/1/15", "0/1/15", "1/1/1000", "1/1/015", " 1/1/15", "1/1/15\n", "\u0661/\u0661/\u0661\u0665", "", None]
+    invalid = ["2/30/15", "2/29/1900", "13/1/15", "0/1/15", "1/1/1000", "1/1/015"]
+    invalid += [" 1/1/15", "1/1/15\n", "\u0661/\u0661/\u0661\u0665", "", None]
     assert apply(dates.month_first_date, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
 
 
@@ -97,7 +100,8 @@ def test_list_cells_by_hand(names_in):
         "[{'name': 'first', 'name': 'last'}]": ["last"],
         "[{'name': 1984}]": ["1984"],
     }
-    broken = ["", "[", "]", "[,]", "[[]", "[{}][]", "[{},[]", "[{} {}]", "[{'a': [1]}]", "[{'a': null}]", "x\0]", r"[{'a': '\x1'}]"]
+    broken = ["", "[", "]", "[,]", "[[]", "[{}][]", "[{},[]", "[{} {}]"]
+    broken += ["[{'a': [1]}]", "[{'a': null}]", "x\0]", r"[{'a': '\x1'}]"]
     assert names_in([*cases, *broken, None]) == [*cases.values(), *[None] * (len(broken) + 1)]
 
 

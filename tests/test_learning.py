@@ -87,7 +87,8 @@ def test_cross_validation_agrees_for_moments_and_for_any_estimator(data):
 
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_logistic_routes_agree_when_a_fold_is_left_out(data, monkeypatch, penalty):
-    learner, hits = Logistic(penalty, 0.2, balanced=True, features=(0, 1, 2), left_out=0), data.withColumn("label", data.hit)
+    learner = Logistic(penalty, 0.2, balanced=True, features=(0, 1, 2), left_out=0)
+    hits = data.withColumn("label", data.hit)
     weights, intercept = brute_force.logistic(X[N // FOLDS :, :3], HIT[N // FOLDS :], penalty, 0.2, balanced=True)
     for widest, tolerance in ((10, 1e-7), (0, 1e-3)):
         monkeypatch.setattr(logistic, "MAX_DENSE_WIDTH", widest)
@@ -96,7 +97,8 @@ def test_logistic_routes_agree_when_a_fold_is_left_out(data, monkeypatch, penalt
 
 
 def test_logistic_copes_with_separable_classes_and_ranks_them(data):
-    fitter = LogisticFitter(data.withColumn("label", F.col("id").isin(np.flatnonzero(X[:, 0] > 0).tolist()).cast("int")))
+    first_is_positive = F.col("id").isin(np.flatnonzero(X[:, 0] > 0).tolist())
+    fitter = LogisticFitter(data.withColumn("label", first_is_positive.cast("int")))
     assert min(fitter.held_out_auc(Logistic("l1", 1e5, fit_intercept=False))) > 0.99
 
 

@@ -44,7 +44,8 @@ def test_permutation_importance_agrees_with_theory(spark, data_dir, baseline):
     found = frame_of(linear.permutation_importance_linear(spark, data_dir)).set_index("feature").loc[baseline.names]
     expected = 2 * least_squares(baseline.x, baseline.y)[0] ** 2 * baseline.x.var(axis=0) / baseline.y.var()
     np.testing.assert_allclose(found.expected, expected, atol=1e-10)
-    assert (abs(found.importance - expected) <= 3 * np.sqrt((expected**2 + 2 * expected) / len(baseline.y)) + 1e-9).all()
+    bound = 3 * np.sqrt((expected**2 + 2 * expected) / len(baseline.y)) + 1e-9
+    assert (abs(found.importance - expected) <= bound).all()
     assert (found.importance_std > 0).all()
     assert (found.in_top == (found.importance > found.importance.nlargest(21).min())).all()
 

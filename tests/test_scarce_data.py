@@ -61,7 +61,9 @@ def test_no_answer_from_one_class_or_too_few_films(spark, three_flops, name):
     assert all_jobs()[name](spark, three_flops).isEmpty()
 
 
-@pytest.mark.parametrize(("name", "size"), [("lasso_grid_search", 48), ("meta_lasso_grid", 800), ("meta_lasso_predict", 1)])
+@pytest.mark.parametrize(
+    ("name", "size"), [("lasso_grid_search", 48), ("meta_lasso_grid", 800), ("meta_lasso_predict", 1)]
+)
 def test_null_answer_from_fewer_films_than_folds(spark, three_flops, name, size):
     assert [row[-1] for row in all_jobs()[name](spark, three_flops).collect()] == [None] * size
 

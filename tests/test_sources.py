@@ -13,8 +13,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelcast.__main__ import main
+from reelcast.plans.searches import read_space
 from reelcast.runtime import collect_at_most, local_table, shared_folder
-from reelcast.sources.csv_files import NULL_TOKENS, check_records, read_csv, read_deliveries
+from reelcast.sources.csv_files import NULL_TOKENS, check_records, read_csv
+from reelcast.sources.tables import read_table
 from reelcast.sources.workspace import Workspace
 from tests.compare import assert_same_rows
 
@@ -65,11 +67,22 @@ def test_csv_round_trip(spark):
     assert_same_rows(read_csv(spark, folder, FIELDS), [rows[0], (2, None, None)])
 
 
-@pytest.mark.parametrize(("code_page", "note"), [("gbk", "电影"), ("windows-1252", "café €"), ("utf-8", "\U0001f3ac")])
-def test_deliveries_from_a_folder(spark, tmp_path, code_page, note):
-    (tmp_path / "one.csv").write_bytes(f"note,id\r\n{note},1\r\n".encode(code_page))
-    records = check_records(read_deliveries(spark, str(tmp_path), code_page), FIELDS)
-    assert_same_rows(records.select(*FIELDS, "reason"), [(1, note, None, None)])
+def test_deliveries_from_a_folder(spark, tmp_path):
+    notes = {"gbk": "电影", "windows-1252": "café €", "utf-8": "кино"}
+    for code_page, note in notes.items():
+        folder = tmp_path / "film_files.csv" / f"code_page={code_page}"
+        folder.mkdir(parents=True)
+        (folder / "one.csv").write_bytes(f"note,id\r\n{note},1\r\n".encode(code_page))
+    records = check_records(read_table(spark, str(tmp_path), "film_files"), FIELDS)
+    assert_same_rows(records.select(*FIELDS, "reason"), [(1, note, None, None) for note in notes.values()])
+
+
+def test_a_table_may_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "ratings_test.csv").write_text("imdb_id,popularity2,rating,totalVotes\nfx1,1.5,#N/A,20\n")
+    assert_same_rows(read_table(spark, str(tmp_path), "ratings_test"), [("fx1", 1.5, None, 20.0)])
+    with pytest.raises(FileNotFoundError, match="ratings_train.parquet"):
+        read_table(spark, str(tmp_path), "ratings_train")
+    assert max(read_space(spark, str(tmp_path), "boost_c")["n_trees"]) == 1200
 
 
 def test_records_agree_with_python_on_random_text(spark):

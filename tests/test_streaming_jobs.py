@@ -82,4 +82,5 @@ def test_scoring_deliveries(spark, interrupted, tables, tmp_path):
 
 def test_encoding_films(interrupted, tables):
     train, test = brute_force.rated_films(tables, "train"), brute_force.rated_films(tables, "test")
-    assert_same_rows(interrupted("stream_encode_films", "films_test"), brute_force.entries("counts", train, test, ["id"]))
+    expected = brute_force.entries("counts", train, test, ["id"])
+    assert_same_rows(interrupted("stream_encode_films", "films_test"), expected)
