@@ -46,7 +46,7 @@ class Logistic:
     balanced: bool = False  # Weigh rows so that both classes count equally.
     features: tuple[int, ...] | None = None  # Use only these positions of the vector.
     left_out: int | None = None  # Don't fit on this fold.
-    tolerance: float = 1e-7  # Stop once a step gains about this little summed loss.
+    tolerance: float = 1e-10  # Stop once a step gains about this little summed loss.
 
     def __post_init__(self):
         if self.penalty not in ("l1", "l2"):

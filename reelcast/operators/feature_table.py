@@ -13,7 +13,7 @@ from reelcast.functions.numeric import constant
 from reelcast.operators.joins import lookup
 from reelcast.operators.table import attach
 from reelcast.operators.vectors import MAX_NAMED_FEATURES, assemble
-from reelcast.runtime import collect_at_most, concurrently, local_table
+from reelcast.runtime import checkpoint, collect_at_most, concurrently, local_table
 from reelcast.sources.workspace import Workspace
 
 MAX_LISTED_NAMES = 1_000
@@ -42,6 +42,7 @@ class Vocabulary:
         """Drop unknown names from each row's `indicators`: in place if listed, else by a join."""
         if self.listed is not None:
             return df.withColumn("indicators", F.array_intersect("indicators", constant(self.listed, "array<string>")))
+        df = checkpoint(df)
         held = df.select(*keys, F.explode(F.array_distinct("indicators")).alias("feature"))
         known = lookup(held, self.table, ["feature"], spread_by=keys, how="semi")
         regrouped = known.groupBy(*keys).agg(F.collect_list("feature").alias("_known"))

@@ -6,6 +6,7 @@ Trial counts default to a rehearsal size; each docstring gives the size of a ful
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,12 +124,15 @@ def select_tune_predict(
     in a full run), report and prediction file, under `raw` and `log`.
     """
     workspace, space = Workspace(spark, out), read_space(spark, data_dir, "boost_b")
-    first_choice = _selected(saved_features(spark, data_dir, "basic", workspace), "identity")
+    basic = saved_features(spark, data_dir, "basic", workspace)
+    # A revenue of 0 has no logarithm; it counts as unknown, so that both passes learn from the same films.
+    earners = replace(basic, rows=basic.rows.withColumn("revenue", F.nullifzero("revenue")))
+    first_choice = _selected(earners, "identity")
 
     def tune(name: str, table: FeatureTable, scale: str) -> DataFrame:
         store, matrix = workspace.child(name), table.matrix()
         store.save("kept_features", matrix.names)
-        data = training_table(with_stratified_folds(_earners(matrix.rows, scale), k))
+        data = training_table(with_stratified_folds(labelled(matrix.rows, scale), k))
         best = best_trial(booster_search(data, k, space, store).random(n_trials))
         scored = Booster.from_settings(best.settings).fit(data).transform(with_label(matrix.rows, scale))
         n_kept = F.lit(len(matrix.names)).alias(f"n_kept_{name}")
@@ -140,13 +144,9 @@ def select_tune_predict(
     return raw.join(log, list(KEYS)).select(*KEYS, "revenue_raw", "revenue_log", "n_kept_raw", "n_kept_log")
 
 
-def _earners(films: DataFrame, scale: str) -> DataFrame:
-    return with_label(films.where("revenue > 0"), scale)
-
-
 def _selected(table: FeatureTable, scale: str) -> FeatureTable:
     matrix = table.matrix()
-    data = training_table(_earners(matrix.rows, scale))
+    data = training_table(labelled(matrix.rows, scale))
     model = Booster().fit(data)
     return table.keep(helpful_features(model_importance(model, data, used_features(model)), matrix.names))
 

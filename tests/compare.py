@@ -8,12 +8,18 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from reelcast.sources.tables import TABLES
 from reelcast.sql import job_statements
 
 
+def each_job(names):
+    """Run a test once for each job, given as `name`."""
+    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.job(name)) for name in names])
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
+from reelcast.jobs import all_jobs
 from reelcast.plans.features import saved_features
 from reelcast.runtime import local_session
 from reelcast.sources.tables import TABLES
 from reelcast.sources.workspace import Workspace
 from tests.tables import AWKWARD_ROWS, read_rows, write_tables
 
+JOBS_AT_ONCE = 5
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the jobs on this folder of tables instead of the usual ones")
@@ -54,20 +61,46 @@ def tables(data_dir) -> dict[str, list[dict]]:
     return {name: read_rows(data_dir, name) for name in TABLES}
 
 
+class Outcome(NamedTuple):
+    """What a job returned, held in memory, and the workspace it wrote to."""
+
+    result: DataFrame
+    workspace: Workspace
+
+
 @pytest.fixture(scope="session")
-def shared_out(tmp_path_factory) -> str:
-    """One output folder for many jobs, so that each feature table is built once."""
-    return str(tmp_path_factory.mktemp("out"))
+def feature_store(spark, tmp_path_factory) -> Workspace:
+    """Where each feature table is built once for all the model jobs."""
+    return Workspace(spark, tmp_path_factory.mktemp("features"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, feature_store, tmp_path_factory) -> dict[str, Future]:
+    """Run the jobs that this module's selected tests are marked with, side by side to save time."""
+    own = [item for item in request.session.items if item.module is request.module]
+    marks = {mark.args[0]: mark.kwargs.get("features") for item in own for mark in item.iter_markers("job")}
+    jobs = all_jobs()
+
+    def run(name: str, out: Path) -> Outcome:
+        if recipe := marks[name]:
+            shutil.copytree(f"{feature_store.root}/features_{recipe}", out / f"features_{recipe}")
+        options = {"out": out} if "out" in inspect.signature(jobs[name]).parameters else {}
+        result = jobs[name](spark, data_dir, **options)
+        return Outcome(spark.createDataFrame(result.toArrow(), result.schema), Workspace(spark, out))
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        recipes = set(marks.values()) - {None}
+        list(pool.map(lambda recipe: saved_features(spark, data_dir, recipe, feature_store), recipes))
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in marks}
 
 
 @pytest.fixture
-def job_out(spark, data_dir, shared_out, tmp_path):
-    """Return this test's own output folder, stocked with the named feature tables."""
+def result(request, outcomes) -> DataFrame:
+    """The result of the job that the test is marked with."""
+    return outcomes[request.node.get_closest_marker("job").args[0]].result().result
 
-    def stocked(*recipes: str) -> str:
-        for recipe in recipes:
-            saved_features(spark, data_dir, recipe, Workspace(spark, shared_out))
-            shutil.copytree(f"{shared_out}/features_{recipe}", tmp_path / f"features_{recipe}")
-        return str(tmp_path)
 
-    return stocked
+@pytest.fixture
+def workspace(request, outcomes) -> Workspace:
+    """The workspace of the job that the test is marked with."""
+    return outcomes[request.node.get_closest_marker("job").args[0]].result().workspace

@@ -8,7 +8,7 @@ import pytest
 
 from reelcast.learning.boosting import Booster
 from reelcast.operators.feature_table import FeatureTable
-from reelcast.plans import boosting, comparisons, ensembles, restarts
+from reelcast.plans import boosting, ensembles
 from reelcast.plans.features import saved_features
 from reelcast.sources.tables import BOOSTER_SETTINGS
 from reelcast.sources.workspace import Workspace
@@ -92,31 +92,34 @@ def forbid_fitting(monkeypatch) -> None:
     monkeypatch.setattr(Booster, "fit", lambda *_: pytest.fail("a finished stage was run again"))
 
 
-def test_default_booster(spark, data_dir, films, job_out):
-    found = per_film(boosting.default_booster_predict(spark, data_dir, job_out("basic")), films)
+@pytest.mark.job("default_booster_predict", features="basic")
+def test_default_booster(result, workspace, films):
+    found = per_film(result, films)
     check_accuracy(found, found.revenue, found.actual, 0.9)
     np.testing.assert_allclose(found.train_rmse, rmse(found.actual, found.revenue))
-    check_prediction_file(Workspace(spark, job_out()), found)
+    check_prediction_file(workspace, found)
 
 
-def test_random_search_resumes(spark, data_dir, tables, films, job_out, monkeypatch):
-    trials = boosting.booster_random_search(spark, data_dir, job_out("log_heavy")).collect()
+@pytest.mark.job("booster_random_search", features="log_heavy")
+def test_random_search_resumes(spark, data_dir, result, workspace, tables, films, monkeypatch):
+    trials = result.collect()
     check_trials(trials, space_of(tables, "boost_b"), 8)
     assert min(trial.loss for trial in trials) < np.log1p(films.actual).var()
     forbid_fitting(monkeypatch)
-    assert boosting.booster_random_search(spark, data_dir, job_out()).collect() == trials
+    assert boosting.booster_random_search(spark, data_dir, workspace.root).collect() == trials
 
 
-def test_adaptive_search(spark, data_dir, tables, job_out):
-    trials = boosting.adaptive_booster_search(spark, data_dir, job_out("log_heavy")).collect()
+@pytest.mark.job("adaptive_booster_search", features="log_heavy")
+def test_adaptive_search(result, tables):
+    trials = result.collect()
     check_trials(trials, space_of(tables, "boost_a"), 3)
     assert [trial.proposed for trial in trials] == [False] * 2 + [True] * 4
     assert len({trial[1:7] for trial in trials}) == 6
 
 
-def test_tuned_booster_and_its_saved_model(spark, data_dir, films, job_out):
-    result = boosting.tune_booster_predict(spark, data_dir, job_out("log_heavy"))
-    found, workspace = per_film(result, films), Workspace(spark, job_out())
+@pytest.mark.job("tune_booster_predict", features="log_heavy")
+def test_tuned_booster_and_its_saved_model(spark, data_dir, result, workspace, films):
+    found = per_film(result, films)
     check_accuracy(found, np.log1p(found.revenue), np.log1p(found.actual), 1.0)
     check_prediction_file(workspace, found)
     assert set(found.cv_mse) == {min(row.loss for row in workspace.child("search").read("trials").collect())}
@@ -125,30 +128,33 @@ def test_tuned_booster_and_its_saved_model(spark, data_dir, films, job_out):
     assert_same_rows(rescored.selectExpr("split", "id", "expm1(prediction)"), rows_of(result.drop("cv_mse")))
 
 
-def test_selection_by_boosted_trees(spark, data_dir, tables, job_out):
-    found = frame_of(boosting.permutation_select_boosted(spark, data_dir, job_out("log_heavy"))).set_index("feature")
+@pytest.mark.job("permutation_select_boosted", features="log_heavy")
+def test_selection_by_boosted_trees(result, workspace, tables):
+    found = frame_of(result).set_index("feature")
     assert sorted(found.index) == brute_force.feature_matrix(tables, "log_heavy")[1]
     assert found.importance.idxmax() in ("budget", "popularity", "popularity2", "total_votes")
     assert (found[~found.used][["importance", "importance_std"]] == 0).all(axis=None)
     assert (found.kept == (found.importance > 0)).all()
-    stored = FeatureTable.load(Workspace(spark, job_out()).child("features_kept"))
+    stored = FeatureTable.load(workspace.child("features_kept"))
     assert {row.feature for row in stored.entries().collect()} == set(found.index[found.kept])
 
 
-def test_select_tune_predict(spark, data_dir, films, job_out):
-    found = per_film(boosting.select_tune_predict(spark, data_dir, job_out("basic")), films)
+@pytest.mark.job("select_tune_predict", features="basic")
+def test_select_tune_predict(result, workspace, films):
+    found = per_film(result, films)
     earned = found.actual.where(found.actual > 0)
     check_accuracy(found, found.revenue_raw, earned, 1.0)
     check_accuracy(found, np.log(found.revenue_log), np.log(earned), 1.0)
     assert 0 < found.n_kept_log[0] <= found.n_kept_raw[0]
     for name in ("raw", "log"):
-        store = Workspace(spark, job_out()).child(name)
+        store = workspace.child(name)
         check_prediction_file(store, found, f"revenue_{name}")
         assert len(store.child("search").load("best")["fold_losses"]) == 25
 
 
-def test_feature_selection_comparison(spark, data_dir, tables, films, job_out):
-    everything, selected = sorted(comparisons.compare_feature_selection(spark, data_dir, job_out("basic")).collect())
+@pytest.mark.job("compare_feature_selection", features="basic")
+def test_feature_selection_comparison(result, tables, films):
+    everything, selected = sorted(result.collect())
     assert 0 < selected.n_features < everything.n_features == len(brute_force.feature_matrix(tables, "basic")[1])
     n = films.actual.count()
     for row in (everything, selected):
@@ -157,26 +163,28 @@ def test_feature_selection_comparison(spark, data_dir, tables, films, job_out):
         assert 0 < row.cv_mse_fit < films.actual.var()
 
 
-def test_untuned_learner_comparison(spark, data_dir, job_out):
-    rows = sorted(comparisons.compare_untuned_learners(spark, data_dir, job_out("basic")).collect())
+@pytest.mark.job("compare_untuned_learners", features="basic")
+def test_untuned_learner_comparison(result):
+    rows = sorted(result.collect())
     assert [row.learner for row in rows] == ["boost_a", "boost_b", "boost_c", "lasso"]
     assert all(row.fit_rmse < row.baseline_rmse for row in rows)
     assert min(row.holdout_rmse for row in rows) < rows[0].baseline_rmse
 
 
-def test_tree_count_comparison(spark, data_dir, job_out):
-    rows = sorted(comparisons.compare_boosting_rounds(spark, data_dir, job_out("basic")).collect())
+@pytest.mark.job("compare_boosting_rounds", features="basic")
+def test_tree_count_comparison(result):
+    rows = sorted(result.collect())
     assert [(row.multiple, row.n_trees) for row in rows] == [(1, 4), (3, 12), (6, 24)]
     assert rows[0].fit_rmse > rows[1].fit_rmse > rows[2].fit_rmse
     assert all(row.holdout_rmse < row.baseline_rmse and row.cv_mse_fit > row.fit_rmse**2 for row in rows)
 
 
-def test_blend_uses_the_best_saved_settings(spark, data_dir, tables, films, job_out):
-    found = per_film(ensembles.blend_saved_best_predict(spark, data_dir, job_out("log_heavy")), films)
+@pytest.mark.job("blend_saved_best_predict", features="log_heavy")
+def test_blend_uses_the_best_saved_settings(result, workspace, tables, films):
+    found = per_film(result, films)
     np.testing.assert_allclose(np.log1p(found.revenue), found[BASES] @ [0.8, 0.1, 0.1])
     for predicted in (*[found[name] for name in BASES], np.log1p(found.revenue)):
         check_accuracy(found, predicted, np.log1p(found.actual), 0.8)
-    workspace = Workspace(spark, job_out())
     check_prediction_file(workspace, found)
     for learner, used in workspace.load("reports/settings").items():
         own = [row for row in tables["search_trials"] if row["learner"] == learner]
@@ -187,60 +195,66 @@ def test_blend_uses_the_best_saved_settings(spark, data_dir, tables, films, job_
             assert used[name] == choices.get(pick, getattr(Booster, name))
 
 
-def test_blend_in_money(spark, data_dir, films, job_out):
-    found = per_film(ensembles.blend_raw_revenue_predict(spark, data_dir, job_out("log_heavy")), films)
+@pytest.mark.job("blend_raw_revenue_predict", features="log_heavy")
+def test_blend_in_money(result, films):
+    found = per_film(result, films)
     np.testing.assert_allclose(found.revenue, found[BASES] @ [0.8, 0.1, 0.1])
     check_accuracy(found, found.revenue, found.actual, 0.8)
 
 
-def test_stack_in_money(spark, data_dir, films, job_out):
-    found = per_film(ensembles.stack_raw_revenue_predict(spark, data_dir, job_out("log_heavy")), films)
-    meta = Workspace(spark, job_out()).load("meta_model")
+@pytest.mark.job("stack_raw_revenue_predict", features="log_heavy")
+def test_stack_in_money(result, workspace, films):
+    found = per_film(result, films)
+    meta = workspace.load("meta_model")
     np.testing.assert_allclose(found.revenue, found[BASES] @ pd.Series(meta["weights"]) + meta["intercept"])
     check_accuracy(found, found.revenue, found.actual, 0.9)
 
 
-def test_stacking_table(spark, data_dir, films, job_out):
-    found = per_film(ensembles.stacked_features_saved_best(spark, data_dir, job_out("log_heavy")), films)
+@pytest.mark.job("stacked_features_saved_best", features="log_heavy")
+def test_stacking_table(result, workspace, films):
+    found = per_film(result, films)
     for name in BASES:
         check_out_of_fold(found, name)
-    for entry in Workspace(spark, job_out()).load("reports/folds"):
+    for entry in workspace.load("reports/folds"):
         own = found[found.fold == entry["fold"]]
         assert entry["validation_rmse"] == pytest.approx(rmse(np.log1p(own.actual), own[entry["learner"]]))
 
 
-def test_in_sample_stack(spark, data_dir, films, job_out):
-    found = per_film(ensembles.in_sample_stack_predict(spark, data_dir, job_out("log_heavy")), films)
+@pytest.mark.job("in_sample_stack_predict", features="log_heavy")
+def test_in_sample_stack(result, workspace, films):
+    found = per_film(result, films)
     check_is_stack(found)
-    workspace = Workspace(spark, job_out())
     check_prediction_file(workspace, found)
     assert workspace.child("meta_search").read("trials").where("size(fold_losses) = 10").count() == 400
 
 
-def test_whole_flow_and_its_restart(spark, data_dir, films, tmp_path, monkeypatch):
-    result = ensembles.tune_and_stack_predict(spark, data_dir, tmp_path)
-    found, workspace = per_film(result, films), Workspace(spark, tmp_path)
+@pytest.mark.job("tune_and_stack_predict")
+def test_whole_flow_and_its_restart(spark, data_dir, result, workspace, films, monkeypatch):
+    found = per_film(result, films)
     check_is_stack(found)
     check_prediction_file(workspace, found)
     for learner, k in (("boost_a", 10), ("boost_b", 8), ("boost_c", 8)):
         assert len(prediction_file(workspace.child(learner))) == (films.split == "test").sum()
         assert len(workspace.child(f"{learner}/search").load("best")["fold_losses"]) == k
     forbid_fitting(monkeypatch)
-    assert_same_rows(ensembles.tune_and_stack_predict(spark, data_dir, tmp_path), rows_of(result))
+    assert_same_rows(ensembles.tune_and_stack_predict(spark, data_dir, workspace.root), rows_of(result))
 
 
-def test_best_of_restarts(spark, data_dir, films, job_out):
-    found = per_film(restarts.best_of_restarts_predict(spark, data_dir, job_out("basic")), films)
+@pytest.mark.job("best_of_restarts_predict", features="basic")
+def test_best_of_restarts(result, workspace, films):
+    found = per_film(result, films)
     check_best_restart(found)
-    check_prediction_file(Workspace(spark, job_out()), found)
+    check_prediction_file(workspace, found)
 
 
-def test_network(spark, data_dir, films, job_out):
-    found = per_film(restarts.neural_net_tune_predict(spark, data_dir, job_out("counts")), films)
+@pytest.mark.job("neural_net_tune_predict", features="counts")
+def test_network(result, films):
+    found = per_film(result, films)
     check_best_restart(found)
     assert found.cv_mse[0] < np.log1p(found.actual).var()
 
 
-def test_out_of_fold_restarts(spark, data_dir, films, job_out):
-    check_out_of_fold(per_film(restarts.out_of_fold_restarts(spark, data_dir, job_out("basic")), films), "prediction")
-    assert [len(entry["restart_rmse"]) for entry in Workspace(spark, job_out()).load("reports/folds")] == [2, 2]
+@pytest.mark.job("out_of_fold_restarts", features="basic")
+def test_out_of_fold_restarts(result, workspace, films):
+    check_out_of_fold(per_film(result, films), "prediction")
+    assert [len(entry["restart_rmse"]) for entry in workspace.load("reports/folds")] == [2, 2]

@@ -7,8 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from reelcast.plans import hits, linear, scores
-from reelcast.sources.workspace import Workspace
+from reelcast.plans import scores
 from tests import brute_force
 from tests.brute_force import Baseline, cv_mse, lasso, least_squares
 from tests.compare import assert_same_rows, frame_of, prediction_file
@@ -25,23 +24,26 @@ def labelled_matrix(tables, recipe: str) -> tuple[list[dict], list[str], np.ndar
     return [films[at] for at in known], names, matrix[known], np.log1p([films[at]["revenue"] for at in known])
 
 
-def test_least_squares_fit(spark, data_dir, baseline):
+@pytest.mark.job("least_squares_fit")
+def test_least_squares_fit(result, baseline):
     weights, intercept = least_squares(baseline.x, baseline.y)
     mse = np.mean((baseline.x @ weights + intercept - baseline.y) ** 2)
     named = zip([*baseline.names, "intercept"], [*weights, intercept], strict=True)
     expected = [(*pair, len(baseline.y), math.sqrt(mse), 1 - mse / baseline.y.var()) for pair in named]
-    assert_same_rows(linear.least_squares_fit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_saved_model_scores_the_test_films(spark, data_dir, tables, baseline, tmp_path):
+@pytest.mark.job("score_with_saved_model")
+def test_saved_model_scores_the_test_films(result, workspace, tables, baseline):
     test = tables["films_test"]
     expected = list(zip([film["id"] for film in test], baseline.predict_revenue(test), strict=True))
-    assert_same_rows(linear.score_with_saved_model(spark, data_dir, tmp_path), expected)
-    assert_same_rows(list(prediction_file(Workspace(spark, tmp_path)).itertuples(index=False)), expected)
+    assert_same_rows(result, expected)
+    assert_same_rows(list(prediction_file(workspace).itertuples(index=False)), expected)
 
 
-def test_permutation_importance_agrees_with_theory(spark, data_dir, baseline):
-    found = frame_of(linear.permutation_importance_linear(spark, data_dir)).set_index("feature").loc[baseline.names]
+@pytest.mark.job("permutation_importance_linear")
+def test_permutation_importance_agrees_with_theory(result, baseline):
+    found = frame_of(result).set_index("feature").loc[baseline.names]
     expected = 2 * least_squares(baseline.x, baseline.y)[0] ** 2 * baseline.x.var(axis=0) / baseline.y.var()
     np.testing.assert_allclose(found.expected, expected, atol=1e-10)
     bound = 3 * np.sqrt((expected**2 + 2 * expected) / len(baseline.y)) + 1e-9
@@ -50,25 +52,27 @@ def test_permutation_importance_agrees_with_theory(spark, data_dir, baseline):
     assert (found.in_top == (found.importance > found.importance.nlargest(21).min())).all()
 
 
-def test_out_of_fold_predictions_follow_from_their_folds(spark, data_dir, tables, tmp_path):
+@pytest.mark.job("out_of_fold_linear")
+def test_out_of_fold_predictions_follow_from_their_folds(result, workspace, tables):
     plain = Baseline(tables["films_train"], genres=False)
-    result = {(row.split, row.id): row for row in linear.out_of_fold_linear(spark, data_dir, tmp_path).collect()}
-    folds = np.array([result["train", film["id"]].fold for film in plain.films])
+    found = {(row.split, row.id): row for row in result.collect()}
+    folds = np.array([found["train", film["id"]].fold for film in plain.films])
     assert np.ptp(np.bincount(folds, minlength=5)) <= 1
     models = [least_squares(plain.x[folds != fold], plain.y[folds != fold]) for fold in range(5)]
     films = brute_force.rated_films(tables)
-    assert len(result) == len(films)
+    assert len(found) == len(films)
     for film, x in zip(films, plain.encode(films), strict=True):
-        row, values = result[film["split"], film["id"]], [x @ weights + intercept for weights, intercept in models]
+        row, values = found[film["split"], film["id"]], [x @ weights + intercept for weights, intercept in models]
         assert (row.fold is not None) == brute_force.has_label(film)
         assert row.prediction == pytest.approx(np.mean(values) if row.fold is None else values[row.fold], rel=1e-9)
     errors = (plain.x @ models[0][0] + models[0][1] - plain.y) ** 2
-    first = Workspace(spark, tmp_path).load("reports/folds")[0]
+    first = workspace.load("reports/folds")[0]
     assert first["train_rmse"] == pytest.approx(errors[folds != 0].mean() ** 0.5)
     assert first["validation_rmse"] == pytest.approx(errors[folds == 0].mean() ** 0.5)
 
 
-def test_label_scales(spark, data_dir, tables):
+@pytest.mark.job("compare_label_scales")
+def test_label_scales(result, tables):
     plain = Baseline(tables["films_train"], genres=False)
     x, revenue, expected = plain.x[plain.revenue > 0], plain.revenue[plain.revenue > 0], []
     for name, forward, back in [("raw", np.copy, np.copy), ("ln", np.log, np.exp), ("ln1p", np.log1p, np.expm1)]:
@@ -79,31 +83,34 @@ def test_label_scales(spark, data_dir, tables):
         inside = predicted > -1
         rmsle = np.mean((np.log1p(predicted[inside]) - np.log1p(revenue[inside])) ** 2) ** 0.5
         expected.append((name, len(revenue), np.mean((predicted - revenue) ** 2) ** 0.5, rmsle, int((~inside).sum())))
-    assert_same_rows(linear.compare_label_scales(spark, data_dir), expected, 1e-8)
+    assert_same_rows(result, expected, 1e-8)
 
 
-def test_lasso_grid(spark, data_dir, baseline, tmp_path):
-    rows = linear.lasso_grid_search(spark, data_dir, tmp_path).collect()
+@pytest.mark.job("lasso_grid_search")
+def test_lasso_grid(result, workspace, baseline):
+    rows = result.collect()
     assert len({row[:3] for row in rows}) == len(rows) == 48
     for row in rows:
         assert row.alpha == pytest.approx(np.logspace(-2, 3, 12)[row.alpha_no])
         settings = {"alpha": row.alpha, "fit_intercept": row.fit_intercept, "normalize": row.normalize}
         assert row.cv_mse == pytest.approx(cv_mse(baseline.x, baseline.y, lasso, **settings), rel=1e-7)
-    search = Workspace(spark, tmp_path).child("search")
+    search = workspace.child("search")
     assert search.read("trials").count() == 48
     assert np.mean(search.load("best")["fold_losses"]) == pytest.approx(min(row.cv_mse for row in rows))
 
 
-def test_lasso_fit(spark, data_dir, tables, shared_out):
+@pytest.mark.job("lasso_fit", features="log_heavy")
+def test_lasso_fit(result, workspace, tables):
     films, names, x, y = labelled_matrix(tables, "log_heavy")
     fitted = [x @ weights + intercept for weights, intercept in (lasso(x, y, 0.01), lasso(x, y, 0.01, normalize=True))]
     expected = zip([film["id"] for film in films], *fitted, strict=True)
-    assert_same_rows(linear.lasso_fit(spark, data_dir, shared_out), expected, 1e-8)
-    assert sorted(Workspace(spark, shared_out).load("model_plain")["weights"]) == names
+    assert_same_rows(result, expected, 1e-8)
+    assert sorted(workspace.load("model_plain")["weights"]) == names
 
 
-def test_recipe_comparison(spark, data_dir, tables, shared_out):
-    rows = linear.compare_feature_recipes(spark, data_dir, shared_out).collect()
+@pytest.mark.job("compare_feature_recipes", features="log_heavy")
+def test_recipe_comparison(result, tables):
+    rows = result.collect()
     assert sorted(row.recipe for row in rows) == ["basic", "counts", "log_heavy", "log_light"]
     for row in rows:
         _, names, x, y = labelled_matrix(tables, row.recipe)
@@ -114,13 +121,14 @@ def test_recipe_comparison(spark, data_dir, tables, shared_out):
         assert row.cv_mse == pytest.approx(cv_mse(x, y, lasso, alpha=0.01), rel=0.02)
 
 
-def test_lasso_selection_predicts_with_the_kept_features(spark, data_dir, tables, job_out):
-    result = frame_of(linear.lasso_select_tune_predict(spark, data_dir, job_out("basic"))).set_index(["split", "id"])
+@pytest.mark.job("lasso_select_tune_predict", features="basic")
+def test_lasso_selection_predicts_with_the_kept_features(result, workspace, tables):
+    found = frame_of(result).set_index(["split", "id"])
     films, names, matrix = brute_force.feature_matrix(tables, "basic")
-    kept = Workspace(spark, job_out()).load("kept_features")
-    assert set(result.n_kept) == {len(kept)}
+    kept = workspace.load("kept_features")
+    assert set(found.n_kept) == {len(kept)}
     assert "budget" in kept
-    predicted = result.revenue.loc[[(film["split"], film["id"]) for film in films]].to_numpy()
+    predicted = found.revenue.loc[[(film["split"], film["id"]) for film in films]].to_numpy()
     x = matrix[:, [names.index(name) for name in kept]]
     weights, intercept = least_squares(x, predicted)
     np.testing.assert_allclose(x @ weights + intercept, predicted, atol=1.0)
@@ -156,28 +164,30 @@ def test_meta_grid(meta_grid, stacked):
         assert row.cv_mse == pytest.approx(expected, rel=1e-8)
 
 
-def test_meta_model_predicts_with_the_best_candidate(spark, data_dir, tables, meta_grid, stacked, tmp_path):
+@pytest.mark.job("meta_lasso_predict")
+def test_meta_model_predicts_with_the_best_candidate(result, workspace, tables, stacked, meta_grid):
     weights, intercept = brute_force.small_lasso(*stacked, **meta_settings(min(meta_grid, key=lambda row: row.cv_mse)))
     test = {row["id"]: base_predictions(row) for row in tables["stacked_scores"] if row["split"] == "test"}
     expected = [(key, None if None in x else math.expm1(x @ weights + intercept)) for key, x in test.items()]
-    assert_same_rows(scores.meta_lasso_predict(spark, data_dir, tmp_path), expected, 1e-7)
-    workspace = Workspace(spark, tmp_path)
+    assert_same_rows(result, expected, 1e-7)
     assert len(prediction_file(workspace)) == len(test)
     mse = np.mean((stacked[0] @ weights + intercept - stacked[1]) ** 2)
     assert workspace.load("reports/training")["r2"] == pytest.approx(1 - mse / stacked[1].var())
 
 
-def test_logistic_fit(spark, data_dir, tables, baseline):
+@pytest.mark.job("logistic_fit")
+def test_logistic_fit(result, tables, baseline):
     test, expected = tables["films_test"], []
     for penalty in ("l1", "l2"):
         for balanced in (False, True):
             weights, intercept = brute_force.logistic(baseline.x, baseline.revenue >= 1e8, penalty, balanced=balanced)
             chances = 1 / (1 + np.exp(-(baseline.encode(test) @ weights + intercept)))
             expected += [(film["id"], penalty, balanced, chance) for film, chance in zip(test, chances, strict=True)]
-    assert_same_rows(hits.logistic_fit(spark, data_dir), expected, 1e-7)
+    assert_same_rows(result, expected, 1e-7)
 
 
-def test_recursive_elimination(spark, data_dir, baseline):
+@pytest.mark.job("recursive_feature_elimination")
+def test_recursive_elimination(result, baseline):
     remaining, expected = list(baseline.names), []
     while len(remaining) > 5:
         columns = [baseline.names.index(name) for name in remaining]
@@ -186,11 +196,12 @@ def test_recursive_elimination(spark, data_dir, baseline):
         remaining.remove(weakest)
         expected.append((weakest, False, len(expected) + 1))
     expected += [(name, True, None) for name in remaining]
-    assert_same_rows(hits.recursive_feature_elimination(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_elimination_search(spark, data_dir, tables, job_out):
-    trials = hits.logistic_elimination_search(spark, data_dir, job_out("basic")).collect()
+@pytest.mark.job("logistic_elimination_search", features="basic")
+def test_elimination_search(result, tables):
+    trials = result.collect()
     names = brute_force.feature_matrix(tables, "basic")[1]
     assert [trial.trial for trial in trials] == [0, 1]
     for trial in trials:

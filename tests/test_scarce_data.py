@@ -6,6 +6,7 @@ import pytest
 
 from reelcast.jobs import all_jobs
 from reelcast.sources.tables import TABLES
+from tests.compare import each_job
 from tests.tables import write_tables
 
 # Reports that list every column or model even without data.
@@ -33,7 +34,7 @@ EMPTY_WITHOUT_DATA = [
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
+def data_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
 
 
@@ -49,9 +50,9 @@ def three_flops(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("name", [*ROWS_WITHOUT_DATA, *EMPTY_WITHOUT_DATA])
-def test_without_data(spark, empty, name):
-    rows = all_jobs()[name](spark, empty).collect()
+@each_job([*ROWS_WITHOUT_DATA, *EMPTY_WITHOUT_DATA])
+def test_without_data(name, result):
+    rows = result.collect()
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
     assert all(value in (0, None) for row in rows for value in row if not isinstance(value, str))
 
@@ -68,6 +69,6 @@ def test_null_answer_from_fewer_films_than_folds(spark, three_flops, name, size)
     assert [row[-1] for row in all_jobs()[name](spark, three_flops).collect()] == [None] * size
 
 
-def test_fitting_without_labels_says_so(spark, empty):
+def test_fitting_without_labels_says_so(spark, data_dir):
     with pytest.raises(ValueError, match="no labelled rows"):
-        all_jobs()["least_squares_fit"](spark, empty)
+        all_jobs()["least_squares_fit"](spark, data_dir)

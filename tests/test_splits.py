@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from reelcast.operators import splits
-from reelcast.plans.splits import holdout_split, shuffled_folds, stratified_folds
 from tests.compare import frame_of
 
 
@@ -33,22 +32,25 @@ def test_draws_ignore_layout_and_follow_the_seed(spark):
     assert assigned(df, splits.shuffled_folds(df, 5, seed=1)) != folds
 
 
-def test_holdout_job(spark, data_dir, tables):
-    found = frame_of(holdout_split(spark, data_dir))
+@pytest.mark.job("holdout_split")
+def test_holdout_job(result, tables):
+    found = frame_of(result)
     assert sorted(found.id) == sorted(film["id"] for film in tables["films_train"])
     assert found.held_out.sum() == -(-3 * len(found) // 10)
     assert abs(found.id.rank().corr(found.held_out)) < 0.15
 
 
-def test_shuffled_folds_job(spark, data_dir, tables):
-    found = frame_of(shuffled_folds(spark, data_dir))
+@pytest.mark.job("shuffled_folds")
+def test_shuffled_folds_job(result, tables):
+    found = frame_of(result)
     assert np.bincount(found.fold).tolist() == [len(part) for part in np.array_split(tables["films_train"], 5)]
     assert abs(found.id.rank().corr(found.fold)) < 0.15
 
 
-def test_stratified_folds_job(spark, data_dir, tables):
+@pytest.mark.job("stratified_folds")
+def test_stratified_folds_job(result, tables):
     ordered = sorted((film["revenue"], film["id"]) for film in tables["films_train"] if film["revenue"] is not None)
-    found = frame_of(stratified_folds(spark, data_dir)).set_index("id")
+    found = frame_of(result).set_index("id")
     assert found.stratum.to_dict() == {key: 10 * at // len(ordered) for at, (_, key) in enumerate(ordered)}
     sizes = pd.crosstab(found.stratum, found.fold).reindex(columns=range(25), fill_value=0)
     assert np.ptp(sizes, axis=1).max() <= 1
