@@ -79,14 +79,20 @@ def propose(space: Space, history: Sequence[Trial], taken: Sequence[Settings], r
     return max(draws, key=promise)
 
 
+@dataclass(frozen=True)
 class Search:
     """Scores candidates and keeps the record in a workspace.
 
-    `score` maps settings to fold losses, or to a pair of those and further findings.
+    `score` maps settings to fold losses, or to a pair of those and further findings. `terms` names
+    whatever else the losses depend on, such as the number of folds, so that a resumed search
+    can't mix trials that aren't comparable.
     """
 
-    def __init__(self, space: Space, score: Callable[[Settings], Any], workspace: Workspace, seed: int = SEED):
-        self.space, self.score, self.workspace, self.seed = space, score, workspace, seed
+    space: Space
+    score: Callable[[Settings], Any]
+    workspace: Workspace
+    terms: dict[str, Any] = field(default_factory=dict)
+    seed: int = SEED
 
     def random(self, n_trials: int) -> list[Trial]:
         """Score random candidates. Each is saved as it ends, and a rerun goes on from there."""
@@ -113,11 +119,11 @@ class Search:
     def _run_once(self, number: int, settings: Settings) -> Trial:
         name = f"finished/{number}"
         if not self.workspace.has(name):
-            self.workspace.save(name, asdict(self._run(number, settings)))
-        trial = Trial(**self.workspace.load(name))
-        if trial.settings != settings:
-            raise ValueError(f"{self.workspace.root} holds a search with another space or seed")
-        return trial
+            self.workspace.save(name, asdict(self._run(number, settings)) | {"terms": self.terms})
+        saved = self.workspace.load(name)
+        if saved.pop("terms") != self.terms or saved["settings"] != settings:
+            raise ValueError(f"{self.workspace.root} holds a search with another space, seed or terms")
+        return Trial(**saved)
 
     def _resumable(self, candidates: Sequence[Settings], first: int) -> list[Trial]:
         numbered = enumerate(candidates, first)

@@ -31,19 +31,23 @@ class Learner(Protocol):
         """Learn `label` from `features`."""
 
 
-def training_table(data: DataFrame, key: str = "id", allow_empty: bool = False) -> DataFrame:
-    """Lay labelled rows out for many passes.
+def training_table(data: DataFrame) -> DataFrame:
+    """Count labelled rows, of which there must be some, and lay them out for many passes."""
+    n_rows = data.count()
+    if not n_rows:
+        raise ValueError("there are no labelled rows to fit on")
+    return laid_out(data, n_rows)
+
 
-    Tasks get enough rows to outweigh their overhead and few enough to fit in memory. The layout
-    follows from the keys, so seeded learners give the same model however the input was stored, and
-    the checkpoint spares every fit the lineage of the features.
+def laid_out(data: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint rows in tasks big enough to outweigh their overhead and small enough for memory.
+
+    The layout follows from `id`, so seeded learners give the same model however the input was
+    stored, and the checkpoint spares every fit the lineage of the features.
     """
-    rows = data.count()
-    if not rows and not allow_empty:
-        raise ValueError("there are no labelled rows to fit on")
     cores = data.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
-    return checkpoint(data.repartition(tasks, key).sortWithinPartitions(key))
+    tasks = max(1, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return checkpoint(data.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
 def map_fits(data: DataFrame, fit: Callable, items: Iterable) -> list:

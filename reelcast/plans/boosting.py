@@ -30,10 +30,9 @@ from reelcast.sources.workspace import Workspace
 TUNING_FOLDS = {"boost_a": 10, "boost_b": 8, "boost_c": 8}
 
 
-def booster_search(data: DataFrame, k: int, space: Space, workspace: Workspace) -> Search:
-    """A search, kept in the workspace's `search`, that scores boosted trees over the `fold` column."""
-    store = workspace.child("search")
-    return Search(space, lambda settings: cross_validate(Booster.from_settings(settings), data, k), store)
+def booster_search(data: DataFrame, k: int, space: Space, store: Workspace) -> Search:
+    """A search that scores boosted trees by their MSE over the `fold` column."""
+    return Search(space, lambda settings: cross_validate(Booster.from_settings(settings), data, k), store, {"k": k})
 
 
 def in_contiguous_folds(data: DataFrame, k: int) -> DataFrame:
@@ -55,8 +54,8 @@ def default_booster_predict(spark: SparkSession, data_dir: str, out: str | None
 def booster_random_search(
     spark: SparkSession, data_dir: str, out: str | None = None, *, learner: str = "boost_b", n_trials: int = 2
 ) -> DataFrame:
-    """Cross-validate random settings for boosted trees (400 in a full run); a stopped search resumes."""
-    search = _learner_search(spark, data_dir, Workspace(spark, out), learner, TUNING_FOLDS[learner])
+    """Cross-validate random settings for boosted trees (400 in a full run), resumably, in `random_search`."""
+    search = _learner_search(spark, data_dir, Workspace(spark, out), "random_search", learner, TUNING_FOLDS[learner])
     return _trial_table(spark, search.random(n_trials))
 
 
@@ -74,10 +73,10 @@ def adaptive_booster_search(
     """Tune boosted trees with a search that proposes each candidate from the losses of earlier ones.
 
     The first `n_random` trials are random, and `proposed` marks the others. A full run has
-    thousands of trials, `n_random=20` and `k=10`. A stopped search resumes.
+    thousands of trials, `n_random=20` and `k=10`. It resumes from `adaptive_search`.
     """
-    trials = _learner_search(spark, data_dir, Workspace(spark, out), learner, k).adaptive(n_trials, n_random)
-    return _trial_table(spark, trials).withColumn("proposed", F.col("trial") >= n_random)
+    search = _learner_search(spark, data_dir, Workspace(spark, out), "adaptive_search", learner, k)
+    return _trial_table(spark, search.adaptive(n_trials, n_random)).withColumn("proposed", F.col("trial") >= n_random)
 
 
 @job
@@ -86,12 +85,13 @@ def tune_booster_predict(
 ) -> DataFrame:
     """Tune boosted trees on log revenue (700 trials in a full run), refit the best and predict.
 
-    Stores the `search`, the refitted `model` and the prediction file.
+    Stores the learner's `search`, the refitted `model` and the prediction file.
     """
     workspace, k = Workspace(spark, out), TUNING_FOLDS[learner]
     films = saved_features(spark, data_dir, "log_heavy", workspace).matrix().rows
     data = in_contiguous_folds(labelled(films), k)
-    best = best_trial(booster_search(data, k, read_space(spark, data_dir, learner), workspace).random(n_trials))
+    search = booster_search(data, k, read_space(spark, data_dir, learner), workspace.child(f"{learner}/search"))
+    best = best_trial(search.random(n_trials))
     model = Booster.from_settings(best.settings).fit(data)
     scored = model.transform(with_label(films))
     scores, _ = concurrently(spark, lambda: publish(workspace, scored), lambda: workspace.save_model("model", model))
@@ -133,7 +133,7 @@ def select_tune_predict(
         store, matrix = workspace.child(name), table.matrix()
         store.save("kept_features", matrix.names)
         data = training_table(with_stratified_folds(labelled(matrix.rows, scale), k))
-        best = best_trial(booster_search(data, k, space, store).random(n_trials))
+        best = best_trial(booster_search(data, k, space, store.child("search")).random(n_trials))
         scored = Booster.from_settings(best.settings).fit(data).transform(with_label(matrix.rows, scale))
         n_kept = F.lit(len(matrix.names)).alias(f"n_kept_{name}")
         return publish(store, scored, scale).select(*KEYS, F.col("revenue").alias(f"revenue_{name}"), n_kept)
@@ -151,9 +151,11 @@ def _selected(table: FeatureTable, scale: str) -> FeatureTable:
     return table.keep(helpful_features(model_importance(model, data, used_features(model)), matrix.names))
 
 
-def _learner_search(spark: SparkSession, data_dir: str, workspace: Workspace, learner: str, k: int) -> Search:
+def _learner_search(
+    spark: SparkSession, data_dir: str, workspace: Workspace, name: str, learner: str, k: int
+) -> Search:
     data = in_contiguous_folds(labelled(saved_features(spark, data_dir, "log_heavy", workspace).matrix().rows), k)
-    return booster_search(data, k, read_space(spark, data_dir, learner), workspace)
+    return booster_search(data, k, read_space(spark, data_dir, learner), workspace.child(name))
 
 
 def _trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:

@@ -180,7 +180,7 @@ def compare_label_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def lasso_grid_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Cross-validate all 48 Lasso candidates on the baseline features, and store the `search`."""
+    """Cross-validate all 48 Lasso candidates on the baseline features, and store them as `lasso_grid`."""
     train = read_table(spark, data_dir, "films_train")
     films = labelled(train)
     encoder, fold, n = concurrently(
@@ -188,7 +188,7 @@ def lasso_grid_search(spark: SparkSession, data_dir: str, out: str | None = None
     )
     data = encoder.transform(films.withColumn("fold", fold), "label", "fold")
     score = lasso_validator(data, CV_FOLDS) if n >= CV_FOLDS else lambda settings: []
-    trials = Search(LASSO_SPACE, score, Workspace(spark, out).child("search")).sweep(grid(LASSO_SPACE))
+    trials = Search(LASSO_SPACE, score, Workspace(spark, out).child("lasso_grid")).sweep(grid(LASSO_SPACE))
     return lasso_grid_table(spark, LASSO_SPACE, trials)
 
 
@@ -247,7 +247,7 @@ def lasso_select_tune_predict(
     workspace.save("kept_features", kept)
     films = table.keep(kept).matrix().rows
     data = labelled(films, "identity").withColumn("fold", fold)
-    search = Search(LASSO_SPACE, lasso_validator(data, k), workspace.child("search"))
+    search = Search(LASSO_SPACE, lasso_validator(data, k), workspace.child("lasso_search"), {"k": k})
     best = best_trial(search.random(n_trials)).settings
     scores = publish(workspace, Lasso(**best).fit(data).transform(with_label(films, "identity")), "identity")
     choices = {"n_kept": len(kept), **best}

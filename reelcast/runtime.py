@@ -29,7 +29,13 @@ def local_session(cores: int, memory: str = "8g", **config: str) -> SparkSession
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Tuning runs thousands of tiny jobs; the rest trims what each of them costs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **config,
     }
     spark = SparkSession.builder.master(f"local[{cores}]").appName("reelcast").config(map=settings).getOrCreate()

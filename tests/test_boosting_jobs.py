@@ -122,7 +122,7 @@ def test_tuned_booster_and_its_saved_model(spark, data_dir, result, workspace, f
     found = per_film(result, films)
     check_accuracy(found, np.log1p(found.revenue), np.log1p(found.actual), 1.0)
     check_prediction_file(workspace, found)
-    assert set(found.cv_mse) == {min(row.loss for row in workspace.child("search").read("trials").collect())}
+    assert set(found.cv_mse) == {min(row.loss for row in workspace.read("boost_a/search/trials").collect())}
     stored = saved_features(spark, data_dir, "log_heavy", workspace)
     rescored = workspace.load_model("model").transform(stored.matrix().rows)
     assert_same_rows(rescored.selectExpr("split", "id", "expm1(prediction)"), rows_of(result.drop("cv_mse")))

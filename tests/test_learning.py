@@ -209,5 +209,6 @@ def test_a_stopped_search_goes_on_where_it_was(spark, tmp_path):
         Search(SPACE, lambda settings: score(settings, stop=True), Workspace(spark, tmp_path)).adaptive(7, 3)
     assert Search(SPACE, score, Workspace(spark, tmp_path)).adaptive(7, 3) == whole
     assert len(scored) == 7
-    with pytest.raises(ValueError, match="another space or seed"):
-        Search(SPACE, bowl, Workspace(spark, tmp_path), seed=1).random(2)
+    for change in ({"seed": 1}, {"terms": {"k": 3}}):
+        with pytest.raises(ValueError, match="another space, seed or terms"):
+            Search(SPACE, bowl, Workspace(spark, tmp_path), **change).random(2)

@@ -94,7 +94,7 @@ def test_lasso_grid(result, workspace, baseline):
         assert row.alpha == pytest.approx(np.logspace(-2, 3, 12)[row.alpha_no])
         settings = {"alpha": row.alpha, "fit_intercept": row.fit_intercept, "normalize": row.normalize}
         assert row.cv_mse == pytest.approx(cv_mse(baseline.x, baseline.y, lasso, **settings), rel=1e-7)
-    search = workspace.child("search")
+    search = workspace.child("lasso_grid")
     assert search.read("trials").count() == 48
     assert np.mean(search.load("best")["fold_losses"]) == pytest.approx(min(row.cv_mse for row in rows))
 
