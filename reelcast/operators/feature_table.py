@@ -41,7 +41,7 @@ class Vocabulary:
     def restrict(self, df: DataFrame, keys: list[str]) -> DataFrame:
         """Drop unknown names from each row's `indicators`: in place if listed, else by a join."""
         if self.listed is not None:
-            return df.withColumn("indicators", F.array_intersect("indicators", constant(self.listed, "array<string>")))
+            return df.withColumn("indicators", F.array_intersect(constant(self.listed, "array<string>"), "indicators"))
         df = checkpoint(df)
         held = df.select(*keys, F.explode(F.array_distinct("indicators")).alias("feature"))
         known = lookup(held, self.table, ["feature"], spread_by=keys, how="semi")

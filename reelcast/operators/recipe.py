@@ -105,7 +105,7 @@ class FeatureRecipe(Estimator):
         # These rows hold no unseen name, so even a huge vocabulary needs no join.
         own = F.concat(
             F.array_except("indicators", constant(universal, "array<string>")),
-            F.array_intersect("contenders", constant(top, "array<string>")),
+            F.array_intersect(constant(top, "array<string>"), "contenders"),
         )
         return fitted, fitted.scale(unscaled.withColumn("indicators", own))
 

@@ -30,17 +30,17 @@ def assemble(df: DataFrame, numbers: Sequence[str], indicators: Sequence[str] =
     return _with_width(assembled, max(1, len(numbers) + len(indicators)))
 
 
-def assemble_sparse(df: DataFrame, entries: str, width: int) -> DataFrame:
-    """Add a sparse `features` vector made from a sorted array of `(feature_no, value)` structs."""
+def assemble_sparse(df: DataFrame, positions: Column, values: Column, width: int, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns and a sparse `features` vector, from rising positions and their values."""
     layout = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(width).alias("size"),
-        F.col(f"{entries}.feature_no").cast("array<int>").alias("indices"),
-        F.col(f"{entries}.value").alias("values"),
+        positions.cast("array<int>").alias("indices"),
+        values.alias("values"),
     )
     # SQL can't cast a struct to a vector, but Arrow batches take on whatever type is declared for them.
-    typed = df.withColumn("features", layout).mapInArrow(
-        lambda batches: batches, StructType(list(df.schema)).add("features", VectorUDT())
+    typed = df.select(*keep, layout.alias("features")).mapInArrow(
+        lambda batches: batches, StructType([df.schema[name] for name in keep]).add("features", VectorUDT())
     )
     return _with_width(typed, width)
 
@@ -58,6 +58,11 @@ def stored_entries(vector: Column | str) -> tuple[Column, Column]:
     return F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1)), values
 
 
+def entry_map(vector: Column | str) -> Column:
+    """A vector as a map from position to value; absent positions are 0."""
+    return F.map_from_arrays(*stored_entries(vector))
+
+
 def dot(vector: Column | str, weights: Sequence[float], intercept: float = 0.0) -> Column:
     """`intercept + vector . weights`, visiting only the stored entries."""
     return dot_by(vector, F.lit(0), [(weights, intercept)])

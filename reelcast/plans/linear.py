@@ -15,7 +15,7 @@ from reelcast.functions import metrics
 from reelcast.functions.numeric import INVERSES
 from reelcast.jobs import job
 from reelcast.learning.ensembles import out_of_fold
-from reelcast.learning.importance import among_top, entry_map, helpful_features, linear_importance
+from reelcast.learning.importance import among_top, helpful_features, linear_importance
 from reelcast.learning.linear import LASSO_SPACE, Lasso, LeastSquares, LinearModel, lasso_validator
 from reelcast.learning.moments import leave_each_out, moments, moments_by, pool
 from reelcast.learning.search import Search, Space, Trial, best_trial, grid
@@ -24,7 +24,7 @@ from reelcast.learning.validation import mean_squared_error, with_predictions
 from reelcast.operators.compact import CompactEncoder
 from reelcast.operators.splits import contiguous_folds
 from reelcast.operators.table import melt
-from reelcast.operators.vectors import dot_by
+from reelcast.operators.vectors import dot_by, entry_map
 from reelcast.plans.features import saved_features
 from reelcast.plans.films import (
     GENRES,

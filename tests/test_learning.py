@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from reelcast.learning import linear, logistic, sparse, summaries
 from reelcast.learning.boosting import FULL_SPACES, Booster, staged_errors, used_features
 from reelcast.learning.ensembles import Restarts, out_of_fold
-from reelcast.learning.importance import among_top, entry_map, linear_importance, model_importance
+from reelcast.learning.importance import among_top, linear_importance, model_importance
 from reelcast.learning.linear import Lasso, LeastSquares, LinearModel, lasso_validator, penalised_minimum
 from reelcast.learning.logistic import Logistic, LogisticFitter
 from reelcast.learning.moments import moments_by
 from reelcast.learning.search import Search, Trial, best_trial, grid, propose, random_candidates
 from reelcast.learning.validation import cross_validate, fit_folds, mean_squared_error
-from reelcast.operators.vectors import assemble
+from reelcast.operators.vectors import assemble, entry_map
 from reelcast.runtime import checkpoint, local_table
 from reelcast.sources.workspace import Workspace
 from tests import brute_force
