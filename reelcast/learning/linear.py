@@ -71,7 +71,7 @@ class LeastSquares:
         """Among equally good fits, return the one with the smallest sum of squared weights."""
         scale = np.sqrt(np.diag(rows.scatter)[:-1])
         scale[scale == 0] = 1.0
-        # Rank is judged on correlations, so that a rare indicator isn't mistaken for noise.
+        # Rank is read from correlations, so that a rare indicator isn't mistaken for noise.
         strengths, axes = np.linalg.eigh(rows.scatter[:-1, :-1] / np.outer(scale, scale))
         directions, informed = axes / scale[:, None], strengths > _NEGLIGIBLE
         known, free = directions[:, informed], directions[:, ~informed]

@@ -6,60 +6,15 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import constant
-from reelcast.operators.joins import lookup
-from reelcast.operators.table import attach
-from reelcast.operators.vectors import MAX_NAMED_FEATURES, assemble
-from reelcast.runtime import checkpoint, collect_at_most, concurrently, local_table
+from reelcast.operators.vectors import assemble
+from reelcast.operators.vocabulary import Vocabulary
+from reelcast.runtime import concurrently
 from reelcast.sources.workspace import Workspace
 
-MAX_LISTED_NAMES = 1_000
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Indicator names as a table `(feature)`, and also as the list `listed` if they are few."""
-
-    table: DataFrame
-    listed: list[str] | None = None
-
-    @classmethod
-    def of(cls, spark: SparkSession, names: Collection[str]) -> Vocabulary:
-        """A vocabulary of names that are already at hand."""
-        return cls(local_table(spark, [(name,) for name in names], "feature string"), sorted(names))
-
-    def names(self) -> list[str]:
-        """All names, sorted. Fails if there are more than a model vector should hold."""
-        if self.listed is not None:
-            return self.listed
-        rows = collect_at_most(self.table, MAX_NAMED_FEATURES, "indicators; keep only the top items of the long lists")
-        return sorted(row.feature for row in rows)
-
-    def restrict(self, df: DataFrame, keys: list[str]) -> DataFrame:
-        """Drop unknown names from each row's `indicators`: in place if listed, else by a join."""
-        if self.listed is not None:
-            return df.withColumn("indicators", F.array_intersect(constant(self.listed, "array<string>"), "indicators"))
-        df = checkpoint(df)
-        held = df.select(*keys, F.explode(F.array_distinct("indicators")).alias("feature"))
-        known = lookup(held, self.table, ["feature"], spread_by=keys, how="semi")
-        regrouped = known.groupBy(*keys).agg(F.collect_list("feature").alias("_known"))
-        return attach(df, [regrouped], keys).withColumn("indicators", F.coalesce("_known", F.array())).drop("_known")
-
-    def save(self, workspace: Workspace) -> None:
-        """Store the names: a few as a document, many as a table."""
-        if self.listed is None:
-            workspace.write("indicator_table", self.table)
-        workspace.save("indicator_names", self.listed)
-
-    @classmethod
-    def load(cls, workspace: Workspace) -> Vocabulary:
-        """Read what `save` stored."""
-        listed = workspace.load("indicator_names")
-        return cls(workspace.read("indicator_table")) if listed is None else cls.of(workspace.spark, listed)
-
 
 @dataclass(frozen=True)
 class Matrix:

@@ -57,7 +57,8 @@ def fill(df: DataFrame, values: Mapping[str, Any], count_as: str | None = None)
 
 
 def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.unpivot([], list(columns), "column_name", "text").dropna()
+    texts = df.selectExpr(*[f"string(`{name}`) as `{name}`" for name in columns])
+    return texts.unpivot([], None, "column_name", "text").dropna()
 
 
 def _digest(text: str) -> list[Column]:

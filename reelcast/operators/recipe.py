@@ -15,11 +15,12 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, Literal
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.dates import date_parts, mixed_date, month_first_date, year_as_written
-from reelcast.functions.numeric import TRANSFORMS, constant
+from reelcast.functions.numeric import TRANSFORMS
 from reelcast.functions.records import RecordList
 from reelcast.functions.text import (
     char_count,
@@ -30,10 +31,11 @@ from reelcast.functions.text import (
     word_count,
 )
 from reelcast.operators.encoding import Ranges, column_ranges, min_max_scale
-from reelcast.operators.feature_table import MAX_LISTED_NAMES, FeatureTable, Vocabulary
+from reelcast.operators.feature_table import FeatureTable
 from reelcast.operators.imputation import column_means, column_modes, fill, finite_or_null
-from reelcast.operators.lists import pluck, top_items
+from reelcast.operators.lists import pluck
 from reelcast.operators.table import failed_checks
+from reelcast.operators.vocabulary import Vocabulary, learn_vocabulary
 from reelcast.runtime import checkpoint, concurrently, spread
 from reelcast.sources.workspace import Workspace
 
@@ -90,27 +92,18 @@ class FeatureRecipe(Estimator):
         """Fit on `df` and encode it. `store` keeps the unscaled table and returns it as stored."""
         fills = _fill_values(df, enrich, self.recipe)
         unscaled = store(_derive(df, enrich, self.recipe, fills))
-        held = unscaled.select(F.explode("indicators").alias("feature")).groupBy("feature").count()
-        n_rows, ranges, leaders, first_held = concurrently(
+        limits = {entry.column: entry.top for entry in self.recipe.lists if entry.top}
+        ranges, (vocabulary, learned) = concurrently(
             df.sparkSession,
-            unscaled.count,
             lambda: column_ranges(unscaled, _number_names(unscaled, self.recipe)),
-            lambda: _leading_contenders(unscaled, self.recipe),
-            held.limit(MAX_LISTED_NAMES + 1).collect,
+            lambda: learn_vocabulary(unscaled, limits),
         )
-        top = [row.item for row in leaders if row.n_occurrences < n_rows or _some_row_lacks(unscaled, row.item)]
-        seen, universal = _seen_indicators(held, dict(first_held), n_rows)
         varying = {name: (low, high) for name, (low, high) in ranges.items() if low != high}
-        fitted = FittedRecipe(self.recipe, fills, varying, _extended(seen, top))
-        # These rows hold no unseen name, so even a huge vocabulary needs no join.
-        own = F.concat(
-            F.array_except("indicators", constant(universal, "array<string>")),
-            F.array_intersect(constant(top, "array<string>"), "contenders"),
-        )
-        return fitted, fitted.scale(unscaled.withColumn("indicators", own))
+        fitted = FittedRecipe(self.recipe, fills, varying, vocabulary)
+        return fitted, fitted.scale(unscaled.withColumn("indicators", learned))
 
 
-class FittedRecipe(Model):
+class FittedRecipe(Model, MLReadable, MLWritable):
     """A recipe with everything it learned. Features that were constant in fitting are left out."""
 
     def __init__(self, recipe: Recipe, fills: dict[str, Any], ranges: Ranges, vocabulary: Vocabulary):
@@ -132,23 +125,47 @@ class FittedRecipe(Model):
         rows = unscaled.select(*_carried(unscaled, self.recipe), *numbers, "indicators")
         return FeatureTable(min_max_scale(rows, self.ranges).fillna(0.0, numbers), numbers, self.vocabulary)
 
-    def save(self, workspace: Workspace) -> None:
+    def save_to(self, workspace: Workspace) -> None:
         """Store all that encoding needs, so that the fitting rows aren't needed again."""
         self.vocabulary.save(workspace)
         workspace.save("fitted", {"recipe": asdict(self.recipe), "fills": self.fills, "ranges": self.ranges})
 
     @classmethod
     def is_saved(cls, workspace: Workspace) -> bool:
-        """Whether a `save` to this workspace ran to its end."""
+        """Whether `save_to` this workspace ran to its end."""
         return workspace.has("fitted")
 
     @classmethod
-    def load(cls, workspace: Workspace) -> FittedRecipe:
-        """Read what `save` stored."""
+    def load_from(cls, workspace: Workspace) -> FittedRecipe:
+        """Read what `save_to` stored."""
         saved = workspace.load("fitted")
         recipe = Recipe(**saved["recipe"] | {"lists": [ListFeatures(**entry) for entry in saved["recipe"]["lists"]]})
         return cls(recipe, saved["fills"], saved["ranges"], Vocabulary.load(workspace))
 
+    def write(self) -> MLWriter:
+        """Spark ML's way of saving, which a fitted pipeline uses for its stages."""
+        return _RecipeWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """Spark ML's way of loading."""
+        return _RecipeReader()
+
+
+class _RecipeWriter(MLWriter):
+    def __init__(self, fitted: FittedRecipe):
+        super().__init__()
+        self.fitted = fitted
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.fitted, path, self.sparkSession)
+        self.fitted.save_to(Workspace(self.sparkSession, path))
+
+
+class _RecipeReader(MLReader):
+    def load(self, path: str) -> FittedRecipe:
+        return FittedRecipe.load_from(Workspace(self.sparkSession, path))
+
 
 def unscaled_numbers(df: DataFrame, recipe: Recipe, enrich: Step = unchanged) -> DataFrame:
     """A recipe's numeric features after filling and logging but before scaling, for profiling."""
@@ -181,21 +198,21 @@ def _derive(df: DataFrame, enrich: Step, recipe: Recipe, fills: dict[str, Any])
         parse = mixed_date if recipe.date_features == "mixed_calendar" else month_first_date
         parsed = parsed.withColumn("_date", parse(recipe.date))
         unreadable[recipe.date] = F.isnull("_date")
-    counts = _counts(recipe)
+    derived = _derived_numbers(recipe)
     every_item = indicator_names([entry.column for entry in recipe.lists if entry.top is None])
     arrays = {
         "indicators": F.array_union(F.array_compact(F.array(*_levels(recipe))), every_item),
         "contenders": indicator_names([entry.column for entry in recipe.lists if entry.top]),
         "unreadable": failed_checks(unreadable),
     }
-    enriched = fill(finite_or_null(enrich(parsed.withColumns(counts | arrays)), recipe.measures), means)
+    enriched = fill(finite_or_null(enrich(parsed.withColumns(derived | arrays)), recipe.measures), means)
     numbers = [
-        TRANSFORMS[recipe.logs.get(name, "identity")](name).cast("double").alias(name) for name in (*means, *counts)
+        TRANSFORMS[recipe.logs.get(name, "identity")](name).cast("double").alias(name) for name in (*means, *derived)
     ]
     return enriched.select(*_carried(df, recipe), *numbers, *arrays)
 
 
-def _counts(recipe: Recipe) -> dict[str, Column]:
+def _derived_numbers(recipe: Recipe) -> dict[str, Column]:
     numbers = {entry.count_as: F.zeroifnull(F.array_size(entry.column)) for entry in recipe.lists if entry.count_as}
     if recipe.date and recipe.date_features == "parts":
         numbers |= date_parts("_date", recipe.date)
@@ -223,36 +240,3 @@ def _carried(df: DataFrame, recipe: Recipe) -> list[str]:
 def _number_names(unscaled: DataFrame, recipe: Recipe) -> list[str]:
     others = {*recipe.keys, recipe.label, "indicators", "contenders", "unreadable"}
     return [name for name in unscaled.columns if name not in others]
-
-
-def _seen_indicators(counts: DataFrame, first: dict[str, int], n_rows: int) -> tuple[Vocabulary, list[str]]:
-    """The names that some rows hold, and those that all do, of which there is at most a row's worth.
-
-    If the `first` rows of `counts` turned out to be all of them, the table isn't needed again.
-    """
-    if len(first) <= MAX_LISTED_NAMES:
-        universal = [name for name, count in first.items() if count == n_rows]
-        return Vocabulary.of(counts.sparkSession, first.keys() - universal), universal
-    counts = checkpoint(counts)
-    universal = [row.feature for row in counts.where(F.col("count") == n_rows).collect()]
-    return Vocabulary(counts.where(F.col("count") < n_rows).select("feature")), universal
-
-
-def _leading_contenders(unscaled: DataFrame, recipe: Recipe) -> list[Row]:
-    limits = {entry.column: entry.top for entry in recipe.lists if entry.top}
-    if not limits:
-        return []
-    names = unscaled.select(F.explode("contenders").alias("item"))
-    counts = names.groupBy("item").agg(F.count("*").alias("n_occurrences"))
-    return top_items(counts.withColumn("column_name", F.substring_index("item", "=", 1)), limits).collect()
-
-
-def _some_row_lacks(unscaled: DataFrame, name: str) -> bool:
-    return not unscaled.where(~F.array_contains("contenders", name)).isEmpty()
-
-
-def _extended(vocabulary: Vocabulary, names: list[str]) -> Vocabulary:
-    spark = vocabulary.table.sparkSession
-    if vocabulary.listed is not None:
-        return Vocabulary.of(spark, [*vocabulary.listed, *names])
-    return Vocabulary(vocabulary.table.unionByName(Vocabulary.of(spark, names).table))

@@ -145,10 +145,10 @@ def features_fit_train_apply_test(spark: SparkSession, data_dir: str, out: str |
 
     def fit() -> None:
         films, ratings = read_films(spark, data_dir, ["train"]), Ratings(spark, data_dir, ["train"])
-        FeatureRecipe(LOG_HEAVY).fit_encode(films, ratings.join_to)[0].save(workspace.child("recipe"))
+        FeatureRecipe(LOG_HEAVY).fit_encode(films, ratings.join_to)[0].save_to(workspace.child("recipe"))
 
     _, test_ratings = concurrently(spark, fit, lambda: Ratings(spark, data_dir, ["test"]))
-    recipe = FittedRecipe.load(workspace.child("recipe"))
+    recipe = FittedRecipe.load_from(workspace.child("recipe"))
     encoded = recipe.encode(read_films(spark, data_dir, ["test"]), test_ratings.join_to)
     return encoded.save(workspace.child("features_test")).entries("id")
 
@@ -218,7 +218,7 @@ def _fit(recipe: Recipe, films: DataFrame, ratings: Ratings | None, store: Works
     fitted, table = FeatureRecipe(recipe).fit_encode(
         films, ratings.join_to if ratings else unchanged, lambda unscaled: store.write("unscaled", unscaled)
     )
-    fitted.save(store.child("recipe"))
+    fitted.save_to(store.child("recipe"))
     return table
 
 

@@ -66,8 +66,8 @@ def stream_encode_films(
     workspace = Workspace(spark, out)
     store = workspace.child("recipe")
     if not FittedRecipe.is_saved(store):
-        FeatureRecipe(COUNTS).fit(read_films(spark, data_dir, ["train"])).save(store)
-    recipe = FittedRecipe.load(store)
+        FeatureRecipe(COUNTS).fit(read_films(spark, data_dir, ["train"])).save_to(store)
+    recipe = FittedRecipe.load_from(store)
 
     def encode(films: DataFrame, batch_id: int) -> None:
         workspace.append("features", batch_id, recipe.encode(combine(test=films)).entries("id"))

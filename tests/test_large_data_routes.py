@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelcast.operators import joins, recipe
+from reelcast.operators import joins, vocabulary
 from tests import brute_force
 from tests.compare import assert_same_rows, each_job, run_sql
 
@@ -14,7 +14,7 @@ def nothing_counts_as_small():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_SALT", 20)
-        patch.setattr(recipe, "MAX_LISTED_NAMES", 0)
+        patch.setattr(vocabulary, "MAX_LISTED_NAMES", 0)
         yield
 
 
