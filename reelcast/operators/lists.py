@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import constant
@@ -13,6 +13,7 @@ from reelcast.operators.ordering import top_per_group
 from reelcast.operators.table import explode_counted
 
 DISTINCT_SKETCH_BITS = 16
+SKETCH_SHARES = 512
 
 
 def parse_records(df: DataFrame, lists: Sequence[RecordList]) -> DataFrame:
@@ -73,9 +74,8 @@ def approximate_widths(cells: DataFrame) -> DataFrame:
     items = cells.select("column_name", F.explode_outer("entries").alias("item"))
     # The sketch skips empty text, so it is fed hashes.
     sketch = F.hll_sketch_agg(F.when(F.isnotnull("item"), F.xxhash64("item")), DISTINCT_SKETCH_BITS)
-    return items.groupBy("column_name").agg(
-        F.count("item").alias("n_occurrences"), F.hll_sketch_estimate(sketch).alias("n_distinct")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return _sketched_shares(items, sketch).agg(F.sum("n").alias("n_occurrences"), estimate.alias("n_distinct"))
 
 
 def frequent_items(cells: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -85,7 +85,16 @@ def frequent_items(cells: DataFrame, one_in: int = 1000) -> DataFrame:
     off by less than a quarter of that share, so cutting at three quarters misses no frequent item
     and admits none below half the share.
     """
-    sketch = F.expr(f"approx_top_k(item, {2 * one_in}, {16 * one_in})")
-    columns = occurrences(cells).groupBy("column_name").agg(F.count("*").alias("n_total"), sketch.alias("found"))
+    tracked = 16 * one_in
+    shares = _sketched_shares(occurrences(cells), F.expr(f"approx_top_k_accumulate(item, {tracked})"))
+    estimates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})")
+    columns = shares.agg(F.sum("n").alias("n_total"), estimates.alias("found"))
     found = columns.select("column_name", F.inline("found").alias("item", "n_estimate"), "n_total")
     return found.where(F.col("n_estimate") > F.col("n_total") * (0.75 / one_in))
+
+
+def _sketched_shares(items: DataFrame, sketch: Column) -> GroupedData:
+    """Sketch each column in shares first, so that no task has to merge a sketch from every input split."""
+    dealt = items.withColumn("share", F.spark_partition_id() % SKETCH_SHARES)
+    shares = dealt.groupBy("column_name", "share").agg(F.count("item").alias("n"), sketch.alias("sketch"))
+    return shares.groupBy("column_name")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelcast.functions.numeric import TRANSFORMS, constant, each_transform, finite, sample_skewness
 
 SKEW_TIE = 1e-9
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
+MAX_QUANTILE_SKETCHES = 8_192
 
 
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,6 +86,8 @@ def target_means(df: DataFrame, keys: Sequence[str], targets: Sequence[str]) ->
 def approximate_quantiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Percentiles per column from a mergeable sketch, within a rank error of 1/QUANTILE_ACCURACY."""
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    columns = values.dropna(subset=["value"]).groupBy("column_name").agg(F.count("*").alias("n"), sketch.alias("found"))
+    # One task merges a column's sketches, so their number must not grow with the input.
+    known = values.dropna(subset=["value"]).coalesce(MAX_QUANTILE_SKETCHES)
+    columns = known.groupBy("column_name").agg(F.count("*").alias("n"), sketch.alias("found"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "found")).alias("percent", "value")
     return columns.select("column_name", "n", by_percent).select("column_name", "percent", "n", "value")
