@@ -69,6 +69,14 @@ def test_null_answer_from_fewer_films_than_folds(spark, three_flops, name, size)
     assert [row[-1] for row in all_jobs()[name](spark, three_flops).collect()] == [None] * size
 
 
+def test_linear_jobs_on_a_constant_label_and_empty_measures(spark, tmp_path):
+    films = [{"id": key, "budget": key, "revenue": 7} for key in (1, 2, 3)]
+    data_dir, jobs = write_tables(tmp_path, films_train=films, films_test=[{"id": 4}]), all_jobs()
+    assert {(row.rmse, row.r2) for row in jobs["least_squares_fit"](spark, data_dir).collect()} == {(0.0, None)}
+    assert {row[1:] for row in jobs["permutation_importance_linear"](spark, data_dir).collect()} == {(0, 0, 0, True)}
+    assert jobs["score_with_saved_model"](spark, data_dir).first() == pytest.approx((4, 7))
+
+
 def test_fitting_without_labels_says_so(spark, data_dir):
     with pytest.raises(ValueError, match="no labelled rows"):
         all_jobs()["least_squares_fit"](spark, data_dir)
