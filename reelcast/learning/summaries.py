@@ -8,16 +8,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import reelcast
 from reelcast.functions.numeric import as_column
 from reelcast.operators.vectors import width_of
-
-# Task code travels with the task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(reelcast)
+from reelcast.runtime import equip_workers
 
 MAX_DENSE_WIDTH = 1024
 BLOCK_ROWS = 4096
@@ -35,6 +32,7 @@ class BlockScan:
     """Repeatable passes over `features`, `label` and an integer group, in dense blocks of rows."""
 
     def __init__(self, data: DataFrame, group: Column | str):
+        equip_workers(data.sparkSession)
         self.width = width_of(data)
         if self.width > MAX_DENSE_WIDTH:
             raise ValueError(f"{self.width} features are too many to sum up as a dense matrix")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
+import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +24,8 @@ SEED = 42
 CONCURRENT_JOBS = 8
 
 _checkpoint_setup = threading.Lock()
+_worker_setup = threading.Lock()
+_equipped: weakref.WeakSet = weakref.WeakSet()
 
 
 def local_session(cores: int, memory: str = "8g", **config: str) -> SparkSession:
@@ -61,6 +68,36 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def equip_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application, so that it needn't be installed there."""
+    context = spark.sparkContext
+    with _worker_setup:
+        if context in _equipped:
+            return
+        location = f"{shared_folder(spark)}/reelcast-{uuid.uuid4().hex}.zip"
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        stream = files.create(path, False)
+        try:
+            stream.write(_zipped_package())
+        finally:
+            stream.close()
+        context.addPyFile(files.makeQualified(path).toString())
+        _equipped.add(context)
+
+
+def _zipped_package() -> bytes:
+    content, folders = io.BytesIO(), [(__package__, resources.files(__package__))]
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, folder in folders:
+            for entry in folder.iterdir():
+                if entry.is_dir():
+                    folders.append((f"{name}/{entry.name}", entry))
+                elif entry.name.endswith(".py"):
+                    archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+    return content.getvalue()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
