@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from reelcast.llm.words import CHUNK_BYTES, WORD_PATTERN, text_chunks
 from reelcast.runtime import equip_workers
 
+# Takes a chunk of whole UTF-8 texts and returns one array per output column.
+Measure = Callable[[list[bytes]], Sequence[np.ndarray | pa.Array | list]]
+
 
 def whole_text(name: str = "text") -> Column:
     """The text, with null as empty."""
@@ -48,6 +51,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def unpacked(df: DataFrame) -> DataFrame:
+    """Spread the struct `row`, in which the input's columns were kept out of harm's way, and add the other columns."""
+    added = [name for name in df.columns if name != "row"]
+    holder = unused_name(df.select("row.*"), "added")
+    rows = df.select("row.*", F.struct(*added).alias(holder))
+    return rows.withColumns({name: F.col(holder)[name] for name in added}).drop(holder)
+
+
 def one_row_per(df: DataFrame, key: str, preference: Column | str) -> DataFrame:
     """Keep the first row of each key. Spark thins every partition before the shuffle, so hot keys do no harm."""
     place = unused_name(df, "place")
@@ -55,18 +66,11 @@ def one_row_per(df: DataFrame, key: str, preference: Column | str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
-def with_text_measures(
-    docs: DataFrame,
-    measure: Callable[[list[bytes]], Sequence[np.ndarray | pa.Array | list]],
-    schema: str,
-    text: str = "text",
-    chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
-    """Add the columns of `schema`, which `measure` computes for one chunk of UTF-8 texts at a time.
-
-    Only the text crosses into Python, and nothing is shuffled.
-    """
-    equip_workers(docs.sparkSession)
+def text_function(
+    spark: SparkSession, measure: Measure, schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[[Column], Column]:
+    """Turn `measure` into a function from a text column to a struct. Only the text crosses into Python."""
+    equip_workers(spark)
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 
@@ -78,5 +82,10 @@ def with_text_measures(
             parts.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
         return pa.concat_arrays(parts)
 
-    measures = text_measures(whole_text(text))
-    return docs.withColumns({name: measures[name] for name in struct.names})
+    return text_measures
+
+
+def with_text_measures(docs: DataFrame, measure: Measure, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Add the columns of `schema`, as `measure` computes them from `text`."""
+    measures = text_function(docs.sparkSession, measure, schema, chunk_bytes)(whole_text())
+    return docs.withColumns({name: measures[name] for name in StructType.fromDDL(schema).names})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch
-from reelcast.llm.columns import nullable_key, unused_name, whole_text, word_count
+from reelcast.llm.columns import nullable_key, unpacked, whole_text, word_count
 from reelcast.operators.joins import lookup
 from reelcast.operators.ordering import number_rows
 from reelcast.runtime import SEED
@@ -38,9 +38,7 @@ def plan_mix(
     hash of seed, id and text, so reruns agree and equal rows fare alike.
     """
     planned = _planned(docs, weights, share, max_repeats, seed)
-    plan, added = unused_name(docs, "plan"), ["size", "source_size", "target", "rate", "copies"]
-    rows = planned.select("row.*", F.struct(*added).alias(plan))
-    return rows.withColumns({name: F.col(plan)[name] for name in added}).drop(plan)
+    return unpacked(planned.select("row", "size", "source_size", "target", "rate", "copies"))
 
 
 def _planned(docs: DataFrame, weights: Weights, share: float, max_repeats: float, seed: int) -> DataFrame:

@@ -6,16 +6,31 @@ or `embeddings`, and returns a report with one row per document, page, piece or
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import whole_text
+from reelcast.llm.html_extraction import extract_main_text
 from reelcast.llm.language_model import fit_language_model
+from reelcast.llm.minhash import jaccard_classes
 from reelcast.llm.mixing import plan_mix
+from reelcast.llm.neighbours import build_index
+from reelcast.llm.packing import pack
+from reelcast.llm.quality import fit_quality
 from reelcast.llm.repeats import remove_repeats
+from reelcast.llm.tokenizing import token_pieces
+from reelcast.llm.toxicity import fit_toxicity, flag_toxic, language_thresholds
 
 REPEAT_WINDOW = 35
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_LENGTH = 4096
+END_ID = 1
+TOXIC_SCORE = 0.3
+GOOD_SCORE = 0.5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +60,63 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize all documents and pack them into sequences of 4096 tokens."""
+    return packing_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place among the sequences, with a checksum for its ids. The folder defaults to $TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by the weights 5, 2, 1 in turn, and report the words taken from each document."""
     planned = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from three quarters of the labels.
+
+    `predicted` uses one threshold for all documents, and `flagged` that of the document's language.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = Scratch(spark, "toxicity").store(fit_toxicity(docs, labels).score(docs).select("doc_id", "lang", "score"))
+    flagged = flag_toxic(scored, language_thresholds(scored, labels, TOXIC_SCORE), TOXIC_SCORE)
+    return flagged.select(
+        "doc_id", held_out.alias("held_out"), "score", _predicted(TOXIC_SCORE), "threshold", "flagged"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, learning from two thirds of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(3, 1)
+    scored = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted(GOOD_SCORE), "margin")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest vectors to each one whose id is divisible by 50, and report the index's measured recall."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index = build_index(vectors)
+    return index.search(vectors.where("vec_id % 50 = 0"), k=5).withColumn("index_recall", F.lit(index.recall))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, by five-word runs and a similarity of 0.8, and its links."""
+    return jaccard_classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -99,10 +99,10 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
+    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its `first_bytes` (at most 32)."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
+        lengths = (self.ends - self.starts).clip(max=first_bytes)
         hashes = chain(lengths, eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
