@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import unpacked, whole_text
 from reelcast.llm.html_tokens import FURNITURE, HEADINGS, LINK, PARAGRAPHS, TEXT, read_page, tag_of
-from reelcast.llm.wrappers import GROUP, Pattern, align
+from reelcast.llm.wrappers import GROUP, MEDLEY, Pattern, align
 from reelcast.operators.joins import lookup
 from reelcast.runtime import equip_workers
 
@@ -136,7 +136,7 @@ def _varying(own: Pattern, known: Pattern, host_pages: int) -> _Region:
     for known_part, part in align(known.parts, own.parts):
         if part:
             region = _varying(part, known_part or part, host_pages)
-            parts += region.parts if part.label == GROUP else [region]
+            parts += region.parts if part.label in (GROUP, MEDLEY) else [region]
     is_literal = known.literal is not None and known.literal == own.literal and known.article is None
     is_template = is_literal and known.n_pages >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
     weight = known.n_chars / known.n_pages if own.label == TEXT and not is_template else sum(p.weight for p in parts)

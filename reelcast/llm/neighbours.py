@@ -96,17 +96,19 @@ def build_index(
     """
     equip_workers(vectors.sparkSession)
     usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, n_rows = commonest or (1, 0)
+    sizes = usable.groupBy(F.size("embedding").alias("size")).agg(
+        F.count("*").alias("n_rows"), F.approx_count_distinct(F.xxhash64("embedding"))
+    )
+    size, n_rows, n_distinct = sizes.orderBy(F.desc("n_rows"), "size").first() or (1, 0, 0)
     usable = usable.where(F.size("embedding") == size)
-    drawn = _sample(usable, n_rows, n_pivots, seed).toArrow()
+    drawn = _sample(usable, n_distinct, n_pivots, seed).toArrow()
     pivots = _unit(_matrix(drawn["embedding"])) if len(drawn) else np.ones((1, size))
     prefix, n_shards = min(prefix, math.ceil(len(pivots) / 4)), max(1, math.ceil(n_rows / SHARD_VECTORS))
     shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards))
     rows = _with_permutations(usable.distinct(), pivots, prefix).withColumn("shard", shard)
     exhaustive = PermutationIndex(Scratch(vectors.sparkSession, "permutations").store(rows), pivots, prefix, n_shards)
 
-    probes = _sample(exhaustive.rows, n_rows, CALIBRATION_QUERIES, seed + 1)
+    probes = _sample(exhaustive.rows, n_distinct, CALIBRATION_QUERIES, seed + 1)
     depths = exhaustive._nearest(probes, CALIBRATION_NEIGHBOURS).select("depth").toArrow()["depth"].to_numpy()
     if not len(depths):
         return exhaustive
@@ -120,10 +122,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda number: number != 0))
 
 
-def _sample(rows: DataFrame, n_rows: int, wanted: int, seed: int) -> DataFrame:
-    """At most `wanted` rows by hash. Thinning first keeps the top-k merge small however many partitions there are."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(max(n_rows, 1)))
-    return rows.where(draw < 2 * wanted).orderBy(draw, "vec_id", "embedding").limit(wanted)
+def _sample(rows: DataFrame, n_distinct: int, wanted: int, seed: int) -> DataFrame:
+    """At most `wanted` different vectors, by hash. Thinning first keeps the shuffle and the top-k merge small."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "embedding"), F.lit(max(n_distinct, 1)))
+    distinct = rows.where(draw < 2 * wanted).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
+    return distinct.orderBy(draw, "vec_id", "embedding").limit(wanted)
 
 
 def _each_below(count: int) -> Column:

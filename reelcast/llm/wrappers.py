@@ -17,15 +17,17 @@ from operator import attrgetter
 
 import xxhash
 
-from reelcast.llm.html_tokens import Element
+from reelcast.llm.html_tokens import PAGE, Element
 
-GROUP = "#group"
+GROUP, MEDLEY = "#group", "#medley"
 MAX_GROUP_SIZE = 4
+# More siblings than this are free-form content, and become `(a? b? c?)+`. That bounds a wrapper's size.
+MAX_PARTS = 24
 
 
 @dataclass(slots=True)
 class Pattern:
-    """An element, a `GROUP` of siblings, or a text, with figures on the pages that it matched.
+    """An element, a `GROUP` or `MEDLEY` of siblings, or a text, with figures on the pages that it matched.
 
     `literal` is the digest of a text for as long as every match had the same; then it is a slot.
     `article` is the digest of a page's longest block for as long as all its pages were copies.
@@ -66,7 +68,7 @@ class Pattern:
         inside = "".join(part.expression() for part in self.parts)
         if not self.label.startswith("#"):
             inside = f"<{self.label}>{inside}</>"
-        elif self.label != GROUP:
+        elif self.label not in (GROUP, PAGE):
             inside = self.label + "=" * (self.literal is not None)
         count = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({inside}){count}" if count else inside
@@ -77,18 +79,16 @@ class Pattern:
         self.literal = self.literal if self.literal == other.literal else None
         self.article = self.article if self.article == other.article else None
         self.n_chars += other.n_chars
-        if same_page:
-            self.blocks += other.blocks
-        else:
-            self.n_pages += other.n_pages
+        self.n_pages = max(self.n_pages, other.n_pages) if same_page else self.n_pages + other.n_pages
+        self.blocks += other.blocks if same_page else []
         parts = []
-        for ours, theirs in align(self.parts, other.parts):
+        for ours, theirs in align(_as_medley(self.parts) if _is_medley(other.parts) else self.parts, other.parts):
             if ours and theirs:
                 parts.append(ours.absorb(theirs, same_page))
             else:
                 parts.append(ours or theirs)
                 parts[-1].optional = True
-        self.parts = parts
+        self.parts = _bounded(parts)
         return self
 
     def outline(self) -> tuple:
@@ -104,6 +104,7 @@ class Pattern:
 
 def align(ours: list[Pattern], theirs: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
     """Walk two sequences side by side. At a mismatch, search each for the other's token and skip what lies between."""
+    theirs = _as_medley(theirs) if _is_medley(ours) else theirs
     if list(map(Pattern.kind, ours)) == list(map(Pattern.kind, theirs)):
         yield from zip(ours, theirs)
         return
@@ -163,7 +164,29 @@ def _folded(element: Element, blocks: list[str], article: int) -> Pattern:
         else:
             parts.append(part)
         previous = outline
-    return Pattern(element.label, _with_repeated_groups(parts) if len(parts) > 3 else parts, article)
+    return Pattern(element.label, _bounded(_with_repeated_groups(parts)) if len(parts) > 3 else parts, article)
+
+
+def _bounded(parts: list[Pattern]) -> list[Pattern]:
+    return _as_medley(parts) if len(parts) > MAX_PARTS else parts
+
+
+def _is_medley(parts: list[Pattern]) -> bool:
+    return bool(parts) and parts[0].label == MEDLEY
+
+
+def _as_medley(parts: list[Pattern]) -> list[Pattern]:
+    """One repeated group with an optional part for each label, which matches these parts in any order."""
+    if not parts or _is_medley(parts):
+        return parts
+    by_label, waiting = {}, list(parts)
+    for part in waiting:
+        if part.label == GROUP:
+            waiting += part.parts
+        else:
+            by_label[part.label] = by_label[part.label].absorb(part, same_page=True) if part.label in by_label else part
+            by_label[part.label].optional = True
+    return [Pattern(MEDLEY, [by_label[label] for label in sorted(by_label)], None, repeated=True)]
 
 
 def _with_repeated_groups(parts: list[Pattern]) -> list[Pattern]:
