@@ -62,18 +62,57 @@ def record_values(lists: Sequence[RecordList], all_fields: bool = False) -> Colu
     return F.transform(F.array(*cells), _decode_cell)
 
 
-def typed_records(values: Column, fields: Mapping[str, str]) -> Column:
-    """Regroup one column of `record_values` into structs with the given names and SQL types."""
+def other_entries(lists: Sequence[RecordList]) -> Column:
+    """For each list column and record, a map of what its typed fields can't hold, as text.
+
+    That is every undeclared key, and every value that its field's type rejects. A cell whose records
+    all have just the usual keys with plain values isn't taken apart, and gives null.
+    """
+    cells = F.array(*[F.when(~F.col(one.column).rlike(_plain_list(one.fields)), F.col(one.column)) for one in lists])
+    declared = constant([dict(source.fields) for source in lists], "array<map<string,string>>")
+    kinds = sorted({kind for source in lists for kind in source.fields.values()})
+    entry = F.lit(rf"(?s)({_STRING})\s*+:\s*+({_VALUE})")
+
+    def of_record(record: Column, fields: Column) -> Column:
+        def is_other(key: Column, value: Column) -> Column:
+            fitting = F.array(*[F.when(value.isNull() | value.try_cast(kind).isNotNull(), kind) for kind in kinds])
+            return ~F.coalesce(F.array_contains(fitting.cast("array<string>"), fields[key]), F.lit(False))
+
+        def with_entry(found: Column, new: Column) -> Column:
+            return F.map_concat(F.map_filter(found, lambda key, _: ~F.map_contains_key(new, key)), new)
+
+        keys, values = (F.transform(F.regexp_extract_all(record, entry, side), _decode_literal) for side in (1, 2))
+        singles = F.zip_with(keys, values, lambda key, value: F.create_map(key, value))
+        return F.map_filter(F.aggregate(singles, constant({}, "map<string,string>"), with_entry), is_other)
+
+    def of_cell(cell: Column, fields: Column) -> Column:
+        records = F.regexp_extract_all(cell, F.lit(rf"(?s)\G[^{{]*+\{{({_any_record([])})\}}"), 1)
+        return F.transform(records, lambda record: of_record(record, fields))
+
+    return F.zip_with(cells, declared, of_cell)
 
-    def record(start: Column) -> Column:
-        return F.struct(
-            *[F.get(values, start + at).try_cast(kind).alias(name) for at, (name, kind) in enumerate(fields.items())]
-        )
+
+def typed_records(values: Column, others: Column, fields: Mapping[str, str]) -> Column:
+    """Regroup one column of `record_values` into structs with the given names and SQL types.
+
+    Their last field, `other`, holds the record's `other_entries`, or null if it has none.
+    """
+
+    def record(start: Column, number: Column) -> Column:
+        typed = [F.get(values, start + at).try_cast(kind).alias(name) for at, (name, kind) in enumerate(fields.items())]
+        return F.struct(*typed, F.when(F.size(F.get(others, number)) > 0, F.get(others, number)).alias("other"))
 
     size = F.array_size(values)
     return F.transform(F.array_remove(F.sequence(F.lit(0), size, F.lit(len(fields))), size), record)
 
 
+def _plain_list(fields: Mapping[str, str]) -> str:
+    """Lists of records with the declared keys in their order, and values that surely suit their types."""
+    plain = {"string": _STRING, "int": r"\d{1,9}+", "bigint": r"\d{1,18}+"}
+    entries = [f"'{re.escape(name)}': (?:{plain.get(kind, 'None')}|None)" for name, kind in fields.items()]
+    return rf"\A\[(?:\{{{', '.join(entries)}\}}(?:, )?+)*+\]\z"
+
+
 def _scan(source: RecordList, keys: Sequence[str]) -> Column:
     """The wanted literals of every record, then the list's closing bracket, or '' if it is broken."""
     layouts = [_any_record(keys)]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import constant
-from reelcast.functions.records import RecordList, record_values, typed_records
+from reelcast.functions.records import RecordList, other_entries, record_values, typed_records
 from reelcast.operators.ordering import top_per_group
 from reelcast.operators.table import explode_counted
 
@@ -17,16 +17,19 @@ SKETCH_SHARES = 512
 
 
 def parse_records(df: DataFrame, lists: Sequence[RecordList]) -> DataFrame:
-    """Turn list text into arrays of structs with each column's declared fields.
+    """Turn list text into arrays of structs with each column's declared fields and a map of all `other` entries.
 
     Null and broken cells become null; the added map `broken` keeps the text of the broken ones.
     """
     names = [source.column for source in lists]
-    records = {source.column: typed_records(F.get("_values", at), source.fields) for at, source in enumerate(lists)}
+    records = {
+        source.column: typed_records(F.get("_values", at), F.get("_others", at), source.fields)
+        for at, source in enumerate(lists)
+    }
     unparsed = F.zip_with(F.array(*names), "_values", lambda text, values: F.when(values.isNull(), text))
     broken = F.map_filter(F.map_from_arrays(F.lit(names), unparsed), lambda _, text: text.isNotNull())
-    parsed = df.withColumn("_values", record_values(lists, all_fields=True))
-    return parsed.withColumns({**records, "broken": broken}).drop("_values")
+    parsed = df.withColumns({"_values": record_values(lists, all_fields=True), "_others": other_entries(lists)})
+    return parsed.withColumns({**records, "broken": broken}).drop("_values", "_others")
 
 
 def pluck(df: DataFrame, lists: Sequence[RecordList]) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reelcast.operators.joins import lookup
 
+APPLIED_TYPE = "array<struct<field_name: string, fix_id: bigint, old_value: string, new_value: string>>"
+
 
 def winning_fixes(fixes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """One row per key, with `fixes`: a map from field name to its winner. Works on streams too."""
@@ -45,6 +47,13 @@ def patch_values(rows: DataFrame, winners: DataFrame, key: str, fields: Sequence
     return logged.withColumns(patched).select(*rows.columns, "applied")
 
 
+def unpatched(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Undo `patch_values`: put the old values of `applied` back."""
+    old = F.map_from_arrays("applied.field_name", "applied.old_value")
+    restored = {field: F.when(F.map_contains_key(old, field), old[field]).otherwise(F.col(field)) for field in fields}
+    return rows.withColumns(restored).drop("applied")
+
+
 def rejected_fixes(fixes: DataFrame, rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The distinct fixes that can't be applied, each with its `reason`."""
     known = rows.select(key, F.lit(True).alias("known")).distinct()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Collection, Mapping
-from dataclasses import replace
+from dataclasses import asdict, replace
+from typing import Any
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -41,7 +44,7 @@ from reelcast.plans.films import (
     with_label,
 )
 from reelcast.runtime import concurrently, local_table, map_concurrently
-from reelcast.sources.tables import ddl
+from reelcast.sources.tables import ddl, files_digest
 from reelcast.sources.workspace import Workspace
 
 SHORT_LISTS = ("genres", "production_countries", "spoken_languages")
@@ -98,11 +101,36 @@ RECIPES = {"basic": BASIC, "all_items": ALL_ITEMS, "counts": COUNTS, "log_light"
 
 
 def saved_features(spark: SparkSession, data_dir: str, name: str, workspace: Workspace) -> FeatureTable:
-    """The feature table that a feature job or an earlier run left in `workspace`; built if there is none."""
+    """The feature table that a feature job or an earlier run left in `workspace`; built if there is none.
+
+    It is an error if that table came from other input files or another recipe.
+    """
+    store = workspace.child(f"features_{name}")
+    if not FeatureTable.is_saved(store) or not store.load("origin"):
+        return build_features(spark, data_dir, name, workspace)
+    if store.load("origin") != _origin(spark, data_dir, name):
+        raise ValueError(f"{store.root} was built from other input; give a new `out`, or run features_{name} again")
+    return FeatureTable.load(store)
+
+
+def build_features(
+    spark: SparkSession, data_dir: str, name: str, workspace: Workspace, films: DataFrame | None = None
+) -> FeatureTable:
+    """Build and store a feature table anew: of the input's films, or of other `films`, which no job will reuse."""
     store, recipe = workspace.child(f"features_{name}"), RECIPES[name]
-    if FeatureTable.is_saved(store):
-        return FeatureTable.load(store)
-    return _fit(recipe, read_films(spark, data_dir), _ratings_for(recipe, spark, data_dir), store).save(store)
+    rows = read_films(spark, data_dir) if films is None else films
+    table, origin = concurrently(
+        spark,
+        lambda: _fit(recipe, rows, _ratings_for(recipe, spark, data_dir), store).save(store),
+        lambda: _origin(spark, data_dir, name) if films is None else {"films": "not those of the input"},
+    )
+    store.save("origin", origin)
+    return table
+
+
+def search_terms(workspace: Workspace, name: str, **terms: Any) -> dict[str, Any]:
+    """What a resumed search or stage must have in common with the earlier one: these terms, and the same features."""
+    return terms | {"features": workspace.child(f"features_{name}").load("origin")}
 
 
 @job
@@ -209,12 +237,27 @@ def feature_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumn("in_recipe", F.col("transform") == applied).withColumnRenamed("column_name", "feature")
 
 
+def _uses_ratings(recipe: Recipe) -> bool:
+    return not set(RATING_MEASURES).isdisjoint(recipe.measures)
+
+
 def _ratings_for(recipe: Recipe, spark: SparkSession, data_dir: str) -> Ratings | None:
-    return Ratings(spark, data_dir) if set(RATING_MEASURES) & set(recipe.measures) else None
+    return Ratings(spark, data_dir) if _uses_ratings(recipe) else None
+
+
+def _origin(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Digests of a recipe and of the files that it reads."""
+    kinds = ["films", "ratings"] if _uses_ratings(RECIPES[name]) else ["films"]
+    return {
+        "recipe": hashlib.sha256(json.dumps(asdict(RECIPES[name]), sort_keys=True).encode()).hexdigest()[:16],
+        "files": files_digest(spark, data_dir, [f"{kind}_{split}" for kind in kinds for split in SPLITS]),
+    }
 
 
 def _fit(recipe: Recipe, films: DataFrame, ratings: Ratings | None, store: Workspace) -> FeatureTable:
     """Fit on train and test films together, store the `unscaled` table and the `recipe`, and encode."""
+    # Until the caller has stored everything and names the origin, the store counts as unfinished.
+    store.save("origin", None)
     fitted, table = FeatureRecipe(recipe).fit_encode(
         films, ratings.join_to if ratings else unchanged, lambda unscaled: store.write("unscaled", unscaled)
     )
@@ -236,6 +279,9 @@ def _build_and_audit(spark: SparkSession, data_dir: str, name: str, out: str | N
     def audit_output() -> None:
         store.write("unusable_films", unusable_rows(store.read("unscaled"), recipe))
 
-    table, _ = concurrently(spark, lambda: _fit(recipe, films, ratings, store), audit_input)
+    table, origin, _ = concurrently(
+        spark, lambda: _fit(recipe, films, ratings, store), lambda: _origin(spark, data_dir, name), audit_input
+    )
     stored, _ = concurrently(spark, lambda: table.save(store), audit_output)
+    store.save("origin", origin)
     return stored.entries(*KEYS)

@@ -35,6 +35,7 @@ def local_session(cores: int, memory: str = "8g", **config: str) -> SparkSession
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.maxConcurrentOutputFileWriters": "2",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Tuning runs thousands of tiny jobs; the rest trims what each of them costs.

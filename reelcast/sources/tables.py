@@ -6,7 +6,10 @@ instead, and `film_files.csv` may be the folder of the delivered files themselve
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.sources.csv_files import read_csv, read_deliveries
 
@@ -102,6 +105,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_deliveries(spark, path) if name == "film_files" else read_csv(spark, path, TABLES[name])
 
 
+def files_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of these tables' files. None of them is read."""
+    paths = [path for name in names if (path := table_path(spark, data_dir, name))]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    marks = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return files.agg(F.hex(F.bit_xor(marks))).collect()[0][0]
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read one input table as a stream of arriving Parquet files."""
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)

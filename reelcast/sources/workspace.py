@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -24,9 +23,9 @@ log = logging.getLogger("reelcast")
 class Workspace:
     """A folder of named outputs on any file system that Spark can write to.
 
-    Writing an output again adds a version, `NAME/v2` after `NAME/v1`, and readers get the newest
-    complete one. So a rerun replaces what readers see without deleting anything, and a run that
-    dies halfway leaves the last good output in place.
+    Output NAME is always the folder `NAME`, which any tool can read. It is written as a draft and
+    then renamed, so a run that dies halfway leaves the last good output in place. What a rerun
+    replaces is not deleted, but kept as `_replaced/NAME/v1`, `v2` and so on.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -35,36 +34,50 @@ class Workspace:
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/reelcast-{uuid.uuid4().hex}"
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._snapshots: dict[str, list[str]] = {}
+        self._own_states: set[str] = set()
 
     def child(self, name: str) -> Workspace:
         """A workspace in a subfolder."""
         return Workspace(self.spark, f"{self.root}/{name}")
 
     def has(self, name: str) -> bool:
-        """Whether a complete version of the output exists."""
-        return self._newest(name) is not None
+        """Whether the output has been completed."""
+        return self._find(name) is not None
 
     def location(self, name: str) -> str:
-        """The folder of the newest complete version."""
-        folder = self._newest(name)
+        """The folder of a completed output."""
+        folder = self._find(name)
         if folder is None:
             raise FileNotFoundError(f"no finished output {name!r} in {self.root}")
         return folder
 
     def write(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Store a Parquet table and return it as read back from storage."""
-        return self._read_table(self._write_table(name, df, *partition_by), df.schema)
+        self._publish(name, self._draft_table(df, *partition_by))
+        return self._read_table(f"{self.root}/{name}", df.schema)
 
     def snapshot(self, name: str, df: DataFrame) -> None:
-        """`write` for a table that a stream keeps republishing.
+        """`write` for a table that a stream keeps republishing. States that this very object wrote aren't kept."""
+        self._publish(name, self._draft_table(df))
+        self._own_states.add(name)
 
-        Of the snapshots that this very object wrote, only the last two are kept.
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
+        """`snapshot` for just those partitions of a stored table that `df` has rows for.
+
+        The new partitions are first complete in one place, so `finish_replacing` can go on after a crash.
         """
-        own = self._snapshots.setdefault(name, [])
-        own.append(self._write_table(name, df))
-        if len(own) > 2:
-            self._files.delete(self._path(own.pop(0)), True)
+        self.finish_replacing(name)
+        pending = f"{self.root}/_pending/{name}/{uuid.uuid4().hex}"
+        self._rename(self._draft_table(df, column), pending)
+        self._own_states.update(self.finish_replacing(name))
+        self._files.delete(self._path(pending), True)
+
+    def finish_replacing(self, name: str) -> list[str]:
+        """Move the partitions that wait for a table into it, and return their names."""
+        waiting = [status.getPath() for status in self._glob(f"{self.root}/_pending/{name}/*/*=*")]
+        for partition in waiting:
+            self._swap(f"{name}/{partition.getName()}", partition.toString())
+        return [f"{name}/{partition.getName()}" for partition in waiting]
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table with the schema and column order it was written with."""
@@ -73,18 +86,18 @@ class Workspace:
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Store CSV part files, each with a header, and return their folder."""
-        folder = self._next(name)
-        df.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        self._put(folder, _SCHEMA_FILE, df.schema.json())
-        return folder
+        draft = self._draft()
+        df.write.csv(draft, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        self._put(f"{draft}/{_SCHEMA_FILE}", df.schema.json())
+        self._publish(name, draft)
+        return f"{self.root}/{name}"
 
     def append(self, name: str, batch_id: int, df: DataFrame) -> None:
         """Add one streaming batch to a table. A batch that is already there is skipped."""
-        target = self._path(f"{self.root}/{name}/batch={batch_id}")
-        if not self._files.exists(target):
-            draft = f"{self.root}/{name}/_draft-{uuid.uuid4().hex}"
+        target, draft = f"{self.root}/{name}/batch={batch_id}", self._draft()
+        if not self._exists(target):
             df.write.parquet(draft)
-            self._rename(self._path(draft), target)
+            self._rename(draft, target)
 
     def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
         """Read an appended table, with each row's `batch`; it is empty before the first batch."""
@@ -94,7 +107,9 @@ class Workspace:
 
     def save(self, name: str, document: Any) -> None:
         """Store small fitted state, settings or figures as JSON."""
-        self._put(self._next(name), _DOCUMENT_FILE, json.dumps(document, indent=1))
+        draft = self._draft()
+        self._put(f"{draft}/{_DOCUMENT_FILE}", json.dumps(document, indent=1))
+        self._publish(name, draft)
 
     def load(self, name: str) -> Any:
         """Read a saved document."""
@@ -102,9 +117,10 @@ class Workspace:
 
     def save_model(self, name: str, model: Transformer) -> None:
         """Store a fitted MLlib model."""
-        folder = self._next(name)
-        PipelineModel([model]).save(f"{folder}/pipeline")
-        self._put(folder, _DOCUMENT_FILE, json.dumps({"model": str(model)}))
+        draft = self._draft()
+        PipelineModel([model]).save(f"{draft}/pipeline")
+        self._put(f"{draft}/{_DOCUMENT_FILE}", json.dumps({"model": str(model)}))
+        self._publish(name, draft)
 
     def load_model(self, name: str) -> Transformer:
         """Read a stored MLlib model of any kind."""
@@ -122,39 +138,60 @@ class Workspace:
         log.info("%s: %s", name, figures)
         self.save(f"reports/{name}", figures)
 
-    def _write_table(self, name: str, df: DataFrame, *partition_by: str) -> str:
-        folder = self._next(name)
-        df.write.parquet(folder, partitionBy=list(partition_by) or None)
-        self._put(folder, _SCHEMA_FILE, df.schema.json())
-        return folder
+    def _draft(self) -> str:
+        return f"{self.root}/_drafts/{uuid.uuid4().hex}"
+
+    def _draft_table(self, df: DataFrame, *partition_by: str) -> str:
+        draft = self._draft()
+        df.write.parquet(draft, partitionBy=list(partition_by) or None)
+        self._put(f"{draft}/{_SCHEMA_FILE}", df.schema.json())
+        return draft
 
     def _read_table(self, folder: str, schema: StructType) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(folder)
         return table if table.columns == schema.names else table.select(*schema.names)
 
-    def _versions(self, name: str) -> list[int]:
-        found = self._files.globStatus(self._path(f"{self.root}/{name}/v*")) or []
-        names = [status.getPath().getName() for status in found]
-        return sorted((int(entry[1:]) for entry in names if re.fullmatch(r"v\d+", entry)), reverse=True)
-
-    def _next(self, name: str) -> str:
-        return f"{self.root}/{name}/v{max(self._versions(name), default=0) + 1}"
-
-    def _newest(self, name: str) -> str | None:
-        for version in self._versions(name):
-            folder = f"{self.root}/{name}/v{version}"
-            if any(self._files.exists(self._path(f"{folder}/{last}")) for last in (_SCHEMA_FILE, _DOCUMENT_FILE)):
-                return folder
-        return None
-
-    def _put(self, folder: str, file: str, text: str) -> None:
-        draft = self._path(f"{folder}/_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def _publish(self, name: str, draft: str) -> None:
+        if self._exists(target := f"{self.root}/{name}") and not self._is_output(target):
+            raise FileExistsError(f"{target} is in the way and wasn't written by this library")
+        self._swap(name, draft)
+
+    def _swap(self, name: str, draft: str) -> None:
+        target = f"{self.root}/{name}"
+        if not self._exists(target):
+            return self._rename(draft, target)
+        kept = f"{self.root}/_replaced/{name}/v{self._last_version(name) + 1}"
+        self._rename(target, kept)
+        self._rename(draft, target)
+        if name in self._own_states:
+            self._files.delete(self._path(kept), True)
+
+    def _find(self, name: str) -> str | None:
+        if self._is_output(folder := f"{self.root}/{name}"):
+            return folder
+        # A run that died between the two renames of a swap left the last good output here.
+        version = self._last_version(name)
+        return f"{self.root}/_replaced/{name}/v{version}" if version else None
+
+    def _last_version(self, name: str) -> int:
+        found = self._glob(f"{self.root}/_replaced/{name}/v[0-9]*")
+        return max((int(status.getPath().getName()[1:]) for status in found), default=0)
+
+    def _is_output(self, folder: str) -> bool:
+        return self._exists(f"{folder}/{_SCHEMA_FILE}") or self._exists(f"{folder}/{_DOCUMENT_FILE}")
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def _glob(self, pattern: str) -> list:
+        return list(self._files.globStatus(self._path(pattern)) or [])
+
+    def _put(self, file: str, text: str) -> None:
+        stream = self._files.create(self._path(file), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._rename(draft, self._path(f"{folder}/{file}"))
 
     def _get(self, file: str) -> Any:
         stream = self._files.open(self._path(file))
@@ -163,6 +200,8 @@ class Workspace:
         finally:
             stream.close()
 
-    def _rename(self, source, target) -> None:
-        if not self._files.rename(source, target):
+    def _rename(self, source: str, target: str) -> None:
+        destination = self._path(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not publish {target}")

@@ -1,59 +1,48 @@
-"""Merging a stream of hand corrections into a stored copy of the film tables.
-
-Rewriting the whole copy for every batch would cost a pass over all its text. Instead each batch
-appends the new state of just the films it touched, and `corrected_films` lays the newest of those
-over the copy.
-"""
+"""Merging a stream of hand corrections into a stored copy of the film tables."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.jobs import job
 from reelcast.operators.joins import lookup
-from reelcast.operators.patching import patch_values, winning_fixes
+from reelcast.operators.patching import APPLIED_TYPE, patch_values, unpatched, winning_fixes
 from reelcast.plans.films import FIXABLE_FIELDS, KEYS, read_films
-from reelcast.runtime import checkpoint
-from reelcast.sources.tables import ddl, read_stream
+from reelcast.sources.tables import read_stream
 from reelcast.sources.workspace import Workspace
 from reelcast.streaming.batches import FILES_PER_BATCH, catch_up
-
-_UPDATES = (
-    f"split string, id bigint, {ddl(dict.fromkeys(FIXABLE_FIELDS, 'string'))}, "
-    "applied array<struct<field_name: string, fix_id: bigint, old_value: string, new_value: string>>"
-)
+from reelcast.streaming.buckets import BucketedTable
 
 
 @job
 def stream_film_fixes(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    films_per_bucket: int = 20_000,
 ) -> DataFrame:
-    """Merge late and repeated corrections into a stored copy of the films, and list the cells they changed.
+    """Merge late and repeated corrections into a stored copy of the `films`, and list the cells they changed.
 
-    The state holds each film's winning fixes, so an older fix never overwrites a newer one.
+    A batch rewrites only the buckets of the films that it corrects. The state holds each film's
+    winning fixes, so an older fix never overwrites a newer one.
     """
     workspace = Workspace(spark, out)
-    if not workspace.has("films"):
-        workspace.write("films", read_films(spark, data_dir), "split")
-    originals = workspace.read("films").select(*KEYS, *FIXABLE_FIELDS)
+    films = BucketedTable(workspace, "films", "id")
+    if not workspace.has(films.name):
+        originals = read_films(spark, data_dir).withColumn("applied", F.array().cast(APPLIED_TYPE))
+        films.create(originals, max(1, math.ceil(originals.count() / films_per_bucket)))
 
-    def merge(winners: DataFrame, batch_id: int) -> None:
-        touched = patch_values(originals, checkpoint(winners), "id", FIXABLE_FIELDS, how="inner")
-        workspace.append("updates", batch_id, touched)
+    def correct(stored: DataFrame, winners: DataFrame) -> DataFrame:
+        untouched = lookup(stored, winners.select("id"), ["id"], spread_by=["id"], how="anti")
+        touched = patch_values(unpatched(stored, FIXABLE_FIELDS), winners, "id", FIXABLE_FIELDS, how="inner")
+        return touched.unionByName(untouched)
 
     fixes = read_stream(spark, data_dir, "film_fixes", files_per_batch).withColumnRenamed("film_id", "id")
-    catch_up(winning_fixes(fixes, "id", FIXABLE_FIELDS), workspace, merge, mode="update")
-    return _newest_updates(workspace).select(*KEYS, F.inline("update.applied"))
-
-
-def corrected_films(workspace: Workspace) -> DataFrame:
-    """The stored film tables as of the last batch that `stream_film_fixes` merged."""
-    films = workspace.read("films")
-    current = {name: F.coalesce(f"update.{name}", name) for name in FIXABLE_FIELDS}
-    return lookup(films, _newest_updates(workspace), KEYS, spread_by=KEYS).withColumns(current).select(*films.columns)
-
-
-def _newest_updates(workspace: Workspace) -> DataFrame:
-    updates = workspace.read_batches("updates", _UPDATES)
-    return updates.groupBy(*KEYS).agg(F.max_by(F.struct(*FIXABLE_FIELDS, "applied"), "batch").alias("update"))
+    winners = winning_fixes(fixes, "id", FIXABLE_FIELDS)
+    catch_up(winners, workspace, lambda changed, _: films.merge(changed, correct), mode="update")
+    return films.read().select(*KEYS, F.inline("applied"))

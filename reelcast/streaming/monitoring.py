@@ -17,6 +17,7 @@ from reelcast.runtime import local_table
 from reelcast.sources.tables import read_stream
 from reelcast.sources.workspace import Workspace
 from reelcast.streaming.batches import FILES_PER_BATCH, catch_up, last_snapshot
+from reelcast.streaming.buckets import BucketedTable
 
 _STATISTICS = (
     "column_name string, n bigint, n_missing bigint, mean_value double, min_value double, max_value double, "
@@ -66,25 +67,33 @@ def stream_top_items(
 
 @job
 def stream_search_progress(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    n_buckets: int = 32,
 ) -> DataFrame:
     """Follow running searches in `progress`: trials, failures and the best loss per search and UTC day.
 
-    There is no watermark on purpose: a trial counts once however late it or its copy comes.
+    A batch rewrites only the buckets of the searches that it has news of. There is no watermark on
+    purpose: a trial counts once however late it or its copy comes.
     """
     workspace, day = Workspace(spark, out), ["search_id", "finished_on"]
+    progress = BucketedTable(workspace, "progress", "search_id")
+    if not workspace.has(progress.name):
+        progress.create(local_table(spark, [], _PROGRESS), n_buckets)
 
-    def merge(changed: DataFrame, _: int) -> None:
-        known = changed.unionByName(last_snapshot(workspace, "progress", _PROGRESS).drop("best_so_far"))
+    def update(stored: DataFrame, changed: DataFrame) -> DataFrame:
         # A day's trial count only grows, so its largest row is its newest.
         newest = F.max(F.struct("n_trials", "n_failed", "best_loss", "best_trial_id")).alias("newest")
-        current = known.groupBy(*day).agg(newest).select(*day, "newest.*")
+        current = changed.unionByName(stored.drop("best_so_far")).groupBy(*day).agg(newest).select(*day, "newest.*")
         so_far = F.min("best_loss").over(Window.partitionBy("search_id").orderBy("finished_on"))
-        workspace.snapshot("progress", current.withColumn("best_so_far", so_far))
+        return current.withColumn("best_so_far", so_far)
 
     trials = read_stream(spark, data_dir, "search_trials", files_per_batch).dropna(subset=["finished_at"])
     dated = trials.select("trial_id", "search_id", "loss", utc_date("finished_at").alias("finished_on"))
     days = best_trials(dated.dropDuplicates(["trial_id"]), day)
     renamed = days.withColumnsRenamed({"loss": "best_loss", "trial_id": "best_trial_id"})
-    catch_up(renamed, workspace, merge, mode="update")
-    return last_snapshot(workspace, "progress", _PROGRESS)
+    catch_up(renamed, workspace, lambda changed, _: progress.merge(changed, update), mode="update")
+    return progress.read().drop("bucket")

@@ -10,10 +10,9 @@ from pyspark.errors import StreamingQueryException
 from reelcast.jobs import all_jobs
 from reelcast.plans.films import FIXABLE_FIELDS, KEYS
 from reelcast.sources.workspace import Workspace
-from reelcast.streaming.corrections import corrected_films
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import add_file, write_tables
+from tests.tables import add_file, may, write_tables
 
 
 @pytest.fixture
@@ -36,8 +35,8 @@ def interrupted(spark, tables, tmp_path, monkeypatch):
             return crashing
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before committing"):
-            patch.setattr(Workspace, "append", then_crash(Workspace.append))
-            patch.setattr(Workspace, "snapshot", then_crash(Workspace.snapshot))
+            for method in ("append", "snapshot", "replace_partitions"):
+                patch.setattr(Workspace, method, then_crash(getattr(Workspace, method)))
             all_jobs()[name](spark, data_dir, tmp_path / "out", files_per_batch=1)
         add_file(data_dir, streamed, rows[2::3])
         return all_jobs()[name](spark, data_dir, tmp_path / "out", files_per_batch=1)
@@ -59,10 +58,33 @@ def test_running_statistics(interrupted, data_dir, name, streamed):
 
 def test_fixes_reach_the_stored_films(spark, interrupted, data_dir, tmp_path):
     assert_same_rows(interrupted("stream_film_fixes", "film_fixes"), run_sql(data_dir, "stream_film_fixes")[1])
-    stored = corrected_films(Workspace(spark, tmp_path / "out")).select(*KEYS, *FIXABLE_FIELDS)
+    stored = spark.read.parquet(f"{tmp_path}/out/films").select(*KEYS, *FIXABLE_FIELDS)
     assert_same_rows(stored, [row[:-1] for row in run_sql(data_dir, "apply_film_fixes")[1]])
 
 
+@pytest.mark.parametrize(
+    ("name", "streamed", "stored", "options"),
+    [
+        ("stream_film_fixes", "film_fixes", "films", {"films_per_bucket": 10}),
+        ("stream_search_progress", "search_trials", "progress", {"n_buckets": 4}),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, tmp_path, name, streamed, stored, options):
+    fix = {"field_name": "status", "new_value": "new"}
+    rows = [fix | {"fix_id": at, "film_id": at, "trial_id": at, "search_id": at, "finished_at": may(1)} for at in range(40)]
+    films = [{"id": at} for at in range(40)]
+    data_dir = write_tables(tmp_path / "in", films_train=films, films_test=[], **{streamed: rows[1:]})
+
+    def run(expected_rows: int) -> set:
+        assert all_jobs()[name](spark, data_dir, tmp_path / "out", **options).count() == expected_rows
+        return set((tmp_path / "out" / stored).glob("*/*.parquet"))
+
+    before = run(39)
+    add_file(data_dir, streamed, rows[:1])
+    assert len({file.parent for file in before}) == 4
+    assert len({file.parent for file in before ^ run(40)}) == 1
+
+
 def test_scoring_films(interrupted, tables):
     train, test = brute_force.rated_films(tables, "train"), brute_force.rated_films(tables, "test")
     model = brute_force.Baseline(train, brute_force.MEASURES + brute_force.RATINGS, flags=(), genres=False)
