@@ -31,6 +31,8 @@ FULL_SPACES = {
         "subsample": [0.6, 0.7, 0.8, 0.9, 1.0],
         "colsample": [0.6, 0.7, 0.8, 0.9, 1.0],
         "min_leaf_rows": [1, 3, 5, 7, 9],
+        # MLlib measures a split's gain as the fall in variance per row, so useful values are small.
+        "min_gain": [0.0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1],
     },
     "boost_c": {
         "learning_rate": [step / 100 for step in range(1, 31)],
@@ -108,8 +110,9 @@ class Booster:
         return estimator.fit(data)
 
 
-# The three kinds of booster before any tuning.
+# A quick baseline, and the three kinds of booster before any tuning.
 PRESETS = {
+    "baseline": Booster(),
     "boost_a": Booster(learning_rate=0.1, n_trees=100, max_depth=5, min_leaf_rows=20),
     "boost_b": Booster(learning_rate=0.1, n_trees=100, max_depth=3, min_leaf_rows=1),
     "boost_c": Booster(learning_rate=0.03, n_trees=1000, max_depth=6, min_leaf_rows=1),

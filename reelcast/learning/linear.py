@@ -1,8 +1,7 @@
 """Least squares and the Lasso.
 
-Up to `MAX_DENSE_WIDTH` features they are solved exactly from one pass of `Moments`, which also
-allows what MLlib lacks: non-negative weights and the smallest weights among equal fits. Wider
-matrices go to MLlib's iterative solver.
+At every width they are solved exactly from one pass of `Moments`. That also allows what MLlib
+lacks: non-negative weights, and the smallest weights among equal fits.
 """
 
 from __future__ import annotations
@@ -13,13 +12,10 @@ from functools import cache
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from reelcast.learning.moments import Moments, leave_each_out, moments, moments_by
-from reelcast.learning.summaries import MAX_DENSE_WIDTH
-from reelcast.learning.validation import cross_validate
-from reelcast.operators.vectors import dot, width_of
+from reelcast.operators.vectors import dot
 
 # Penalty strengths: 12 from 1e-2 to 1e3 for base models, 100 from 1e-3 to 1e5 for meta-models.
 LASSO_SPACE = {
@@ -63,21 +59,20 @@ class LeastSquares:
 
     def fit(self, data: DataFrame) -> LinearModel:
         """Fit on all rows."""
-        if width_of(data) > MAX_DENSE_WIDTH:
-            return _fit_iteratively(data)
         return self.solve(moments(data))
 
     def solve(self, rows: Moments) -> LinearModel:
         """Among equally good fits, return the one with the smallest sum of squared weights."""
-        scale = np.sqrt(np.diag(rows.scatter)[:-1])
+        mean, scatter = rows.mean_and_scatter()
+        scale = np.sqrt(np.diag(scatter)[:-1])
         scale[scale == 0] = 1.0
         # Rank is read from correlations, so that a rare indicator isn't mistaken for noise.
-        strengths, axes = np.linalg.eigh(rows.scatter[:-1, :-1] / np.outer(scale, scale))
+        strengths, axes = np.linalg.eigh(scatter[:-1, :-1] / np.outer(scale, scale))
         directions, informed = axes / scale[:, None], strengths > _NEGLIGIBLE
         known, free = directions[:, informed], directions[:, ~informed]
-        weights = known @ (known.T @ rows.scatter[:-1, -1] / strengths[informed])
+        weights = known @ (known.T @ scatter[:-1, -1] / strengths[informed])
         weights -= free @ np.linalg.lstsq(free, weights)[0]
-        return LinearModel(weights, float(rows.mean[-1] - weights @ rows.mean[:-1]))
+        return LinearModel(weights, float(mean[-1] - weights @ mean[:-1]))
 
 
 @dataclass(frozen=True)
@@ -95,21 +90,16 @@ class Lasso:
 
     def fit(self, data: DataFrame) -> LinearModel:
         """Fit on all rows."""
-        if width_of(data) <= MAX_DENSE_WIDTH or self.positive:
-            return self.solve(moments(data))
-        standardize = self.normalize and self.fit_intercept
-        strength = self.alpha * data.count() ** 0.5 if standardize else self.alpha
-        return _fit_iteratively(
-            data, regParam=strength, elasticNetParam=1.0, fitIntercept=self.fit_intercept, standardization=standardize
-        )
+        return self.solve(moments(data))
 
     def solve(self, rows: Moments, start: np.ndarray | None = None) -> LinearModel:
         """Fit on summed-up rows; the weights of a similar fit as `start` save time."""
-        products = rows.scatter / rows.n + (0.0 if self.fit_intercept else np.outer(rows.mean, rows.mean))
-        spread = np.sqrt(np.diag(rows.scatter)[:-1])
+        mean, scatter = rows.mean_and_scatter()
+        products = scatter / rows.n if self.fit_intercept else scatter / rows.n + np.outer(mean, mean)
+        spread = np.sqrt(np.diag(scatter)[:-1])
         penalties = self.alpha * (spread if self.normalize and self.fit_intercept else np.ones_like(spread))
         weights = penalised_minimum(products[:-1, :-1], products[:-1, -1], penalties, self.positive, start)
-        return LinearModel(weights, float(rows.mean[-1] - weights @ rows.mean[:-1]) if self.fit_intercept else 0.0)
+        return LinearModel(weights, float(mean[-1] - weights @ mean[:-1]) if self.fit_intercept else 0.0)
 
 
 def lasso_scorer(splits: Sequence[tuple[Moments, Moments]]) -> Callable[[Mapping[str, Any]], list[float]]:
@@ -130,11 +120,9 @@ def lasso_scorer(splits: Sequence[tuple[Moments, Moments]]) -> Callable[[Mapping
     return score
 
 
-def lasso_validator(data: DataFrame, k: int) -> Callable[[Mapping[str, Any]], list[float]]:
+def lasso_validator(data: DataFrame) -> Callable[[Mapping[str, Any]], list[float]]:
     """Return a function from Lasso settings to their held-out MSEs over the `fold` column."""
-    if width_of(data) > MAX_DENSE_WIDTH:
-        return lambda settings: cross_validate(Lasso(**settings), data, k)
-    return lasso_scorer(leave_each_out(moments_by(data, "fold", k)))
+    return lasso_scorer(leave_each_out(moments_by(data, "fold")))
 
 
 def penalised_minimum(
@@ -147,7 +135,7 @@ def penalised_minimum(
     """Minimise `w.curvature.w / 2 - pull.w + penalties.|w|` by Lawson and Hanson's active set method.
 
     With their signs fixed, the nonzero weights solve a linear system. Weights that would change
-    sign leave the set, and zero weights whose slope beats their penalty join it.
+    sign leave the set, and the zero weights whose slope beats their penalty most join it.
     """
     scale = np.sqrt(np.diag(curvature))
     usable = scale > 0
@@ -170,13 +158,10 @@ def penalised_minimum(
             continue
         weights[active] += move
         slope = pull - curvature @ weights
-        joining = usable & (signs == 0) & ((slope if positive else np.abs(slope)) > penalties + tolerance)
-        if not joining.any():
+        excess = (slope if positive else np.abs(slope)) - penalties
+        joining = np.flatnonzero(usable & (signs == 0) & (excess > tolerance))
+        if not len(joining):
             return weights / scale
+        joining = joining[np.argsort(-excess[joining], kind="stable")[: 8 + len(active) // 8]]
         signs[joining] = np.sign(slope[joining])
     raise ArithmeticError("the penalised fit did not converge")
-
-
-def _fit_iteratively(data: DataFrame, **settings: Any) -> LinearModel:
-    fitted = LinearRegression(solver="l-bfgs", **settings).fit(data)
-    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)

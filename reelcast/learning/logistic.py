@@ -1,15 +1,10 @@
-"""Penalised logistic regression and recursive feature elimination, for 0/1 labels.
-
-Each pass sums the loss, slope and curvature of every model being fitted, and a Newton step
-follows. A handful of passes reach the optimum, and all folds and settings share them. Matrices
-too wide for a dense curvature go to MLlib.
-"""
+"""Penalised logistic regression on MLlib, and recursive feature elimination with it, for 0/1 labels."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -17,8 +12,6 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.learning.linear import penalised_minimum
-from reelcast.learning.summaries import MAX_DENSE_WIDTH, BlockScan
 from reelcast.learning.validation import map_fits
 from reelcast.operators.ranking import roc_auc
 from reelcast.operators.vectors import dot, dot_by, width_of
@@ -33,7 +26,9 @@ ELIMINATION_SPACE = {
 }
 
 WEIGHT_TIE = 1e-6
-MAX_PASSES = 200
+TOLERANCE = 1e-12
+
+log = logging.getLogger("reelcast")
 
 
 @dataclass(frozen=True)
@@ -46,14 +41,14 @@ class Logistic:
     balanced: bool = False  # Weigh rows so that both classes count equally.
     features: tuple[int, ...] | None = None  # Use only these positions of the vector.
     left_out: int | None = None  # Don't fit on this fold.
-    tolerance: float = 1e-10  # Stop once a step gains about this little summed loss.
+    max_passes: int = 1000  # A fit that this stops logs a warning and is not `converged`.
 
     def __post_init__(self):
         if self.penalty not in ("l1", "l2"):
             raise ValueError(f"unknown penalty {self.penalty!r}")
 
     def fit(self, data: DataFrame) -> LogisticModel:
-        """Fit on its own; use a `LogisticFitter` to fit several together."""
+        """Fit on its own; use a `LogisticFitter` to fit several on one table."""
         return LogisticFitter(data).fit([self])[0]
 
 
@@ -63,8 +58,7 @@ class LogisticModel:
 
     weights: np.ndarray
     intercept: float
-    # Curvature and pull of the loss near this fit, from which a related fit can start.
-    surroundings: tuple[np.ndarray, np.ndarray] | None = None
+    converged: bool
 
     def probability(self) -> Column:
         """The probability of class 1."""
@@ -76,13 +70,12 @@ class LogisticModel:
 
 
 class LogisticFitter:
-    """Fits any number of models on one table, which the caller should have cached."""
+    """Fits any number of models on one table, which the caller should have laid out for many passes."""
 
     def __init__(self, data: DataFrame):
         self.data = data if "fold" in data.columns else data.withColumn("fold", F.lit(0))
         self.width = width_of(data)
         self._class_counts = self.data.groupBy("fold", "label").count().collect()
-        self._scan = BlockScan(self.data, "fold") if self.width <= MAX_DENSE_WIDTH else None
 
     def class_sizes(self, left_out: int | None = None) -> np.ndarray:
         """The numbers of rows in class 0 and class 1."""
@@ -91,130 +84,63 @@ class LogisticFitter:
             sizes[int(label)] += count * (fold != left_out)
         return sizes
 
-    def fit(self, learners: Sequence[Logistic], start: LogisticModel | None = None) -> list[LogisticModel]:
-        """Fit all learners in shared passes. `start` is a similar fit on at least the same features."""
-        if self._scan is None:
-            return map_fits(self.data, self._fit_iteratively, learners)
-        descents = [_Descent(learner, self._row_weights(learner), self.width, start) for learner in learners]
-        for _ in range(MAX_PASSES):
-            moving = [descent for descent in descents if not descent.settled]
-            if not moving:
-                return [descent.model() for descent in descents]
-            requests = [(d.columns, d.point, d.row_weights, d.learner.left_out) for d in moving]
-            sums = self._scan.run(partial(_block_derivatives, requests), _added, len(moving))
-            for at, descent in enumerate(moving):
-                descent.advance(*sums[at])
-        raise ArithmeticError("logistic regression did not converge")
-
-    def eliminate(
-        self, learner: Logistic, names: Sequence[str], keep: int, step: int = 1
-    ) -> tuple[dict[str, int], LogisticModel | None]:
+    def fit(self, learners: Sequence[Logistic]) -> list[LogisticModel]:
+        """Fit the learners side by side."""
+        return map_fits(self.data, self._fit, learners)
+
+    def eliminate(self, learner: Logistic, names: Sequence[str], keep: int, step: int = 1) -> tuple[dict[str, int], bool]:
         """Refit and drop the `step` smallest absolute weights until `keep` features remain.
 
         Among near ties the last name goes. Returns the refit, from 1, after which each dropped
-        feature went, and the last model fitted.
+        feature went, and whether all fits converged.
         """
-        remaining, dropped, model, refit = list(range(len(names))), {}, None, 0
+        remaining, dropped, refit, converged = list(range(len(names))), {}, 0, True
         while len(remaining) > keep:
-            (model,), refit = self.fit([replace(learner, features=tuple(remaining))], model), refit + 1
-            sizes = np.abs(model.weights)
+            (model,) = self.fit([replace(learner, features=tuple(remaining))])
+            sizes, refit, converged = np.abs(model.weights), refit + 1, converged and model.converged
             for _ in range(min(step, len(remaining) - keep)):
                 smallest = sizes[remaining].min()
                 weakest = max((at for at in remaining if sizes[at] <= smallest + WEIGHT_TIE), key=names.__getitem__)
                 remaining.remove(weakest)
                 dropped[names[weakest]] = refit
-        return dropped, model
+        return dropped, converged
+
+    def held_out_auc(self, learner: Logistic) -> tuple[list[float], bool]:
+        """Cross-validate over the `fold` column, skipping folds where either side has one class.
 
-    def held_out_auc(self, learner: Logistic, start: LogisticModel | None = None) -> list[float]:
-        """Cross-validate over the `fold` column, skipping folds where either side has one class."""
+        Also returns whether all fits converged.
+        """
         folds = sorted({row.fold for row in self._class_counts})
         folds = [f for f in folds if self.class_sizes(f).all() and (self.class_sizes() - self.class_sizes(f)).all()]
         if not folds:
-            return []
-        models = self.fit([replace(learner, left_out=fold) for fold in folds], start)
+            return [], True
+        models = self.fit([replace(learner, left_out=fold) for fold in folds])
         place = F.array_position(F.lit(folds), F.col("fold")).cast("int") - 1
         margin = dot_by("features", place, [(model.weights, model.intercept) for model in models])
         areas = roc_auc(self.data.withColumn("score", margin), "fold", F.col("label") == 1, "score").collect()
-        return [row.auc for row in sorted(areas) if row.fold in folds]
+        return [row.auc for row in sorted(areas) if row.fold in folds], all(model.converged for model in models)
 
-    def _row_weights(self, learner: Logistic) -> np.ndarray:
+    def _fit(self, learner: Logistic) -> LogisticModel:
         sizes = self.class_sizes(learner.left_out)
         if not sizes.all():
             raise ValueError("logistic regression needs rows of both classes")
-        return sizes.sum() / (2 * sizes) if learner.balanced else np.ones(2)
-
-    def _fit_iteratively(self, learner: Logistic) -> LogisticModel:
-        columns = list(range(self.width) if learner.features is None else learner.features)
-        weight = F.get(F.lit(self._row_weights(learner).tolist()), F.col("label").cast("int"))
+        class_weights = sizes.sum() / (2 * sizes) if learner.balanced else np.ones(2)
+        weight = F.get(F.lit(class_weights.tolist()), F.col("label").cast("int"))
         rows = self.data.where(~F.col("fold").eqNullSafe(learner.left_out)).withColumn("weight", weight)
+        columns = list(range(self.width) if learner.features is None else learner.features)
         fitted = LogisticRegression(
             featuresCol="chosen",
             weightCol="weight",
-            regParam=1 / (learner.c * self.class_sizes(learner.left_out).sum()),
+            regParam=1 / (learner.c * sizes.sum()),
             elasticNetParam=float(learner.penalty == "l1"),
             fitIntercept=learner.fit_intercept,
             standardization=False,
+            tol=TOLERANCE,
+            maxIter=learner.max_passes,
         ).fit(VectorSlicer(inputCol="features", outputCol="chosen", indices=columns).transform(rows))
+        converged = fitted.summary.totalIterations < learner.max_passes
+        if not converged:
+            log.warning("%s has not converged; raise max_passes", replace(learner, features=None))
         weights = np.zeros(self.width)
         weights[columns] = fitted.coefficients.toArray()
-        return LogisticModel(weights, fitted.intercept)
-
-
-class _Descent:
-    """One model's progress. The intercept is the weight of an extra last column of ones."""
-
-    def __init__(self, learner: Logistic, row_weights: np.ndarray, width: int, start: LogisticModel | None):
-        self.learner, self.row_weights, self.width = learner, row_weights, width
-        chosen = range(width) if learner.features is None else learner.features
-        self.columns = np.array([*chosen, *[width] * learner.fit_intercept], dtype=int)
-        strength = (self.columns < width) / learner.c
-        self.l1, self.l2 = strength * (learner.penalty == "l1"), strength * (learner.penalty == "l2")
-        self.point = self.accepted = np.zeros(len(self.columns))
-        self.objective, self.settled = np.inf, False
-        self.surroundings = start.surroundings if start else None
-        if self.surroundings:
-            self.point = self._local_minimum()
-
-    def advance(self, loss: float, slope: np.ndarray, curvature: np.ndarray) -> None:
-        """Take a Newton step from the point just measured, or back off if that was worse than the last."""
-        objective = loss + self.l1 @ np.abs(self.point) + self.l2 @ self.point**2 / 2
-        if objective > self.objective * (1 + 1e-12):
-            self.point = (self.point + 3 * self.accepted) / 4
-            return
-        self.surroundings = np.zeros((self.width + 1, self.width + 1)), np.zeros(self.width + 1)
-        self.surroundings[0][np.ix_(self.columns, self.columns)] = curvature
-        self.surroundings[1][self.columns] = curvature @ self.point - slope
-        self.objective, self.accepted, self.point = objective, self.point, self._local_minimum()
-        step = self.point - self.accepted
-        self.settled = step @ curvature @ step + self.l2 @ step**2 < self.learner.tolerance
-
-    def model(self) -> LogisticModel:
-        """The model at the current point."""
-        weights = np.zeros(self.width + 1)
-        weights[self.columns] = self.point
-        return LogisticModel(weights[:-1], float(weights[-1]), self.surroundings)
-
-    def _local_minimum(self) -> np.ndarray:
-        curvature, pull = self.surroundings
-        with_penalty = curvature[np.ix_(self.columns, self.columns)] + np.diag(self.l2)
-        return penalised_minimum(with_penalty, pull[self.columns], self.l1, start=self.point)
-
-
-def _block_derivatives(
-    requests: Sequence[tuple], features: np.ndarray, labels: np.ndarray, folds: np.ndarray
-) -> Iterator[tuple[int, tuple]]:
-    with_ones = np.column_stack([features, np.ones(len(labels))])
-    for at, (columns, point, row_weights, left_out) in enumerate(requests):
-        chosen, weight = with_ones[:, columns], row_weights[labels.astype(int)] * (folds != left_out)
-        margin = chosen @ point
-        softplus = np.logaddexp(0.0, margin)
-        chance = np.exp(margin - softplus)
-        miss = chance - labels
-        # The loss doesn't bend where the model is sure but wrong, so such rows would cause wild steps.
-        bend = np.where(np.abs(miss) > 0.998, 0.05, chance * (1 - chance) + 1e-12)
-        stretched = chosen * np.sqrt(weight * bend)[:, None]
-        yield at, (weight @ (softplus - labels * margin), (weight * miss) @ chosen, stretched.T @ stretched)
-
-
-def _added(first: tuple, second: tuple) -> tuple:
-    return tuple(left + right for left, right in zip(first, second, strict=True))
+        return LogisticModel(weights, fitted.intercept, converged)

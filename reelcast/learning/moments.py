@@ -2,57 +2,103 @@
 
 One pass gives the moments of every fold. Any linear model can then be fitted on any set of folds
 and scored on another without reading a row again, so a grid of 800 candidates over 10 folds costs
-one scan instead of 8,000 fits.
+one scan instead of 8,000 fits. Tasks multiply blocks of rows, and Spark adds up the products.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.learning.summaries import BlockScan
+from reelcast.functions.numeric import as_column
+from reelcast.runtime import equip_workers
 
+BLOCK_COLUMNS = 1024
+# Sums are collected only for pairs of features that meet in some row; this many take 400 MB.
+MAX_PRODUCTS = 20_000_000
 
-class Moments(NamedTuple):
-    """Row count, means and summed products of deviations. The label is the last variable."""
 
-    n: int
-    mean: np.ndarray
-    scatter: np.ndarray
+class Moments(NamedTuple):
+    """Summed products of the variables, each measured from its `origin`: features, label and a constant 1.
+
+    `cells` are the places of the `sums` in the flattened upper triangle; all other sums are zero.
+    Measuring from a real row keeps sparse features sparse, and spares subtracting large sums.
+    """
+
+    origin: np.ndarray
+    cells: np.ndarray
+    sums: np.ndarray
+
+    @property
+    def n(self) -> int:
+        """The number of rows."""
+        return int(self.sums[-1])
+
+    def mean_and_scatter(self) -> tuple[np.ndarray, np.ndarray]:
+        """The means, and the matrix of summed products of deviations. The label is the last variable."""
+        products = np.zeros((len(self.origin) + 1,) * 2)
+        products.flat[self.cells] = products.T.flat[self.cells] = self.sums
+        totals, scatter = products[-1, :-1], products[:-1, :-1]
+        noise = 1e-13 * np.diag(scatter)
+        scatter -= np.outer(totals, totals / self.n)
+        # The origin may be a row of another group, from which a constant of this one differs.
+        is_constant = np.diag(scatter) <= noise
+        scatter[is_constant] = scatter[:, is_constant] = 0.0
+        return self.origin + totals / self.n, scatter
 
     def mse(self, weights: np.ndarray, intercept: float) -> float:
         """Mean squared error of a linear model on these rows."""
-        residual = np.append(-weights, 1.0)
-        return float(max(residual @ self.scatter @ residual, 0.0) / self.n + (residual @ self.mean - intercept) ** 2)
+        residual = np.append(-weights, [1.0, self.origin[-1] - weights @ self.origin[:-1] - intercept])
+        rows, columns = np.divmod(self.cells, len(residual))
+        return float(max((residual[rows] * residual[columns] * (1 + (rows != columns))) @ self.sums, 0.0) / self.n)
 
     def r2(self, weights: np.ndarray, intercept: float) -> float | None:
         """R squared of a linear model on these rows; None if the label is constant."""
-        variance = float(self.scatter[-1, -1]) / self.n
+        variance = float(self.mean_and_scatter()[1][-1, -1]) / self.n
         return 1 - self.mse(weights, intercept) / variance if variance else None
 
 
-def moments_by(data: DataFrame, group: Column | str, n_groups: int) -> dict[int, Moments]:
-    """The moments of each of at most `n_groups` integer groups, in one pass without a row shuffle."""
-    found = BlockScan(data, group).run(_block_moments, _pooled, n_groups)
-    return {key: Moments(*found[key]) for key in sorted(found)}
+def moments_by(data: DataFrame, group: Column | str) -> dict[int, Moments]:
+    """The moments of `features` and `label` in each of a few integer groups, in one pass without a row shuffle."""
+    equip_workers(data.sparkSession)
+    example = data.select("features", "label").first()
+    if example is None:
+        return {}
+    origin = np.append(example.features.toArray(), float(example.label))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["key"].to_numpy()
+            for key in np.unique(groups):
+                for cells, sums in _block_products(batch.filter(groups == key), origin, BLOCK_COLUMNS):
+                    yield pa.record_batch({"key": np.full(len(cells), key), "cell": cells, "part": sums})
+
+    rows = data.select(F.unwrap_udt("features"), F.col("label").cast("double"), as_column(group).cast("int"))
+    parts = rows.toDF("vector", "label", "key").mapInArrow(multiply, "key int, cell long, part double")
+    totals = parts.groupBy("key", "cell").agg(F.sum("part").alias("total")).limit(MAX_PRODUCTS + 1).toArrow()
+    if len(totals) > MAX_PRODUCTS:
+        raise ValueError(f"more than {MAX_PRODUCTS:,} sums of products of features")
+    keys, cells, sums = (column.to_numpy() for column in totals.sort_by("cell").columns)
+    return {int(key): Moments(origin, cells[keys == key], sums[keys == key]) for key in np.unique(keys)}
 
 
 def moments(data: DataFrame) -> Moments:
     """The moments of all rows."""
-    return pool(moments_by(data, F.lit(0), 1).values())
+    return pool(moments_by(data, F.lit(0)).values())
 
 
 def pool(parts: Iterable[Moments]) -> Moments:
-    """The moments of several disjoint sets of rows together."""
+    """The moments of several groups of one `moments_by` together."""
     parts = list(parts)
     if not parts:
         raise ValueError("there are no labelled rows to fit on")
-    return Moments(*reduce(_pooled, parts))
+    cells, places = np.unique(np.concatenate([part.cells for part in parts]), return_inverse=True)
+    return Moments(parts[0].origin, cells, np.bincount(places, np.concatenate([part.sums for part in parts])))
 
 
 def leave_each_out(folds: Mapping[int, Moments]) -> list[tuple[Moments, Moments]]:
@@ -60,20 +106,30 @@ def leave_each_out(folds: Mapping[int, Moments]) -> list[tuple[Moments, Moments]
     return [(pool(other for key, other in folds.items() if key != fold), own) for fold, own in folds.items()]
 
 
-def _block_moments(features: np.ndarray, labels: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, tuple]]:
-    variables = np.column_stack([features, labels])
-    for group in np.unique(groups):
-        rows = variables[groups == group]
-        # Measuring from the first row gives a constant column a scatter of exactly zero.
-        shifted = rows - rows[0]
-        centre = shifted.mean(axis=0)
-        shifted -= centre
-        yield int(group), (len(rows), rows[0] + centre, shifted.T @ shifted)
-
-
-def _pooled(first: tuple, second: tuple) -> tuple:
-    """The pairwise update of Chan, Golub and LeVeque, which avoids subtracting large sums."""
-    (n_first, mean_first, scatter_first), (n_second, mean_second, scatter_second) = first, second
-    n, gap = n_first + n_second, mean_second - mean_first
-    between = np.outer(gap, gap * (n_first * n_second / n))
-    return n, mean_first + gap * (n_second / n), scatter_first + scatter_second + between
+def _block_products(rows: pa.RecordBatch, origin: np.ndarray, widest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Multiply rows as a dense block of the features that they use; halve them while those are too many."""
+    owners, positions, values = _entries(rows["vector"])
+    label, constant = len(origin) - 1, len(origin)
+    is_used = np.append(origin != 0, True)
+    is_used[positions] = is_used[label] = True
+    used = np.flatnonzero(is_used)
+    if len(used) > widest and len(values) < len(rows) * len(used) / 8 and len(rows) > 1:
+        for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+            yield from _block_products(half, origin, widest)
+        return
+    block = np.zeros((len(rows), len(used)))
+    block[owners, np.cumsum(is_used)[positions] - 1] = values
+    block[:, -2], block[:, -1] = rows["label"].to_numpy(), 1
+    block[:, :-1] -= origin[used[:-1]]
+    products = np.triu(block.T @ block)
+    firsts, seconds = np.nonzero(products)
+    yield used[firsts] * (constant + 1) + used[seconds], products[firsts, seconds]
+
+
+def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position and value of all entries, from a mix of sparse vectors, which have `indices`, and dense ones."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    lengths = values.value_lengths().to_numpy()
+    positions = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    positions[np.repeat(indices.is_valid().to_numpy(zero_copy_only=False), lengths)] = indices.flatten().to_numpy()
+    return np.repeat(np.arange(len(vectors)), lengths), positions, values.flatten().to_numpy()

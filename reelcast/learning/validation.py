@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.metrics import mse
 from reelcast.runtime import checkpoint, map_concurrently
 
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 250_000
 MAX_FITS_AT_ONCE = 16
 
@@ -42,23 +44,59 @@ def training_table(data: DataFrame) -> DataFrame:
 def laid_out(data: DataFrame, n_rows: int) -> DataFrame:
     """Checkpoint rows in tasks big enough to outweigh their overhead and small enough for memory.
 
-    The layout follows from `id`, so seeded learners give the same model however the input was
-    stored, and the checkpoint spares every fit the lineage of the features.
+    The number of tasks and their size both grow with the root of the row count, up to the largest
+    size. So the layout follows from the ids alone, and a seeded learner gives the same model on any
+    cluster, however the input was stored. The checkpoint spares every fit the lineage of the features.
     """
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    tasks = max(1, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return checkpoint(data.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
+class _Room:
+    """The cluster's room for fits, of which each thread holds a share while it fits."""
+
+    def __init__(self):
+        self._shares: dict[int, float] = {}
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def holding(self, share: float) -> Iterator[None]:
+        before = self._switch_to(share)
+        try:
+            yield
+        finally:
+            self._switch_to(before)
+
+    def _switch_to(self, share: float) -> float:
+        with self._changed:
+            before = self._shares.pop(threading.get_ident(), 0.0)
+            self._changed.notify_all()
+            if share:
+                self._changed.wait_for(lambda: sum(self._shares.values()) + share <= 1 + 1e-9)
+                self._shares[threading.get_ident()] = share
+        return before
+
+
+_ROOM = _Room()
+
+
 def map_fits(data: DataFrame, fit: Callable, items: Iterable) -> list:
     """Run one fit on `data` per item, as many at a time as it takes to keep the cores busy.
 
     Every MLlib fit caches its own copy of the rows, so a table that fills the cluster by itself
-    gets its fits one after another.
+    gets its fits one after another. The limit holds for all calls together, nested ones too.
     """
     spark = data.sparkSession
     room = 2 * spark.sparkContext.defaultParallelism // max(1, data.rdd.getNumPartitions())
-    return map_concurrently(spark, fit, items, at_once=min(max(room, 1), MAX_FITS_AT_ONCE))
+    at_once = min(max(room, 1), MAX_FITS_AT_ONCE)
+
+    def fit_in_turn(item):
+        with _ROOM.holding(1 / at_once):
+            return fit(item)
+
+    # A fit that waits for fits of its own gives them its share meanwhile.
+    with _ROOM.holding(0.0):
+        return map_concurrently(spark, fit_in_turn, items, at_once)
 
 
 def with_predictions(df: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:

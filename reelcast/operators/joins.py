@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from reelcast.functions.numeric import finite
+from reelcast.runtime import checkpoint
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
@@ -26,11 +27,13 @@ class SideTable:
         self.table, self.on = table, list(on)
         self.is_small = measured_bytes(table) <= BROADCAST_BYTES
 
-    def join_to(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, spread_by: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
+    ) -> DataFrame:
         """Join the table to `rows`; `how` is left, inner, semi or anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return salted_join(rows, self.table, self.on, spread_by, how)
+        return salted_join(rows, self.table, self.on, spread_by, how, key_counts)
 
 
 def lookup(
@@ -40,20 +43,29 @@ def lookup(
     return SideTable(table, on).join_to(rows, spread_by, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that deals each hot key's rows, by `spread_by`, over as many tasks as it needs.
 
     Null counts as a key here, though it matches nothing. Only the hottest keys are salted, which
     bounds their broadcast; all others join as usual, and each holds a tiny share of the rows.
+    `key_counts`, the keys with a rough `count` of their rows, saves a pass over `rows`.
     """
-    hot = F.broadcast(
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    counts = rows.groupBy(*on).count() if key_counts is None else key_counts
+    hottest = (
+        counts.groupBy(F.xxhash64(*on).alias("_key"))
+        .agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    hot, salts = F.broadcast(checkpoint(hottest)), F.coalesce("_salts", F.lit(1))
 
     def with_salt(df: DataFrame, salt) -> DataFrame:
         counted = df.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")

@@ -1,6 +1,7 @@
 """Boosted trees on the film features: the baseline, tuning and feature selection.
 
-Trial counts default to a rehearsal size; each docstring gives the size of a full run.
+Trial counts default to a rehearsal size; each docstring gives the size of a full run. `recipe`
+chooses the feature table, and `full_spaces` the built-in full-size spaces instead of `search_spaces`.
 """
 
 from __future__ import annotations
@@ -18,21 +19,21 @@ from reelcast.learning.search import Search, Space, Trial, best_trial
 from reelcast.learning.validation import cross_validate, training_table
 from reelcast.operators.feature_table import FeatureTable
 from reelcast.operators.splits import contiguous_folds
-from reelcast.plans.features import saved_features
+from reelcast.plans.features import saved_features, search_terms
 from reelcast.plans.films import KEYS, labelled, publish, with_label
 from reelcast.plans.searches import read_space
 from reelcast.plans.splits import with_stratified_folds
 from reelcast.runtime import concurrently, local_table
-from reelcast.sources.tables import BOOSTER_SETTINGS, ddl
+from reelcast.sources.tables import BOOSTER_SETTINGS, ddl, read_table
 from reelcast.sources.workspace import Workspace
 
 # Cross-validation folds per learner.
 TUNING_FOLDS = {"boost_a": 10, "boost_b": 8, "boost_c": 8}
 
 
-def booster_search(data: DataFrame, k: int, space: Space, store: Workspace) -> Search:
-    """A search that scores boosted trees by their MSE over the `fold` column."""
-    return Search(space, lambda settings: cross_validate(Booster.from_settings(settings), data, k), store, {"k": k})
+def booster_search(data: DataFrame, space: Space, store: Workspace, terms: dict) -> Search:
+    """A search that scores boosted trees by their MSE over the `terms["k"]` values of the `fold` column."""
+    return Search(space, lambda chosen: cross_validate(Booster.from_settings(chosen), data, terms["k"]), store, terms)
 
 
 def in_contiguous_folds(data: DataFrame, k: int) -> DataFrame:
@@ -52,11 +53,18 @@ def default_booster_predict(spark: SparkSession, data_dir: str, out: str | None
 
 @job
 def booster_random_search(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, learner: str = "boost_b", n_trials: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    learner: str = "boost_b",
+    n_trials: int = 2,
+    recipe: str = "log_heavy",
+    full_spaces: bool = False,
 ) -> DataFrame:
     """Cross-validate random settings for boosted trees (400 in a full run), resumably, in `random_search`."""
-    search = _learner_search(spark, data_dir, Workspace(spark, out), "random_search", learner, TUNING_FOLDS[learner])
-    return _trial_table(spark, search.random(n_trials))
+    tuning = _Tuning(spark, data_dir, Workspace(spark, out), learner, TUNING_FOLDS[learner], recipe, full_spaces)
+    return _trial_table(spark, tuning.search("random_search").random(n_trials))
 
 
 @job
@@ -69,31 +77,40 @@ def adaptive_booster_search(
     n_trials: int = 6,
     n_random: int = 2,
     k: int = 3,
+    recipe: str = "log_heavy",
+    full_spaces: bool = False,
 ) -> DataFrame:
     """Tune boosted trees with a search that proposes each candidate from the losses of earlier ones.
 
     The first `n_random` trials are random, and `proposed` marks the others. A full run has
     thousands of trials, `n_random=20` and `k=10`. It resumes from `adaptive_search`.
     """
-    search = _learner_search(spark, data_dir, Workspace(spark, out), "adaptive_search", learner, k)
+    search = _Tuning(spark, data_dir, Workspace(spark, out), learner, k, recipe, full_spaces).search("adaptive_search")
     return _trial_table(spark, search.adaptive(n_trials, n_random)).withColumn("proposed", F.col("trial") >= n_random)
 
 
 @job
 def tune_booster_predict(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, learner: str = "boost_a", n_trials: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    learner: str = "boost_a",
+    n_trials: int = 2,
+    n_random: int | None = None,
+    recipe: str = "log_heavy",
+    full_spaces: bool = False,
 ) -> DataFrame:
     """Tune boosted trees on log revenue (700 trials in a full run), refit the best and predict.
 
+    With `n_random`, only that many trials are random, and the losses so far propose the others.
     Stores the learner's `search`, the refitted `model` and the prediction file.
     """
-    workspace, k = Workspace(spark, out), TUNING_FOLDS[learner]
-    films = saved_features(spark, data_dir, "log_heavy", workspace).matrix().rows
-    data = in_contiguous_folds(labelled(films), k)
-    search = booster_search(data, k, read_space(spark, data_dir, learner), workspace.child(f"{learner}/search"))
-    best = best_trial(search.random(n_trials))
-    model = Booster.from_settings(best.settings).fit(data)
-    scored = model.transform(with_label(films))
+    workspace = Workspace(spark, out)
+    tuning = _Tuning(spark, data_dir, workspace, learner, TUNING_FOLDS[learner], recipe, full_spaces)
+    best = best_trial(tuning.search(f"{learner}/search").adaptive(n_trials, n_trials if n_random is None else n_random))
+    model = Booster.from_settings(best.settings).fit(tuning.data)
+    scored = model.transform(with_label(tuning.films))
     scores, _ = concurrently(spark, lambda: publish(workspace, scored), lambda: workspace.save_model("model", model))
     return scores.select(*KEYS, "revenue", F.lit(best.loss).alias("cv_mse"))
 
@@ -116,14 +133,20 @@ def permutation_select_boosted(spark: SparkSession, data_dir: str, out: str | No
 
 @job
 def select_tune_predict(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, n_trials: int = 1, k: int = 25
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    n_trials: int = 1,
+    k: int = 25,
+    full_spaces: bool = False,
 ) -> DataFrame:
     """Select features, tune boosted trees and predict: first on raw revenue, then on its logarithm.
 
     The second pass starts from the features that the first kept. Each keeps its search (700 trials
     in a full run), report and prediction file, under `raw` and `log`.
     """
-    workspace, space = Workspace(spark, out), read_space(spark, data_dir, "boost_b")
+    workspace, space = Workspace(spark, out), read_space(spark, data_dir, "boost_b", full_spaces)
     basic = saved_features(spark, data_dir, "basic", workspace)
     # A revenue of 0 has no logarithm; it counts as unknown, so that both passes learn from the same films.
     earners = replace(basic, rows=basic.rows.withColumn("revenue", F.nullifzero("revenue")))
@@ -133,7 +156,8 @@ def select_tune_predict(
         store, matrix = workspace.child(name), table.matrix()
         store.save("kept_features", matrix.names)
         data = training_table(with_stratified_folds(labelled(matrix.rows, scale), k))
-        best = best_trial(booster_search(data, k, space, store.child("search")).random(n_trials))
+        search = booster_search(data, space, store.child("search"), search_terms(workspace, "basic", k=k))
+        best = best_trial(search.random(n_trials))
         scored = Booster.from_settings(best.settings).fit(data).transform(with_label(matrix.rows, scale))
         n_kept = F.lit(len(matrix.names)).alias(f"n_kept_{name}")
         return publish(store, scored, scale).select(*KEYS, F.col("revenue").alias(f"revenue_{name}"), n_kept)
@@ -151,15 +175,29 @@ def _selected(table: FeatureTable, scale: str) -> FeatureTable:
     return table.keep(helpful_features(model_importance(model, data, used_features(model)), matrix.names))
 
 
-def _learner_search(
-    spark: SparkSession, data_dir: str, workspace: Workspace, name: str, learner: str, k: int
-) -> Search:
-    data = in_contiguous_folds(labelled(saved_features(spark, data_dir, "log_heavy", workspace).matrix().rows), k)
-    return booster_search(data, k, read_space(spark, data_dir, learner), workspace.child(name))
+class _Tuning:
+    """One learner's space, and the films under one recipe, with the labelled ones as `data` in `k` folds."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, workspace: Workspace, learner: str, k: int, recipe: str, full: bool
+    ):
+        # Folds depend on the ids alone, so they can be cut while the features are built.
+        self.films, fold, self._space = concurrently(
+            spark,
+            lambda: saved_features(spark, data_dir, recipe, workspace).matrix().rows,
+            lambda: contiguous_folds(labelled(read_table(spark, data_dir, "films_train")), k),
+            lambda: read_space(spark, data_dir, learner, full),
+        )
+        self.data = training_table(labelled(self.films).withColumn("fold", fold))
+        self._workspace, self._terms = workspace, search_terms(workspace, recipe, k=k)
+
+    def search(self, name: str) -> Search:
+        """A search that keeps its record under `name`."""
+        return booster_search(self.data, self._space, self._workspace.child(name), self._terms)
 
 
 def _trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     best = best_trial(trials)
-    rows = [(t.number, *map(t.settings.get, BOOSTER_SETTINGS), t.fold_losses, t.loss, t is best) for t in trials]
-    schema = f"trial int, {ddl(BOOSTER_SETTINGS)}, fold_mse array<double>, loss double, is_best boolean"
-    return local_table(spark, rows, schema)
+    settings = BOOSTER_SETTINGS | {name: "double" for name in best.settings if name not in BOOSTER_SETTINGS}
+    rows = [(t.number, *map(t.settings.get, settings), t.fold_losses, t.loss, t is best) for t in trials]
+    return local_table(spark, rows, f"trial int, {ddl(settings)}, fold_mse array<double>, loss double, is_best boolean")

@@ -100,14 +100,19 @@ def apply_film_fixes(spark: SparkSession, data_dir: str, out: str | None = None)
 
     Stores the corrected `films` by split, and the fixes that can't be applied in `quarantine`.
     """
-    workspace, films = Workspace(spark, out), read_films(spark, data_dir)
-    fixes = read_table(spark, data_dir, "film_fixes").withColumnRenamed("film_id", "id")
+    corrected = store_corrected(Workspace(spark, out), data_dir, read_films(spark, data_dir), "quarantine")
+    return corrected.select(*KEYS, *FIXABLE_FIELDS, "n_fixed")
+
+
+def store_corrected(workspace: Workspace, data_dir: str, films: DataFrame, quarantine: str) -> DataFrame:
+    """Store `films` with their winning fixes applied and counted in `n_fixed`, and the useless fixes as `quarantine`."""
+    fixes = read_table(workspace.spark, data_dir, "film_fixes").withColumnRenamed("film_id", "id")
 
     def correct() -> DataFrame:
         patched = patch_values(films, checkpoint(winning_fixes(fixes, "id", FIXABLE_FIELDS)), "id", FIXABLE_FIELDS)
         return workspace.write("films", patched.withColumn("n_fixed", F.size("applied")).drop("applied"), "split")
 
-    corrected, _ = concurrently(
-        spark, correct, lambda: workspace.write("quarantine", rejected_fixes(fixes, films, "id", FIXABLE_FIELDS))
-    )
-    return corrected.select(*KEYS, *FIXABLE_FIELDS, "n_fixed")
+    def set_aside() -> None:
+        workspace.write(quarantine, rejected_fixes(fixes, films, "id", FIXABLE_FIELDS))
+
+    return concurrently(workspace.spark, correct, set_aside)[0]

@@ -16,16 +16,16 @@ from reelcast.functions.numeric import INVERSES
 from reelcast.jobs import job
 from reelcast.learning.ensembles import out_of_fold
 from reelcast.learning.importance import among_top, helpful_features, linear_importance
-from reelcast.learning.linear import LASSO_SPACE, Lasso, LeastSquares, LinearModel, lasso_validator
+from reelcast.learning.linear import LASSO_SPACE, Lasso, LeastSquares, LinearModel, lasso_scorer, lasso_validator
 from reelcast.learning.moments import leave_each_out, moments, moments_by, pool
 from reelcast.learning.search import Search, Space, Trial, best_trial, grid
 from reelcast.learning.sparse import weight_table
-from reelcast.learning.validation import mean_squared_error, with_predictions
+from reelcast.learning.validation import with_predictions
 from reelcast.operators.compact import CompactEncoder
 from reelcast.operators.splits import contiguous_folds
 from reelcast.operators.table import melt
 from reelcast.operators.vectors import dot_by, entry_map
-from reelcast.plans.features import saved_features
+from reelcast.plans.features import saved_features, search_terms
 from reelcast.plans.films import (
     GENRES,
     KEYS,
@@ -125,7 +125,7 @@ def permutation_importance_linear(spark: SparkSession, data_dir: str, *, top: in
     encoder = baseline_encoder(train)
     data = checkpoint(encoder.transform(labelled(train), "id", "label"))
     rows = moments(data)
-    model, spread = LeastSquares().solve(rows), np.diag(rows.scatter)
+    model, spread = LeastSquares().solve(rows), np.diag(rows.mean_and_scatter()[1])
     expected = 2 * model.weights**2 * spread[:-1] / (spread[-1] or 1.0)
     found = [
         (encoder.names[row.feature_no], expected[row.feature_no], row.importance, row.importance_std)
@@ -143,7 +143,7 @@ def out_of_fold_linear(spark: SparkSession, data_dir: str, out: str | None = Non
         spark, lambda: baseline_encoder(train, genres=False), lambda: with_shuffled_folds(films, k)
     )
     encoded = encoder.transform(folded, *KEYS, "label", "fold")
-    folds = moments_by(encoded.where("label is not null"), "fold", k)
+    folds = moments_by(encoded.where("label is not null"), "fold")
     models = [LeastSquares().solve(pool(rows for at, rows in folds.items() if at != left_out)) for left_out in range(k)]
     predictions, errors = out_of_fold(encoded, {"prediction": models})
     Workspace(spark, out).report("folds", errors)
@@ -164,7 +164,7 @@ def compare_label_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     data = encoder.transform(earners.withColumn("fold", fold), "revenue", "fold")
 
     def held_out_revenue(scale: str) -> Column:
-        folds = moments_by(with_label(data, scale), "fold", CV_FOLDS)
+        folds = moments_by(with_label(data, scale), "fold")
         models = [LeastSquares().solve(others) for others, _ in leave_each_out(folds)]
         return INVERSES[scale](dot_by("features", "fold", models))
 
@@ -187,7 +187,7 @@ def lasso_grid_search(spark: SparkSession, data_dir: str, out: str | None = None
         spark, lambda: baseline_encoder(train), lambda: contiguous_folds(films, CV_FOLDS), films.count
     )
     data = encoder.transform(films.withColumn("fold", fold), "label", "fold")
-    score = lasso_validator(data, CV_FOLDS) if n >= CV_FOLDS else lambda settings: []
+    score = lasso_validator(data) if n >= CV_FOLDS else lambda settings: []
     trials = Search(LASSO_SPACE, score, Workspace(spark, out).child("lasso_grid")).sweep(grid(LASSO_SPACE))
     return lasso_grid_table(spark, LASSO_SPACE, trials)
 
@@ -198,9 +198,10 @@ def lasso_fit(spark: SparkSession, data_dir: str, out: str | None = None, *, alp
     workspace = Workspace(spark, out)
     matrix = saved_features(spark, data_dir, "log_heavy", workspace).matrix()
     data = checkpoint(labelled(matrix.rows))
+    rows = moments(data)
 
     def fit(name: str) -> LinearModel:
-        model = Lasso(alpha, normalize=name == "normalized").fit(data)
+        model = Lasso(alpha, normalize=name == "normalized").solve(rows)
         workspace.save(f"model_{name}", model.to_document(matrix.names))
         workspace.report(f"training_{name}", fit_figures(model.transform(data), "ln1p"))
         return model
@@ -218,13 +219,9 @@ def compare_feature_recipes(spark: SparkSession, data_dir: str, out: str | None
 
     def assess(recipe: str) -> tuple:
         matrix = saved_features(spark, data_dir, recipe, workspace).matrix()
-        data = checkpoint(labelled(matrix.rows).withColumn("fold", fold))
-        training, held_out = concurrently(
-            spark,
-            lambda: mean_squared_error(Lasso(LASSO_ALPHA).fit(data), data),
-            lambda: lasso_validator(data, CV_FOLDS)({"alpha": LASSO_ALPHA}),
-        )
-        return recipe, len(matrix.names), training, fmean(held_out)
+        folds = moments_by(labelled(matrix.rows), fold)
+        everything, held_out = pool(folds.values()), lasso_scorer(leave_each_out(folds))({"alpha": LASSO_ALPHA})
+        return recipe, len(matrix.names), everything.mse(*Lasso(LASSO_ALPHA).solve(everything)), fmean(held_out)
 
     rows = map_concurrently(spark, assess, ["basic", "counts", "log_light", "log_heavy"])
     return local_table(spark, rows, "recipe string, n_features int, train_mse double, cv_mse double")
@@ -247,7 +244,8 @@ def lasso_select_tune_predict(
     workspace.save("kept_features", kept)
     films = table.keep(kept).matrix().rows
     data = labelled(films, "identity").withColumn("fold", fold)
-    search = Search(LASSO_SPACE, lasso_validator(data, k), workspace.child("lasso_search"), {"k": k})
+    terms = search_terms(workspace, "basic", k=k)
+    search = Search(LASSO_SPACE, lasso_validator(data), workspace.child("lasso_search"), terms)
     best = best_trial(search.random(n_trials)).settings
     scores = publish(workspace, Lasso(**best).fit(data).transform(with_label(films, "identity")), "identity")
     choices = {"n_kept": len(kept), **best}

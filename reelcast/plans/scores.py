@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +36,25 @@ WEIGHTINGS = {
     "blend_60": (0.6, 0.2, 0.2),
     "blend_80": (0.8, 0.1, 0.1),
 }
-BLEND_WEIGHTS = dict(zip(PREDICTIONS, WEIGHTINGS["blend_80"], strict=True))
+BLEND_WEIGHTS = WEIGHTINGS["blend_80"]
+
+
+def blend_weights(weights: Sequence[float]) -> dict[str, float]:
+    """One weight for each of the three base models, by prediction column."""
+    return dict(zip(PREDICTIONS, map(float, weights), strict=True))
 
 
-def meta_folds(training: DataFrame) -> dict[int, Moments]:
+def meta_folds(training: DataFrame, bases: Sequence[str] = PREDICTIONS) -> dict[int, Moments]:
     """The moments of base predictions and label in each of ten contiguous folds."""
-    return moments_by(assemble(training, PREDICTIONS), contiguous_folds(training, META_FOLDS), META_FOLDS)
+    return moments_by(assemble(training, bases), contiguous_folds(training, META_FOLDS))
 
 
-def save_meta_model(folds: dict[int, Moments], candidates: list[Settings], workspace: Workspace) -> None:
+def save_meta_model(
+    folds: dict[int, Moments], candidates: list[Settings], workspace: Workspace, bases: Sequence[str] = PREDICTIONS
+) -> None:
     """Tune the Lasso over base predictions and store it as `meta_model`, with its search in `meta_search`."""
     model, settings = tune_meta_model(folds, candidates, workspace.child("meta_search"))
-    workspace.save("meta_model", model.to_document(PREDICTIONS) | {"settings": settings})
+    workspace.save("meta_model", model.to_document(bases) | {"settings": settings})
 
 
 def saved_meta_prediction(workspace: Workspace) -> Column:
@@ -90,7 +99,7 @@ def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def compare_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank two blend weightings and the three single models on the films that all three predicted."""
-    blends = {name: weighted_sum(dict(zip(PREDICTIONS, weights, strict=True))) for name, weights in WEIGHTINGS.items()}
+    blends = {name: weighted_sum(blend_weights(weights)) for name, weights in WEIGHTINGS.items()}
     candidates = melt(_complete(spark, data_dir), blends, ["revenue", "label"], "candidate").groupBy("candidate")
     errors = candidates.agg(
         F.count("*"), metrics.rmse("label", "value").alias("rmsle"), metrics.rmse("revenue", F.expm1("value"))
@@ -101,13 +110,15 @@ def compare_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def blend_stored_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Blend the stored test predictions 0.8 / 0.1 / 0.1, in log space and in money, and write both files."""
+def blend_stored_scores(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, weights: Sequence[float] = BLEND_WEIGHTS
+) -> DataFrame:
+    """Blend the stored test predictions by `weights`, in log space and in money, and write both files."""
     workspace = Workspace(spark, out)
     blends = only_split(_read_scores(spark, data_dir), "test").select(
         "id",
-        F.expm1(weighted_sum(BLEND_WEIGHTS)).alias("revenue_log_blend"),
-        weighted_sum(BLEND_WEIGHTS, each=F.expm1).alias("revenue_plain_blend"),
+        F.expm1(weighted_sum(blend_weights(weights))).alias("revenue_log_blend"),
+        weighted_sum(blend_weights(weights), each=F.expm1).alias("revenue_plain_blend"),
     )
     concurrently(
         spark,

@@ -14,13 +14,13 @@ from reelcast.learning.search import Settings, Space
 from reelcast.operators.table import melt
 from reelcast.operators.trials import best_trials, decode_picks
 from reelcast.runtime import concurrently
-from reelcast.sources.tables import BOOSTER_SETTINGS, read_table, table_path
+from reelcast.sources.tables import BOOSTER_SETTINGS, read_table
 from reelcast.sources.workspace import Workspace
 
 
-def read_space(spark: SparkSession, data_dir: str, learner: str) -> Space:
-    """One learner's choices for the settings it has; the full-size ones if there is no such table."""
-    if table_path(spark, data_dir, "search_spaces") is None:
+def read_space(spark: SparkSession, data_dir: str, learner: str, full_spaces: bool = False) -> Space:
+    """One learner's choices for the settings it has: those of `search_spaces`, or the built-in full-size ones."""
+    if full_spaces:
         return FULL_SPACES[learner]
     row = read_table(spark, data_dir, "search_spaces").where(F.col("learner") == learner).first()
     if row is None:

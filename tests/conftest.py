@@ -17,7 +17,7 @@ from reelcast.plans.features import saved_features
 from reelcast.runtime import local_session
 from reelcast.sources.tables import TABLES
 from reelcast.sources.workspace import Workspace
-from tests.tables import AWKWARD_ROWS, read_rows, write_tables
+from tests.tables import AWKWARD_ROWS, given_tables, read_rows, write_tables
 
 JOBS_AT_ONCE = 5
 
@@ -47,7 +47,7 @@ def data_dir(request, tmp_path_factory) -> str:
     """The sf0.01 tables with the awkward rows added, and small trees in the search spaces."""
     if chosen := request.config.getoption("--tables"):
         return chosen
-    given = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    given = given_tables("sf0.01")
     rows = {name: read_rows(given, name) + AWKWARD_ROWS.get(name, []) for name in TABLES}
     for space in rows["search_spaces"]:
         space["n_trees"] = [count // 4 for count in space["n_trees"]]
@@ -78,29 +78,33 @@ def feature_store(spark, tmp_path_factory) -> Workspace:
 def outcomes(request, spark, data_dir, feature_store, tmp_path_factory) -> dict[str, Future]:
     """Run the jobs that this module's selected tests are marked with, side by side to save time."""
     own = [item for item in request.session.items if item.module is request.module]
-    marks = {mark.args[0]: mark.kwargs.get("features") for item in own for mark in item.iter_markers("job")}
+    marks = {_case(mark): mark for item in own for mark in item.iter_markers("job")}
     jobs = all_jobs()
 
-    def run(name: str, out: Path) -> Outcome:
-        if recipe := marks[name]:
+    def run(mark: pytest.Mark, out: Path) -> Outcome:
+        job, options = jobs[mark.args[0]], dict(mark.kwargs)
+        for recipe in options.pop("features", "").split():
             shutil.copytree(f"{feature_store.root}/features_{recipe}", out / f"features_{recipe}")
-        options = {"out": out} if "out" in inspect.signature(jobs[name]).parameters else {}
-        result = jobs[name](spark, data_dir, **options)
+        result = job(spark, data_dir, **options, **{"out": out} if "out" in inspect.signature(job).parameters else {})
         return Outcome(spark.createDataFrame(result.toArrow(), result.schema), Workspace(spark, out))
 
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        recipes = set(marks.values()) - {None}
+        recipes = {recipe for mark in marks.values() for recipe in mark.kwargs.get("features", "").split()}
         list(pool.map(lambda recipe: saved_features(spark, data_dir, recipe, feature_store), recipes))
-        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in marks}
+        return {case: pool.submit(run, mark, tmp_path_factory.mktemp(mark.args[0])) for case, mark in marks.items()}
+
+
+def _case(mark: pytest.Mark) -> str:
+    return f"{mark.args[0]} {mark.kwargs}"
 
 
 @pytest.fixture
 def result(request, outcomes) -> DataFrame:
     """The result of the job that the test is marked with."""
-    return outcomes[request.node.get_closest_marker("job").args[0]].result().result
+    return outcomes[_case(request.node.get_closest_marker("job"))].result().result
 
 
 @pytest.fixture
 def workspace(request, outcomes) -> Workspace:
     """The workspace of the job that the test is marked with."""
-    return outcomes[request.node.get_closest_marker("job").args[0]].result().workspace
+    return outcomes[_case(request.node.get_closest_marker("job"))].result().workspace

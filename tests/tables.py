@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 from datetime import UTC, datetime
 from math import inf, nan
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from reelcast.sources.tables import BOOSTER_SETTINGS, FILM_FIELDS, LABELLED_FILM_FIELDS, TABLES
 
@@ -25,6 +27,13 @@ ARROW_TYPES = {
 }
 
 
+def given_tables(size: str) -> Path:
+    """The folder of the supplied tables of one size, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / size
+
+
 def read_rows(folder, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 
 from reelcast.learning.boosting import Booster
+from reelcast.learning.search import random_candidates
 from reelcast.operators.feature_table import FeatureTable
-from reelcast.plans import boosting, ensembles
+from reelcast.plans import boosting, comparisons, ensembles
 from reelcast.plans.features import saved_features
+from reelcast.plans.films import FIXABLE_FIELDS
 from reelcast.sources.tables import BOOSTER_SETTINGS
 from reelcast.sources.workspace import Workspace
 from tests import brute_force
@@ -117,12 +119,15 @@ def test_adaptive_search(result, tables):
     assert len({trial[1:7] for trial in trials}) == 6
 
 
-@pytest.mark.job("tune_booster_predict", features="log_heavy")
+@pytest.mark.job("tune_booster_predict", features="log_heavy", n_random=1)
 def test_tuned_booster_and_its_saved_model(spark, data_dir, result, workspace, films):
     found = per_film(result, films)
     check_accuracy(found, np.log1p(found.revenue), np.log1p(found.actual), 1.0)
     check_prediction_file(workspace, found)
     assert set(found.cv_mse) == {min(row.loss for row in workspace.read("boost_a/search/trials").collect())}
+    search = workspace.child("boost_a/search")
+    drawn = random_candidates(search.load("space"), 2)
+    assert [search.load(f"finished/{at}")["settings"] == drawn[at] for at in (0, 1)] == [True, False]
     stored = saved_features(spark, data_dir, "log_heavy", workspace)
     rescored = workspace.load_model("model").transform(stored.matrix().rows)
     assert_same_rows(rescored.selectExpr("split", "id", "expm1(prediction)"), rows_of(result.drop("cv_mse")))
@@ -163,12 +168,13 @@ def test_feature_selection_comparison(result, tables, films):
         assert 0 < row.cv_mse_fit < films.actual.var()
 
 
-@pytest.mark.job("compare_untuned_learners", features="basic")
-def test_untuned_learner_comparison(result):
-    rows = sorted(result.collect())
-    assert [row.learner for row in rows] == ["boost_a", "boost_b", "boost_c", "lasso"]
-    assert all(row.fit_rmse < row.baseline_rmse for row in rows)
-    assert min(row.holdout_rmse for row in rows) < rows[0].baseline_rmse
+def test_feature_selection_comparison_takes_another_learner(spark, data_dir, feature_store, monkeypatch):
+    def refuse(booster: Booster, _) -> None:
+        raise InterruptedError(f"{booster.n_trees} trees")
+
+    monkeypatch.setattr(Booster, "fit", refuse)
+    with pytest.raises(InterruptedError, match="1000 trees"):
+        comparisons.compare_feature_selection(spark, data_dir, feature_store.root, learner="boost_c")
 
 
 @pytest.mark.job("compare_boosting_rounds", features="basic")
@@ -195,10 +201,11 @@ def test_blend_uses_the_best_saved_settings(result, workspace, tables, films):
             assert used[name] == choices.get(pick, getattr(Booster, name))
 
 
-@pytest.mark.job("blend_raw_revenue_predict", features="log_heavy")
-def test_blend_in_money(result, films):
+@pytest.mark.job("blend_raw_revenue_predict", features="basic", recipe="basic", weights=[0.6, 0.2, 0.2])
+def test_blend_in_money_with_chosen_weights_and_recipe(result, workspace, films):
     found = per_film(result, films)
-    np.testing.assert_allclose(found.revenue, found[BASES] @ [0.8, 0.1, 0.1])
+    np.testing.assert_allclose(found.revenue, found[BASES] @ [0.6, 0.2, 0.2])
+    assert not FeatureTable.is_saved(workspace.child("features_log_heavy"))
     check_accuracy(found, found.revenue, found.actual, 0.8)
 
 
@@ -258,3 +265,73 @@ def test_network(result, films):
 def test_out_of_fold_restarts(result, workspace, films):
     check_out_of_fold(per_film(result, films), "prediction")
     assert [len(entry["restart_rmse"]) for entry in workspace.load("reports/folds")] == [2, 2]
+
+
+@pytest.mark.job("stack_networks_predict", features="basic")
+def test_stack_of_restarted_networks(result, workspace, films):
+    found = per_film(result, films)
+    logged = np.stack(found.predictions) @ found.weights[0] + found.intercept
+    np.testing.assert_allclose(np.log1p(found.revenue), logged)
+    check_out_of_fold(found.assign(logged=logged), "logged")
+    assert np.shape(list(workspace.load("reports/restart_rmse").values())) == (2, 2, 2)
+    assert workspace.child("meta_search").read("trials").count() == 600
+    check_prediction_file(workspace, found)
+
+
+@pytest.mark.job("tune_blend_weights_predict", features="log_heavy")
+def test_blend_weights_have_the_lowest_out_of_fold_error(result, workspace, films):
+    found = per_film(result, films)
+    out_of_fold, label = found[["oof_a", "oof_b", "oof_c"]], np.log1p(found.actual)
+    assert (out_of_fold.notna().T == label.notna()).all(axis=None)
+    triples = [(a / 10, b / 10, (10 - a - b) / 10) for a in range(11) for b in range(11 - a)]
+    best = min(triples, key=lambda weights: rmse(label, out_of_fold @ weights))
+    assert (tuple(found.weights[0]), found.oof_rmse[0]) == (best, pytest.approx(rmse(label, out_of_fold @ best)))
+    np.testing.assert_allclose(np.log1p(found.revenue), found[BASES] @ best)
+    assert found.oof_rmse[0] < 0.9 * label.std() and len(workspace.load("reports/candidates")) == 66
+    check_prediction_file(workspace, found)
+
+
+@pytest.mark.job("compare_stack_and_blend", features="log_heavy")
+def test_methods_are_ranked_on_one_holdout(result, films):
+    found = frame_of(result)
+    wide = found.pivot(index="id", columns="method", values="prediction")
+    label = np.log1p(films[films.split == "train"].set_index("id").actual)
+    assert wide.notna().all(axis=None) and len(wide) == -(-3 * label.count() // 10)
+    np.testing.assert_allclose(wide.blend_60, wide[["boost_a", "boost_b", "boost_c"]] @ [0.6, 0.2, 0.2])
+    errors = sorted((rmse(label, wide[method]), method) for method in wide)
+    expected = [(method, error, place) for place, (error, method) in enumerate(errors, 1)]
+    assert_same_rows(result.select("method", "rmsle", "place").distinct(), expected)
+    assert len(errors) == 6 and errors[-1][0] < 0.9 * label.std()
+
+
+@pytest.mark.job("choose_features_per_learner", features="log_heavy log_light")
+def test_each_learner_gets_its_best_features(result, workspace, films):
+    found = frame_of(result)
+    assert len(found.groupby(["learner", "recipe", "candidate"])) == len(found) == 12
+    assert set(found.n_fit + found.n_holdout) == {films.actual.count()}
+    assert (found.holdout_rmse < found.baseline_rmse).all()
+    assert 0 < found.n_features[found.candidate == "selected"].max() < found.n_features[found.candidate == "all"].min()
+    for learner, own in found.sort_values(["holdout_rmse", "recipe", "candidate"]).groupby("learner"):
+        saved = workspace.child(learner).load("chosen_features")
+        assert own.chosen.tolist() == [True, False, False, False]
+        assert (saved["recipe"], len(saved["features"])) == (own.recipe.iloc[0], own.n_features.iloc[0])
+        assert len(prediction_file(workspace.child(learner))) == (films.split == "test").sum()
+
+
+@pytest.mark.job("retrain_with_deliveries")
+def test_retraining_covers_the_merged_and_corrected_films(spark, result, workspace, tables):
+    merged = {(film["split"], film["id"]): (None, film) for film in brute_force.rated_films(tables)}
+    for file in sorted(tables["film_files"], key=lambda file: file["file_id"]):
+        accepted = [record for record in brute_force.delivered_records(file) if isinstance(record, dict)]
+        merged |= {(film["split"], film["id"]): (file["file_id"], film) for film in accepted}
+    fixed = {(fix["film_id"], fix["field_name"]) for fix in tables["film_fixes"] if fix["new_value"] is not None}
+    expected = [
+        (*key, file_id, sum((key[1], name) in fixed for name in FIXABLE_FIELDS))
+        + (float(np.log1p(film["revenue"])) if brute_force.has_label(film) else None,)
+        for key, (file_id, film) in merged.items()
+    ]
+    assert_same_rows(result.drop("revenue"), expected)
+    found = frame_of(result).merge(frame_of(spark.read.parquet(f"{workspace.root}/films").select("split", "id", "popularity")))
+    check_accuracy(found, np.log1p(found.revenue), found.label, 0.8)
+    check_prediction_file(workspace, found)
+    assert all(map(workspace.has, ["model", "quarantine/records", "quarantine/fixes"]))

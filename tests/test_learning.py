@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import random
-from dataclasses import dataclass
+import threading
+import time
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from reelcast.learning import linear, logistic, sparse, summaries
+from reelcast.learning import moments, sparse, validation
 from reelcast.learning.boosting import FULL_SPACES, Booster, staged_errors, used_features
 from reelcast.learning.ensembles import Restarts, out_of_fold
 from reelcast.learning.importance import among_top, linear_importance, model_importance
 from reelcast.learning.linear import Lasso, LeastSquares, LinearModel, lasso_validator, penalised_minimum
 from reelcast.learning.logistic import Logistic, LogisticFitter
 from reelcast.learning.moments import moments_by
+from reelcast.learning.network import Network
 from reelcast.learning.search import Search, Trial, best_trial, grid, propose, random_candidates
-from reelcast.learning.validation import cross_validate, fit_folds, mean_squared_error
+from reelcast.learning.validation import cross_validate, fit_folds, map_fits, mean_squared_error, training_table
 from reelcast.operators.vectors import assemble, entry_map
-from reelcast.runtime import checkpoint, local_table
+from reelcast.runtime import checkpoint, local_table, map_concurrently
 from reelcast.sources.workspace import Workspace
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -41,14 +46,19 @@ def data(spark):
     return checkpoint(assemble(local_table(spark, rows, schema), list("abcde")).drop(*"abcde").repartition(3))
 
 
-def test_moments_merged_in_tasks_match_numpy(data, monkeypatch):
-    monkeypatch.setattr(summaries, "FAN_IN", 2)
-    monkeypatch.setattr(summaries, "COLLECT_BYTES", 0)
-    found = moments_by(data, "fold", FOLDS)
-    for fold, rows in enumerate(np.array_split(np.column_stack([X, Y]), FOLDS)):
-        assert found[fold].n == len(rows)
-        np.testing.assert_allclose(found[fold].mean, rows.mean(axis=0))
-        np.testing.assert_allclose(found[fold].scatter, np.cov(rows.T, ddof=0) * len(rows), atol=1e-10)
+@pytest.mark.parametrize("block_columns", [1024, 1])
+def test_moments_match_numpy(spark, monkeypatch, block_columns):
+    monkeypatch.setattr(moments, "BLOCK_COLUMNS", block_columns)
+    names = [f"rare{at}" for at in range(N // 2)]
+    rows = [(at * FOLDS // N, float(Y[at]), float(X[at, 0]), 0.1, [names[at // 2]]) for at in range(N)]
+    table = local_table(spark, rows, "fold int, label double, a double, b double, indicators array<string>")
+    found = moments_by(assemble(table, ["a", "b"], names).repartition(3), "fold")
+    variables = np.column_stack([X[:, 0], np.full(N, 0.1), np.repeat(np.eye(N // 2), 2, axis=0), Y])
+    for fold, own in enumerate(np.array_split(variables, FOLDS)):
+        mean, scatter = found[fold].mean_and_scatter()
+        assert found[fold].n == len(own) and not scatter[1].any()
+        np.testing.assert_allclose(mean, own.mean(axis=0), atol=1e-14)
+        np.testing.assert_allclose(scatter, np.cov(own.T, ddof=0) * len(own), atol=1e-10)
 
 
 def test_least_squares_takes_the_smallest_of_equal_fits(data):
@@ -70,44 +80,36 @@ def test_penalised_minimum_meets_the_optimality_conditions(seed):
     assert not positive or weights.min() >= 0
 
 
-@pytest.mark.parametrize("learner", [LeastSquares(), Lasso(0.1), Lasso(0.01, normalize=True), Lasso(0.1, False, True)])
-def test_wide_linear_route_agrees(data, monkeypatch, learner):
-    exact = learner.fit(data)
-    monkeypatch.setattr(linear, "MAX_DENSE_WIDTH", 0)
-    wide = learner.fit(data)
-    np.testing.assert_allclose(X @ wide.weights + wide.intercept, X @ exact.weights + exact.intercept, atol=0.01)
-
-
 def test_cross_validation_agrees_for_moments_and_for_any_estimator(data):
     expected = brute_force.cv_mse(X, Y, brute_force.lasso, FOLDS, alpha=0.1)
-    assert np.mean(lasso_validator(data, FOLDS)({"alpha": 0.1})) == pytest.approx(expected)
+    assert np.mean(lasso_validator(data)({"alpha": 0.1})) == pytest.approx(expected)
     estimator = LinearRegression(regParam=0.1, elasticNetParam=1.0, standardization=False)
     assert np.mean(cross_validate(estimator, data, FOLDS)) == pytest.approx(expected, rel=1e-3)
 
 
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
-def test_logistic_routes_agree_when_a_fold_is_left_out(data, monkeypatch, penalty):
+def test_logistic_fit_with_a_fold_left_out(data, caplog, penalty):
     learner = Logistic(penalty, 0.2, balanced=True, features=(0, 1, 2), left_out=0)
     hits = data.withColumn("label", data.hit)
     weights, intercept = brute_force.logistic(X[N // FOLDS :, :3], HIT[N // FOLDS :], penalty, 0.2, balanced=True)
-    for widest, tolerance in ((10, 1e-7), (0, 1e-3)):
-        monkeypatch.setattr(logistic, "MAX_DENSE_WIDTH", widest)
-        model = learner.fit(hits)
-        np.testing.assert_allclose([*model.weights, model.intercept], [*weights, 0, 0, intercept], atol=tolerance)
+    model = learner.fit(hits)
+    np.testing.assert_allclose([*model.weights, model.intercept], [*weights, 0, 0, intercept], atol=1e-6)
+    assert model.converged and not replace(learner, max_passes=2).fit(hits).converged
+    assert caplog.text.count("has not converged") == 1
 
 
 def test_logistic_copes_with_separable_classes_and_ranks_them(data):
     first_is_positive = F.col("id").isin(np.flatnonzero(X[:, 0] > 0).tolist())
     fitter = LogisticFitter(data.withColumn("label", first_is_positive.cast("int")))
-    assert min(fitter.held_out_auc(Logistic("l1", 1e5, fit_intercept=False))) > 0.99
+    assert min(fitter.held_out_auc(Logistic("l1", 1e5, fit_intercept=False))[0]) > 0.99
 
 
-@pytest.mark.parametrize("widest", [10, 0])
-def test_sparse_fit_reaches_least_squares(spark, data, monkeypatch, widest):
-    monkeypatch.setattr(sparse, "MAX_VECTOR_WIDTH", widest)
+def test_sparse_fit_reaches_least_squares_or_says_that_it_has_not(spark, data):
     cells = [(int(row), int(column), X[row, column + 1]) for row, column in np.argwhere(X[:, 1:3])]
     entries = local_table(spark, cells, "id bigint, feature_no bigint, value double")
-    scored, found = sparse.fit_sparse(data.select("id", "label"), entries, width=3)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        sparse.fit_sparse(data.select("id", "label"), entries, width=3, max_passes=1)
+    scored, found = sparse.fit_sparse(data.select("id", "label"), entries, width=3, max_passes=100)
     weights, intercept = brute_force.least_squares(X[:, 1:3], Y)
     assert_same_rows(found, list(enumerate([*weights, 0.0])), 1e-4)
     assert_same_rows(scored.select("id", "prediction"), list(enumerate(X[:, 1:3] @ weights + intercept)), 1e-4)
@@ -132,6 +134,44 @@ def test_fewer_trees_are_the_start_of_more(data):
     assert used_features(longer) == [0]
 
 
+def test_sampled_trees_are_the_same_on_a_cluster_of_any_size(data, monkeypatch):
+    monkeypatch.setattr(validation, "MIN_ROWS_PER_TASK", 20)
+    found = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = Booster(n_trees=2, max_depth=2, subsample=0.5).fit(training_table(data.repartition(min(cores, 5))))
+        found.append(rows_of(model.transform(data).select("id", "prediction")))
+    assert_same_rows(*found)
+
+
+def test_one_limit_holds_for_fits_that_are_nested_or_side_by_side(spark, data):
+    running, peaks = set(), []
+
+    def fit(item: int) -> int:
+        running.add(threading.get_ident())
+        time.sleep(0.02)
+        peaks.append(len(running))
+        running.remove(threading.get_ident())
+        return item
+
+    def search(_) -> list:
+        return map_fits(data, lambda _: map_fits(data, fit, range(3)), range(3))
+
+    assert map_concurrently(spark, search, range(3)) == [[[0, 1, 2]] * 3] * 3
+    assert max(peaks) == 2
+
+
+def test_network_stops_by_patience_and_reaches_rare_extremes(spark, monkeypatch):
+    labels = np.where(np.arange(600) % 50 == 0, 30.0, np.tile(Y[:200], 3))
+    rows = [(at, label, X[at % 200, 0], float(label == 30)) for at, label in enumerate(labels.tolist())]
+    table = training_table(assemble(local_table(spark, rows, "id bigint, label double, a double, b double"), list("ab")))
+    stints, fit = [], MultilayerPerceptronClassifier.fit
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", lambda *args: stints.append(fit(*args)) or stints[-1])
+    model = Network(patience=2).fit(table)
+    assert model.perceptron is stints[-3]
+    assert model.transform(table).where("label = 30").agg(F.avg("prediction")).first()[0] > 25
+
+
 def test_booster_settings():
     given = {"n_estimators": 7, "max_depth": -1, "num_leaves": 54, "min_child_samples": 4, "min_child_weight": 9}
     assert Booster.from_settings(given | {"subsample": None}) == Booster(n_trees=7, max_depth=6, min_leaf_rows=9)
@@ -141,6 +181,12 @@ def test_booster_settings():
         assert Booster.from_settings(random_candidates(space, 1)[0]).n_trees >= 50
 
 
+def test_a_searched_minimum_gain_prunes_trees(data):
+    gains = FULL_SPACES["boost_b"]["min_gain"]
+    bushy, pruned = (Booster(n_trees=2, min_gain=gain).fit(data.withColumn("label", data.hit)) for gain in (gains[0], gains[-1]))
+    assert pruned.totalNumNodes < bushy.totalNumNodes
+
+
 @dataclass(frozen=True)
 class MeanLearner:
     """Predicts the mean label, shifted by an amount that depends on the seed."""

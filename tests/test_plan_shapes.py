@@ -7,6 +7,7 @@ import re
 import pytest
 
 from reelcast.jobs import all_jobs
+from reelcast.operators import joins
 
 
 @pytest.fixture
@@ -51,3 +52,10 @@ def test_fitted_steps_apply_without_a_shuffle(plan_of, name, columns):
 
 def test_tfidf_shuffles_documents_once_and_terms_never(plan_of):
     assert len(re.findall("hashpartitioning", plan_of("overview_tfidf"))) == 1
+
+
+def test_tfidf_with_a_large_vocabulary_tokenises_once_and_shuffles_no_text(plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plan = plan_of("overview_tfidf")
+    assert len(re.findall(r"ReadSchema: .*overview", plan)) == len(["films_train", "films_test"])
+    assert not re.search(r"\) Exchange\nInput .*overview", plan)

@@ -13,12 +13,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelcast.__main__ import main
+from reelcast.plans.features import saved_features
 from reelcast.plans.searches import read_space
 from reelcast.runtime import collect_at_most, local_table, shared_folder
 from reelcast.sources.csv_files import NULL_TOKENS, check_records, read_csv
 from reelcast.sources.tables import read_table
 from reelcast.sources.workspace import Workspace
 from tests.compare import assert_same_rows
+from tests.tables import add_file, write_tables
 
 FIELDS = {"id": "bigint", "note": "string", "size": "double"}
 
@@ -31,7 +33,31 @@ def test_a_failed_rewrite_leaves_the_last_good_table(spark, tmp_path):
         workspace.write("numbers", spark.range(5).select(F.raise_error("lost").cast("long").alias("id")))
     assert workspace.read("numbers").count() == 2
     workspace.write("numbers", spark.range(3))
-    assert workspace.read("numbers").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/_replaced/numbers/v1").count() == 2
+
+
+def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError, match="in the way"):
+        Workspace(spark, tmp_path).save("notes", {})
+
+
+@pytest.mark.parametrize("renames_before_crash", [1, 2, 3, 4])
+def test_replacing_partitions_can_be_finished_after_a_crash(spark, tmp_path, monkeypatch, renames_before_crash):
+    workspace, rename, done = Workspace(spark, tmp_path), Workspace._rename, []
+    workspace.write("table", spark.range(3).selectExpr("id as part", "'old' as value"), "part")
+
+    def crashing(*args):
+        if len(done) == renames_before_crash:
+            raise OSError("lost")
+        done.append(rename(*args))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Workspace, "_rename", crashing)
+        workspace.replace_partitions("table", spark.range(2).selectExpr("id as part", "'new' as value"), "part")
+    Workspace(spark, tmp_path).finish_replacing("table")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), [("new", 0), ("new", 1), ("old", 2)])
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark):
@@ -46,7 +72,7 @@ def test_snapshots_prune_only_their_own_versions(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     for size in (2, 3, 4):
         workspace.snapshot("state", spark.range(size))
-    assert sorted(folder.name for folder in (tmp_path / "state").iterdir()) == ["v1", "v3", "v4"]
+    assert sorted(folder.name for folder in (tmp_path / "_replaced" / "state").iterdir()) == ["v1"]
     assert workspace.read("state").count() == 4
 
 
@@ -82,7 +108,21 @@ def test_a_table_may_be_a_csv_file(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), "ratings_test"), [("fx1", 1.5, None, 20.0)])
     with pytest.raises(FileNotFoundError, match="ratings_train.parquet"):
         read_table(spark, str(tmp_path), "ratings_train")
-    assert max(read_space(spark, str(tmp_path), "boost_c")["n_trees"]) == 1200
+
+
+def test_full_size_spaces_must_be_asked_for(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="search_spaces"):
+        read_space(spark, str(tmp_path), "boost_c")
+    assert max(read_space(spark, str(tmp_path), "boost_c", full_spaces=True)["n_trees"]) == 1200
+
+
+def test_features_of_other_input_are_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", films_train=[{"id": 1, "budget": 5}], films_test=[{"id": 2, "budget": 7}])
+    workspace = Workspace(spark, tmp_path / "out")
+    assert [saved_features(spark, data_dir, "basic", workspace).rows.count() for _ in range(2)] == [2, 2]
+    add_file(data_dir, "films_test", [{"id": 3}])
+    with pytest.raises(ValueError, match="built from other input"):
+        saved_features(spark, data_dir, "basic", workspace)
 
 
 def test_records_agree_with_python_on_random_text(spark):
