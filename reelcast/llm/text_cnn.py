@@ -17,15 +17,20 @@ DIMENSIONS = 16
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 16
 STEM_BYTES = 6
+BLOCK_WORDS = 1 << 12
+
+# Start values: a bucket's evidence counts as far as it exceeds chance, and less if the bucket is rare.
 MIN_DOCUMENTS = 2
-PRIOR_DOCUMENTS = 10
+PRIOR_DOCUMENTS = 5
+CHANCE_DEVIATIONS = 2
 EVIDENCE_SCALE = 4
+EMBEDDING_NOISE, FILTER_NOISE = 0.05, 0.1
+
 BATCH_DOCUMENTS = 32
 MIN_STEPS = 300
 EPOCHS = 2
 FILTER_RATE, EMBEDDING_RATE = 0.05, 2.0
 WORD_DROPOUT = 0.25
-BLOCK_WORDS = 1 << 12
 
 _SPAN = max(FILTER_WIDTHS)
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -62,8 +67,8 @@ class TextCnn:
     def margins(self, texts: list[bytes]) -> np.ndarray:
         """The log odds of label 1, if both labels were equally common."""
         buckets, offsets = hashed_words(texts)
-        rows = self._rows(buckets)
-        pooled = np.full((len(self.biases), len(texts)), -np.inf, np.float32)
+        rows = self.rows_of(buckets)
+        pooled = np.full((len(self.biases), len(texts)), -np.inf, self.filters.dtype)
         for start in range(0, offsets[-1], BLOCK_WORDS):
             end = min(start + BLOCK_WORDS, offsets[-1])
             responses = self._responses(rows, offsets, start, end)
@@ -78,7 +83,7 @@ class TextCnn:
         random = np.random.default_rng(seed)
         buckets = [own for first in range(0, len(texts), 256) for own in _per_text(texts[first : first + 256])]
         net = cls._initial(buckets, labels, random)
-        rows = [net._rows(own).astype(np.int32) for own in buckets]
+        rows = [net.rows_of(own).astype(np.int32) for own in buckets]
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
         squares = [np.full_like(weights, 1e-2) for weights in (net.filters, net.biases, net.output)]
         for _ in range(max(MIN_STEPS, EPOCHS * len(texts) // BATCH_DOCUMENTS)):
@@ -108,7 +113,8 @@ class TextCnn:
         embedded = touched.ravel(), np.tile(embedding_slopes, (len(rows), 1))
         return [filter_slopes, back.sum(axis=0), np.append(errors @ features, errors.sum()), embedded]
 
-    def _rows(self, buckets: np.ndarray) -> np.ndarray:
+    def rows_of(self, buckets: np.ndarray) -> np.ndarray:
+        """Each bucket's row of the embeddings."""
         return self.buckets.get_indexer(buckets.ravel()).reshape(buckets.shape)
 
     def _responses(self, rows: np.ndarray, offsets: np.ndarray, start: int, end: int) -> np.ndarray:
@@ -135,14 +141,15 @@ class TextCnn:
         weights = np.repeat(labels, [len(own) for own in distinct])
         n_ones, share = np.bincount(inverse, weights, len(known)), (weights.sum() + 1) / (len(weights) + 2)
         common = n_texts >= MIN_DOCUMENTS
-        embeddings = random.normal(0, 0.01, (common.sum() + 1, DIMENSIONS))
-        evidence = EVIDENCE_SCALE * (n_ones - share * n_texts) / (n_texts + PRIOR_DOCUMENTS) / (1 - share)
-        embeddings[np.arange(common.sum()), known[common] % DIMENSIONS] = evidence[common]
+        embeddings = random.normal(0, EMBEDDING_NOISE, (common.sum() + 1, DIMENSIONS))
+        excess, by_chance = n_ones - share * n_texts, CHANCE_DEVIATIONS * np.sqrt(n_texts * share * (1 - share))
+        evidence = (excess - excess.clip(-by_chance, by_chance)) / (n_texts + PRIOR_DOCUMENTS) / (1 - share)
+        embeddings[np.arange(common.sum()), known[common] % DIMENSIONS] += EVIDENCE_SCALE * evidence[common]
         embeddings[-1] = 0
         n_filters = len(_filter_shapes())
         filters = np.tile(np.eye(DIMENSIONS)[np.arange(n_filters) % DIMENSIONS], _SPAN)
-        filters += random.normal(0, 0.02, filters.shape)
-        biases = -random.uniform(0.25, 1.25, n_filters)
+        filters += random.normal(0, FILTER_NOISE, filters.shape)
+        biases = -random.uniform(0, 0.5, n_filters)
         weights = embeddings, filters * _filter_shapes(), biases, np.zeros(len(filters) + 1)
         return cls(pd.Index(known[common]), *(array.astype(np.float32) for array in weights))
 
