@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch, shard_count
 from reelcast.llm.columns import one_row_per, text_key, unused_name, whole_text, with_text_measures
-from reelcast.llm.words import Words, distinct_per_text, offsets_of, run_starts, sliding, text_chunks
+from reelcast.llm.words import Words, distinct_per_text, run_starts, sliding, text_chunks
 from reelcast.operators.joins import SideTable
 from reelcast.runtime import equip_workers
 
@@ -199,27 +199,34 @@ def _recurring_phrases(copies: dict[bytes, int], window: int) -> Iterator[bytes]
                 yield stretch[run[0].start : run[-1].stop]
 
 
-def _spelled(words: Words) -> str:
-    """One letter per word, and a line per text. It keeps automata six times smaller than the words' own letters."""
+def _spelled(texts: list[bytes]) -> list[str]:
+    """The texts with one letter for each word, which keeps automata six times smaller than the real letters."""
+    words = Words(texts)
     letters = (words.hashes() % np.uint64(_LETTERS)).astype(np.uint8) + ord("A")
-    return np.insert(letters, words.offsets[1:], ord("\n")).tobytes().decode()
+    return np.insert(letters, words.offsets[1:], ord("\n")).tobytes().decode().splitlines()
 
 
 def _scan(phrases: pa.Table, stretches: pa.Table) -> pa.Table:
-    """Compile one shard's automaton, stream its text through it, and check each match against the real words."""
-    known, words = set(phrases["words"].to_pylist()), Words(stretches["words"].to_pylist())
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for spelling in _spelled(Words(list(known))).splitlines():
+    """Compile one shard's automaton and stream its text through it; equal stretches pass only once."""
+    known, automaton = set(phrases["words"].to_pylist()), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for spelling in _spelled(list(known)):
         automaton.add_word(spelling)
     automaton.make_automaton()
-    lasts, lengths = np.fromiter(automaton.iter(_spelled(words)) if known else (), np.dtype((np.int64, 2))).T
-    rows = np.searchsorted(offsets_of(words.counts + 1), lasts, side="right") - 1
-    ends = lasts - rows + 1
-    real = np.array([passage in known for passage in words.passages(ends - lengths, ends)], bool)
-    rows, ends, lengths = rows[real], ends[real], lengths[real]
-    ends += stretches["start"].to_numpy()[rows] - words.offsets[rows]
-    starts = (ends - lengths).astype(np.int32)
-    return pa.table({"key": stretches["key"].take(rows), "start": starts, "end": ends.astype(np.int32)})
+
+    def occurrences(text: bytes, spelling: str) -> list[tuple[int, int]]:
+        """The matches whose real words are a phrase, except those that lie within another."""
+        words, found = text.split(), [(0, 0)]
+        for start, minus_length in sorted((last + 1 - length, -length) for last, length in automaton.iter(spelling)):
+            if (end := start - minus_length) > found[-1][1] and b" ".join(words[start:end]) in known:
+                found.append((start, end))
+        return found[1:]
+
+    distinct = stretches["words"].combine_chunks().dictionary_encode()
+    texts = distinct.dictionary.to_pylist()
+    found = pa.array(map(occurrences, texts, _spelled(texts)) if known else [[]] * len(texts), _SPANS)
+    found = found.take(distinct.indices)
+    rows, spans = stretches.select(["key", "start"]).take(found.value_parent_indices()), found.flatten()
+    return pa.table({"key": rows["key"], **{side: pc.add(rows["start"], spans.field(side)) for side in ("start", "end")}})
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
