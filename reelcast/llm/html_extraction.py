@@ -115,7 +115,7 @@ def _as_batches(partials: Iterator[tuple[str, int, int, Pattern]]) -> Iterator[p
 
 @dataclass(slots=True)
 class _Region:
-    """A part of one page. `weight` is the varying text, other than links, that it has on an average page of the host."""
+    """A part of one page. `weight` is its varying text, other than links, on the host's average page."""
 
     tag: str
     is_furniture: bool
@@ -166,7 +166,8 @@ def _article(region: _Region) -> list[_Region]:
     (is_marked, is_titled, weight), best = max(zip(signs, boxes), key=itemgetter(0))
     own_prose = sum(part.weight for part in region.parts if part.tag in ("p", "h1", TEXT))
     has_headline = any(part.tag == "h1" and part.weight for part in region.parts)
-    if own_prose > weight or not (is_marked or is_titled or not has_headline and weight >= DOMINANT_SHARE * region.weight):
+    dominates = not has_headline and weight >= DOMINANT_SHARE * region.weight
+    if own_prose > weight or not (is_marked or is_titled or dominates):
         return [region]
     headline = [] if best.find("h1") else [found for found in region.find("h1") if found.weight][:1]
     return headline + _article(best)

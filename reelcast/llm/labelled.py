@@ -78,11 +78,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     Repeated rows count once. Only the drawn texts are shuffled and collected.
     """
     scratch = Scratch(docs.sparkSession, "sample")
-    drawn = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw"), whole_text().alias("text"))
+    drawn = docs.select("doc_id", whole_text().alias("text"))
+    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     sizes = drawn.select("doc_id", "draw", F.octet_length("text").alias("n_bytes")).distinct()
     candidates = scratch.store(sizes.join(labels, "doc_id"))
     totals = dict(candidates.groupBy("label").count().collect())
-    by_label = candidates.withColumn("kind", F.col("label").cast("string"))
+    # Thinning first keeps what a label's task has to rank small, however many partitions there are.
+    n_alike = F.lit([totals.get(0, 1), totals.get(1, 1)])[F.col("label")]
+    by_label = candidates.where(F.pmod("draw", n_alike) < max_rows).withColumn("kind", F.col("label").cast("string"))
     first = top_per_group(by_label, "kind", ["draw"], dict.fromkeys("01", max_rows // 2)).orderBy("draw").toArrow()
     room, fits = [max_bytes // 2] * 2, []
     for label, n_bytes in zip(first["label"].to_pylist(), first["n_bytes"].to_pylist()):

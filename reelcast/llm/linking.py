@@ -93,7 +93,9 @@ def _tiles(
     groups = colliding.withColumn("leader", leader).groupBy("leader").agg(n_blocks.alias("n_blocks"))
     large = scratch.store(groups.where("n_blocks > 1"))
     members = with_content(colliding).withColumn("leader", leader).join(large, "leader", "left").fillna(1, ["n_blocks"])
-    blocked = members.selectExpr("*", "pmod(xxhash64(node), n_blocks) block", "explode(sequence(0, n_blocks - 1)) other")
+    blocked = members.selectExpr(
+        "*", "pmod(xxhash64(node), n_blocks) as block", "explode(sequence(0, n_blocks - 1)) as other"
+    )
     tile = F.concat_ws(" ", "leader", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     side = F.sign(F.col("block") - F.col("other")).cast("byte").alias("side")
     tiles = blocked.select(tile, side, "leader", "node", "copies", "leaders", "content")

@@ -60,7 +60,7 @@ def jaccard_classes(
     signed = with_text_measures(texts, sign, "digest binary, buckets array<long>, n_bytes long", SIGNING_BYTES)
     signed = Scratch(docs.sparkSession, "signatures").store(signed.drop("text"))
     contents = one_row_per(texts.select("key", F.col("text").cast("binary").alias("content")), "key", "key")
-    verify = partial(_similar_enough, n, threshold)
+    verify = partial(_are_similar, n, threshold)
     classes = link_classes(signed, lambda nodes: nodes.join(contents, "key"), verify, block_nodes)
     return classes.select("doc_id", "class_id", "n_links", "key", "class_key")
 
@@ -70,7 +70,8 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, re
     firsts = jaccard_classes(docs, n, threshold, recall).where("key = class_key").select("key")
     firsts = Scratch(docs.sparkSession, "kept").store(firsts)
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return one_row_per(rows, "key", F.to_json(F.col("row").dropFields("text"))).join(firsts, "key", "semi").select("row.*")
+    distinct = one_row_per(rows, "key", F.to_json(F.col("row").dropFields("text")))
+    return distinct.join(firsts, "key", "semi").select("row.*")
 
 
 def ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +101,7 @@ def _signatures(n: int, banding: Banding, texts: list[bytes]) -> list:
     ]
 
 
-def _similar_enough(n: int, threshold: float, texts: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+def _are_similar(n: int, threshold: float, texts: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     """Intersect the full sets, as products of 0/1 matrices over the n-grams that more than one text has."""
     hashes, offsets = ngram_sets(texts, n)
     sizes, order = np.diff(offsets), np.argsort(hashes)

@@ -20,16 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.llm.cluster import Scratch
+from reelcast.llm.cluster import Scratch, shard_count
 from reelcast.llm.words import offsets_of
 from reelcast.runtime import SEED, equip_workers
 
-SHARD_VECTORS = 8192
-BLOCK_QUERIES = 8192
+SHARD_VECTORS = 32_768
+BLOCK_QUERIES = 32_768
 CALIBRATION_QUERIES = 200
 CALIBRATION_NEIGHBOURS = 10
 
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class PermutationIndex:
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 1024, prefix: int = 96, target_recall: float = 0.98, seed: int = SEED
+    vectors: DataFrame, n_pivots: int = 4096, prefix: int = 96, target_recall: float = 0.98, seed: int = SEED
 ) -> PermutationIndex:
     """Index every row of `(vec_id, embedding)` by its `prefix` nearest among `n_pivots` sampled vectors.
 
@@ -103,7 +103,7 @@ def build_index(
     usable = usable.where(F.size("embedding") == size)
     drawn = _sample(usable, n_distinct, n_pivots, seed).toArrow()
     pivots = _unit(_matrix(drawn["embedding"])) if len(drawn) else np.ones((1, size))
-    prefix, n_shards = min(prefix, math.ceil(len(pivots) / 4)), max(1, math.ceil(n_rows / SHARD_VECTORS))
+    prefix, n_shards = min(prefix, math.ceil(len(pivots) / 4)), shard_count(vectors.sparkSession, n_rows, SHARD_VECTORS)
     shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards))
     rows = _with_permutations(usable.distinct(), pivots, prefix).withColumn("shard", shard)
     exhaustive = PermutationIndex(Scratch(vectors.sparkSession, "permutations").store(rows), pivots, prefix, n_shards)
@@ -183,7 +183,8 @@ def _search_shard(rows: pa.Table, queries: pa.Table, n_pivots: int, share: float
         norms = np.sqrt((vectors * vectors).sum(axis=1))
         last = min(max(math.ceil(share * len(ids)), 2 * k), len(ids) - 1)
         distances = footrule_distances(_matrix(rows["permutation"]), _matrix(queries["permutation"]), n_pivots)
-        for query_id, query, far in zip(queries["vec_id"].to_numpy(), _scaled(_matrix(queries["embedding"])), distances):
+        query_vectors = _scaled(_matrix(queries["embedding"]))
+        for query_id, query, far in zip(queries["vec_id"].to_numpy(), query_vectors, distances):
             near = np.flatnonzero((far <= np.partition(far, last)[last]) & (ids != query_id))
             scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query * query).sum()))
             order = np.lexsort((ids[near], -scores))

@@ -59,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join the `ids` of packed pieces: per `sequence_id`, its `ids`, `length`, and the pieces' `doc_ids` and `offsets`."""
+    """One row per `sequence_id`: the joined `ids` of its pieces, its `length`, and their `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
     return sequences.select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -52,26 +52,24 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     `removed` ranges of word numbers, from 0 and without their ends.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    by_text = locate_repeats(docs, window).groupBy(F.col("key").alias(key))
-    occurrences = by_text.agg(F.flatten(F.collect_list(F.array("start", "end"))).alias(found))
-    stored = Scratch(docs.sparkSession, "repeated-spans").store(occurrences)
-    joined = docs.withColumn(key, text_key()).join(stored.hint("shuffle_hash"), key, "left")
+    occurrences = locate_repeats(docs, window).toDF(key, found)
+    joined = docs.withColumn(key, text_key()).join(occurrences.hint("shuffle_hash"), key, "left")
     result = F.arrow_udf(_cut_out, _REMOVAL)(F.col("text").cast("string"), found)
     columns = {name: result[name] for name in ("text", "n_words", "n_removed", "removed")}
     return joined.withColumns(columns).drop(key, found)
 
 
 def locate_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
-    """Every occurrence of a recurring phrase: the `key` of the text (see `text_key`), `start` and `end` in words."""
+    """For each text with recurring phrases, its `key` (see `text_key`) and the word ranges where they are `found`."""
     if window < 1:
         raise ValueError("window must be at least 1")
     spark = docs.sparkSession
     equip_workers(spark)
     scratch = Scratch(spark, "repeats")
-    stretches = _stretches(docs.select(text_key().alias("key"), whole_text().alias("text")), window, scratch)
-    n_bytes = stretches.agg(F.sum("n_bytes")).first()[0] or 0
+    cut = _stretches(docs.select(text_key().alias("key"), whole_text().alias("text")), window, scratch)
+    n_bytes = cut.agg(F.sum("n_bytes")).first()[0] or 0
     n_shards = shard_count(spark, n_bytes, SHARD_BYTES)
-    stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
+    stretches = cut.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
 
     distinct = stretches.groupBy("shard", "anchor", "words").agg(F.sum("copies").alias("copies"))
     phrases = scratch.store(distinct.groupBy("shard").applyInArrow(_confirmer(window), "shard long, words binary"))
@@ -87,7 +85,10 @@ def locate_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         "shard", F.pmod(F.xxhash64("key", "start"), F.col("lanes")).alias("lane"), "key", "start", "words"
     )
     pairs = compiled.groupBy("shard", "lane").cogroup(streamed.groupBy("shard", "lane"))
-    return pairs.applyInArrow(_scan, "key binary, start int, end int")
+    by_text = pairs.applyInArrow(_scan, "key binary, start int, end int").groupBy("key")
+    occurrences = scratch.store(by_text.agg(F.collect_list(F.struct("start", "end")).alias("found")))
+    scratch.discard(cut, phrases)
+    return occurrences
 
 
 def _stretches(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
@@ -169,7 +170,7 @@ def _among(values: np.ndarray, wanted: pa.Array) -> np.ndarray:
     return pc.is_in(pa.array(values), wanted).to_numpy(zero_copy_only=False)
 
 
-def _confirmer(window: int):
+def _confirmer(window: int) -> Callable[[pa.Table], pa.Table]:
     def confirm_phrases(stretches: pa.Table) -> pa.Table:
         ordered = stretches.sort_by("anchor")
         rows = zip(*(ordered[name].to_pylist() for name in ("anchor", "words", "copies")))
@@ -226,16 +227,16 @@ def _scan(phrases: pa.Table, stretches: pa.Table) -> pa.Table:
     found = pa.array(map(occurrences, texts, _spelled(texts)) if known else [[]] * len(texts), _SPANS)
     found = found.take(distinct.indices)
     rows, spans = stretches.select(["key", "start"]).take(found.value_parent_indices()), found.flatten()
-    return pa.table({"key": rows["key"], **{side: pc.add(rows["start"], spans.field(side)) for side in ("start", "end")}})
+    return pa.table([rows["key"], *(pc.add(rows["start"], side) for side in spans.flatten())], ["key", "start", "end"])
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
-    """Remove the words of the `found` ranges, which are listed as start, end, start, end and so on."""
+    """Remove the words of the `found` ranges."""
     parts = []
     for rows, chunk in text_chunks(texts):
         words = Words(chunk)
-        owners = np.repeat(np.arange(len(chunk)), found[rows].value_lengths().fill_null(0).to_numpy() // 2)
-        owners, starts, ends = _merged(owners, *found[rows].flatten().to_numpy().reshape(-1, 2).T)
+        owners = np.repeat(np.arange(len(chunk)), found[rows].value_lengths().fill_null(0).to_numpy())
+        owners, starts, ends = _merged(owners, *map(np.asarray, found[rows].flatten().flatten()))
         offsets = np.searchsorted(owners, np.arange(len(chunk) + 1))
         for row in np.unique(owners).tolist():
             own, first = slice(offsets[row], offsets[row + 1]), words.offsets[row]

@@ -67,7 +67,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return 1 - hamming_distance(first, second) / BITS
 
 
-def hamming_classes(prints: DataFrame, radius: int = 6, key_blocks: int = 2, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def hamming_classes(
+    prints: DataFrame, radius: int = 6, key_blocks: int = 2, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """Link all rows whose `fingerprint`s differ in at most `radius` bits; none is missed.
 
     Adds `n_links`, the number of other rows that near, and `class_id`, the smallest `doc_id` that

@@ -82,10 +82,10 @@ def language_thresholds(
     downwards = language.orderBy(F.desc("step"))
     n_toxic, n_all = F.sum("n_toxic").over(language), F.sum("n").over(language)
     # Every threshold above the next lower occupied step flags the same documents.
-    lowest = F.lead("step", default=-1).over(downwards) + 1
+    lowest = (F.lead("step", default=-1).over(downwards) + 1) / THRESHOLD_STEPS
     choices = steps.select(
         "lang",
-        F.greatest(lowest / THRESHOLD_STEPS, F.least(F.lit(default), F.col("step") / THRESHOLD_STEPS)).alias("threshold"),
+        F.greatest(lowest, F.least(F.lit(default), F.col("step") / THRESHOLD_STEPS)).alias("threshold"),
         (2 * F.sum("n_toxic").over(downwards) / (F.sum("n").over(downwards) + n_toxic)).alias("f1"),
         F.least(n_toxic, n_all - n_toxic).alias("n_examples"),
     )

@@ -76,7 +76,8 @@ def components(n_nodes: int, edges: list[tuple[int, int]]) -> list[int]:
 def classes(ids: list[int | None], items: list, are_linked: Callable) -> list[tuple]:
     """Each row's id, the smallest id of its class, and its number of links."""
     edges = [pair for pair in combinations(range(len(ids)), 2) if are_linked(items[pair[0]], items[pair[1]])]
-    roots, n_links, members = components(len(ids), edges), Counter(row for pair in edges for row in pair), defaultdict(set)
+    roots, n_links = components(len(ids), edges), Counter(row for pair in edges for row in pair)
+    members = defaultdict(set)
     for root, key in zip(roots, ids):
         members[root].add(key)
     return [(key, min(members[roots[row]] - {None}, default=None), n_links[row]) for row, key in enumerate(ids)]

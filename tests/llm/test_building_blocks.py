@@ -21,9 +21,11 @@ from reelcast.llm.words import WORD_PATTERN, Words, distinct_per_text, mix, slid
 from reelcast.runtime import equip_workers, local_table
 from tests.llm import brute_force
 
+PIECES = ["a", "é", "\x00", " ", "\n", "\x0b", "\x1c", "\xa0", "b" * 15]
+
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "é", "\x00", " ", "\n", "\x0b", "\x1c", "\xa0", "b" * 15])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_words_follow_the_pattern_and_differ_in_their_hashes(texts):
     words = Words([text.encode() for text in texts])
     expected = [word.encode() for text in texts for word in re.findall(WORD_PATTERN, text)]

@@ -58,11 +58,12 @@ def test_without_both_labels_every_text_gets_the_prior(labels, score):
     np.testing.assert_allclose(fit_toxicity_on(sample).probabilities(texts), score)
 
 
-@pytest.mark.parametrize("texts", [["", "", "", ""], ["a", "b", "c", "d"], ["same " * 200_000] * 4])
+@pytest.mark.parametrize("texts", [["", "", "", ""], ["a", "b", "c", "d"], ["s" * 300_000] * 4])
 def test_degenerate_samples_give_probabilities(texts, monkeypatch):
     monkeypatch.setattr(text_cnn, "MIN_STEPS", 1)
     sample = sample_of(texts, [0, 1, 0, 1])
-    for scores in (fit_quality_on(sample).measures(sample.texts)[1], fit_toxicity_on(sample).probabilities(sample.texts)):
+    quality, toxicity = fit_quality_on(sample), fit_toxicity_on(sample)
+    for scores in (quality.measures(sample.texts)[1], toxicity.probabilities(sample.texts)):
         assert ((scores > 0) & (scores < 1)).all()
 
 
@@ -120,7 +121,8 @@ def test_gradients_match_differences_of_the_loss(phrase_network):
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"low": (0.05, 0.2), None: (0.6, 0.9), "usual": (0.1, 0.8)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1) * 3] + [("rare", 0.4, 0)]
-    table = local_table(spark, [(key, *row) for key, row in enumerate(rows)], "doc_id long, lang string, p double, toxic int")
+    rows = [(key, *row) for key, row in enumerate(rows)]
+    table = local_table(spark, rows, "doc_id long, lang string, p double, toxic int")
     scored = with_clashes(table).withColumn("score", table.p)
     flagged = flag_toxic(scored, language_thresholds(scored, table, default=0.3, min_examples=3), default=0.3)
     expected = [("low", 0.2), (None, 0.601), ("usual", 0.3), ("rare", 0.3)]

@@ -24,7 +24,8 @@ def corpus() -> list[tuple]:
     drifting = prose(rng, 200)
     texts += [drifting := edited(rng, drifting, 3) for _ in range(12)]
     # The second has 8 of the first's 10 runs, which is just enough; the fourth has 7 of 9, which isn't.
-    texts += ["a b c d e f g h i j k l m n", "a b c d e f g h i j k l", "A B C D E F G H I J K L M", "A B C D E F G H I J K"]
+    texts += ["a b c d e f g h i j k l m n", "a b c d e f g h i j k l"]
+    texts += ["A B C D E F G H I J K L M", "A B C D E F G H I J K"]
     return with_odd_rows(texts)
 
 
@@ -40,8 +41,8 @@ def test_links_and_classes_are_those_of_all_pairs(spark, block_nodes):
 def test_one_row_of_each_class_stays(spark):
     rng = random.Random(0)
     text, other = prose(rng, 200), prose(rng, 200)
-    rows = [(5, text), (3, near := edited(rng, text, 1)), (3, near), (None, text), (5, other), (None, "alone"), (8, None)]
-    kept = drop_near_duplicates(with_clashes(documents(spark, [*rows, (9, "")])))
+    rows = [(5, text), (3, near := edited(rng, text, 1)), (3, near), (None, text), (5, other), (None, "alone")]
+    kept = drop_near_duplicates(with_clashes(documents(spark, [*rows, (8, None), (9, "")])))
     assert_same_rows(kept.select("doc_id", "text"), [(3, near), (5, other), (None, "alone"), (8, None)])
     assert_extras_survive(kept)
 
@@ -85,7 +86,8 @@ def test_block_tables_find_every_pair_within_the_radius(spark, radius, key_block
     rows = [(key, f"{rng.choice(centres) ^ flip:032x}") for key, flip in enumerate(flips)]
     rows += [rows[0], (None, rows[1][1]), (300, None)]
     prints = local_table(spark, rows, "doc_id long, digits string")
-    found = hamming_classes(with_clashes(prints).withColumn("fingerprint", prints.digits), radius, key_blocks, block_nodes)
+    prints = with_clashes(prints).withColumn("fingerprint", prints.digits)
+    found = hamming_classes(prints, radius, key_blocks, block_nodes)
     expected = brute_force.classes(*zip(*rows), lambda one, other: bits_apart(one, other) <= radius)
     assert_same_rows(found.select("doc_id", "class_id", "n_links"), expected)
     assert_extras_survive(found, "fingerprint", "class_id", "n_links")

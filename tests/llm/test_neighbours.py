@@ -49,8 +49,8 @@ def test_recall_with_several_shards_and_a_crowd_of_equal_vectors(spark, monkeypa
 
 
 def test_unusable_vectors_take_no_part_and_all_others_are_returned(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [3e300, 4e300]), (1, [3e-300, 4e-300]), (3, [-2.0, 0.0]), (3, [0.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), (2, [3e300, 4e300]), (1, [3e-300, 4e-300]), (3, [-2.0, 0.0]), (3, [0.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 0.0, 0.0]]
-    table = vector_table(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
+    table = vector_table(spark, [*usable, usable[0], *enumerate(unusable, 10), (None, [1.0, 0.0])])
     found = build_index(table).search(table.where("vec_id = 0 or vec_id >= 10"), 5)
     assert_same_rows(found.drop("rank"), [(0, 1, 0.6), (0, 2, 0.6), (0, 3, 0.0)])

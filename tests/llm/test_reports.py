@@ -82,7 +82,7 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, tmp_path):
     own_parts = [prose(rng, 100), prose(rng, 100)]
     texts += [texts[1], edited(rng, texts[2], 1), *(f"{own}\n{passage}" for own in own_parts), passage]
     rows = [
-        {"doc_id": key, "text": text, "lang": "xx", "source": ["a", "b", None][key % 3], "n_chars": text and len(text) or 0}
+        {"doc_id": key, "text": text, "lang": "xx", "source": ["a", "b", None][key % 3], "n_chars": len(text or "")}
         for key, text in enumerate(texts + ODD_TEXTS)
     ]
     labels = [{"doc_id": key, "quality": int(key % 4 > 0)} for key in range(120)]
@@ -93,13 +93,14 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert tables[-1].dtypes == docs.dtypes
         tables.append(scratch.store(stage(spark, tables[-1], folder)))
-    good, distinct, cut, mixed, packed = ([row for row in table.collect() if row.doc_id in range(205)] for table in tables[1:])
+    good, distinct, cut, mixed, packed = (table.where("doc_id < 205").collect() for table in tables[1:])
 
     clean = [key for key in range(200) if key % 4]
     assert sorted(row.doc_id for row in good) == sorted([*clean, 3, *range(200, 205)])
     assert sorted(row.doc_id for row in distinct) == [*clean, 202, 203, 204]
     left = {key: texts[key] for key in clean} | dict(zip((202, 203), own_parts))
-    assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {key: (text, len(text)) for key, text in left.items()}
+    assert {row.doc_id: row.text for row in cut} == left
+    assert all(row.n_chars == len(row.text) for row in cut)
     shares = {source: count / len(left) for source, count in Counter(row.source for row in mixed).items()}
     assert shares == pytest.approx({"a": 5 / 8, "b": 2 / 8, None: 1 / 8}, abs=0.06)
     assert set(mixed) <= set(cut)
