@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the row with the smallest id. Empty and null texts are one group."""
+    """Keep the row with the smallest id of each group of near copies. Empty and null texts are one group."""
     return drop_near_duplicates(docs)
 
 
