@@ -88,7 +88,9 @@ class LogisticFitter:
         """Fit the learners side by side."""
         return map_fits(self.data, self._fit, learners)
 
-    def eliminate(self, learner: Logistic, names: Sequence[str], keep: int, step: int = 1) -> tuple[dict[str, int], bool]:
+    def eliminate(
+        self, learner: Logistic, names: Sequence[str], keep: int, step: int = 1
+    ) -> tuple[dict[str, int], bool]:
         """Refit and drop the `step` smallest absolute weights until `keep` features remain.
 
         Among near ties the last name goes. Returns the refit, from 1, after which each dropped

@@ -105,7 +105,7 @@ def apply_film_fixes(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def store_corrected(workspace: Workspace, data_dir: str, films: DataFrame, quarantine: str) -> DataFrame:
-    """Store `films` with their winning fixes applied and counted in `n_fixed`, and the useless fixes as `quarantine`."""
+    """Store `films` with their winning fixes, counted in `n_fixed`, and the useless fixes as `quarantine`."""
     fixes = read_table(workspace.spark, data_dir, "film_fixes").withColumnRenamed("film_id", "id")
 
     def correct() -> DataFrame:

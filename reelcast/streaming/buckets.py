@@ -39,7 +39,8 @@ class BucketedTable:
         touched = [row.bucket for row in self._with_bucket(changes).select("bucket").distinct().collect()]
         if touched:
             merged = combine(self.read().where(F.col("bucket").isin(touched)).drop("bucket"), changes)
-            self.workspace.replace_partitions(self.name, self._with_bucket(merged).hint("rebalance", "bucket"), "bucket")
+            by_bucket = self._with_bucket(merged).hint("rebalance", "bucket")
+            self.workspace.replace_partitions(self.name, by_bucket, "bucket")
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         n_buckets = self.workspace.load(f"layouts/{self.name}")["n_buckets"]

@@ -272,7 +272,8 @@ def test_stack_of_restarted_networks(result, workspace, films):
     found = per_film(result, films)
     logged = np.stack(found.predictions) @ found.weights[0] + found.intercept
     np.testing.assert_allclose(np.log1p(found.revenue), logged)
-    check_out_of_fold(found.assign(logged=logged), "logged")
+    assert (found.fold.notna() == found.actual.notna()).all()
+    assert rmse(np.log1p(found.actual), logged) < 0.95 * np.log1p(found.actual).std()
     assert np.shape(list(workspace.load("reports/restart_rmse").values())) == (2, 2, 2)
     assert workspace.child("meta_search").read("trials").count() == 600
     check_prediction_file(workspace, found)
@@ -331,7 +332,8 @@ def test_retraining_covers_the_merged_and_corrected_films(spark, result, workspa
         for key, (file_id, film) in merged.items()
     ]
     assert_same_rows(result.drop("revenue"), expected)
-    found = frame_of(result).merge(frame_of(spark.read.parquet(f"{workspace.root}/films").select("split", "id", "popularity")))
+    stored = spark.read.parquet(f"{workspace.root}/films").select("split", "id", "popularity")
+    found = frame_of(result).merge(frame_of(stored))
     check_accuracy(found, np.log1p(found.revenue), found.label, 0.8)
     check_prediction_file(workspace, found)
     assert all(map(workspace.has, ["model", "quarantine/records", "quarantine/fixes"]))

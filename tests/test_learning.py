@@ -18,7 +18,7 @@ from reelcast.learning import moments, sparse, validation
 from reelcast.learning.boosting import FULL_SPACES, Booster, staged_errors, used_features
 from reelcast.learning.ensembles import Restarts, out_of_fold
 from reelcast.learning.importance import among_top, linear_importance, model_importance
-from reelcast.learning.linear import Lasso, LeastSquares, LinearModel, lasso_validator, penalised_minimum
+from reelcast.learning.linear import LeastSquares, LinearModel, lasso_validator, penalised_minimum
 from reelcast.learning.logistic import Logistic, LogisticFitter
 from reelcast.learning.moments import moments_by
 from reelcast.learning.network import Network
@@ -164,7 +164,8 @@ def test_one_limit_holds_for_fits_that_are_nested_or_side_by_side(spark, data):
 def test_network_stops_by_patience_and_reaches_rare_extremes(spark, monkeypatch):
     labels = np.where(np.arange(600) % 50 == 0, 30.0, np.tile(Y[:200], 3))
     rows = [(at, label, X[at % 200, 0], float(label == 30)) for at, label in enumerate(labels.tolist())]
-    table = training_table(assemble(local_table(spark, rows, "id bigint, label double, a double, b double"), list("ab")))
+    table = local_table(spark, rows, "id bigint, label double, a double, b double")
+    table = training_table(assemble(table, ["a", "b"]))
     stints, fit = [], MultilayerPerceptronClassifier.fit
     monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", lambda *args: stints.append(fit(*args)) or stints[-1])
     model = Network(patience=2).fit(table)
@@ -182,8 +183,8 @@ def test_booster_settings():
 
 
 def test_a_searched_minimum_gain_prunes_trees(data):
-    gains = FULL_SPACES["boost_b"]["min_gain"]
-    bushy, pruned = (Booster(n_trees=2, min_gain=gain).fit(data.withColumn("label", data.hit)) for gain in (gains[0], gains[-1]))
+    gains, hits = FULL_SPACES["boost_b"]["min_gain"], data.withColumn("label", data.hit)
+    bushy, pruned = (Booster(n_trees=2, min_gain=gain).fit(hits) for gain in (gains[0], gains[-1]))
     assert pruned.totalNumNodes < bushy.totalNumNodes
 
 

@@ -70,8 +70,8 @@ def test_fixes_reach_the_stored_films(spark, interrupted, data_dir, tmp_path):
     ],
 )
 def test_a_batch_of_one_row_rewrites_one_bucket(spark, tmp_path, name, streamed, stored, options):
-    fix = {"field_name": "status", "new_value": "new"}
-    rows = [fix | {"fix_id": at, "film_id": at, "trial_id": at, "search_id": at, "finished_at": may(1)} for at in range(40)]
+    news = {"field_name": "status", "new_value": "new", "finished_at": may(1)}
+    rows = [news | dict.fromkeys(["fix_id", "film_id", "trial_id", "search_id"], at) for at in range(40)]
     films = [{"id": at} for at in range(40)]
     data_dir = write_tables(tmp_path / "in", films_train=films, films_test=[], **{streamed: rows[1:]})
 

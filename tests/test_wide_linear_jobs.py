@@ -21,7 +21,7 @@ def made_up_films(ids: range) -> list[dict]:
     rng, films = random.Random(ids.start), []
     for key in ids:
         numbers, budget = rng.sample(range(800), 4), rng.randrange(10**6)
-        genres = named(*[f"genre {number}" for number in numbers], *[f"twin {number}" for number in numbers if number % 3])
+        genres = named(*[f"genre {n}" for n in numbers], *[f"twin {n}" for n in numbers if n % 3])
         films.append({"id": key, "budget": budget, "genres": genres, "revenue": budget * rng.randrange(1, 50)})
     return [dict.fromkeys(FILM_FIELDS) | film for film in films]
 

@@ -12,12 +12,14 @@ from tests.compare import assert_same_rows, each_job
 from tests.tables import may, named, write_tables
 
 NO_LISTS = dict.fromkeys(LISTS, "[]")
+FILMS = [
+    {"id": 1, "imdb_id": "a", "budget": 10, "revenue": 1, "release_date": "2/20/15", "keywords": named("x", "x", "y")},
+    {"id": 2, "imdb_id": "a", "budget": 10, "revenue": 3, "release_date": "2015/3/1", "keywords": named("y")},
+    {"id": 3, "imdb_id": "b", "budget": -2, "runtime": nan, "keywords": "[{'cut", "status": "Released"},
+]
+TRIALS = [(1, 1, 0, 4.0, 2), (3, 1, 0, 2.0, 1), (2, 1, 1, 2.0, 1), (4, 2, 0, inf, 1)]
 TABLES = {
-    "films_train": [
-        NO_LISTS | {"id": 1, "imdb_id": "a", "budget": 10, "revenue": 1, "release_date": "2/20/15", "keywords": named("x", "x", "y")},
-        NO_LISTS | {"id": 2, "imdb_id": "a", "budget": 10, "revenue": 3, "release_date": "2015/3/1", "keywords": named("y")},
-        NO_LISTS | {"id": 3, "imdb_id": "b", "budget": -2, "runtime": nan, "keywords": "[{'cut", "status": "Released"},
-    ],
+    "films_train": [NO_LISTS | film for film in FILMS],
     "films_test": [NO_LISTS | {"id": 4, "release_date": "12/1/2015", "keywords": named("Z", "y"), "status": "New"}],
     "ratings_train": [{"imdb_id": key, "rating": value} for key, value in zip("aaabc", [nan, None, 5.0, 5.0, 5.0])],
     "ratings_test": [{"imdb_id": None}],
@@ -31,7 +33,7 @@ TABLES = {
             "loss": loss,
             "finished_at": may(day),
         }
-        for trial, search, pick, loss, day in [(1, 1, 0, 4.0, 2), (3, 1, 0, 2.0, 1), (2, 1, 1, 2.0, 1), (4, 2, 0, inf, 1)] * 2
+        for trial, search, pick, loss, day in TRIALS * 2
     ],
     "stacked_scores": [
         {"id": 1, "split": "train", "revenue": 0, "pred_a": 1.0, "pred_b": -2.0, "pred_c": -1.0},
@@ -114,5 +116,6 @@ def test_only_values_seen_in_training_get_an_indicator(result):
 def test_density_of_two_values_at_the_first_point(result):
     width = sqrt(2) * 2**-0.2
     density = (exp(-(3**2) / 2) + exp(-((3 + 2 / width) ** 2) / 2)) / (2 * width * sqrt(2 * pi))
-    assert_same_rows(result.where("transform = 'identity' and point = 0"), [("identity", 0, 1 - 3 * width, width, density)])
+    first = result.where("transform = 'identity' and point = 0")
+    assert_same_rows(first, [("identity", 0, 1 - 3 * width, width, density)])
     assert result.count() == 500
