@@ -6,23 +6,23 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from reelcast.jobs import all_jobs
+from reelcast.jobs import Job, all_jobs
 from reelcast.runtime import local_session
 from reelcast.sources.workspace import Workspace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Parse the command line, run the job, store its result and show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name:32}{inspect.getdoc(run).splitlines()[0]}" for name, run in jobs.items())
     parser = argparse.ArgumentParser(
         prog="reelcast",
-        description="Feature engineering and revenue regression for film tables.",
+        description="Run one job on a folder of tables and store its result.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
