@@ -7,8 +7,8 @@ these rows by shard. Shards are ranges of the key's hash, so they are even whate
 
 from __future__ import annotations
 
+import math
 import struct
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from reelcast.llm.words import chain, mix, run_starts
@@ -85,18 +86,18 @@ class ShardedSum:
 
     def _spans(self) -> list[int]:
         """For each hop, how many neighbouring shards it doesn't tell apart yet."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.n_shards:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        n_hops = max(1, math.ceil(math.log(self.n_shards, self.fan_out)))
+        return [math.ceil(self.n_shards ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops))]
 
     def _packed(self, sums: Sums, span: int) -> pa.RecordBatch:
         groups = shard_of(sums.hashes, self.n_shards) // span
+        # Each task always takes the same stop within a group, so one that runs again sends the same sums there.
+        stop = TaskContext.get().partitionId() % span if TaskContext.get() else 0
         compressor = zstandard.ZstdCompressor(level=1)
         shards, blocks = [], []
         for start, end in pairwise([*np.flatnonzero(run_starts(groups)), len(groups)]):
             blocks.append(_pack([column[start:end] for column in (*sums.keys, *sums.values)], compressor))
-            shards.append(groups[start] * span + zlib.crc32(blocks[-1]) % span)
+            shards.append(groups[start] * span + stop)
         return pa.record_batch({"shard": pa.array(shards, pa.int64()), "block": pa.array(blocks, pa.binary())})
 
     def _by_shard(self, dealt: DataFrame, finish: Callable[[int, Sums], pa.Table], schema: str) -> DataFrame:
