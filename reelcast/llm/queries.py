@@ -21,6 +21,7 @@ from reelcast.llm.neighbours import build_index
 from reelcast.llm.packing import pack
 from reelcast.llm.quality import fit_quality
 from reelcast.llm.repeats import remove_repeats
+from reelcast.llm.simhash import fingerprint, hamming_classes
 from reelcast.llm.tokenizing import token_pieces
 from reelcast.llm.toxicity import fit_toxicity, flag_toxic, language_thresholds
 
@@ -118,5 +119,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint, and its class and links among those within six bits."""
+    prints = fingerprint(read_corpus_table(spark, data_dir, "documents"))
+    return hamming_classes(prints.select("doc_id", "fingerprint"))
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from reelcast.llm import queries, statements
+from reelcast.llm.__main__ import REPORTS
 from reelcast.llm.cluster import Scratch
 from reelcast.runtime import map_concurrently
 from tests.compare import assert_same_rows, frame_of, rows_of
@@ -60,18 +61,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
 
 def test_empty_tables_give_empty_reports(spark, tmp_path):
-    reports = [
-        queries.language_model_scores,
-        queries.repeated_passages,
-        queries.page_texts,
-        queries.packed_sequences,
-        queries.source_mix,
-        queries.toxicity_scores,
-        queries.quality_scores,
-        queries.nearest_neighbours,
-        queries.near_duplicates,
-        corpus_pipeline.run,
-    ]
+    reports = [*REPORTS, corpus_pipeline.run]
     folder = write_corpus(tmp_path)
     assert not any(map_concurrently(spark, lambda report: report(spark, folder).collect(), reports))
 
