@@ -10,6 +10,9 @@ This is the part that MinHash bands and SimHash block tables have in common:
    which it collides.
 4. A task emits no pairs, only each node's number of links and one edge of a spanning forest.
    Connected components of those edges are the classes.
+
+Where only the classes are wanted, a crowd of near copies costs no quadratic work: its members first
+meet just one block of it, and those that this connects are never compared with each other.
 """
 
 from __future__ import annotations
@@ -33,15 +36,20 @@ Verifier = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 
 def link_classes(
-    signed: DataFrame, with_content: Callable[[DataFrame], DataFrame], verify: Verifier, block_nodes: int = BLOCK_NODES
+    signed: DataFrame,
+    with_content: Callable[[DataFrame], DataFrame],
+    verify: Verifier,
+    block_nodes: int = BLOCK_NODES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Add `class_id` and `n_links` to a stored table of `doc_id`, `key`, `digest`, `buckets` and `n_bytes`.
 
     `buckets` holds one hash per table, unique to that table. `with_content` adds the binary
     `content`, of about `n_bytes`, to a table with distinct values of `key`.
 
-    `n_links` counts the other rows that are copies or verified neighbours. `class_id` is the smallest
-    id among all rows connected by links, and `class_key` the smallest `key` with that id.
+    `n_links`, which needs `count_links`, counts the other rows that are copies or verified neighbours.
+    `class_id` is the smallest id among all rows connected by links, and `class_key` the smallest `key`
+    with that id.
     """
     scratch = Scratch(signed.sparkSession, "links")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
@@ -53,23 +61,24 @@ def link_classes(
     )
     # Sorted first, so that a task which runs again numbers its nodes alike.
     nodes = scratch.store(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
-    tiles = _tiles(_colliding(nodes, scratch), with_content, block_nodes, scratch)
-    found = scratch.store(tiles.mapInArrow(_tile_linker(verify), "node long, root long, n_links long"))
+    colliding = scratch.store(with_content(_colliding(nodes, scratch)))
+    found, roots = _Groups(colliding, verify, block_nodes, scratch).link(count_links)
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = nodes.join(links, "node", "left").join(connected_components(found), "node", "left")
+    linked = nodes.join(links, "node", "left").join(roots, "node", "left")
     linked = linked.selectExpr("digest", "first", "coalesce(root, node) root", "copies - 1 + nvl(n_links, 0) n_links")
     linked = scratch.store(linked.where("n_links > 0"))
     heads = scratch.store(linked.groupBy("root").agg(F.min("first").alias("head")))
     classes = linked.join(heads, "root").select("digest", "head", "n_links")
-    scratch.discard(nodes, found)
+    scratch.discard(nodes, colliding, found)
     head = F.coalesce("head", first)
-    return signed.join(classes, "digest", "left").select(
+    classified = signed.join(classes, "digest", "left").select(
         *signed.columns,
         head["doc_id"].alias("class_id"),
         head["key"].alias("class_key"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return classified if count_links else classified.drop("n_links")
 
 
 def _colliding(nodes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -80,26 +89,54 @@ def _colliding(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     by_node = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node")
     leader_of = by_node.agg(F.map_from_entries(F.collect_set(F.struct("bucket", "leader"))).alias("leader_of"))
     leaders = F.transform("buckets", lambda bucket: F.coalesce(F.col("leader_of")[bucket], F.lit(-1))).alias("leaders")
-    colliding = nodes.join(leader_of, "node").select("node", "first.key", "copies", "n_bytes", leaders)
-    return scratch.store(colliding)
-
-
-def _tiles(
-    colliding: DataFrame, with_content: Callable[[DataFrame], DataFrame], block_nodes: int, scratch: Scratch
-) -> DataFrame:
-    """Each node once per block of each of its groups, with the rows of a `tile` next to each other."""
-    leader = F.explode(F.array_remove(F.array_distinct("leaders"), -1))
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.least(F.count("*"), F.sum("n_bytes") / BLOCK_BYTES)))
-    groups = colliding.withColumn("leader", leader).groupBy("leader").agg(n_blocks.alias("n_blocks"))
-    large = scratch.store(groups.where("n_blocks > 1"))
-    members = with_content(colliding).withColumn("leader", leader).join(large, "leader", "left").fillna(1, ["n_blocks"])
-    blocked = members.selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) as block", "explode(sequence(0, n_blocks - 1)) as other"
-    )
-    tile = F.concat_ws(" ", "leader", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    side = F.sign(F.col("block") - F.col("other")).cast("byte").alias("side")
-    tiles = blocked.select(tile, side, "leader", "node", "copies", "leaders", "content")
-    return tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return nodes.join(leader_of, "node").select("node", "first.key", "copies", "n_bytes", leaders)
+
+
+class _Groups:
+    """The `members` of all groups, and the `n_blocks` of the `large` ones."""
+
+    def __init__(self, colliding: DataFrame, verify: Verifier, block_nodes: int, scratch: Scratch):
+        self.verify, self.block_nodes, self.scratch = verify, block_nodes, scratch
+        self.members = colliding.withColumn("leader", F.explode(F.array_remove(F.array_distinct("leaders"), -1)))
+        sizes = self.members.groupBy("leader").agg(self._blocks_for(F.lit(True)).alias("n_blocks"))
+        self.large = scratch.store(sizes.where("n_blocks > 1"))
+
+    def link(self, all_pairs: bool) -> tuple[DataFrame, DataFrame]:
+        """What the tiles found, and the connected components of that."""
+        placed = self.members.join(self.large, "leader", "left").fillna(1, ["n_blocks"])
+        found = self._verified(placed, "pmod(xxhash64(node), n_blocks)", "n_blocks" if all_pairs else "1L")
+        roots = connected_components(found)
+        if all_pairs or self.large.isEmpty():
+            return found, roots
+        rest = self._link_outsiders(roots)
+        return found.union(rest), connected_components(roots.union(rest.select("node", "root")))
+
+    def _link_outsiders(self, roots: DataFrame) -> DataFrame:
+        """In each large group, compare the members outside its largest component with all."""
+        members = self.members.join(self.large, "leader", "semi").join(roots, "node", "left")
+        members = self.scratch.store(members.withColumn("root", F.coalesce("root", "node")))
+        cores = members.groupBy("leader", "root").count().groupBy("leader").agg(F.max_by("root", "count").alias("core"))
+        members, is_outside = members.join(self.scratch.store(cores), "leader"), F.col("root") != F.col("core")
+        sizes = members.groupBy("leader").agg(
+            self._blocks_for(is_outside).alias("n_outer"), self._blocks_for(~is_outside).alias("n_inner")
+        )
+        placed = members.join(self.scratch.store(sizes.where("n_outer > 0")), "leader")
+        block = "if(root = core, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
+        return self._verified(placed.withColumn("n_blocks", F.expr("n_outer + n_inner")), block, "n_outer")
+
+    def _blocks_for(self, chosen: Column) -> Column:
+        n_nodes, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+        return F.ceil(F.greatest(n_nodes / self.block_nodes, F.least(n_nodes, n_bytes / BLOCK_BYTES)))
+
+    def _verified(self, placed: DataFrame, block: str, n_open: str) -> DataFrame:
+        """Verify the tiles that pair one of a group's first `n_open` blocks with any of its `n_blocks`."""
+        blocked = placed.withColumn("block", F.expr(block))
+        met = blocked.withColumn("other", F.expr(f"explode(sequence(0, if(block < {n_open}, n_blocks, {n_open}) - 1))"))
+        tile = F.concat_ws(" ", "leader", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+        side = F.sign(F.col("block") - F.col("other")).cast("byte").alias("side")
+        tiles = met.select(tile, side, "leader", "node", "copies", "leaders", "content")
+        in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+        return self.scratch.store(in_order.mapInArrow(_tile_linker(self.verify), "node long, root long, n_links long"))
 
 
 def _tile_linker(verify: Verifier) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -41,14 +41,20 @@ class Banding(NamedTuple):
 
 
 def jaccard_classes(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, block_nodes: int = BLOCK_NODES
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.9999,
+    block_nodes: int = BLOCK_NODES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of `n`-word runs have a Jaccard similarity of `threshold` or more.
 
     Returns a row per input row: `doc_id`, `n_links` (the other rows it is linked with, copies
     included), `class_id` (the smallest id that links lead to), its `key` (see `row_key`) and the
     `class_key` of the class's first document. Every link is verified on the full sets. A pair right
-    at the threshold is found with probability `recall`, and closer pairs far more surely.
+    at the threshold is found with probability `recall`, and closer pairs far more surely. Without
+    `count_links` there is no `n_links`, and large groups of near copies cost far less.
 
     Words are compared as written. A text of fewer than `n` words is one run, so it matches only its
     copies; null, empty and blank texts are copies of each other.
@@ -61,13 +67,13 @@ def jaccard_classes(
     signed = Scratch(docs.sparkSession, "signatures").store(signed.drop("text"))
     contents = one_row_per(texts.select("key", F.col("text").cast("binary").alias("content")), "key", "key")
     verify = partial(_are_similar, n, threshold)
-    classes = link_classes(signed, lambda nodes: nodes.join(contents, "key"), verify, block_nodes)
-    return classes.select("doc_id", "class_id", "n_links", "key", "class_key")
+    classes = link_classes(signed, lambda nodes: nodes.join(contents, "key"), verify, block_nodes, count_links)
+    return classes.drop("digest", "buckets", "n_bytes")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """Keep one row of each of the `jaccard_classes`, the one with the smallest id, with the input's columns."""
-    firsts = jaccard_classes(docs, n, threshold, recall).where("key = class_key").select("key")
+    firsts = jaccard_classes(docs, n, threshold, recall, count_links=False).where("key = class_key").select("key")
     firsts = Scratch(docs.sparkSession, "kept").store(firsts)
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     distinct = one_row_per(rows, "key", F.to_json(F.col("row").dropFields("text")))

@@ -29,13 +29,13 @@ def corpus() -> list[tuple]:
     return with_odd_rows(texts)
 
 
-@pytest.mark.parametrize("block_nodes", [400, 7])
-def test_links_and_classes_are_those_of_all_pairs(spark, block_nodes):
+@pytest.mark.parametrize(("block_nodes", "count_links"), [(400, True), (7, True), (2, False)])
+def test_links_and_classes_are_those_of_all_pairs(spark, block_nodes, count_links):
     ids, texts = zip(*(rows := corpus()))
     sets = [brute_force.shingles(text) for text in texts]
     expected = brute_force.classes(ids, sets, lambda one, other: 5 * len(one & other) >= 4 * len(one | other))
-    found = jaccard_classes(with_clashes(documents(spark, rows)), block_nodes=block_nodes)
-    assert_same_rows(found.select("doc_id", "class_id", "n_links"), expected)
+    found = jaccard_classes(with_clashes(documents(spark, rows)), block_nodes=block_nodes, count_links=count_links)
+    assert_same_rows(found.drop("key", "class_key"), expected if count_links else [row[:2] for row in expected])
 
 
 def test_one_row_of_each_class_stays(spark):
