@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import zstandard
@@ -78,13 +79,18 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _dictionaries(sample: Sample) -> tuple[bytes, bytes]:
-    def dictionary(texts: list[bytes]) -> bytes:
+    """Lines that occur under both labels are left out: whichever dictionary picked one up would claim its texts."""
+    bad, good = ([text.split(b"\n") for text in sample.where(sample.labels == label).texts] for label in (0, 1))
+    neutral = set(chain.from_iterable(bad)).intersection(chain.from_iterable(good))
+
+    def dictionary(split_texts: list[list[bytes]]) -> bytes:
+        texts = [b"\n".join(line for line in lines if line not in neutral) for lines in split_texts]
         if sum(map(len, texts)) <= 2 * DICTIONARY_BYTES:
             return b"\n".join(texts)
         blocks = [block for text in texts for block in _blocks(text)]
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=8, level=LEVEL).as_bytes()
 
-    return tuple(dictionary(sample.where(sample.labels == label).texts) for label in (0, 1))
+    return dictionary(bad), dictionary(good)
 
 
 @lru_cache(4)
