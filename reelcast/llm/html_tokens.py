@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already exceed every code point, and thousands are more than `html.unescape` accepts.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -89,7 +91,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self.hidden_by:
-            self.pending.append(html.unescape(text))
+            self.pending.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             self.linked_chars += len(self.pending[-1].strip()) if self.in_link else 0
 
     def open(self, tag: str, attributes: str) -> None:
