@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.runtime import shared_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Drop an action's shuffle files as it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark and the Python worker each hold a few batches of texts at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _lock = threading.Lock()
 
@@ -31,7 +36,7 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Compute `df` once into a Parquet table, release its shuffle files, and return the table."""
         folder = f"{self.root}/table-{uuid.uuid4().hex}"
-        with releasing_shuffles(self.spark):
+        with lean_actions(self.spark):
             df.write.parquet(folder, compression="zstd")
         table = self.spark.read.schema(df.schema).parquet(folder)
         self._tables.append((table, folder))
@@ -45,16 +50,17 @@ class Scratch:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the block's actions as they end, not at some later garbage collection."""
+def lean_actions(spark: SparkSession) -> Iterator[None]:
+    """Apply `LEAN_SETTINGS` for the length of the block, except where the session has its own choice."""
     with _lock:
-        was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        unset = [name for name in LEAN_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, LEAN_SETTINGS[name])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def shard_count(spark: SparkSession, amount: int, per_shard: int) -> int:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.cluster import Scratch, releasing_shuffles, shard_count
+from reelcast.llm.cluster import Scratch, lean_actions, shard_count
 from reelcast.llm.columns import whole_text, with_text_measures
 from reelcast.llm.counting import PACKED_SCHEMA, ShardedSum, Sums, key_hashes
 from reelcast.llm.hash_arrays import HashArrays, open_folder
@@ -157,7 +157,7 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
         return pa.table({"n_tokens": [counts.sum()], "n_types": [len(counts)]})
 
     shards = counter.gather(texts.mapInArrow(deal_words, PACKED_SCHEMA), store_words, "n_tokens long, n_types long")
-    with releasing_shuffles(spark):
+    with lean_actions(spark):
         ((n_tokens, n_types),) = shards.groupBy().sum().fillna(0).collect()
     vocabulary.distribute(spark)
     return vocabulary, n_tokens, n_types
@@ -180,7 +180,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, ngrams: list[HashArr
     dealt = texts.mapInArrow(deal_ngrams, PACKED_SCHEMA)
     for length in range(order, 0, -1):
         dealt = ShardedSum(n_shards, length).gather(dealt, partial(_store_order, ngrams[length - 1]), PACKED_SCHEMA)
-    with releasing_shuffles(texts.sparkSession):
+    with lean_actions(texts.sparkSession):
         dealt.count()
 
 
