@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import one_row_per, whole_text
-from reelcast.operators.ordering import top_per_group
 
 
 class Sample(NamedTuple):
@@ -83,14 +82,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     sizes = drawn.select("doc_id", "draw", F.octet_length("text").alias("n_bytes")).distinct()
     candidates = scratch.store(sizes.join(labels, "doc_id"))
     totals = dict(candidates.groupBy("label").count().collect())
-    # Thinning first keeps what a label's task has to rank small, however many partitions there are.
+    # This leaves about twice the rows that are needed, so the top-k merge is small however many partitions there are.
     n_alike = F.lit([totals.get(0, 1), totals.get(1, 1)])[F.col("label")]
-    by_label = candidates.where(F.pmod("draw", n_alike) < max_rows).withColumn("kind", F.col("label").cast("string"))
-    first = top_per_group(by_label, "kind", ["draw"], dict.fromkeys("01", max_rows // 2)).orderBy("draw").toArrow()
-    room, fits = [max_bytes // 2] * 2, []
+    first = candidates.where(F.pmod("draw", n_alike) < max_rows).orderBy("draw").limit(3 * max_rows).toArrow()
+    rows_left, bytes_left, fits = [max_rows // 2] * 2, [max_bytes // 2] * 2, []
     for label, n_bytes in zip(first["label"].to_pylist(), first["n_bytes"].to_pylist()):
-        fits.append(n_bytes <= room[label])
-        room[label] -= n_bytes * fits[-1]
+        fits.append(rows_left[label] > 0 and n_bytes <= bytes_left[label])
+        rows_left[label] -= fits[-1]
+        bytes_left[label] -= n_bytes * fits[-1]
     chosen = docs.sparkSession.createDataFrame(first.filter(np.array(fits, bool)).select(["doc_id", "draw", "label"]))
     texts = one_row_per(drawn.join(F.broadcast(chosen), ["doc_id", "draw"]), "draw", "doc_id")
     rows = texts.select("draw", "label", F.col("text").cast("binary")).toArrow().sort_by("draw")
