@@ -137,9 +137,10 @@ class TextCnn:
         each with its own filters, so that several telling words add up to more than one.
         """
         distinct = [np.unique(own[own > 0]) for own in buckets]
-        known, inverse, n_texts = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-        weights = np.repeat(labels, [len(own) for own in distinct])
-        n_ones, share = np.bincount(inverse, weights, len(known)), (weights.sum() + 1) / (len(weights) + 2)
+        known, n_texts = np.unique(np.concatenate(distinct), return_counts=True)
+        of_ones = np.sort(np.concatenate([distinct[text] for text in np.flatnonzero(labels)]))
+        n_ones = np.searchsorted(of_ones, known, "right") - np.searchsorted(of_ones, known)
+        share = (len(of_ones) + 1) / (n_texts.sum() + 2)
         common = n_texts >= MIN_DOCUMENTS
         embeddings = random.normal(0, EMBEDDING_NOISE, (common.sum() + 1, DIMENSIONS))
         excess, by_chance = n_ones - share * n_texts, CHANCE_DEVIATIONS * np.sqrt(n_texts * share * (1 - share))
