@@ -32,9 +32,10 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
 class HashArrays:
     """A map from 64-bit hashes to `width` integers, in one file per range of hashes.
 
-    Equal value rows are stored once. A `compact` table stores the leading bits that about 32
-    neighbouring hashes share only once, and the next 32 bits of each: about five bytes an entry, at
-    the price that one lookup in a hundred million finds another key's entry, at any size.
+    Equal value rows are stored once, and only the entries without the commonest row are listed with
+    the code of their own. A `compact` table stores the leading bits that about 32 neighbouring hashes
+    share only once, and the next 32 bits of each: under five bytes an entry, at the price that one
+    lookup in a hundred million finds another key's entry, at any size.
     """
 
     folder: str
@@ -55,9 +56,13 @@ class HashArrays:
         codes = pa.array(key_hashes(values)).dictionary_encode().indices.to_numpy()
         examples = np.empty(codes.max() + 1, np.int64)
         examples[codes] = np.arange(len(codes))
+        rows, usual = np.stack([column[examples] for column in values], axis=1), np.bincount(codes).argmax()
+        unusual = np.flatnonzero(codes != usual)
         arrays = {
-            "codes": codes.astype(np.min_scalar_type(len(examples) - 1)),
-            "rows": np.stack([column[examples].astype(np.int64) for column in values], axis=1).ravel(),
+            # The last place, just after the end, stands for all entries that aren't listed.
+            "listed": np.append(unusual, len(codes)).astype(np.int32),
+            "codes": np.append(codes[unusual], usual).astype(np.min_scalar_type(len(examples) - 1)),
+            "rows": rows.astype(np.min_scalar_type(rows.max())).ravel(),
             **(_bucketed(hashes, len(hashes) * self.n_shards) if self.compact else {"hashes": hashes}),
         }
         row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
@@ -80,15 +85,17 @@ class HashArrays:
         for start, end in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
             if arrays := _mapped(self.folder, int(shards[start])):
                 places, found = _search(arrays, distinct[start:end])
-                rows.append(arrays["rows"].reshape(-1, self.width).take(arrays["codes"][places[found]], axis=0))
+                rows.append(arrays["rows"].reshape(-1, self.width).take(_codes(arrays, places[found]), axis=0))
                 numbers[start:end][found] = np.arange(n_rows, n_rows + len(rows[-1]))
                 n_rows += len(rows[-1])
-        return np.concatenate(rows), numbers[inverse]
+        return np.concatenate(rows, dtype=np.int64), numbers[inverse]
 
     def value_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct value rows, and how many entries have each."""
         if arrays := _mapped(self.folder, shard):
-            return arrays["rows"].reshape(-1, self.width), np.bincount(arrays["codes"])
+            uses = np.bincount(arrays["codes"])
+            uses[arrays["codes"][-1]] += arrays["listed"][-1] - len(arrays["codes"])
+            return arrays["rows"].reshape(-1, self.width).astype(np.int64), uses
         return np.zeros((0, self.width), np.int64), np.zeros(0, np.int64)
 
 
@@ -116,6 +123,11 @@ def _search(arrays: dict[str, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarr
     return places, (places < ends) & (stored.take(places, mode="clip") == tails)
 
 
+def _codes(arrays: dict[str, np.ndarray], places: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(arrays["listed"], places.astype(np.int32))
+    return arrays["codes"][np.where(arrays["listed"][at] == places, at, -1)]
+
+
 @lru_cache(MAPPED_SHARDS)
 def _mapped(location: str, shard: int) -> dict[str, np.ndarray]:
     """Views of a shard's arrays in its mapped file; none for a shard without entries."""
