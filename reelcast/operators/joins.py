@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from reelcast.functions.numeric import finite
 from reelcast.runtime import checkpoint
@@ -81,7 +81,7 @@ def measured_bytes(df: DataFrame) -> int:
     """Measure roughly how much memory a table takes, by reading it."""
     size = F.lit(16 * len(df.columns))
     for field in df.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
