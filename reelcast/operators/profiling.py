@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelcast.functions.numeric import TRANSFORMS, constant, each_transform, finite, sample_skewness
 
 SKEW_TIE = 1e-9
-QUANTILE_ACCURACY = 4_000
-MAX_QUANTILE_SKETCHES = 8_192
+# KLL sketches of this size keep ranks within 0.0002 in 99 runs of 100.
+QUANTILE_SKETCH_SIZE = 16_384
+QUANTILE_LANES = 1_024
 
 
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,10 +85,16 @@ def target_means(df: DataFrame, keys: Sequence[str], targets: Sequence[str]) ->
 
 
 def approximate_quantiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Percentiles per column from a mergeable sketch, within a rank error of 1/QUANTILE_ACCURACY."""
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    # One task merges a column's sketches, so their number must not grow with the input.
-    known = values.dropna(subset=["value"]).coalesce(MAX_QUANTILE_SKETCHES)
-    columns = known.groupBy("column_name").agg(F.count("*").alias("n"), sketch.alias("found"))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "found")).alias("percent", "value")
-    return columns.select("column_name", "n", by_percent).select("column_name", "percent", "n", "value")
+    """Percentiles per column from KLL sketches; each is one of the column's values, and `n` is exact.
+
+    The scan's sketches are merged in lanes first, so that no task has to merge all of a column's.
+    """
+    lane = (F.spark_partition_id() % QUANTILE_LANES).alias("lane")
+    known = values.dropna(subset=["value"]).select("column_name", lane, F.col("value").cast("double"))
+    sketch = F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE)
+    lanes = known.groupBy("column_name", "lane").agg(sketch.alias("kll"))
+    columns = lanes.groupBy("column_name").agg(F.kll_merge_agg_double("kll", QUANTILE_SKETCH_SIZE).alias("kll"))
+    found = F.kll_sketch_get_quantile_double("kll", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), found)).alias("percent", "value")
+    rows = columns.select("column_name", F.kll_sketch_get_n_double("kll").alias("n"), by_percent)
+    return rows.select("column_name", "percent", "n", "value")
