@@ -11,34 +11,51 @@ This is the part that MinHash bands and SimHash block tables have in common:
 4. A task emits no pairs, only each node's number of links and one edge of a spanning forest.
    Connected components of those edges are the classes.
 
-Where only the classes are wanted, a crowd of near copies costs no quadratic work: its members first
-meet just one block of it, and those that this connects are never compared with each other.
+A crowd of close copies costs no quadratic work. Those of its members that lie close enough to its
+centre are provably all linked, so their links are added up and only the other members go through
+tiles. Where only the classes are wanted, the members first meet just one block of the crowd, and
+those that this connects are never compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.components import connected_components, local_roots
-from reelcast.llm.words import run_starts
+from reelcast.llm.words import run_starts, text_chunks
+from reelcast.operators.joins import SideTable, lookup
+from reelcast.runtime import equip_workers
 
 BLOCK_NODES = 400
 BLOCK_BYTES = 2 << 20
 
-# Given the contents of some nodes and pairs of positions among them, says which pairs are links.
-Verifier = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
+_OWN_BLOCK = "pmod(xxhash64(node), n_blocks)"
+
+
+class Likeness(Protocol):
+    """What makes two contents near duplicates."""
+
+    def links(self, contents: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Which of these pairs of positions among the contents are links."""
+
+    def centre(self, contents: list[bytes]) -> bytes:
+        """What most of the contents have in common."""
+
+    def central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
+        """Which contents are so close to the centre that any two that close must be linked."""
 
 
 def link_classes(
     signed: DataFrame,
     with_content: Callable[[DataFrame], DataFrame],
-    verify: Verifier,
+    likeness: Likeness,
     block_nodes: int = BLOCK_NODES,
     count_links: bool = True,
 ) -> DataFrame:
@@ -51,6 +68,7 @@ def link_classes(
     `class_id` is the smallest id among all rows connected by links, and `class_key` the smallest `key`
     with that id.
     """
+    equip_workers(signed.sparkSession)
     scratch = Scratch(signed.sparkSession, "links")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     distinct = signed.groupBy("digest").agg(
@@ -62,14 +80,14 @@ def link_classes(
     # Sorted first, so that a task which runs again numbers its nodes alike.
     nodes = scratch.store(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
     colliding = scratch.store(with_content(_colliding(nodes, scratch)))
-    found, roots = _Groups(colliding, verify, block_nodes, scratch).link(count_links)
+    found, roots = _Groups(colliding, likeness, block_nodes, scratch).link(count_links)
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(links, "node", "left").join(roots, "node", "left")
     linked = linked.selectExpr("digest", "first", "coalesce(root, node) root", "copies - 1 + nvl(n_links, 0) n_links")
     linked = scratch.store(linked.where("n_links > 0"))
     heads = scratch.store(linked.groupBy("root").agg(F.min("first").alias("head")))
-    classes = linked.join(heads, "root").select("digest", "head", "n_links")
+    classes = lookup(linked, heads, ["root"], spread_by=["digest"]).select("digest", "head", "n_links")
     scratch.discard(nodes, colliding, found)
     head = F.coalesce("head", first)
     classified = signed.join(classes, "digest", "left").select(
@@ -95,72 +113,123 @@ def _colliding(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 class _Groups:
     """The `members` of all groups, and the `n_blocks` of the `large` ones."""
 
-    def __init__(self, colliding: DataFrame, verify: Verifier, block_nodes: int, scratch: Scratch):
-        self.verify, self.block_nodes, self.scratch = verify, block_nodes, scratch
+    def __init__(self, colliding: DataFrame, likeness: Likeness, block_nodes: int, scratch: Scratch):
+        self.likeness, self.block_nodes, self.scratch = likeness, block_nodes, scratch
         self.members = colliding.withColumn("leader", F.explode(F.array_remove(F.array_distinct("leaders"), -1)))
         sizes = self.members.groupBy("leader").agg(self._blocks_for(F.lit(True)).alias("n_blocks"))
-        self.large = scratch.store(sizes.where("n_blocks > 1"))
+        self.large = self._by_leader(sizes.where("n_blocks > 1"))
 
     def link(self, all_pairs: bool) -> tuple[DataFrame, DataFrame]:
-        """What the tiles found, and the connected components of that."""
-        placed = self.members.join(self.large, "leader", "left").fillna(1, ["n_blocks"])
-        found = self._verified(placed, "pmod(xxhash64(node), n_blocks)", "n_blocks" if all_pairs else "1L")
+        """Rows of `node`, a connected `root` and some of its `n_links`; and the connected components of those."""
+        has_crowds = not self.large.table.isEmpty()
+        if all_pairs and has_crowds:
+            proven = self._cliques()
+            small = _with_roots(self.large.join_to(self.members, ["node"], "anti"), proven)
+            found = self._verified(small.withColumn("n_blocks", F.lit(1)), "0L", "1L")
+            found = found.union(proven).union(self._link_outsiders(proven))
+            return found, connected_components(found)
+        placed = self.large.join_to(self.members, ["node"]).fillna(1, ["n_blocks"]).withColumn("root", F.col("node"))
+        found = self._verified(placed, _OWN_BLOCK, "1L")
         roots = connected_components(found)
-        if all_pairs or self.large.isEmpty():
+        if not has_crowds:
             return found, roots
         rest = self._link_outsiders(roots)
         return found.union(rest), connected_components(roots.union(rest.select("node", "root")))
 
+    def _cliques(self) -> DataFrame:
+        """The links among the members that are central in a large group. Each counts in the largest such group.
+
+        A centre is made from one block. It decides only how many pairs are spared, never which are links.
+        """
+        likeness, crowded = self.likeness, self.large.join_to(self.members, ["node"], "inner")
+
+        def find_centre(block: pa.Table) -> pa.Table:
+            return pa.table({"leader": block["leader"][:1], "centre": [likeness.centre(block["content"].to_pylist())]})
+
+        def keep_central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select(["node", "copies", "leader", "n_blocks"]).filter(_central(batch, likeness))
+
+        first_blocks = crowded.where(f"{_OWN_BLOCK} = 0").select("leader", "content").groupBy("leader")
+        centres = self._by_leader(first_blocks.applyInArrow(find_centre, "leader long, centre binary"))
+        central = centres.join_to(crowded.drop("key", "leaders", "n_bytes"), ["node"], "inner").mapInArrow(
+            keep_central, "node long, copies long, leader long, n_blocks long"
+        )
+        largest = F.max(F.struct("n_blocks", -F.col("leader"), "leader"))["leader"]
+        chosen = self.scratch.store(central.groupBy("node", "copies").agg(largest.alias("leader")))
+        totals = chosen.groupBy("leader").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows"))
+        return self._by_leader(totals).join_to(chosen, ["node"]).selectExpr("node", "root", "n_rows - copies n_links")
+
     def _link_outsiders(self, roots: DataFrame) -> DataFrame:
-        """In each large group, compare the members outside its largest component with all."""
-        members = self.members.join(self.large, "leader", "semi").join(roots, "node", "left")
-        members = self.scratch.store(members.withColumn("root", F.coalesce("root", "node")))
+        """In each large group, compare the members that lack its commonest root with all."""
+        members = _with_roots(self.large.join_to(self.members, ["node"], "semi"), roots)
         cores = members.groupBy("leader", "root").count().groupBy("leader").agg(F.max_by("root", "count").alias("core"))
-        members, is_outside = members.join(self.scratch.store(cores), "leader"), F.col("root") != F.col("core")
+        members, is_outside = self._by_leader(cores).join_to(members, ["node"]), F.col("root") != F.col("core")
         sizes = members.groupBy("leader").agg(
             self._blocks_for(is_outside).alias("n_outer"), self._blocks_for(~is_outside).alias("n_inner")
         )
-        placed = members.join(self.scratch.store(sizes.where("n_outer > 0")), "leader")
+        placed = self._by_leader(sizes.where("n_outer > 0")).join_to(members, ["node"], "inner")
         block = "if(root = core, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
         return self._verified(placed.withColumn("n_blocks", F.expr("n_outer + n_inner")), block, "n_outer")
 
+    def _by_leader(self, per_group: DataFrame) -> SideTable:
+        return SideTable(self.scratch.store(per_group), ["leader"])
+
     def _blocks_for(self, chosen: Column) -> Column:
         n_nodes, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
         return F.ceil(F.greatest(n_nodes / self.block_nodes, F.least(n_nodes, n_bytes / BLOCK_BYTES)))
 
     def _verified(self, placed: DataFrame, block: str, n_open: str) -> DataFrame:
-        """Verify the tiles that pair one of a group's first `n_open` blocks with any of its `n_blocks`."""
+        """Verify the tiles that pair one of a group's first `n_open` blocks with any of its `n_blocks`.
+
+        Members with the same `root` are known to belong together, and are not compared.
+        """
         blocked = placed.withColumn("block", F.expr(block))
         met = blocked.withColumn("other", F.expr(f"explode(sequence(0, if(block < {n_open}, n_blocks, {n_open}) - 1))"))
         tile = F.concat_ws(" ", "leader", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
         side = F.sign(F.col("block") - F.col("other")).cast("byte").alias("side")
-        tiles = met.select(tile, side, "leader", "node", "copies", "leaders", "content")
+        tiles = met.select(tile, side, "leader", "node", "root", "copies", "leaders", "content")
         in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-        return self.scratch.store(in_order.mapInArrow(_tile_linker(self.verify), "node long, root long, n_links long"))
+        found = in_order.mapInArrow(_tile_linker(self.likeness), "node long, root long, n_links long")
+        return self.scratch.store(found)
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots.select("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _central(rows: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
+    groups, is_central = rows["leader"].to_numpy(), np.zeros(len(rows), bool)
+    for group in np.unique(groups):
+        own = np.flatnonzero(groups == group)
+        centre = rows["centre"][own[0]].as_py()
+        for part, contents in text_chunks(rows["content"].take(own)):
+            is_central[own[part]] = likeness.central(contents, centre)
+    return is_central
 
 
-def _tile_linker(verify: Verifier) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tile_linker(likeness: Likeness) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most tiles hold two nodes, too few for a call each; so batches are cut at the ends of tiles.
         unfinished = []
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])
             starts = np.flatnonzero(run_starts(rows["tile"].dictionary_encode().indices.to_numpy()))
-            yield _links(rows[: starts[-1]], starts[:-1], verify)
+            yield _links(rows[: starts[-1]], starts[:-1], likeness)
             unfinished = [rows[starts[-1] :]]
-        yield from (_links(rows, np.zeros(1, int), verify) for rows in unfinished)
+        yield from (_links(rows, np.zeros(1, int), likeness) for rows in unfinished)
 
     return link_tiles
 
 
-def _links(rows: pa.RecordBatch, tile_starts: np.ndarray, verify: Verifier) -> pa.RecordBatch:
+def _links(rows: pa.RecordBatch, tile_starts: np.ndarray, likeness: Likeness) -> pa.RecordBatch:
     nodes, copies, sides, groups = (rows[name].to_numpy() for name in ("node", "copies", "side", "leader"))
-    roots, n_links = nodes.copy(), np.zeros(len(rows), np.int64)
+    known, roots, n_links = rows["root"].to_numpy(), nodes.copy(), np.zeros(len(rows), np.int64)
     for start, end in zip(tile_starts, [*tile_starts[1:], len(rows)]):
         leaders = rows["leaders"][start:end].flatten().to_numpy().reshape(end - start, -1)
-        firsts, seconds = _candidates(leaders, groups[start], sides[start:end])
+        firsts, seconds = _candidates(leaders, groups[start], sides[start:end], known[start:end])
         if len(firsts):
-            real = verify(rows["content"][start:end].to_pylist(), firsts, seconds)
+            real = likeness.links(rows["content"][start:end].to_pylist(), firsts, seconds)
             firsts, seconds = firsts[real], seconds[real]
             np.add.at(n_links, start + firsts, copies[start + seconds])
             np.add.at(n_links, start + seconds, copies[start + firsts])
@@ -168,11 +237,11 @@ def _links(rows: pa.RecordBatch, tile_starts: np.ndarray, verify: Verifier) -> p
     return pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
-def _candidates(leaders: np.ndarray, group: int, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile whose first common bucket belongs to this group."""
+def _candidates(leaders: np.ndarray, group: int, sides: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile with different roots whose first common bucket belongs to this group."""
     lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     together = leaders[lefts, None] == np.where(leaders < 0, -2, leaders)[rights]
     first_leaders = np.take_along_axis(leaders[lefts], together.argmax(axis=2), axis=1)
-    ours = together.any(axis=2) & (first_leaders == group)
+    ours = together.any(axis=2) & (first_leaders == group) & (roots[lefts, None] != roots[rights])
     firsts, seconds = np.nonzero(ours if sides[0] else np.triu(ours, 1))
     return lefts[firsts], rights[seconds]

@@ -40,6 +40,46 @@ class Banding(NamedTuple):
         raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
 
 
+class Jaccard(NamedTuple):
+    """Texts are linked if their full sets of `n`-word runs have a Jaccard similarity of `threshold` or more."""
+
+    n: int
+    threshold: float
+
+    def links(self, contents: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Intersect the sets, as products of 0/1 matrices over the n-grams that more than one text has."""
+        hashes, offsets = ngram_sets(contents, self.n)
+        sizes, order = np.diff(offsets), np.argsort(hashes)
+        repeats = np.append(False, np.diff(hashes[order]) == 0)
+        is_shared = repeats | np.roll(repeats, -1)
+        owners = np.repeat(np.arange(len(contents)), sizes)[order[is_shared]]
+        columns = np.cumsum(~repeats[is_shared]) - 1
+        common, width = np.zeros(len(firsts)), max(MATRIX_CELLS // len(contents), 1)
+        for start in range(0, columns.max(initial=-1) + 1, width):
+            part = slice(*np.searchsorted(columns, [start, start + width]))
+            holds = np.zeros((len(contents), columns[part][-1] - start + 1), np.float32)
+            holds[owners[part], columns[part] - start] = 1
+            common += (holds @ holds.T)[firsts, seconds]
+        return common / (sizes[firsts] + sizes[seconds] - common) >= self.threshold
+
+    def centre(self, contents: list[bytes]) -> bytes:
+        """The n-grams that more than half of the texts have."""
+        hashes, n_texts = np.unique(ngram_sets(contents, self.n)[0], return_counts=True)
+        return hashes[2 * n_texts > len(contents)].tobytes()
+
+    def central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
+        """Which texts would reach the threshold with another that lacks and adds as many n-grams, but other ones.
+
+        Two texts share at least the centre less what either lacks, and together hold at most the centre
+        and what either adds. That ratio lies between the ratios that are tested here for each of them.
+        """
+        hashes, offsets = ngram_sets(contents, self.n)
+        typical = np.frombuffer(centre, hashes.dtype)
+        held = np.add.reduceat(np.isin(hashes, typical), offsets[:-1], dtype=np.int64)
+        lacking, added = len(typical) - held, np.diff(offsets) - held
+        return (len(typical) - 2 * lacking) / (len(typical) + 2 * added) >= self.threshold
+
+
 def jaccard_classes(
     docs: DataFrame,
     n: int = 5,
@@ -52,9 +92,9 @@ def jaccard_classes(
 
     Returns a row per input row: `doc_id`, `n_links` (the other rows it is linked with, copies
     included), `class_id` (the smallest id that links lead to), its `key` (see `row_key`) and the
-    `class_key` of the class's first document. Every link is verified on the full sets. A pair right
+    `class_key` of the class's first document. Every link is proved on the full sets. A pair right
     at the threshold is found with probability `recall`, and closer pairs far more surely. Without
-    `count_links` there is no `n_links`, and large groups of near copies cost far less.
+    `count_links` there is no `n_links`, and large groups of loose near copies cost far less.
 
     Words are compared as written. A text of fewer than `n` words is one run, so it matches only its
     copies; null, empty and blank texts are copies of each other.
@@ -66,8 +106,8 @@ def jaccard_classes(
     signed = with_text_measures(texts, sign, "digest binary, buckets array<long>, n_bytes long", SIGNING_BYTES)
     signed = Scratch(docs.sparkSession, "signatures").store(signed.drop("text"))
     contents = one_row_per(texts.select("key", F.col("text").cast("binary").alias("content")), "key", "key")
-    verify = partial(_are_similar, n, threshold)
-    classes = link_classes(signed, lambda nodes: nodes.join(contents, "key"), verify, block_nodes, count_links)
+    likeness = Jaccard(n, threshold)
+    classes = link_classes(signed, lambda nodes: nodes.join(contents, "key"), likeness, block_nodes, count_links)
     return classes.drop("digest", "buckets", "n_bytes")
 
 
@@ -105,20 +145,3 @@ def _signatures(n: int, banding: Banding, texts: list[bytes]) -> list:
         pa.ListArray.from_arrays(np.arange(len(texts) + 1) * banding.bands, buckets.T.ravel().view(np.int64)),
         [len(text) for text in texts],
     ]
-
-
-def _are_similar(n: int, threshold: float, texts: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    """Intersect the full sets, as products of 0/1 matrices over the n-grams that more than one text has."""
-    hashes, offsets = ngram_sets(texts, n)
-    sizes, order = np.diff(offsets), np.argsort(hashes)
-    repeats = np.append(False, np.diff(hashes[order]) == 0)
-    is_shared = repeats | np.roll(repeats, -1)
-    owners = np.repeat(np.arange(len(texts)), sizes)[order[is_shared]]
-    columns = np.cumsum(~repeats[is_shared]) - 1
-    common, width = np.zeros(len(firsts)), max(MATRIX_CELLS // len(texts), 1)
-    for start in range(0, columns.max(initial=-1) + 1, width):
-        part = slice(*np.searchsorted(columns, [start, start + width]))
-        holds = np.zeros((len(texts), columns[part][-1] - start + 1), np.float32)
-        holds[owners[part], columns[part] - start] = 1
-        common += (holds @ holds.T)[firsts, seconds]
-    return common / (sizes[firsts] + sizes[seconds] - common) >= threshold

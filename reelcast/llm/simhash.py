@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations, pairwise
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,25 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return 1 - hamming_distance(first, second) / BITS
 
 
+class Hamming(NamedTuple):
+    """Binary fingerprints are linked if they differ in at most `radius` bits."""
+
+    radius: int
+
+    def links(self, contents: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Which pairs are within the radius."""
+        bits = _as_rows(contents)
+        return np.bitwise_count(bits[firsts] ^ bits[seconds]).sum(axis=1) <= self.radius
+
+    def centre(self, contents: list[bytes]) -> bytes:
+        """The fingerprint with the commoner value of each bit."""
+        return np.packbits(np.unpackbits(_as_rows(contents).view(np.uint8), axis=1).mean(axis=0) > 0.5).tobytes()
+
+    def central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
+        """Which fingerprints are within half the radius of the centre."""
+        return np.bitwise_count(_as_rows(contents) ^ _as_rows([centre])).sum(axis=1) <= self.radius // 2
+
+
 def hamming_classes(
     prints: DataFrame, radius: int = 6, key_blocks: int = 2, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
@@ -95,11 +115,10 @@ def hamming_classes(
         F.array(keys).alias("buckets"),
         F.lit(BITS // 8).alias("n_bytes"),
     )
-    verify = partial(_near_enough, radius)
-    classes = link_classes(signed, lambda nodes: nodes.withColumn("content", F.col("key")), verify, block_nodes)
+    within = Hamming(radius)
+    classes = link_classes(signed, lambda nodes: nodes.withColumn("content", F.col("key")), within, block_nodes)
     return unpacked(classes.select("row", "class_id", "n_links"))
 
 
-def _near_enough(radius: int, prints: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    bits = np.frombuffer(b"".join(prints), np.uint64).reshape(len(prints), -1)
-    return np.bitwise_count(bits[firsts] ^ bits[seconds]).sum(axis=1) <= radius
+def _as_rows(prints: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(prints), np.uint64).reshape(len(prints), -1)

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelcast.llm.minhash import Banding, drop_near_duplicates, jaccard_classes
-from reelcast.llm.simhash import fingerprint, hamming_classes, likeness, simhashes
+from reelcast.llm import minhash
+from reelcast.llm.linking import Likeness, link_classes
+from reelcast.llm.minhash import Banding, Jaccard, drop_near_duplicates, jaccard_classes
+from reelcast.llm.simhash import Hamming, fingerprint, hamming_classes, likeness, simhashes
 from reelcast.runtime import local_table
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -38,6 +40,52 @@ def test_links_and_classes_are_those_of_all_pairs(spark, block_nodes, count_link
     assert_same_rows(found.drop("key", "class_key"), expected if count_links else [row[:2] for row in expected])
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counted(Jaccard):
+        def links(self, contents, firsts, seconds):
+            compared.add(len(firsts))
+            return super().links(contents, firsts, seconds)
+
+    monkeypatch.setattr(minhash, "link_classes", lambda *given: link_classes(*given[:2], Counted(5, 0.8), *given[3:]))
+    rng = random.Random(0)
+    text = prose(rng, 150)
+    texts = [edited(rng, text, n_edits) for n_edits in [1] * 400 + [0, 0, 2, 2, 3, 3, 5]]
+    sets = [brute_force.shingles(text) for text in texts]
+    expected = brute_force.classes(range(len(texts)), sets, lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    found = jaccard_classes(documents(spark, list(enumerate(texts))), block_nodes=50)
+    assert_same_rows(found.drop("key", "class_key"), expected)
+    assert 0 < compared.value <= 5 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_central_texts_are_linked(threshold):
+    rng, measure = random.Random(0), Jaccard(5, threshold)
+    words = prose(rng, 300).split()
+    cut = [" ".join([*words[rng.randrange(15) :], prose(rng, rng.randrange(15))]) for _ in range(300)]
+    assert_central_ones_are_linked(measure, [edited(rng, text, rng.randrange(15)).encode() for text in cut])
+
+
+@pytest.mark.parametrize("radius", [0, 3, 6])
+def test_any_two_central_fingerprints_are_linked(radius):
+    rng = random.Random(0)
+    centre = rng.getrandbits(128)
+    flips = [sum(1 << bit for bit in rng.sample(range(128), rng.randrange(7))) for _ in range(300)]
+    assert_central_ones_are_linked(Hamming(radius), [(centre ^ flip).to_bytes(16) for flip in flips])
+
+
+def assert_central_ones_are_linked(measure: Likeness, contents: list[bytes]) -> None:
+    central = np.flatnonzero(measure.central(contents, measure.centre(contents)))
+    assert 1 < len(central) < len(contents)
+    assert measure.links(contents, np.repeat(central, len(central)), np.tile(central, len(central))).all()
+
+
+def test_unrelated_texts_have_no_central_one():
+    measure, texts = Jaccard(5, 0.8), [b"", b"one", b"a b c d e f"]
+    assert not measure.central(texts, measure.centre(texts)).any()
+
+
 def test_one_row_of_each_class_stays(spark):
     rng = random.Random(0)
     text, other = prose(rng, 200), prose(rng, 200)
