@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch
+from reelcast.operators.joins import lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stars
         # Large star: each node hands its larger neighbours to its smallest one, if it has a smaller one.
         smallest = scratch.store(stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest")))
-        handed = stars.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) as root")
-        edges = scratch.store(handed)
+        handed = lookup(stars, smallest, ["root"], spread_by=["node"])
+        edges = scratch.store(handed.selectExpr("node", "coalesce(smallest, root) as root"))
         scratch.discard(stars, smallest)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.components import connected_components, local_roots
 from reelcast.llm.words import run_starts, text_chunks
-from reelcast.operators.joins import SideTable, lookup
+from reelcast.operators.joins import SideTable, lookup, salted_join
 from reelcast.runtime import equip_workers
 
 BLOCK_NODES = 400
@@ -84,13 +84,15 @@ def link_classes(
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(links, "node", "left").join(roots, "node", "left")
-    linked = linked.selectExpr("digest", "first", "coalesce(root, node) root", "copies - 1 + nvl(n_links, 0) n_links")
+    linked = linked.selectExpr(
+        "digest", "first", "copies count", "coalesce(root, node) root", "copies - 1 + nvl(n_links, 0) n_links"
+    )
     linked = scratch.store(linked.where("n_links > 0"))
     heads = scratch.store(linked.groupBy("root").agg(F.min("first").alias("head")))
     classes = lookup(linked, heads, ["root"], spread_by=["digest"]).select("digest", "head", "n_links")
     scratch.discard(nodes, colliding, found)
     head = F.coalesce("head", first)
-    classified = signed.join(classes, "digest", "left").select(
+    classified = salted_join(signed, classes, ["digest"], ["doc_id", "key"], "left", key_counts=linked).select(
         *signed.columns,
         head["doc_id"].alias("class_id"),
         head["key"].alias("class_key"),
@@ -102,9 +104,9 @@ def link_classes(
 def _colliding(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes that share some bucket, with the `leaders` of their buckets by table; -1 where they are alone."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = scratch.store(buckets.where("leader < last").drop("last"))
-    by_node = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node")
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
+    shared = scratch.store(buckets.where("count > 1"))
+    by_node = salted_join(entries, shared.drop("count"), ["bucket"], ["node"], "inner", shared).groupBy("node")
     leader_of = by_node.agg(F.map_from_entries(F.collect_set(F.struct("bucket", "leader"))).alias("leader_of"))
     leaders = F.transform("buckets", lambda bucket: F.coalesce(F.col("leader_of")[bucket], F.lit(-1))).alias("leaders")
     return nodes.join(leader_of, "node").select("node", "first.key", "copies", "n_bytes", leaders)
