@@ -120,7 +120,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its SimHash fingerprint, and its class and links among those within six bits."""
+    """Give every document its SimHash fingerprint, and its class and links among those within 16 bits."""
     prints = fingerprint(read_corpus_table(spark, data_dir, "documents"))
     return hamming_classes(prints.select("doc_id", "fingerprint"))
 

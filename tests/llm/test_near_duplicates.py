@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelcast.llm import minhash
+from reelcast.llm import minhash, simhash
 from reelcast.llm.linking import Likeness, link_classes
 from reelcast.llm.minhash import Banding, Jaccard, drop_near_duplicates, jaccard_classes
 from reelcast.llm.simhash import Hamming, fingerprint, hamming_classes, likeness, simhashes
@@ -139,3 +139,27 @@ def test_block_tables_find_every_pair_within_the_radius(spark, radius, key_block
     expected = brute_force.classes(*zip(*rows), lambda one, other: bits_apart(one, other) <= radius)
     assert_same_rows(found.select("doc_id", "class_id", "n_links"), expected)
     assert_extras_survive(found, "fingerprint", "class_id", "n_links")
+
+
+def test_the_default_radius_links_near_copies_and_no_unrelated_texts(spark):
+    rng = random.Random(0)
+    texts = [prose(rng, 200) for _ in range(200)]
+    copies = [edited(rng, text, 4) for text in texts]
+    sets = [(brute_force.shingles(text), brute_force.shingles(copy)) for text, copy in zip(texts, copies)]
+    assert all(0.8 <= len(one & other) / len(one | other) < 0.92 for one, other in sets)
+    found = hamming_classes(fingerprint(documents(spark, list(enumerate(texts + copies))))).collect()
+    assert all(row.class_id % 200 == row.doc_id % 200 for row in found)
+    assert np.mean([row.n_links for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize("shelf_rows", [simhash.SHELF_ROWS, 1])
+def test_pairs_that_share_just_one_table_are_linked(spark, monkeypatch, shelf_rows):
+    monkeypatch.setattr(simhash, "SHELF_ROWS", shelf_rows)
+    rng, prints = random.Random(0), []
+    for own in (rng.getrandbits(128) for _ in range(60)):
+        flips = [128 * block // 18 + rng.randrange(6) for block in rng.sample(range(18), 16)]
+        prints += [own, own ^ sum(1 << bit for bit in flips + [flips[0] + 1] * rng.randrange(2))]
+    rows = [(key, f"{own:032x}") for key, own in enumerate(prints)]
+    found = hamming_classes(local_table(spark, rows, "doc_id long, fingerprint string"))
+    expected = brute_force.classes(*zip(*rows), lambda one, other: bits_apart(one, other) <= 16)
+    assert_same_rows(found.select("doc_id", "class_id", "n_links"), expected)
