@@ -1,7 +1,8 @@
 """Extracting the main text of web pages with a wrapper inferred for each host.
 
 The wrapper tells which texts belong to the site's template and how much varying text each element
-holds across the site. The article is the region where that text gathers, without the furniture.
+holds across the site. The article is the region where that text gathers and the prose beside it,
+without furniture and reader comments.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ MERGE_LANES = 64
 # A text is template if it stands, unchanged, on this many different pages and on half of its host's.
 MIN_TEMPLATE_PAGES = 3
 DOMINANT_SHARE = 0.6
+# Beside an article, a box with just one line this short and no paragraph markup is a nameless footer or sidebar.
+LINE_CHARS = 150
 
 _PARTIALS = "host string, lane long, shape long, wrapper string"
 
@@ -79,7 +82,7 @@ def main_text(source: str, wrapper: str | None) -> str:
     known = _parsed(wrapper) if wrapper else page
     whole = _varying(page, known, known.n_pages)
     regions = _article(_without_furniture(whole, whole.weight, in_article=False))
-    return "\n\n".join(blocks[number] for number in sorted(n for region in regions for n in region.all_blocks()))
+    return "\n\n".join(blocks[number] for number in sorted({n for region in regions for n in region.all_blocks()}))
 
 
 @lru_cache(256)
@@ -115,13 +118,17 @@ def _as_batches(partials: Iterator[tuple[str, int, int, Pattern]]) -> Iterator[p
 
 @dataclass(slots=True)
 class _Region:
-    """A part of one page. `weight` is its varying text, other than links, on the host's average page."""
+    """A part of one page. `weight` is its varying text, other than links, on the host's average page.
+
+    `is_thread` says that on its host it holds reader comments.
+    """
 
     tag: str
     is_furniture: bool
     weight: float
     parts: list[_Region]
     blocks: list[int]
+    is_thread: bool
 
     def all_blocks(self) -> list[int]:
         return self.blocks + [number for part in self.parts for number in part.all_blocks()]
@@ -140,7 +147,32 @@ def _varying(own: Pattern, known: Pattern, host_pages: int) -> _Region:
     is_literal = known.literal is not None and known.literal == own.literal and known.article is None
     is_template = is_literal and known.n_pages >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
     weight = known.n_chars / known.n_pages if own.label == TEXT and not is_template else sum(p.weight for p in parts)
-    return _Region(tag_of(own.label), own.label.endswith(FURNITURE), weight, parts, [] if is_template else own.blocks)
+    blocks = [] if is_template else own.blocks
+    return _Region(tag_of(own.label), own.label.endswith(FURNITURE), weight, parts, blocks, _is_thread(own, known))
+
+
+def _is_thread(own: Pattern, known: Pattern) -> bool:
+    """Whether a box holds only signed entries, under a fixed caption or on a host where it may have none."""
+    parts = [part for part in own.parts if not part.label.endswith(FURNITURE)]
+    has_caption = bool(parts) and tag_of(parts[0].label) in HEADINGS - {"h1"}
+    entries = parts[has_caption:]
+    if not entries or not all(map(_is_signed, entries)):
+        return False
+    alike = [part for part in known.parts if part.label == entries[0].label]
+    return any(part.repeated and part.optional for part in alike) or (has_caption and _is_fixed(known.parts[:1]))
+
+
+def _is_signed(entry: Pattern) -> bool:
+    """Whether a box opens with a name line, not with a paragraph or a section's heading, and goes on."""
+    if tag_of(entry.label) != "div" or len(entry.parts) < 2:
+        return False
+    first = entry.parts[0]
+    is_short = first.n_chars <= LINE_CHARS * len(first.blocks)
+    return tag_of(first.label) in ("h4", "h5", "h6", TEXT, LINK) and is_short
+
+
+def _is_fixed(parts: list[Pattern]) -> bool:
+    return bool(parts) and all(part.literal is not None or _is_fixed(part.parts) for part in parts)
 
 
 def _without_furniture(region: _Region, page_weight: float, in_article: bool) -> _Region:
@@ -154,20 +186,42 @@ def _without_furniture(region: _Region, page_weight: float, in_article: bool) ->
         elif in_article and part.tag != "aside":
             parts += part.find(*(HEADINGS if part.tag == "header" else ["h1"]))
     weight = sum(part.weight for part in parts) if region.parts else region.weight
-    return _Region(region.tag, False, weight, parts, region.blocks)
+    return _Region(region.tag, False, weight, parts, region.blocks, region.is_thread)
 
 
-def _article(region: _Region) -> list[_Region]:
-    """Descend for as long as one part clearly holds the article, and bring along a headline that it lacks."""
-    boxes = [part for part in region.parts if part.parts and (part.tag not in PARAGRAPHS or part.tag == "td")]
+def _article(region: _Region, in_main: bool = False) -> list[_Region]:
+    """Descend for as long as one part clearly holds the article's core, and bring along the prose beside it."""
+    boxes = [part for part in region.parts if _is_box(part)]
     if region.tag == "article" or not boxes:
         return [region] if region.weight else []
-    signs = [(bool(box.find("article", "main")), bool(box.find("h1") and box.find("p")), box.weight) for box in boxes]
-    (is_marked, is_titled, weight), best = max(zip(signs, boxes), key=itemgetter(0))
+    signs = [
+        (bool(box.find("article", "main")), bool(box.find("h1") and box.find("p")), not box.is_thread, box.weight)
+        for box in boxes
+    ]
+    (is_marked, is_titled, _, weight), best = max(zip(signs, boxes), key=itemgetter(0))
     own_prose = sum(part.weight for part in region.parts if part.tag in ("p", "h1", TEXT))
     has_headline = any(part.tag == "h1" and part.weight for part in region.parts)
     dominates = not has_headline and weight >= DOMINANT_SHARE * region.weight
+    others = [part for part in region.parts if part is not best]
     if own_prose > weight or not (is_marked or is_titled or dominates):
         return [region]
+    in_main = in_main or region.tag == "main"
     headline = [] if best.find("h1") else [found for found in region.find("h1") if found.weight][:1]
-    return headline + _article(best)
+    # The page itself marks as furniture what lies outside its `main`, or outside an `article` with headline and text.
+    is_whole = any(own.tag == "main" or (own.find("h1") and own.find("p")) for own in best.find("article", "main"))
+    beside = [] if is_whole and not headline else [part for part in others if _is_prose(part, in_main)]
+    return headline + beside + _article(best, in_main)
+
+
+def _is_box(region: _Region) -> bool:
+    return bool(region.parts) and (region.tag not in PARAGRAPHS or region.tag == "td")
+
+
+def _is_prose(region: _Region, in_main: bool) -> bool:
+    """Whether a sibling of the article's core is more than template, reader comments or a stray line."""
+    if not _is_box(region):
+        return bool(region.weight)
+    while _is_box(region) and len(region.parts) == 1 and not region.is_thread:
+        (region,) = region.parts
+    is_stray = region.tag == TEXT and region.weight < LINE_CHARS and not in_main
+    return bool(region.weight) and not (region.is_thread or is_stray)
