@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import unpacked, whole_text
 from reelcast.llm.html_tokens import FURNITURE, HEADINGS, LINK, PARAGRAPHS, TEXT, read_page, tag_of
-from reelcast.llm.wrappers import GROUP, MEDLEY, Pattern, align
+from reelcast.llm.wrappers import GROUP, Pattern
 from reelcast.operators.joins import lookup
 from reelcast.runtime import equip_workers
 
@@ -96,7 +96,7 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         for host, source in zip(batch["host"].to_pylist(), batch["html"]):
             page = Pattern.of_page(*read_page(source.as_py()))
             key = host, xxhash.xxh3_64_intdigest(page.expression().encode()) >> 1
-            merged[key] = merged[key].absorb(page) if key in merged else page
+            merged[key] = merged[key].absorb(page, vote=False) if key in merged else page
         yield from _as_batches((host, shape % MERGE_LANES, shape, page) for (host, shape), page in merged.items())
 
 
@@ -105,7 +105,8 @@ def _merge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def merged(rows: Iterable[tuple]) -> Pattern:
         by_shape = ((Pattern.from_json(row[3]) for row in alike) for _, alike in groupby(rows, itemgetter(2)))
-        return reduce(Pattern.absorb, (reduce(Pattern.absorb, alike) for alike in by_shape))
+        wrapper = reduce(Pattern.absorb, (reduce(partial(Pattern.absorb, vote=False), alike) for alike in by_shape))
+        return wrapper.trim(wrapper.n_pages)
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     yield from _as_batches((host, 0, lane, merged(own)) for (host, lane), own in groupby(rows, itemgetter(0, 1)))
@@ -120,7 +121,8 @@ def _as_batches(partials: Iterator[tuple[str, int, int, Pattern]]) -> Iterator[p
 class _Region:
     """A part of one page. `weight` is its varying text, other than links, on the host's average page.
 
-    `is_thread` says that on its host it holds reader comments.
+    `is_thread` says that on its host it holds reader comments, and `is_usual` that most
+    of the host's pages have its text.
     """
 
     tag: str
@@ -129,6 +131,7 @@ class _Region:
     parts: list[_Region]
     blocks: list[int]
     is_thread: bool
+    is_usual: bool
 
     def all_blocks(self) -> list[int]:
         return self.blocks + [number for part in self.parts for number in part.all_blocks()]
@@ -140,18 +143,22 @@ class _Region:
 def _varying(own: Pattern, known: Pattern, host_pages: int) -> _Region:
     """Match a page to its wrapper, and leave out the template's literals."""
     parts = []
-    for known_part, part in align(known.parts, own.parts):
-        if part:
-            region = _varying(part, known_part or part, host_pages)
-            parts += region.parts if part.label in (GROUP, MEDLEY) else [region]
+    for known_part, part in known.match(own.parts):
+        region = _varying(part, known_part, host_pages)
+        parts += region.parts if part.label == GROUP else [region]
     is_literal = known.literal is not None and known.literal == own.literal and known.article is None
     is_template = is_literal and known.n_pages >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
     weight = known.n_chars / known.n_pages if own.label == TEXT and not is_template else sum(p.weight for p in parts)
     blocks = [] if is_template else own.blocks
-    return _Region(tag_of(own.label), own.label.endswith(FURNITURE), weight, parts, blocks, _is_thread(own, known))
+    if own.label == TEXT:
+        is_usual = known.usual == own.literal and known.lead >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
+    else:
+        is_usual = all(part.is_usual or part.is_furniture for part in parts)
+    is_thread = _is_thread(own, known, opens_as_usual=bool(parts) and parts[0].is_usual)
+    return _Region(tag_of(own.label), own.label.endswith(FURNITURE), weight, parts, blocks, is_thread, is_usual)
 
 
-def _is_thread(own: Pattern, known: Pattern) -> bool:
+def _is_thread(own: Pattern, known: Pattern, opens_as_usual: bool) -> bool:
     """Whether a box holds only signed entries, under a fixed caption or on a host where it may have none."""
     parts = [part for part in own.parts if not part.label.endswith(FURNITURE)]
     has_caption = bool(parts) and tag_of(parts[0].label) in HEADINGS - {"h1"}
@@ -159,7 +166,7 @@ def _is_thread(own: Pattern, known: Pattern) -> bool:
     if not entries or not all(map(_is_signed, entries)):
         return False
     alike = [part for part in known.parts if part.label == entries[0].label]
-    return any(part.repeated and part.optional for part in alike) or (has_caption and _is_fixed(known.parts[:1]))
+    return any(part.repeated and part.optional for part in alike) or (has_caption and opens_as_usual)
 
 
 def _is_signed(entry: Pattern) -> bool:
@@ -171,10 +178,6 @@ def _is_signed(entry: Pattern) -> bool:
     return tag_of(first.label) in ("h4", "h5", "h6", TEXT, LINK) and is_short
 
 
-def _is_fixed(parts: list[Pattern]) -> bool:
-    return bool(parts) and all(part.literal is not None or _is_fixed(part.parts) for part in parts)
-
-
 def _without_furniture(region: _Region, page_weight: float, in_article: bool) -> _Region:
     in_article, parts = in_article or region.tag in ("article", "main"), []
     for part in region.parts:
@@ -186,7 +189,7 @@ def _without_furniture(region: _Region, page_weight: float, in_article: bool) ->
         elif in_article and part.tag != "aside":
             parts += part.find(*(HEADINGS if part.tag == "header" else ["h1"]))
     weight = sum(part.weight for part in parts) if region.parts else region.weight
-    return _Region(region.tag, False, weight, parts, region.blocks, region.is_thread)
+    return _Region(region.tag, False, weight, parts, region.blocks, region.is_thread, region.is_usual)
 
 
 def _article(region: _Region, in_main: bool = False) -> list[_Region]:
@@ -202,7 +205,8 @@ def _article(region: _Region, in_main: bool = False) -> list[_Region]:
     own_prose = sum(part.weight for part in region.parts if part.tag in ("p", "h1", TEXT))
     has_headline = any(part.tag == "h1" and part.weight for part in region.parts)
     dominates = not has_headline and weight >= DOMINANT_SHARE * region.weight
-    others = [part for part in region.parts if part is not best]
+    # What most pages say beside a text of their own is template, even if an odd page has something else there.
+    others = [part for part in region.parts if part is not best and (best.is_usual or not part.is_usual)]
     if own_prose > weight or not (is_marked or is_titled or dominates):
         return [region]
     in_main = in_main or region.tag == "main"

@@ -17,13 +17,18 @@ from operator import attrgetter
 
 import xxhash
 
-from reelcast.llm.html_tokens import PAGE, Element
+from reelcast.llm.html_tokens import LINK, PAGE, PARAGRAPHS, TEXT, Element, tag_of
 
 GROUP, MEDLEY = "#group", "#medley"
 MAX_GROUP_SIZE = 4
-# More siblings than this are free-form content, and become `(a? b? c?)+`. That bounds a wrapper's size.
+# A part is rare if less than this share of the pages has it. All others keep their positions, however many.
+RARE_SHARE = 0.25
+# Among more siblings than this, rare paragraphs share a last part, `(a? b? c?)+`, so that a wrapper stops growing.
+# So do the rare containers beyond this many. A page's own siblings are never folded like that.
 MAX_PARTS = 24
 
+_RUNNING_TEXT = (PARAGRAPHS - {"td"}) | {TEXT, LINK, "ul", "ol"}
+
 
 @dataclass(slots=True)
 class Pattern:
@@ -31,6 +36,7 @@ class Pattern:
 
     `literal` is the digest of a text for as long as every match had the same; then it is a slot.
     `article` is the digest of a page's longest block for as long as all its pages were copies.
+    `usual` is the digest of the text that most matches had, if there is one, and `lead` by how many pages at least.
     `blocks` lists the text blocks that it stands for in the pattern of a single page.
     """
 
@@ -42,6 +48,8 @@ class Pattern:
     n_pages: int = 1
     optional: bool = False
     repeated: bool = False
+    usual: int | None = None
+    lead: int = 0
     blocks: list[int] = field(default_factory=list)
 
     @classmethod
@@ -60,8 +68,8 @@ class Pattern:
 
     def to_json(self) -> str:
         """The pattern and its figures as nested lists."""
-        fields = attrgetter("label", "parts", "article", "literal", "n_chars", "n_pages", "optional", "repeated")
-        return json.dumps(self, default=fields, separators=(",", ":"))
+        figures = "article", "literal", "n_chars", "n_pages", "optional", "repeated", "usual", "lead"
+        return json.dumps(self, default=attrgetter("label", "parts", *figures), separators=(",", ":"))
 
     def expression(self) -> str:
         """The pattern as a regular expression over tokens, such as `<ul>(<li>#text</>)+</>`; `=` marks a literal."""
@@ -73,24 +81,47 @@ class Pattern:
         count = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({inside}){count}" if count else inside
 
-    def absorb(self, other: Pattern, same_page: bool = False) -> Pattern:
-        """Generalise this pattern to match all that `other`, which it uses up, matches. Returns itself."""
+    def absorb(self, other: Pattern, same_page: bool = False, vote: bool = True) -> Pattern:
+        """Generalise this pattern to match all that `other`, which it uses up, matches. Returns itself.
+
+        The `vote` on the usual text depends on the order of merging; without it, only a literal is usual.
+        """
         self.optional, self.repeated = self.optional or other.optional, self.repeated or other.repeated
         self.literal = self.literal if self.literal == other.literal else None
         self.article = self.article if self.article == other.article else None
         self.n_chars += other.n_chars
         self.n_pages = max(self.n_pages, other.n_pages) if same_page else self.n_pages + other.n_pages
         self.blocks += other.blocks if same_page else []
-        parts = []
-        for ours, theirs in align(_as_medley(self.parts) if _is_medley(other.parts) else self.parts, other.parts):
+        if same_page or not vote:
+            self.usual, self.lead = self.literal, self.n_pages * (self.literal is not None)
+        elif self.usual == other.usual:
+            self.lead += other.lead
+        else:
+            self.usual, self.lead = self.usual if self.lead > other.lead else other.usual, abs(self.lead - other.lead)
+        (placed, surplus), (other_placed, other_surplus), parts = _split(self.parts), _split(other.parts), []
+        for ours, theirs in align(placed, other_placed):
             if ours and theirs:
-                parts.append(ours.absorb(theirs, same_page))
+                parts.append(ours.absorb(theirs, same_page, vote))
             else:
                 parts.append(ours or theirs)
                 parts[-1].optional = True
-        self.parts = _bounded(parts)
+        self.parts = _bounded(parts, surplus + other_surplus, self.n_pages)
         return self
 
+    def trim(self, n_pages: int) -> Pattern:
+        """At every level, fold the surplus of parts that are rare among `n_pages`. Returns itself."""
+        if self.label not in (GROUP, MEDLEY):
+            self.parts = _bounded(*_split(self.parts), n_pages)
+        for part in self.parts:
+            part.trim(n_pages)
+        return self
+
+    def match(self, page_parts: list[Pattern]) -> Iterator[tuple[Pattern, Pattern]]:
+        """Each of a page's parts after what stands for it here: a part in position, one of the medley, or itself."""
+        placed, surplus = _split(self.parts)
+        by_label = {part.label: part for part in surplus}
+        return ((known or by_label.get(own.label, own), own) for known, own in align(placed, page_parts) if own)
+
     def outline(self) -> tuple:
         """The label and those just below it, which tells apart elements that have the same tag and no class."""
         if self.label == GROUP:
@@ -103,11 +134,26 @@ class Pattern:
 
 
 def align(ours: list[Pattern], theirs: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
-    """Walk two sequences side by side. At a mismatch, search each for the other's token and skip what lies between."""
-    theirs = _as_medley(theirs) if _is_medley(ours) else theirs
+    """Pair two sequences. Where the parts that most pages have agree, these meet, and the others stay between them."""
     if list(map(Pattern.kind, ours)) == list(map(Pattern.kind, theirs)):
         yield from zip(ours, theirs)
         return
+    our_places, their_places, i, j = _common_places(ours), _common_places(theirs), 0, 0
+    if [ours[at].kind() for at in our_places] == [theirs[at].kind() for at in their_places]:
+        for our_place, their_place in zip(our_places, their_places):
+            yield from _walk(ours[i:our_place], theirs[j:their_place])
+            yield ours[our_place], theirs[their_place]
+            i, j = our_place + 1, their_place + 1
+    yield from _walk(ours[i:], theirs[j:])
+
+
+def _common_places(parts: list[Pattern]) -> list[int]:
+    most = max((part.n_pages for part in parts), default=0)
+    return [place for place, part in enumerate(parts) if 2 * part.n_pages > most]
+
+
+def _walk(ours: list[Pattern], theirs: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
+    """Walk two sequences side by side. At a mismatch, search each for the other's token and skip what lies between."""
     ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
     searches = [(_Finder(ours, key), _Finder(theirs, key)) for key in (Pattern.outline, Pattern.kind)]
     i = j = 0
@@ -155,7 +201,8 @@ def _digest(text: str) -> int:
 def _folded(element: Element, blocks: list[str], article: int) -> Pattern:
     if element.block is not None:
         text = blocks[element.block]
-        return Pattern(element.label, [], article, _digest(text), len(text), blocks=[element.block])
+        digest = _digest(text)
+        return Pattern(element.label, [], article, digest, len(text), usual=digest, lead=1, blocks=[element.block])
     parts, previous = [], None
     for child in element.children:
         part = _folded(child, blocks, article)
@@ -164,29 +211,38 @@ def _folded(element: Element, blocks: list[str], article: int) -> Pattern:
         else:
             parts.append(part)
         previous = outline
-    return Pattern(element.label, _bounded(_with_repeated_groups(parts)) if len(parts) > 3 else parts, article)
+    return Pattern(element.label, _with_repeated_groups(parts) if len(parts) > 3 else parts, article)
+
+
+def _split(parts: list[Pattern]) -> tuple[list[Pattern], list[Pattern]]:
+    """The parts that have a position, and those of the medley."""
+    return (parts[:-1], parts[-1].parts) if parts and parts[-1].label == MEDLEY else (parts, [])
 
 
-def _bounded(parts: list[Pattern]) -> list[Pattern]:
-    return _as_medley(parts) if len(parts) > MAX_PARTS else parts
+def _bounded(parts: list[Pattern], surplus: list[Pattern], n_pages: int) -> list[Pattern]:
+    if surplus or len(parts) > MAX_PARTS:
+        rare = [place for place, part in enumerate(parts) if part.n_pages < RARE_SHARE * n_pages]
+        containers = [place for place in rare if not _is_running_text(parts[place])]
+        folded = set(rare) - set(sorted(containers, key=lambda place: -parts[place].n_pages)[:MAX_PARTS])
+        surplus = surplus + [parts[place] for place in sorted(folded)]
+        parts = [part for place, part in enumerate(parts) if place not in folded]
+    return [*parts, _medley(surplus)] if surplus else parts
 
 
-def _is_medley(parts: list[Pattern]) -> bool:
-    return bool(parts) and parts[0].label == MEDLEY
+def _is_running_text(part: Pattern) -> bool:
+    return all(map(_is_running_text, part.parts)) if part.label == GROUP else tag_of(part.label) in _RUNNING_TEXT
 
 
-def _as_medley(parts: list[Pattern]) -> list[Pattern]:
+def _medley(parts: list[Pattern]) -> Pattern:
     """One repeated group with an optional part for each label, which matches these parts in any order."""
-    if not parts or _is_medley(parts):
-        return parts
     by_label, waiting = {}, list(parts)
     for part in waiting:
         if part.label == GROUP:
             waiting += part.parts
         else:
-            by_label[part.label] = by_label[part.label].absorb(part, same_page=True) if part.label in by_label else part
+            by_label[part.label] = by_label[part.label].absorb(part) if part.label in by_label else part
             by_label[part.label].optional = True
-    return [Pattern(MEDLEY, [by_label[label] for label in sorted(by_label)], None, repeated=True)]
+    return Pattern(MEDLEY, [by_label[label] for label in sorted(by_label)], None, repeated=True)
 
 
 def _with_repeated_groups(parts: list[Pattern]) -> list[Pattern]:
@@ -213,6 +269,7 @@ def _grouped_like(parts: list[Pattern], others: list[Pattern]) -> list[Pattern]:
         while start < len(parts):
             run = parts[start : start + (len(unit) if labels[start : start + len(unit)] == unit else 1)]
             whole = Pattern(GROUP, run, run[0].article, optional=all(part.optional for part in run))
+            whole.n_pages = max(part.n_pages for part in run)
             grouped.append(whole if len(run) > 1 else run[0])
             start += len(run)
         parts = grouped
