@@ -6,15 +6,27 @@ All but the last return the columns of `documents`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.minhash import drop_near_duplicates
 from reelcast.llm.mixing import mix_sources
+from reelcast.llm.packing import pack
 from reelcast.llm.quality import fit_quality
-from reelcast.llm.queries import GOOD_SCORE, REPEAT_WINDOW, SOURCE_WEIGHTS, packing_report, read_corpus_table
+from reelcast.llm.queries import (
+    END_ID,
+    GOOD_SCORE,
+    REPEAT_WINDOW,
+    SEQUENCE_LENGTH,
+    SOURCE_WEIGHTS,
+    TOKENIZER_FILE,
+    read_corpus_table,
+)
 from reelcast.llm.repeats import remove_repeats
+from reelcast.llm.tokenizing import token_pieces
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +57,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and place its pieces in sequences of 4096 tokens."""
-    return packing_report(docs)
+    """Tokenize every row, repeats included, and place its pieces in sequences of 4096 tokens.
+
+    Each piece keeps its token `ids`, so `assemble_sequences` needs nothing but the result.
+    """
+    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_LENGTH, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
 
 STAGES = [

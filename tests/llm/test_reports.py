@@ -14,9 +14,11 @@ import corpus_pipeline
 from reelcast.llm import queries, statements
 from reelcast.llm.__main__ import REPORTS
 from reelcast.llm.cluster import Scratch
+from reelcast.llm.packing import assemble_sequences
+from reelcast.llm.tokenizing import token_pieces
 from reelcast.runtime import map_concurrently
 from tests.compare import assert_same_rows, frame_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, edited, junk, prose, with_clashes, write_corpus
+from tests.llm.corpora import ODD_TEXTS, documents, edited, junk, prose, tokenizer_file, with_clashes, write_corpus
 from tests.tables import given_tables
 
 
@@ -96,3 +98,15 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, tmp_path):
     assert set(mixed) <= set(cut)
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
     assert max(row.offset + row.length for row in packed) == 4096
+
+
+def test_the_last_stage_leaves_the_tokens_of_every_sequence(spark):
+    rng = random.Random(0)
+    docs = documents(spark, list(enumerate(prose(rng, n_words) for n_words in (5, 300, 3000))))
+    packed = Scratch(spark, "test").store(corpus_pipeline.pack_into_sequences(spark, docs, ""))
+    sequences, found = {row.sequence_id: row for row in assemble_sequences(packed).collect()}, []
+    for piece in packed.collect():
+        sequence = sequences[piece.sequence_id]
+        width = len(sequence.ids) // sequence.length
+        found.append((piece.doc_id, sequence.ids[width * piece.offset : width * (piece.offset + piece.length)]))
+    assert_same_rows(token_pieces(docs, tokenizer_file(), 4096, 1).select("doc_id", "ids"), found)
