@@ -9,9 +9,10 @@ import pytest
 
 from reelcast.llm import neighbours
 from reelcast.llm.neighbours import build_index, footrule_distances
+from reelcast.llm.queries import nearest_neighbours
 from reelcast.runtime import local_table
 from tests.compare import assert_same_rows
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import with_clashes, write_corpus
 
 
 def vector_table(spark, rows):
@@ -54,3 +55,14 @@ def test_unusable_vectors_take_no_part_and_all_others_are_returned(spark):
     table = vector_table(spark, [*usable, usable[0], *enumerate(unusable, 10), (None, [1.0, 0.0])])
     found = build_index(table).search(table.where("vec_id = 0 or vec_id >= 10"), 5)
     assert_same_rows(found.drop("rank"), [(0, 1, 0.6), (0, 2, 0.6), (0, 3, 0.0)])
+
+
+def test_the_reported_recall_shows_lost_neighbours(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "CALIBRATION_QUERIES", 1)
+    monkeypatch.setattr("reelcast.llm.queries.build_index", lambda vectors: build_index(vectors, n_pivots=32))
+    x = np.random.default_rng(0).normal(size=(2000, 24)).astype(np.float32)
+    folder = write_corpus(tmp_path, embeddings=[{"vec_id": at, "embedding": row} for at, row in enumerate(x.tolist())])
+    unit, found = x / np.linalg.norm(x, axis=1, keepdims=True), nearest_neighbours(spark, folder).collect()
+    true = {(query, row) for query in range(0, 2000, 50) for row in np.argsort(-unit @ unit[query])[1:6]}
+    recall = len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
+    assert recall < 0.98 and all(row.index_recall == pytest.approx(recall) for row in found)
