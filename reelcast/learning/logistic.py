@@ -12,9 +12,12 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.functions.numeric import constant
+from reelcast.learning.optimality import INTERCEPT, entries_with_intercept, uncancelled_slope
 from reelcast.learning.validation import map_fits
 from reelcast.operators.ranking import roc_auc
 from reelcast.operators.vectors import dot, dot_by, width_of
+from reelcast.runtime import local_table
 
 # 1 to 300 features, and 100 inverse penalty strengths from 1e-3 to 1e5.
 ELIMINATION_SPACE = {
@@ -26,14 +29,19 @@ ELIMINATION_SPACE = {
 }
 
 WEIGHT_TIE = 1e-6
-TOLERANCE = 1e-12
+TIGHTEST_TOLERANCE = 1e-12
 
 log = logging.getLogger("reelcast")
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises `c` times the summed log loss plus the absolute ('l1') or half the squared ('l2') weights."""
+    """Minimises `c` times the summed log loss plus the absolute ('l1') or half the squared ('l2') weights.
+
+    MLlib stops when the objective falls by less than the share `tolerance`, which says little about
+    how good the fit is. `max_residual` does: see `LogisticFitter.residuals`. If it is given, each
+    fit is measured, and one that misses it is redone with a tenth of the tolerance until it passes.
+    """
 
     penalty: str = "l2"
     c: float = 1.0
@@ -41,7 +49,9 @@ class Logistic:
     balanced: bool = False  # Weigh rows so that both classes count equally.
     features: tuple[int, ...] | None = None  # Use only these positions of the vector.
     left_out: int | None = None  # Don't fit on this fold.
-    max_passes: int = 1000  # A fit that this stops logs a warning and is not `converged`.
+    tolerance: float = TIGHTEST_TOLERANCE
+    max_residual: float | None = None
+    max_passes: int = 1000
 
     def __post_init__(self):
         if self.penalty not in ("l1", "l2"):
@@ -54,21 +64,37 @@ class Logistic:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights for the whole vector, 0 for unused features."""
+    """Weights for the whole vector, 0 for unused features.
+
+    A fit is not `converged`, and logs a warning, if `max_passes` stopped it or if its `residual`,
+    which is known only where the learner has a `max_residual`, stayed above that.
+    """
 
     weights: np.ndarray
     intercept: float
+    passes: int
     converged: bool
+    residual: float | None = None
 
     def probability(self) -> Column:
         """The probability of class 1."""
-        return 1 / (1 + F.exp(-dot("features", self.weights, self.intercept)))
+        return _sigmoid(dot("features", self.weights, self.intercept))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the probability of class 1 as `prediction`."""
         return df.withColumn("prediction", self.probability())
 
 
+def convergence(models: Sequence[LogisticModel]) -> dict:
+    """What to report of several fits: their number, whether all converged, and the worst figures among them."""
+    return {
+        "n_fits": len(models),
+        "converged": all(model.converged for model in models),
+        "most_passes": max((model.passes for model in models), default=0),
+        "largest_residual": max((model.residual for model in models if model.residual is not None), default=None),
+    }
+
+
 class LogisticFitter:
     """Fits any number of models on one table, which the caller should have laid out for many passes."""
 
@@ -86,63 +112,124 @@ class LogisticFitter:
 
     def fit(self, learners: Sequence[Logistic]) -> list[LogisticModel]:
         """Fit the learners side by side."""
-        return map_fits(self.data, self._fit, learners)
+        models = self._fit_within_residuals(learners)
+        for learner, model in zip(learners, models, strict=True):
+            if not model.converged:
+                log.warning("%s has not converged after %d passes", replace(learner, features=None), model.passes)
+        return models
+
+    def residuals(self, learners: Sequence[Logistic], models: Sequence[LogisticModel]) -> list[float]:
+        """How far each model is from its learner's optimum, by one aggregate over the rows for all of them.
+
+        A residual is the steepest slope by which moving one weight, or the intercept, would still
+        lower the objective per row. It is 0 exactly at the optimum. For a 0/1 feature it is the error
+        in the predicted number of class 1 among the rows that have it, as a share of all rows.
+        """
+        lines = [(model.weights, model.intercept) for model in models]
+        shares = [self._class_weights(one) / self.class_sizes(one.left_out).sum() for one in learners]
+        folds = constant([learner.left_out for learner in learners], "array<int>")
+        fitted = self.data.select("features", "label", "fold", F.posexplode(folds).alias("fit", "left_out"))
+        share = F.get(F.get(constant(np.array(shares).tolist(), "array<array<double>>"), "fit"), _class())
+        errors = fitted.where("not fold <=> left_out").withColumn(
+            "error", share * (_sigmoid(dot_by("features", "fit", lines)) - F.col("label"))
+        )
+        entries = entries_with_intercept(errors, "fit", "error")
+        slopes = entries.groupBy("fit", "position").agg(F.expr("sum(error * value)").alias("slope"))
+        terms = self._terms(learners, models).join(slopes, ["fit", "position"], "left")
+        steepness = uncancelled_slope(F.zeroifnull("slope"), terms.weight, terms.l1, terms.l2)
+        found = dict(terms.groupBy("fit").agg(F.max(steepness)).collect())
+        return [found[fit] for fit in range(len(models))]
 
     def eliminate(
         self, learner: Logistic, names: Sequence[str], keep: int, step: int = 1
-    ) -> tuple[dict[str, int], bool]:
+    ) -> tuple[dict[str, int], list[LogisticModel]]:
         """Refit and drop the `step` smallest absolute weights until `keep` features remain.
 
         Among near ties the last name goes. Returns the refit, from 1, after which each dropped
-        feature went, and whether all fits converged.
+        feature went, and the refits.
         """
-        remaining, dropped, refit, converged = list(range(len(names))), {}, 0, True
+        remaining, dropped, refits = list(range(len(names))), {}, []
         while len(remaining) > keep:
-            (model,) = self.fit([replace(learner, features=tuple(remaining))])
-            sizes, refit, converged = np.abs(model.weights), refit + 1, converged and model.converged
+            refits += self.fit([replace(learner, features=tuple(remaining))])
+            sizes = np.abs(refits[-1].weights)
             for _ in range(min(step, len(remaining) - keep)):
                 smallest = sizes[remaining].min()
                 weakest = max((at for at in remaining if sizes[at] <= smallest + WEIGHT_TIE), key=names.__getitem__)
                 remaining.remove(weakest)
-                dropped[names[weakest]] = refit
-        return dropped, converged
+                dropped[names[weakest]] = len(refits)
+        return dropped, refits
 
-    def held_out_auc(self, learner: Logistic) -> tuple[list[float], bool]:
+    def held_out_auc(self, learner: Logistic) -> tuple[list[float], list[LogisticModel]]:
         """Cross-validate over the `fold` column, skipping folds where either side has one class.
 
-        Also returns whether all fits converged.
+        Also returns the folds' models.
         """
         folds = sorted({row.fold for row in self._class_counts})
         folds = [f for f in folds if self.class_sizes(f).all() and (self.class_sizes() - self.class_sizes(f)).all()]
         if not folds:
-            return [], True
+            return [], []
         models = self.fit([replace(learner, left_out=fold) for fold in folds])
         place = F.array_position(F.lit(folds), F.col("fold")).cast("int") - 1
         margin = dot_by("features", place, [(model.weights, model.intercept) for model in models])
         areas = roc_auc(self.data.withColumn("score", margin), "fold", F.col("label") == 1, "score").collect()
-        return [row.auc for row in sorted(areas) if row.fold in folds], all(model.converged for model in models)
+        return [row.auc for row in sorted(areas) if row.fold in folds], models
+
+    def _fit_within_residuals(self, learners: Sequence[Logistic]) -> list[LogisticModel]:
+        models, tightened = map_fits(self.data, self._fit, learners), {}
+        if checked := [at for at, learner in enumerate(learners) if learner.max_residual is not None]:
+            residuals = self.residuals([learners[at] for at in checked], [models[at] for at in checked])
+            for at, residual in zip(checked, residuals, strict=True):
+                learner, is_close = learners[at], residual <= learners[at].max_residual
+                if not is_close and models[at].converged and learner.tolerance > TIGHTEST_TOLERANCE:
+                    tightened[at] = replace(learner, tolerance=max(learner.tolerance / 10, TIGHTEST_TOLERANCE))
+                models[at] = replace(models[at], residual=residual, converged=models[at].converged and is_close)
+        redone = dict(zip(tightened, self._fit_within_residuals(list(tightened.values())))) if tightened else {}
+        return [redone.get(at, model) for at, model in enumerate(models)]
 
     def _fit(self, learner: Logistic) -> LogisticModel:
-        sizes = self.class_sizes(learner.left_out)
-        if not sizes.all():
-            raise ValueError("logistic regression needs rows of both classes")
-        class_weights = sizes.sum() / (2 * sizes) if learner.balanced else np.ones(2)
-        weight = F.get(F.lit(class_weights.tolist()), F.col("label").cast("int"))
+        weight = F.get(F.lit(self._class_weights(learner).tolist()), _class())
         rows = self.data.where(~F.col("fold").eqNullSafe(learner.left_out)).withColumn("weight", weight)
-        columns = list(range(self.width) if learner.features is None else learner.features)
+        columns = self._positions(learner)
         fitted = LogisticRegression(
             featuresCol="chosen",
             weightCol="weight",
-            regParam=1 / (learner.c * sizes.sum()),
+            regParam=self._strength(learner),
             elasticNetParam=float(learner.penalty == "l1"),
             fitIntercept=learner.fit_intercept,
             standardization=False,
-            tol=TOLERANCE,
+            tol=learner.tolerance,
             maxIter=learner.max_passes,
         ).fit(VectorSlicer(inputCol="features", outputCol="chosen", indices=columns).transform(rows))
-        converged = fitted.summary.totalIterations < learner.max_passes
-        if not converged:
-            log.warning("%s has not converged; raise max_passes", replace(learner, features=None))
-        weights = np.zeros(self.width)
+        weights, passes = np.zeros(self.width), fitted.summary.totalIterations
         weights[columns] = fitted.coefficients.toArray()
-        return LogisticModel(weights, fitted.intercept, converged)
+        return LogisticModel(weights, fitted.intercept, passes, converged=passes < learner.max_passes)
+
+    def _terms(self, learners: Sequence[Logistic], models: Sequence[LogisticModel]) -> DataFrame:
+        """One row for each weight that a fit was free to move, with the strengths of its two penalties."""
+        rows = []
+        for fit, (learner, model) in enumerate(zip(learners, models, strict=True)):
+            strength = self._strength(learner)
+            penalties = (strength, 0.0) if learner.penalty == "l1" else (0.0, strength)
+            rows += [(fit, at, model.weights[at], *penalties) for at in self._positions(learner)]
+            rows += [(fit, INTERCEPT, model.intercept, 0.0, 0.0)] * learner.fit_intercept
+        return local_table(self.data.sparkSession, rows, "fit int, position int, weight double, l1 double, l2 double")
+
+    def _positions(self, learner: Logistic) -> list[int]:
+        return list(range(self.width) if learner.features is None else learner.features)
+
+    def _strength(self, learner: Logistic) -> float:
+        return 1 / (learner.c * self.class_sizes(learner.left_out).sum())
+
+    def _class_weights(self, learner: Logistic) -> np.ndarray:
+        sizes = self.class_sizes(learner.left_out)
+        if not sizes.all():
+            raise ValueError("logistic regression needs rows of both classes")
+        return sizes.sum() / (2 * sizes) if learner.balanced else np.ones(2)
+
+
+def _class() -> Column:
+    return F.col("label").cast("int")
+
+
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))

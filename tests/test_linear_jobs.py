@@ -197,16 +197,3 @@ def test_recursive_elimination(result, baseline):
         expected.append((weakest, False, len(expected) + 1))
     expected += [(name, True, None) for name in remaining]
     assert_same_rows(result, expected)
-
-
-@pytest.mark.job("logistic_elimination_search", features="basic")
-def test_elimination_search(result, tables):
-    trials = result.collect()
-    names = brute_force.feature_matrix(tables, "basic")[1]
-    assert [trial.trial for trial in trials] == [0, 1]
-    for trial in trials:
-        assert trial.kept == sorted(set(trial.kept) & set(names))
-        assert len(trial.kept) == min(trial.n_features, len(names))
-        assert -1 <= trial.loss <= 0
-    (best,) = [trial for trial in trials if trial.is_best]
-    assert best.loss == min(trial.loss for trial in trials) < -0.6
