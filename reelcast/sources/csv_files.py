@@ -10,12 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelcast.runtime import spread
+from reelcast.sources.csv_chunks import blocks_of_cells, blocks_of_files
+
 # Cell texts that spreadsheets and data frames write for a missing value.
 NULL_TOKENS = ("", "#N/A", "N/A", "NA", "NULL", "null", "NaN", "nan")
 WINDOWS_CODE_PAGES = ("windows-1252", "gbk")
 BAD_WIDTH = "bad_width"
 BAD_VALUE = "bad_value"
+# A larger file is cut into blocks, which changes neither its records nor their numbers.
+WHOLE_FILE_BYTES = 4 << 20
 
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
 _NUMBER_FORMATS = {
     "bigint": r"\A-?[0-9]++\z",
     "double": r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z",
@@ -27,47 +33,73 @@ _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 def read_csv(
     spark: SparkSession, path: str, fields: Mapping[str, str], encoding: str = "utf-8", multi_line: bool = True
 ) -> DataFrame:
-    """Read trusted files, with `fields` in that order, by Spark's own reader; a bad record fails the job.
+    """Read trusted files of any size, with `fields` in that order; a bad record fails the job.
 
-    Turn `multi_line` off when no field holds a line break, so that large files can be split.
-    Spark accepts a Windows code page only with `spark.sql.legacy.javaCharsets=true`.
+    Turn `multi_line` off when no field holds a line break; Spark's own reader then splits the files
+    in a single scan. It also reads what can't be cut at record starts: compressed files, and other
+    encodings than UTF-8 and `WINDOWS_CODE_PAGES`.
     """
     as_text = StructType([StructField(name, StringType()) for name in fields])
-    reader = spark.read.options(header=True, encoding=encoding, escape='"', multiLine=multi_line, mode="FAILFAST")
-    text = reader.csv(path, as_text)
-    return text.select(*[_unless_null_token(text[name]).cast(kind).alias(name) for name, kind in fields.items()])
+    compressed = any(file.endswith(_COMPRESSED) for file in spark.read.text(path).inputFiles())
+    if multi_line and encoding in ("utf-8", *WINDOWS_CODE_PAGES) and not compressed:
+        records = _records(read_deliveries(spark, path).withColumn("code_page", F.lit(encoding)))
+        fault = F.format_string(f"record %d of %s hasn't {len(fields)} fields", "record_no", "file_name")
+        cells = F.when(F.size("cells") == len(fields), F.col("cells")).otherwise(F.raise_error(fault))
+        text = records.withColumn("cells", cells).select([F.get("cells", at) for at in range(len(fields))])
+    else:
+        reader = spark.read.options(header=True, encoding=encoding, escape='"', multiLine=multi_line, mode="FAILFAST")
+        text = reader.csv(path, as_text)
+    return text.select([_unless_null_token(text[at]).cast(fields[name]).alias(name) for at, name in enumerate(fields)])
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Load a folder of delivered files, one per row, in the shape that `check_records` takes.
+    """Load a delivered file or a folder of them, of any size, as the blocks that `check_records` takes.
 
-    Files are in UTF-8 unless they are sorted into subfolders such as `code_page=gbk`.
+    Files are in UTF-8 unless they are sorted into subfolders such as `code_page=gbk`. A small file
+    is a single block; a large one is read by many tasks, none of which holds it whole.
     """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
+    found = spark.read.format("binaryFile").load(path)
+    files = found.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("path").alias("file_name"),
-        "code_page" if "code_page" in files.columns else F.lit("utf-8").alias("code_page"),
+        "code_page" if "code_page" in found.columns else F.lit("utf-8").alias("code_page"),
+        "length",
         F.col("content").alias("csv_bytes"),
     )
+    is_large = F.col("length") > WHOLE_FILE_BYTES
+    small, large = _as_single_blocks(files.where(~is_large).drop("length")), files.where(is_large).drop("csv_bytes")
+    return small if large.isEmpty() else small.unionByName(blocks_of_files(path, large, WHOLE_FILE_BYTES))
+
+
+def in_blocks(files: DataFrame) -> DataFrame:
+    """Turn a table of whole files (`file_id`, `csv_bytes`) into blocks. Only those of large files are shuffled.
+
+    What `read_deliveries` returns is in blocks already, and stays as it is.
+    """
+    if "first_record" in files.columns:
+        return files
+    is_large = F.length("csv_bytes") > WHOLE_FILE_BYTES
+    small = _as_single_blocks(spread(files.where(~is_large), ["file_id"]))
+    return small.unionByName(blocks_of_cells(files.where(is_large)))
+
+
+def file_list(files: DataFrame) -> DataFrame:
+    """One row per file, without its content, from whole files or from blocks."""
+    one_each = files.where("opens_file") if "opens_file" in files.columns else files
+    return one_each.drop("csv_bytes", "first_record", "opens_file")
 
 
 def check_records(files: DataFrame, fields: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
-    """Cut whole files (`csv_bytes`, `code_page`) into records and check them against declared fields.
+    """Cut files or blocks of them (`csv_bytes`, `code_page`) into records and check them against declared fields.
 
-    Each record keeps the file's other columns and gets the file's `header`, its `record_no` and
-    `record` text, one typed column per field, and a `reason`: null if it is accepted, `BAD_WIDTH`
+    Each record keeps the file's other columns and gets the file's `header`, its `record_no` from 1,
+    its `record` text, one typed column per field, and a `reason`: null if it is accepted, `BAD_WIDTH`
     if it hasn't as many cells as the header, `BAD_VALUE` if a required cell is missing or a number
     is malformed. Cells are matched to fields by the header; a field that it lacks is null.
     """
-    carried = [name for name in files.columns if name != "csv_bytes"]
-    lines = F.array_remove(F.regexp_extract_all(_decoded(), F.lit(_RECORD), 1), "")
+    places = F.transform(F.lit(list(fields)), lambda name: F.array_position("header", name) - 1)
     records = (
-        files.select(*carried, lines.alias("lines"))
-        .withColumn("header", _cells(F.get("lines", 0)))
-        .withColumn("places", F.transform(F.lit(list(fields)), lambda name: F.array_position("header", name) - 1))
-        .select(*carried, "header", "places", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record"))
-        .withColumn("cells", _cells(F.col("record")))
+        _records(files, places=places)
         .withColumn("values", F.transform("places", lambda place: F.get("cells", place.cast("int"))))
         .withColumn("values", F.transform("values", _unless_null_token))
     )
@@ -81,9 +113,25 @@ def check_records(files: DataFrame, fields: Mapping[str, str], required: Sequenc
             bad_value |= text.isNull()
         typed.append(value.alias(name))
     reason = F.when(F.size("cells") != F.size("header"), BAD_WIDTH).when(bad_value, BAD_VALUE)
-    return records.select(
-        *carried, "header", (F.col("at") + 1).alias("record_no"), "record", *typed, reason.alias("reason")
+    return records.select(*file_list(files).columns, "header", "record_no", "record", *typed, reason.alias("reason"))
+
+
+def _records(files: DataFrame, **per_header: Column) -> DataFrame:
+    """Each `record` with its `record_no`, `cells` and `header`. The `per_header` columns are computed once a block."""
+    first = F.col("first_record") if "first_record" in files.columns else F.lit(1).cast("long")
+    lines = F.array_remove(F.regexp_extract_all(_decoded(), F.lit(_RECORD), 1), "")
+    headed = (
+        files.select(*file_list(files).columns, first.alias("record_no"), lines.alias("lines"))
+        .withColumn("header", _cells(F.get("lines", 0)))
+        .withColumns(per_header)
     )
+    after_header = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record")
+    records = headed.select(*headed.drop("lines").columns, after_header)
+    return records.withColumns({"record_no": F.expr("record_no + at"), "cells": _cells(F.col("record"))})
+
+
+def _as_single_blocks(files: DataFrame) -> DataFrame:
+    return files.withColumns({"first_record": F.lit(1).cast("long"), "opens_file": F.lit(True)})
 
 
 def _decoded() -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer
@@ -16,6 +17,7 @@ from reelcast.runtime import shared_folder
 
 _SCHEMA_FILE = "_schema.json"
 _DOCUMENT_FILE = "document.json"
+_BUNDLE_FILE = "_bundle"
 
 log = logging.getLogger("reelcast")
 
@@ -126,6 +128,14 @@ class Workspace:
         """Read a stored MLlib model of any kind."""
         return PipelineModel.load(f"{self.location(name)}/pipeline").stages[0]
 
+    @contextmanager
+    def bundle(self, name: str) -> Iterator[Workspace]:
+        """Build one output from several parts. They appear together, and only if the block ends without an error."""
+        draft = Workspace(self.spark, self._draft())
+        yield draft
+        self._put(f"{draft.root}/{_BUNDLE_FILE}", "")
+        self._publish(name, draft.root)
+
     def once(self, stage: str, inputs: Any, run: Callable[[], Any]) -> None:
         """Run a stage unless an earlier run finished it for the same `inputs`, such as its settings."""
         name = f"stages/{stage}"
@@ -178,7 +188,7 @@ class Workspace:
         return max((int(status.getPath().getName()[1:]) for status in found), default=0)
 
     def _is_output(self, folder: str) -> bool:
-        return self._exists(f"{folder}/{_SCHEMA_FILE}") or self._exists(f"{folder}/{_DOCUMENT_FILE}")
+        return any(self._exists(f"{folder}/{mark}") for mark in (_SCHEMA_FILE, _DOCUMENT_FILE, _BUNDLE_FILE))
 
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
