@@ -58,14 +58,7 @@ def salted_join(
     `key_counts`, the keys with a rough `count` of their rows, saves a pass over `rows`.
     """
     counts = rows.groupBy(*on).count() if key_counts is None else key_counts
-    hottest = (
-        counts.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_SALTED_KEYS)
-    )
-    hot, salts = F.broadcast(checkpoint(hottest)), F.coalesce("_salts", F.lit(1))
+    hot, salts = F.broadcast(hot_keys(counts, on)), F.coalesce("_salts", F.lit(1))
 
     def with_salt(df: DataFrame, salt) -> DataFrame:
         counted = df.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
@@ -77,6 +70,17 @@ def salted_join(
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def hot_keys(key_counts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash `_key` of at most `MAX_SALTED_KEYS` keys with the highest `count`, and the `_salts` that each needs."""
+    return checkpoint(
+        key_counts.groupBy(F.xxhash64(*on).alias("_key"))
+        .agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key")
+        .limit(MAX_SALTED_KEYS)
+    )
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Measure roughly how much memory a table takes, by reading it."""
     size = F.lit(16 * len(df.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import TRANSFORMS, constant, each_transform, finite, sample_skewness
@@ -17,8 +17,7 @@ QUANTILE_LANES = 1_024
 
 def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and share of null or non-finite values per column, in one pass."""
-    kinds = dict(df.dtypes)
-    present = [F.count(finite(name) if kinds[name] in ("float", "double") else name) for name in columns]
+    present = [F.count_if(~_is_missing(df, name)) for name in columns]
     counts = F.map_from_arrays(constant(list(columns), "array<string>"), F.array(*present))
     totals = df.agg(F.count("*").alias("n_rows"), counts.alias("counts"))
     return totals.select("n_rows", F.explode("counts").alias("column_name", "n_present")).selectExpr(
@@ -29,6 +28,34 @@ def null_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+class NullCounter:
+    """Counts the null or non-finite values of some columns during a pass that is made anyway.
+
+    `mark` the rows while they are still raw, and `observe` them just before they are stored. A mark
+    is one flag, so the wide columns needn't travel that far; and Spark counts each task of a last
+    stage once, even where a lost executor makes it repeat earlier ones.
+    """
+
+    def __init__(self, columns: Sequence[str]):
+        self._flags = {name: f"_missing_{at}" for at, name in enumerate(columns)}
+        self._observation = Observation()
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Flag the gaps of those columns that `df` has and that aren't flagged yet."""
+        new = [name for name, flag in self._flags.items() if name in df.columns and flag not in df.columns]
+        return df.withColumns({self._flags[name]: _is_missing(df, name) for name in new})
+
+    def observe(self, marked: DataFrame, *kept: Column | str) -> DataFrame:
+        """Select the `kept` columns. The first action on the result, which must read all of it, does the counting."""
+        counts = [F.count_if(flag).alias(flag) for flag in self._flags.values()]
+        narrow = marked.select(*kept, *self._flags.values())
+        return narrow.observe(self._observation, *counts).drop(*self._flags.values()) if counts else narrow
+
+    def counts(self) -> dict[str, int]:
+        """The number of gaps by column, once that action has ended."""
+        return {name: self._observation.get[flag] for name, flag in self._flags.items()}
+
+
 def summary_statistics(values: DataFrame) -> DataFrame:
     """Counts, mean, range and skewness per column. On a stream its state is one row per column."""
     return values.groupBy("column_name").agg(
@@ -98,3 +125,7 @@ def approximate_quantiles(values: DataFrame, percents: Sequence[int]) -> DataFra
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), found)).alias("percent", "value")
     rows = columns.select("column_name", F.kll_sketch_get_n_double("kll").alias("n"), by_percent)
     return rows.select("column_name", "percent", "n", "value")
+
+
+def _is_missing(df: DataFrame, name: str) -> Column:
+    return F.isnull(finite(name) if dict(df.dtypes)[name] in ("float", "double") else name)

@@ -34,6 +34,7 @@ from reelcast.operators.encoding import Ranges, column_ranges, min_max_scale
 from reelcast.operators.feature_table import FeatureTable
 from reelcast.operators.imputation import column_means, column_modes, fill, finite_or_null
 from reelcast.operators.lists import pluck
+from reelcast.operators.profiling import NullCounter
 from reelcast.operators.table import failed_checks
 from reelcast.operators.vocabulary import Vocabulary, learn_vocabulary
 from reelcast.runtime import checkpoint, concurrently, spread
@@ -87,11 +88,14 @@ class FeatureRecipe(Estimator):
         return self.fit_encode(dataset)[0]
 
     def fit_encode(
-        self, df: DataFrame, enrich: Step = unchanged, store: Step = checkpoint
+        self, df: DataFrame, enrich: Step = unchanged, store: Step = checkpoint, gaps: NullCounter | None = None
     ) -> tuple[FittedRecipe, FeatureTable]:
-        """Fit on `df` and encode it. `store` keeps the unscaled table and returns it as stored."""
+        """Fit on `df` and encode it. `store` keeps the unscaled table and returns it as stored.
+
+        `gaps` counts, in that same pass, the missing values of columns of `df` or of those that `enrich` adds.
+        """
         fills = _fill_values(df, enrich, self.recipe)
-        unscaled = store(_derive(df, enrich, self.recipe, fills))
+        unscaled = store(_derive(df, enrich, self.recipe, fills, gaps))
         limits = {entry.column: entry.top for entry in self.recipe.lists if entry.top}
         ranges, (vocabulary, learned) = concurrently(
             df.sparkSession,
@@ -188,11 +192,13 @@ def _fill_values(df: DataFrame, enrich: Step, recipe: Recipe) -> dict[str, Any]:
     return means | modes | dict.fromkeys(recipe.nullable_categories, "null")
 
 
-def _derive(df: DataFrame, enrich: Step, recipe: Recipe, fills: dict[str, Any]) -> DataFrame:
+def _derive(
+    df: DataFrame, enrich: Step, recipe: Recipe, fills: dict[str, Any], gaps: NullCounter | None = None
+) -> DataFrame:
     """The unscaled table: numbers, `indicators`, `contenders` for top items, and `unreadable` cells."""
-    means = {name: fills[name] for name in recipe.measures}
-    texts_filled = fill(spread(df, recipe.keys), {name: text for name, text in fills.items() if name not in means})
-    parsed = pluck(texts_filled, recipe.lists)
+    means, gaps = {name: fills[name] for name in recipe.measures}, gaps or NullCounter([])
+    texts = {name: text for name, text in fills.items() if name not in means}
+    parsed = pluck(fill(spread(gaps.mark(df), recipe.keys), texts), recipe.lists)
     unreadable = {entry.column: F.isnull(entry.column) for entry in recipe.lists}
     if recipe.date:
         parse = mixed_date if recipe.date_features == "mixed_calendar" else month_first_date
@@ -205,11 +211,11 @@ def _derive(df: DataFrame, enrich: Step, recipe: Recipe, fills: dict[str, Any])
         "contenders": indicator_names([entry.column for entry in recipe.lists if entry.top]),
         "unreadable": failed_checks(unreadable),
     }
-    enriched = fill(finite_or_null(enrich(parsed.withColumns(derived | arrays)), recipe.measures), means)
+    enriched = fill(finite_or_null(gaps.mark(enrich(parsed.withColumns(derived | arrays))), recipe.measures), means)
     numbers = [
         TRANSFORMS[recipe.logs.get(name, "identity")](name).cast("double").alias(name) for name in (*means, *derived)
     ]
-    return enriched.select(*_carried(df, recipe), *numbers, *arrays)
+    return gaps.observe(enriched, *_carried(df, recipe), *numbers, *arrays)
 
 
 def _derived_numbers(recipe: Recipe) -> dict[str, Column]:

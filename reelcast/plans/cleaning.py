@@ -12,7 +12,7 @@ from reelcast.operators import profiling
 from reelcast.operators.imputation import column_means, column_modes, fill, finite_or_null
 from reelcast.operators.lists import pluck
 from reelcast.operators.table import feature_columns, rows_with_nulls
-from reelcast.plans.films import KEYS, LIST_NAMES, LISTS, MEASURES, RATING_MEASURES, Ratings, read_films
+from reelcast.plans.films import KEYS, LIST_NAMES, LISTS, MEASURES, RATING_MEASURES, Ratings, read_films, read_ratings
 from reelcast.runtime import spread
 
 MODE_FILLED = (
@@ -37,7 +37,7 @@ def missing_values(films: DataFrame, ratings: Ratings | None) -> DataFrame:
 @job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and non-finite values in each column of all films and their ratings."""
-    return missing_values(read_films(spark, data_dir), Ratings(spark, data_dir))
+    return missing_values(read_films(spark, data_dir), read_ratings(spark, data_dir))
 
 
 @job
@@ -47,7 +47,7 @@ def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     Zero and negative numbers are values, not gaps.
     """
     columns = (*MEASURES, *RATING_MEASURES)
-    films = finite_or_null(Ratings(spark, data_dir).join_to(read_films(spark, data_dir)), columns)
+    films = finite_or_null(read_ratings(spark, data_dir).join_to(read_films(spark, data_dir)), columns)
     return fill(films, column_means(films, columns), count_as="n_filled").select(*KEYS, *columns, "n_filled")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.numeric import constant
 from reelcast.jobs import job
 from reelcast.operators.feature_table import FeatureTable
-from reelcast.operators.profiling import skew_profile
+from reelcast.operators.profiling import NullCounter, skew_profile
 from reelcast.operators.recipe import (
     FeatureRecipe,
     FittedRecipe,
@@ -26,8 +26,7 @@ from reelcast.operators.recipe import (
     unscaled_numbers,
     unusable_rows,
 )
-from reelcast.operators.table import combine, only_split, rename_positional
-from reelcast.plans.cleaning import missing_values
+from reelcast.operators.table import combine, feature_columns, only_split, rename_positional
 from reelcast.plans.films import (
     KEYS,
     LIST_COUNTS,
@@ -41,6 +40,7 @@ from reelcast.plans.films import (
     TOP_ITEMS,
     Ratings,
     read_films,
+    read_ratings,
     with_label,
 )
 from reelcast.runtime import concurrently, local_table, map_concurrently
@@ -172,10 +172,10 @@ def features_fit_train_apply_test(spark: SparkSession, data_dir: str, out: str |
     workspace = Workspace(spark, out)
 
     def fit() -> None:
-        films, ratings = read_films(spark, data_dir, ["train"]), Ratings(spark, data_dir, ["train"])
+        films, ratings = read_films(spark, data_dir, ["train"]), read_ratings(spark, data_dir, ["train"])
         FeatureRecipe(LOG_HEAVY).fit_encode(films, ratings.join_to)[0].save_to(workspace.child("recipe"))
 
-    _, test_ratings = concurrently(spark, fit, lambda: Ratings(spark, data_dir, ["test"]))
+    _, test_ratings = concurrently(spark, fit, lambda: read_ratings(spark, data_dir, ["test"]))
     recipe = FittedRecipe.load_from(workspace.child("recipe"))
     encoded = recipe.encode(read_films(spark, data_dir, ["test"]), test_ratings.join_to)
     return encoded.save(workspace.child("features_test")).entries("id")
@@ -230,7 +230,7 @@ def feature_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike `skew_profile` this covers ratings, list counts and date fields, after filling.
     `in_recipe` marks the transform that the main recipe applies.
     """
-    films, ratings = read_films(spark, data_dir), Ratings(spark, data_dir)
+    films, ratings = read_films(spark, data_dir), read_ratings(spark, data_dir)
     numbers = unscaled_numbers(films, replace(LOG_HEAVY, logs={}), ratings.join_to)
     profile = skew_profile(numbers.unpivot([], None, "column_name", "value"), ["identity", "ln", "ln1p"])
     applied = F.coalesce(constant(HEAVY_LOGS, "map<string,string>")[F.col("column_name")], F.lit("identity"))
@@ -242,7 +242,7 @@ def _uses_ratings(recipe: Recipe) -> bool:
 
 
 def _ratings_for(recipe: Recipe, spark: SparkSession, data_dir: str) -> Ratings | None:
-    return Ratings(spark, data_dir) if _uses_ratings(recipe) else None
+    return read_ratings(spark, data_dir) if _uses_ratings(recipe) else None
 
 
 def _origin(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
@@ -254,12 +254,14 @@ def _origin(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
     }
 
 
-def _fit(recipe: Recipe, films: DataFrame, ratings: Ratings | None, store: Workspace) -> FeatureTable:
+def _fit(
+    recipe: Recipe, films: DataFrame, ratings: Ratings | None, store: Workspace, gaps: NullCounter | None = None
+) -> FeatureTable:
     """Fit on train and test films together, store the `unscaled` table and the `recipe`, and encode."""
     # Until the caller has stored everything and names the origin, the store counts as unfinished.
     store.save("origin", None)
     fitted, table = FeatureRecipe(recipe).fit_encode(
-        films, ratings.join_to if ratings else unchanged, lambda unscaled: store.write("unscaled", unscaled)
+        films, ratings.join_to if ratings else unchanged, lambda unscaled: store.write("unscaled", unscaled), gaps
     )
     fitted.save_to(store.child("recipe"))
     return table
@@ -269,19 +271,18 @@ def _build_and_audit(spark: SparkSession, data_dir: str, name: str, out: str | N
     """Store a feature table with the null counts before filling, the conflicting ratings and `unusable_films`."""
     store, recipe = Workspace(spark, out).child(f"features_{name}"), RECIPES[name]
     films, ratings = read_films(spark, data_dir), _ratings_for(recipe, spark, data_dir)
+    gaps = NullCounter([*feature_columns(films, KEYS, "revenue"), *(RATING_MEASURES if ratings else ())])
 
-    def audit_input() -> None:
-        profile = missing_values(films, ratings).collect()
-        store.report("null_counts", {row.column_name: row.n_missing for row in profile})
-        if ratings:
-            ratings.quarantine(store)
-
-    def audit_output() -> None:
+    def audit() -> None:
+        store.report("null_counts", gaps.counts())
         store.write("unusable_films", unusable_rows(store.read("unscaled"), recipe))
 
     table, origin, _ = concurrently(
-        spark, lambda: _fit(recipe, films, ratings, store), lambda: _origin(spark, data_dir, name), audit_input
+        spark,
+        lambda: _fit(recipe, films, ratings, store, gaps),
+        lambda: _origin(spark, data_dir, name),
+        lambda: ratings and ratings.quarantine(store),
     )
-    stored, _ = concurrently(spark, lambda: table.save(store), audit_output)
+    stored, _ = concurrently(spark, lambda: table.save(store), audit)
     store.save("origin", origin)
     return stored.entries(*KEYS)

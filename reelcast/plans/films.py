@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.metrics import mse, r2, rmse, rmsle
 from reelcast.functions.numeric import INVERSES, TRANSFORMS
 from reelcast.functions.records import RecordList
+from reelcast.operators.bucketed import BucketedTable
 from reelcast.operators.joins import SideTable, agreed_rows, conflicting_rows, row_versions
 from reelcast.operators.table import combine, only_split
 from reelcast.runtime import checkpoint, concurrently
@@ -76,26 +77,44 @@ def rating_versions(spark: SparkSession, data_dir: str, splits: Sequence[str] =
 
 
 class Ratings:
-    """Outside ratings, ready to be joined. A key whose rows disagree is trusted for no film."""
+    """Outside ratings, ready to be joined. A key whose rows disagree is trusted for no film.
 
-    def __init__(self, spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS):
-        self._versions = rating_versions(spark, data_dir, splits)
-        self._agreed: SideTable | None = None
+    Few are broadcast. Many are stored in buckets at their first use, so that no join shuffles them.
+    """
+
+    def __init__(self, versions: DataFrame):
+        """Take the `row_versions` of ratings with a `split` column."""
+        self._versions = versions
+        self._side: SideTable | BucketedTable | None = None
         self._first_use = threading.Lock()
 
+    def trusted(self) -> DataFrame:
+        """One row for each key that can be joined, computed once."""
+        return checkpoint(agreed_rows(self._versions, RATING_KEY, RATING_MEASURES).withColumn("matched", F.lit(True)))
+
     def join_to(self, films: DataFrame) -> DataFrame:
         """Add the three measures and `matched` without losing or multiplying a film."""
         with self._first_use:
-            if self._agreed is None:
-                agreed = agreed_rows(self._versions, RATING_KEY, RATING_MEASURES).withColumn("matched", F.lit(True))
-                self._agreed = SideTable(checkpoint(agreed), RATING_KEY)
-        return self._agreed.join_to(films, spread_by=["id"]).fillna(False, ["matched"])
+            if self._side is None:
+                side, workspace = SideTable(self.trusted(), RATING_KEY), Workspace(self._versions.sparkSession)
+                self._side = side if side.is_small else BucketedTable.write(side.table, side.on, workspace, "ratings")
+        return with_ratings(films, self._side)
 
     def quarantine(self, workspace: Workspace) -> None:
         """Set the rows of the untrusted keys aside, for someone to settle."""
         workspace.write("conflicting_ratings", conflicting_rows(self._versions, RATING_KEY, RATING_MEASURES))
 
 
+def read_ratings(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> Ratings:
+    """The ratings of the input folder."""
+    return Ratings(rating_versions(spark, data_dir, splits))
+
+
+def with_ratings(films: DataFrame, trusted: SideTable | BucketedTable) -> DataFrame:
+    """Join `Ratings.trusted` in either form."""
+    return trusted.join_to(films, spread_by=["id"]).fillna(False, ["matched"])
+
+
 def with_label(films: DataFrame, scale: str = "ln1p") -> DataFrame:
     """Add `label`: revenue on the given scale, or null where revenue is missing or negative."""
     return films.withColumn("label", F.when(F.col("revenue") >= 0, TRANSFORMS[scale]("revenue").cast("double")))

@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.jobs import job
+from reelcast.operators.bucketed import BucketedTable
 from reelcast.operators.joins import key_audit
 from reelcast.operators.patching import patch_values, rejected_fixes, winning_fixes
-from reelcast.plans.films import FIXABLE_FIELDS, KEYS, RATING_KEY, RATING_MEASURES, Ratings, rating_versions, read_films
-from reelcast.runtime import cached, checkpoint, concurrently, spread
-from reelcast.sources.csv_files import BAD_VALUE, BAD_WIDTH, check_records
-from reelcast.sources.tables import LABELLED_FILM_FIELDS, read_table
+from reelcast.plans.films import (
+    FIXABLE_FIELDS,
+    KEYS,
+    RATING_KEY,
+    RATING_MEASURES,
+    rating_versions,
+    read_films,
+    read_ratings,
+    with_ratings,
+)
+from reelcast.runtime import cached, checkpoint, concurrently
+from reelcast.sources.csv_files import BAD_VALUE, BAD_WIDTH, check_records, file_list, in_blocks
+from reelcast.sources.tables import LABELLED_FILM_FIELDS, files_digest, read_table
 from reelcast.sources.workspace import Workspace
 
 
 def film_records(files: DataFrame) -> DataFrame:
     """Every record of the delivered files, typed and checked. A file with a revenue column is 'train'."""
-    records = check_records(spread(files, ["file_id"]), LABELLED_FILM_FIELDS, required=["id"])
+    records = check_records(in_blocks(files), LABELLED_FILM_FIELDS, required=["id"])
     return records.withColumn("split", F.when(F.array_contains("header", "revenue"), "train").otherwise("test")).select(
         "file_id",
         "file_name",
@@ -64,7 +74,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("reason") == BAD_VALUE, F.col("count"))).alias("n_bad_value"),
         F.count_if(F.isnull("reason")).alias("n_ids"),
     )
-    return files.drop("csv_bytes").join(counts, "file_id", "left").fillna(0, counts.drop("file_id").columns)
+    return file_list(files).join(counts, "file_id", "left").fillna(0, counts.drop("file_id").columns)
 
 
 @job
@@ -73,7 +83,7 @@ def enrich_with_ratings(spark: SparkSession, data_dir: str, out: str | None = No
 
     Stores `films`, with all columns and by split, and `conflicting_ratings`.
     """
-    workspace, ratings = Workspace(spark, out), Ratings(spark, data_dir)
+    workspace, ratings = Workspace(spark, out), read_ratings(spark, data_dir)
     films, _ = concurrently(
         spark,
         lambda: workspace.write("films", ratings.join_to(read_films(spark, data_dir)), "split"),
@@ -82,6 +92,25 @@ def enrich_with_ratings(spark: SparkSession, data_dir: str, out: str | None = No
     return films.select(*KEYS, "imdb_id", "revenue", "matched", *RATING_MEASURES)
 
 
+@job
+def enrich_with_stored_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Join films to ratings that are kept in buckets, for ratings that change less often than the films.
+
+    The first run stores `ratings`. Later runs with the same `out` neither read nor shuffle the raw
+    ratings, unless those have changed. Stores `films`, with all columns and by split.
+    """
+    workspace = Workspace(spark, out)
+
+    def store_ratings() -> None:
+        ratings = read_ratings(spark, data_dir)
+        BucketedTable.write(ratings.trusted(), RATING_KEY, workspace, "ratings")
+        ratings.quarantine(workspace)
+
+    workspace.once("ratings", files_digest(spark, data_dir, ["ratings_train", "ratings_test"]), store_ratings)
+    rated = with_ratings(read_films(spark, data_dir), BucketedTable.open(workspace, "ratings"))
+    return workspace.write("films", rated, "split").select(*KEYS, "imdb_id", "matched", *RATING_MEASURES)
+
+
 @job
 def ratings_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalogue keys that an unchecked ratings join would lose or multiply rows for."""
