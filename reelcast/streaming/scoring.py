@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.jobs import job
+from reelcast.learning.packaged import Ensemble
 from reelcast.operators.compact import CompactEncoder
 from reelcast.operators.recipe import FeatureRecipe, FittedRecipe
 from reelcast.operators.table import combine
 from reelcast.plans.features import COUNTS
-from reelcast.plans.films import MEASURES, RATING_MEASURES, Ratings, labelled, read_films
+from reelcast.plans.films import MEASURES, RATING_MEASURES, labelled, read_films, read_ratings
 from reelcast.plans.ingest import accepted_films, film_records, rejected_records
 from reelcast.plans.linear import RevenueModel, baseline_encoder
+from reelcast.plans.serving import saved_ensembles
 from reelcast.runtime import cached
 from reelcast.sources.tables import read_stream, read_table
 from reelcast.sources.workspace import Workspace
@@ -23,7 +25,7 @@ def stream_score_films(
     spark: SparkSession, data_dir: str, out: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Predict revenue for test films as they arrive, from their measures and ratings, into `predictions`."""
-    workspace, ratings = Workspace(spark, out), Ratings(spark, data_dir)
+    workspace, ratings = Workspace(spark, out), read_ratings(spark, data_dir)
     if not workspace.has("model"):
         train = ratings.join_to(read_films(spark, data_dir, ["train"]))
         encoder = CompactEncoder.fit(train, labelled(train), [*MEASURES, *RATING_MEASURES])
@@ -58,6 +60,32 @@ def stream_score_csv_deliveries(
     return workspace.read_batches("predictions", "file_id bigint, id bigint, revenue double").drop("batch")
 
 
+@job
+def stream_score_with_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    ensembles: str | None = None,
+    method: str = "blend",
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Predict revenue for raw test films as they arrive, with a saved blend or stack, into `predictions`.
+
+    `ensembles` is a folder that `score_with_saved_ensemble` stored; without it they are fitted first.
+    """
+    workspace, ratings = Workspace(spark, out), read_ratings(spark, data_dir, ["test"])
+    store = Workspace(spark, ensembles) if ensembles else saved_ensembles(workspace, data_dir)
+    ensemble = Ensemble.load(spark, store.location(method))
+
+    def score(films: DataFrame, batch_id: int) -> None:
+        scored = ensemble.predict(combine(test=films), ratings.join_to)
+        workspace.append("predictions", batch_id, scored.selectExpr("id", "value as revenue"))
+
+    catch_up(read_stream(spark, data_dir, "films_test", files_per_batch), workspace, score)
+    return workspace.read_batches("predictions", "id bigint, revenue double").drop("batch")
+
+
 @job
 def stream_encode_films(
     spark: SparkSession, data_dir: str, out: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
