@@ -1,7 +1,7 @@
 """Least squares and the Lasso.
 
-At every width they are solved exactly from one pass of `Moments`. That also allows what MLlib
-lacks: non-negative weights, and the smallest weights among equal fits.
+They are solved exactly from `Moments`. That allows what MLlib lacks: non-negative weights, and the
+smallest weights among equal fits. The Lasso needs the moments of only a screened block of features.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelcast.learning.moments import Moments, leave_each_out, moments, moments_by
-from reelcast.operators.vectors import dot
+from reelcast.learning.screening import fit_screened
+from reelcast.operators.vectors import dot, width_of
 
 # Penalty strengths: 12 from 1e-2 to 1e3 for base models, 100 from 1e-3 to 1e5 for meta-models.
 LASSO_SPACE = {
@@ -89,8 +90,10 @@ class Lasso:
     positive: bool = False
 
     def fit(self, data: DataFrame) -> LinearModel:
-        """Fit on all rows."""
-        return self.solve(moments(data))
+        """Fit on all rows of a stored table, by `fit_screened`, and spell out the zero weights."""
+        model, weights = fit_screened(self, data).model, np.zeros(width_of(data))
+        weights[model.positions] = model.weights
+        return LinearModel(weights, model.intercept)
 
     def solve(self, rows: Moments, start: np.ndarray | None = None) -> LinearModel:
         """Fit on summed-up rows; the weights of a similar fit as `start` save time."""

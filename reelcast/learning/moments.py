@@ -21,6 +21,8 @@ from reelcast.runtime import equip_workers
 BLOCK_COLUMNS = 1024
 # Sums are collected only for pairs of features that meet in some row; this many take 400 MB.
 MAX_PRODUCTS = 20_000_000
+# A solve holds a few dense matrices of all pairs of its features; for this many, each takes 290 MB.
+MAX_DENSE_FEATURES = 6_000
 
 
 class Moments(NamedTuple):
@@ -41,6 +43,8 @@ class Moments(NamedTuple):
 
     def mean_and_scatter(self) -> tuple[np.ndarray, np.ndarray]:
         """The means, and the matrix of summed products of deviations. The label is the last variable."""
+        if (width := len(self.origin) - 1) > MAX_DENSE_FEATURES:
+            raise ValueError(f"{width:,} features are more than the {MAX_DENSE_FEATURES:,} that a dense solve can hold")
         products = np.zeros((len(self.origin) + 1,) * 2)
         products.flat[self.cells] = products.T.flat[self.cells] = self.sums
         totals, scatter = products[-1, :-1], products[:-1, :-1]

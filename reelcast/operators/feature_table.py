@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import constant
-from reelcast.operators.vectors import assemble
+from reelcast.operators.joins import lookup
+from reelcast.operators.ordering import number_rows
+from reelcast.operators.vectors import assemble, assemble_sparse
 from reelcast.operators.vocabulary import Vocabulary
-from reelcast.runtime import concurrently
+from reelcast.runtime import checkpoint, concurrently, local_table
 from reelcast.sources.workspace import Workspace
 
 
@@ -29,6 +31,36 @@ class Matrix:
         return dense.selectExpr(*keep, *[f"dense[{at}]" for at in range(len(self.names))]).toDF(*keep, *self.names)
 
 
+@dataclass(frozen=True)
+class WideMatrix:
+    """Rows with a sparse `features` vector of any `width`. Its `names` stay a table `(position, feature)`."""
+
+    rows: DataFrame
+    names: DataFrame
+    width: int
+
+    def names_at(self, positions: Sequence[int]) -> list[str]:
+        """The names of a few entries, such as those that a sparse model uses."""
+        wanted = local_table(self.rows.sparkSession, zip(positions), "position int")
+        found = dict(self.names.join(F.broadcast(wanted), "position").collect())
+        return [found[position] for position in positions]
+
+    def save(self, workspace: Workspace) -> None:
+        """Store the rows, by `split` if they have one, and the names."""
+        by_split = [name for name in self.rows.columns if name == "split"]
+        concurrently(
+            workspace.spark,
+            lambda: workspace.write("rows", self.rows, *by_split),
+            lambda: workspace.write("names", self.names),
+        )
+        workspace.save("width", self.width)
+
+    @classmethod
+    def load(cls, workspace: Workspace) -> WideMatrix:
+        """Read what `save` stored."""
+        return cls(workspace.read("rows"), workspace.read("names"), workspace.load("width"))
+
+
 @dataclass(frozen=True)
 class FeatureTable:
     """One row per entity: a column per numeric feature, and in `indicators` the names that are 1.
@@ -48,17 +80,31 @@ class FeatureTable:
 
     def entries(self, *keys: str) -> DataFrame:
         """Long form: `(*keys, feature, value)` for every nonzero feature."""
-        names = F.concat(constant(self.numbers, "array<string>"), "indicators")
-        values = F.concat(F.array(*self.numbers), F.array_repeat(F.lit(1.0), F.size("indicators")))
-        pairs = F.inline(F.arrays_zip(names, values)).alias("feature", "value")
-        return self.rows.select(*keys, pairs).where("value != 0")
+        return self.rows.select(*keys, F.inline(self._pairs()).alias("feature", "value")).where("value != 0")
 
     def matrix(self) -> Matrix:
-        """Vector form for learners: the numbers, then the indicators."""
+        """Vector form for learners, without a shuffle: the numbers, then the indicators. Their names are collected."""
         indicators = self.vocabulary.names()
         rows = assemble(self.rows, self.numbers, indicators).select(*self.carried, "features")
         return Matrix(rows, [*self.numbers, *indicators])
 
+    def wide_matrix(self) -> WideMatrix:
+        """Vector form at any width, with the features in name order. The carried columns must identify a row.
+
+        Names are numbered in sorted ranges and joined to the rows' entries, hot ones salted if the
+        names are too many to broadcast; nothing is collected.
+        """
+        every_name = self.vocabulary.table.union(Vocabulary.of(self.rows.sparkSession, self.numbers).table)
+        numbered = number_rows(every_name, ["feature"])
+        names = checkpoint(numbered.rows.select(F.col("position").cast("int"), "feature"))
+        entries = self.rows.select(*self.carried, F.inline_outer(self._pairs()).alias("feature", "value"))
+        placed = lookup(entries, names, ["feature"], spread_by=self.carried)
+        nonzero = F.collect_list(F.when(F.col("value") != 0, F.struct("position", "value")))
+        rows = placed.groupBy(*self.carried).agg(F.sort_array(nonzero).alias("_entries"))
+        positions, values = F.col("_entries.position"), F.col("_entries.value")
+        vectors = assemble_sparse(rows, positions, values, max(numbered.count, 1), self.carried)
+        return WideMatrix(vectors, names, numbered.count)
+
     def keep(self, names: Collection[str]) -> FeatureTable:
         """The same rows with only the named features."""
         numbers = [name for name in self.numbers if name in names]
@@ -86,3 +132,8 @@ class FeatureTable:
     def load(cls, workspace: Workspace) -> FeatureTable:
         """Read what `save` stored."""
         return cls(workspace.read("rows"), workspace.load("number_names"), Vocabulary.load(workspace))
+
+    def _pairs(self) -> Column:
+        names = F.concat(constant(self.numbers, "array<string>"), "indicators")
+        values = F.concat(F.array(*self.numbers), F.array_repeat(F.lit(1.0), F.size("indicators")))
+        return F.arrays_zip(names, values)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,14 @@ def assemble_sparse(df: DataFrame, positions: Column, values: Column, width: int
     return _with_width(typed, width)
 
 
+def sliced(df: DataFrame, positions: Sequence[int], name: str) -> DataFrame:
+    """Add a vector of just these rising positions of `features`; of one zero if there are none."""
+    if not len(positions):
+        padded = df.withColumn("_zero", F.lit(0.0))
+        return VectorAssembler(inputCols=["_zero"], outputCol=name).transform(padded).drop("_zero")
+    return VectorSlicer(inputCol="features", outputCol=name, indices=list(map(int, positions))).transform(df)
+
+
 def width_of(df: DataFrame) -> int:
     """The length of `features`, from the column's metadata if it is there."""
     declared = df.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
@@ -58,6 +66,11 @@ def stored_entries(vector: Column | str) -> tuple[Column, Column]:
     return F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1)), values
 
 
+def entry_rows(df: DataFrame, *keep: str) -> DataFrame:
+    """Long form of `features`: the `keep` columns with the `position` and `value` of each stored entry."""
+    return df.select(*keep, F.inline(F.arrays_zip(*stored_entries("features"))).alias("position", "value"))
+
+
 def entry_map(vector: Column | str) -> Column:
     """A vector as a map from position to value; absent positions are 0."""
     return F.map_from_arrays(*stored_entries(vector))

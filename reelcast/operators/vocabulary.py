@@ -35,7 +35,7 @@ class Vocabulary:
         """All names, sorted. Fails if there are more than a model vector should hold."""
         if self.listed is not None:
             return self.listed
-        rows = collect_at_most(self.table, MAX_NAMED_FEATURES, "indicators; keep only the top items of the long lists")
+        rows = collect_at_most(self.table, MAX_NAMED_FEATURES, "indicators; keep the top items, or use a wide matrix")
         return sorted(row.feature for row in rows)
 
     def restrict(self, df: DataFrame, keys: list[str]) -> DataFrame:
