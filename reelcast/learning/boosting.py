@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numeric import random_draw
+from reelcast.learning.validation import fold_sides, map_fits
 from reelcast.runtime import SEED, shared_folder
 
 # Choices for a full-size search: leaf-limited trees, deep sampled trees, and many plain trees.
@@ -132,3 +133,14 @@ def used_features(model: GBTRegressionModel) -> list[int]:
 def staged_errors(model: GBTRegressionModel, data: DataFrame) -> list[float]:
     """The MSE on `data` after 1, 2, ... trees, so that one fit stands for all shorter ones."""
     return list(model.evaluateEachIteration(data, "squared"))
+
+
+def cross_validate_stages(booster: Booster, data: DataFrame, k: int, tree_counts: Sequence[int]) -> list[list[float]]:
+    """What `cross_validate` gives for each of some numbers of trees up to the booster's, from one fit per fold."""
+
+    def held_out_errors(fold: int) -> list[float]:
+        fitted, held_out = fold_sides(data, fold)
+        return [] if held_out.isEmpty() else staged_errors(booster.fit(fitted), held_out)
+
+    folds = [errors for errors in map_fits(data, held_out_errors, range(k)) if errors]
+    return [[errors[count - 1] for errors in folds] for count in tree_counts]

@@ -6,9 +6,10 @@ import itertools
 import json
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from operator import itemgetter
 from statistics import fmean
 from typing import Any
 
@@ -79,13 +80,34 @@ def propose(space: Space, history: Sequence[Trial], taken: Sequence[Settings], r
     return max(draws, key=promise)
 
 
+@dataclass(frozen=True)
+class Stages:
+    """A `setting` whose smaller values a fit passes through on its way, such as the number of trees.
+
+    `score` takes the settings with the largest value, and all the values that are wanted. It returns
+    the fold losses for each of those.
+    """
+
+    setting: str
+    score: Callable[[Settings, list], list[list[float]]]
+
+
+def shared_fits(candidates: Mapping[int, Settings], setting: str) -> list[dict[int, Settings]]:
+    """Group numbered candidates that differ in nothing but one setting."""
+    groups = defaultdict(dict)
+    for number, settings in candidates.items():
+        groups[json.dumps(settings | {setting: None}, sort_keys=True)][number] = settings
+    return list(groups.values())
+
+
 @dataclass(frozen=True)
 class Search:
     """Scores candidates and keeps the record in a workspace.
 
     `score` maps settings to fold losses, or to a pair of those and further findings. `terms` names
     whatever else the losses depend on, such as the number of folds, so that a resumed search
-    can't mix trials that aren't comparable.
+    can't mix trials that aren't comparable. With `stages`, candidates that differ only in its setting
+    share their fits.
     """
 
     space: Space
@@ -93,11 +115,18 @@ class Search:
     workspace: Workspace
     terms: dict[str, Any] = field(default_factory=dict)
     seed: int = SEED
+    stages: Stages | None = None
 
     def random(self, n_trials: int) -> list[Trial]:
         """Score random candidates. Each is saved as it ends, and a rerun goes on from there."""
         return self._finish(self._resumable(random_candidates(self.space, n_trials, self.seed), first=0))
 
+    def at_every_stage(self, n_draws: int) -> list[Trial]:
+        """Draw all other settings at random, and score each draw at every value of the staged one, at no extra fit."""
+        name, values = self.stages.setting, sorted(set(self.space[self.stages.setting]))
+        draws = random_candidates({**self.space, name: values[-1:]}, n_draws, self.seed)
+        return self._finish(self._resumable([draw | {name: value} for draw in draws for value in values], first=0))
+
     def adaptive(self, n_trials: int, n_random: int) -> list[Trial]:
         """Start like `random`, then let the losses so far `propose` each further candidate."""
         trials = self._resumable(random_candidates(self.space, min(n_random, n_trials), self.seed), first=0)
@@ -116,18 +145,34 @@ class Search:
         outcome = self.score(settings)
         return Trial(number, settings, *(outcome if isinstance(outcome, tuple) else (outcome,)))
 
-    def _run_once(self, number: int, settings: Settings) -> Trial:
-        name = f"finished/{number}"
-        if not self.workspace.has(name):
-            self.workspace.save(name, asdict(self._run(number, settings)) | {"terms": self.terms})
-        saved = self.workspace.load(name)
+    def _run_together(self, group: Mapping[int, Settings]) -> None:
+        if len(group) == 1:
+            trials = [self._run(*candidate) for candidate in group.items()]
+        else:
+            stage = itemgetter(self.stages.setting)
+            losses = self.stages.score(max(group.values(), key=stage), list(map(stage, group.values())))
+            trials = [Trial(*candidate, own) for candidate, own in zip(group.items(), losses, strict=True)]
+        for trial in trials:
+            self.workspace.save(f"finished/{trial.number}", asdict(trial) | {"terms": self.terms})
+
+    def _saved(self, number: int, settings: Settings) -> Trial | None:
+        if not self.workspace.has(f"finished/{number}"):
+            return None
+        saved = self.workspace.load(f"finished/{number}")
         if saved.pop("terms") != self.terms or saved["settings"] != settings:
             raise ValueError(f"{self.workspace.root} holds a search with another space, seed or terms")
         return Trial(**saved)
 
     def _resumable(self, candidates: Sequence[Settings], first: int) -> list[Trial]:
-        numbered = enumerate(candidates, first)
-        return map_concurrently(self.workspace.spark, lambda pair: self._run_once(*pair), numbered, TRIALS_AT_ONCE)
+        numbered = dict(enumerate(candidates, first))
+        earlier = {number: self._saved(number, settings) for number, settings in numbered.items()}
+        waiting = {number: settings for number, settings in numbered.items() if earlier[number] is None}
+        if self.stages and self.stages.setting in self.space:
+            groups = shared_fits(waiting, self.stages.setting)
+        else:
+            groups = [{number: settings} for number, settings in waiting.items()]
+        map_concurrently(self.workspace.spark, self._run_together, groups, TRIALS_AT_ONCE)
+        return [earlier[number] or self._saved(number, settings) for number, settings in numbered.items()]
 
     def _finish(self, trials: list[Trial]) -> list[Trial]:
         rows = [

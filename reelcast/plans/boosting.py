@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.jobs import job
-from reelcast.learning.boosting import Booster, used_features
+from reelcast.learning.boosting import Booster, cross_validate_stages, used_features
 from reelcast.learning.importance import helpful_features, model_importance
-from reelcast.learning.search import Search, Space, Trial, best_trial
+from reelcast.learning.search import Search, Settings, Space, Stages, Trial, best_trial
 from reelcast.learning.validation import cross_validate, training_table
 from reelcast.operators.feature_table import FeatureTable
 from reelcast.operators.splits import contiguous_folds
@@ -32,8 +32,18 @@ TUNING_FOLDS = {"boost_a": 10, "boost_b": 8, "boost_c": 8}
 
 
 def booster_search(data: DataFrame, space: Space, store: Workspace, terms: dict) -> Search:
-    """A search that scores boosted trees by their MSE over the `terms["k"]` values of the `fold` column."""
-    return Search(space, lambda chosen: cross_validate(Booster.from_settings(chosen), data, terms["k"]), store, terms)
+    """A search that scores boosted trees by their MSE over the `terms["k"]` values of the `fold` column.
+
+    Candidates that differ only in their number of trees are scored from the longest one's fits.
+    """
+
+    def score(chosen: Settings) -> list[float]:
+        return cross_validate(Booster.from_settings(chosen), data, terms["k"])
+
+    def score_stages(longest: Settings, tree_counts: list[int]) -> list[list[float]]:
+        return cross_validate_stages(Booster.from_settings(longest), data, terms["k"], tree_counts)
+
+    return Search(space, score, store, terms, stages=Stages("n_trees", score_stages))
 
 
 def in_contiguous_folds(data: DataFrame, k: int) -> DataFrame:
@@ -67,6 +77,26 @@ def booster_random_search(
     return _trial_table(spark, tuning.search("random_search").random(n_trials))
 
 
+@job
+def booster_tree_count_search(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    learner: str = "boost_b",
+    n_draws: int = 2,
+    k: int = 3,
+    recipe: str = "log_heavy",
+    full_spaces: bool = False,
+) -> DataFrame:
+    """Cross-validate random settings at every number of trees in the space, for the price of the longest.
+
+    In the full-size space of the default learner, each draw gives 26 trials. It resumes from `tree_count_search`.
+    """
+    tuning = _Tuning(spark, data_dir, Workspace(spark, out), learner, k, recipe, full_spaces)
+    return _trial_table(spark, tuning.search("tree_count_search").at_every_stage(n_draws))
+
+
 @job
 def adaptive_booster_search(
     spark: SparkSession,
