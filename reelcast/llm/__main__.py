@@ -16,6 +16,9 @@ REPORTS = [
     queries.nearest_neighbours,
     queries.near_duplicates,
     queries.near_fingerprints,
+    queries.archived_pages,
+    queries.shared_prefixes,
+    queries.benchmark_matches,
 ]
 
 if __name__ == "__main__":

@@ -1,7 +1,8 @@
 """The text operators applied to whole tables with their production settings.
 
-Each function takes a session and a folder with the Parquet tables `documents`, `labels`, `pages`
-or `embeddings`, and returns a report with one row per document, page, piece or neighbour.
+Each function takes a session and a folder with the Parquet tables `documents`, `labels`, `pages`,
+`embeddings`, `conversations` or `benchmark`, and returns a report with one row per document, page,
+piece, prefix or match.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import whole_text
 from reelcast.llm.html_extraction import extract_main_text
 from reelcast.llm.language_model import fit_language_model
+from reelcast.llm.lexical_search import build_lexical_index
 from reelcast.llm.minhash import jaccard_classes
 from reelcast.llm.mixing import plan_mix
 from reelcast.llm.neighbours import build_index
 from reelcast.llm.packing import pack
+from reelcast.llm.prefix_trie import prefix_trie
 from reelcast.llm.quality import fit_quality
 from reelcast.llm.repeats import remove_repeats
 from reelcast.llm.simhash import fingerprint, hamming_classes
 from reelcast.llm.tokenizing import token_pieces
 from reelcast.llm.toxicity import fit_toxicity, flag_toxic, language_thresholds
+from reelcast.llm.warc_reading import read_warc, resolve_revisits
+from reelcast.llm.warc_writing import PAGE_ID_FIELD, payload_digest, write_warc
 
 REPEAT_WINDOW = 35
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -128,5 +133,38 @@ def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return hamming_classes(prints.select("doc_id", "fingerprint"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read those back, and report what each page's record holds.
+
+    A revisit reports the payload that was read from the response it refers to.
+    """
+    scratch = Scratch(spark, "archives")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), f"{scratch.root}/pages")
+    records = read_warc(spark, f"{scratch.root}/pages").where("record_type != 'warcinfo'")
+    measured = records.select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.col("headers")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        payload_digest("payload").alias("payload_digest"),
+    )
+    resolved = resolve_revisits(scratch.store(measured), "page_id", "payload_bytes", "payload_digest")
+    response = F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to")
+    return resolved.select("page_id", "original.payload_bytes", "original.payload_digest", "record_type", response)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with its members and the words that sharing it saves."""
+    return prefix_trie(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten documents that match each benchmark item best by their terms."""
+    items = read_corpus_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    index = build_lexical_index(read_corpus_table(spark, data_dir, "documents"))
+    return index.search(items, k=10).withColumnRenamed("query_id", "item_id")
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable
@@ -81,3 +82,34 @@ def classes(ids: list[int | None], items: list, are_linked: Callable) -> list[tu
     for root, key in zip(roots, ids):
         members[root].add(key)
     return [(key, min(members[roots[row]] - {None}, default=None), n_links[row]) for row, key in enumerate(ids)]
+
+
+def ordered_turns(rows: list[tuple]) -> dict[int, tuple]:
+    """From rows of id, turn, role and text, each conversation's roles and texts in order."""
+    keyed = [(at is not None, at or 0, role or "", text or "", key) for key, at, role, text in rows if key is not None]
+    chats = {}
+    for *_, role, text, key in sorted(keyed):
+        chats[key] = (*chats.get(key, ()), (role, text))
+    return chats
+
+
+def trie_nodes(chats: dict[int, tuple]) -> list[tuple]:
+    """Insert every conversation into a trie, then add up its subtrees from the deepest nodes on."""
+    members = {}
+    for key, turns in sorted(chats.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(key)
+    n_children, n_leaves, saved, rows = Counter(), Counter(), Counter(), []
+    for node in sorted(members, key=len, reverse=True):
+        own, n_words = members[node], len(words_of(node[-1][1])) if node else 0
+        n_leaves[node] += not n_children[node]
+        saved[node] += (len(own) - 1) * n_words
+        ends = [str(key) for key in own if chats[key] == node]
+        parent, digest = members[node[:-1]][0] if node else None, hashlib.sha256(",".join(ends).encode()).hexdigest()
+        figures = len(own), n_children[node], n_leaves[node], saved[node], digest, len(ends), n_words
+        rows.append((own[0], len(node), parent, *figures))
+        if node:
+            n_children[node[:-1]] += 1
+            n_leaves[node[:-1]] += n_leaves[node]
+            saved[node[:-1]] += saved[node]
+    return rows

@@ -18,6 +18,8 @@ SCHEMAS = {
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
+    "conversations": {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"},
+    "benchmark": {"item_id": "int64", "text": "string"},
 }
 # Names of the operators' results and working columns, and some that need quoting.
 CLASHING_NAMES = [
@@ -49,6 +51,12 @@ def junk(rng: random.Random, n_words: int) -> str:
     return rng.choice(["!! ".join(words).upper(), " ".join(word + rng.choice(["$$$", "###"]) for word in words)])
 
 
+def chat_turns(rng: random.Random, conv_ids) -> list[tuple]:
+    """Rows of id, turn, role and text from so few choices that prefixes are shared, and turns tie or repeat."""
+    numbers, roles, texts = [None, -1, 0, 1, 2, 10], [None, "user", "user"], [None, "", "two words", " é\x0b中文 x"]
+    return [(key, *map(rng.choice, (numbers, roles, texts))) for key in conv_ids for _ in range(rng.randint(1, 5))]
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
@@ -74,7 +82,7 @@ def assert_extras_survive(result: DataFrame, *replaced: str) -> None:
 
 
 def write_corpus(folder: Path, **tables: list[dict]) -> str:
-    """Write all four tables; those that aren't given are empty."""
+    """Write all tables; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, fields in SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(fields)), folder / f"{name}.parquet")

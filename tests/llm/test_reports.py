@@ -18,19 +18,35 @@ from reelcast.llm.packing import assemble_sequences
 from reelcast.llm.tokenizing import token_pieces
 from reelcast.runtime import map_concurrently
 from tests.compare import assert_same_rows, frame_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, edited, junk, prose, tokenizer_file, with_clashes, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SCHEMAS,
+    documents,
+    edited,
+    junk,
+    prose,
+    tokenizer_file,
+    with_clashes,
+    write_corpus,
+)
 from tests.tables import given_tables
 
 
-@pytest.mark.parametrize(
-    ("report", "statement"),
-    [(queries.repeated_passages, statements.REPEATED_PASSAGES), (queries.near_duplicates, statements.NEAR_DUPLICATES)],
-    ids=["repeated_passages", "near_duplicates"],
-)
-def test_reports_equal_their_statements(spark, report, statement):
-    folder = given_tables("sf0.001")
+STATED = {
+    queries.repeated_passages: statements.REPEATED_PASSAGES,
+    queries.near_duplicates: statements.NEAR_DUPLICATES,
+    queries.archived_pages: statements.ARCHIVED_PAGES,
+    queries.shared_prefixes: statements.SHARED_PREFIXES,
+    queries.benchmark_matches: statements.BENCHMARK_MATCHES,
+}
+
+
+@pytest.mark.parametrize("report", STATED)
+def test_reports_equal_their_statements(spark, report):
+    folder, statement = given_tables("sf0.001"), STATED[report]
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create("documents")
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create(table)
         expected, found = database.sql(statement), report(spark, str(folder))
         assert found.columns == expected.columns
         assert_same_rows(found, expected.fetchall())
