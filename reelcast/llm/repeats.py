@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelcast.llm.cluster import Scratch, shard_count
 from reelcast.llm.columns import one_row_per, text_key, unused_name, whole_text, with_text_measures
 from reelcast.llm.words import Words, distinct_per_text, run_starts, sliding, text_chunks
-from reelcast.operators.joins import SideTable
+from reelcast.operators.joins import SideTable, salted_join
 from reelcast.runtime import equip_workers
 
 ANCHOR_WORDS = 8
@@ -49,11 +49,13 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     All occurrences go, also the first, and also those within one document or in repeated rows.
     Windows are judged on the input. `text` becomes what is left, with its white space; a text that
     loses nothing is unchanged, and null stays null. Adds `n_words` (before), `n_removed`, and the
-    `removed` ranges of word numbers, from 0 and without their ends.
+    `removed` ranges of word numbers, from 0 and without their ends; they replace columns of those names.
+    Texts of any length are read whole, ids play no part, and an empty table gives no rows.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     occurrences = locate_repeats(docs, window).toDF(key, found)
-    joined = docs.withColumn(key, text_key()).join(occurrences.hint("shuffle_hash"), key, "left")
+    hashable = [docs[at] for at, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]
+    joined = salted_join(docs.withColumn(key, text_key()), occurrences, [key], hashable, "left")
     result = F.arrow_udf(_cut_out, _REMOVAL)(F.col("text").cast("string"), found)
     columns = {name: result[name] for name in ("text", "n_words", "n_removed", "removed")}
     return joined.withColumns(columns).drop(key, found)
@@ -99,11 +101,10 @@ def _stretches(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     )
     anchored = scratch.store(by_text)
     anchors = anchored.select("key", "copies", F.inline(F.arrays_zip("anchor", "count")))
-    totals = anchors.groupBy("anchor").agg(
-        F.sum(F.col("count") * F.col("copies")).alias("total"), (F.count("*") > HOT_ANCHOR_TEXTS).alias("is_hot")
-    )
+    totals = anchors.groupBy("anchor").agg(F.expr("sum(count * copies) as total"), F.count("*").alias("count"))
     recurring = scratch.store(totals.where("total > 1").drop("total"))
-    marks = anchors.join(recurring.hint("shuffle_hash"), "anchor").groupBy("key")
+    heat = recurring.select("anchor", (F.col("count") > HOT_ANCHOR_TEXTS).alias("is_hot"))
+    marks = salted_join(anchors, heat, ["anchor"], ["key"], "inner", key_counts=recurring).groupBy("key")
     marks = marks.agg(
         F.first("copies").alias("copies"),
         F.collect_list("anchor").alias("recurring"),
