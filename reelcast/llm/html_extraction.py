@@ -1,14 +1,12 @@
 """Extracting the main text of web pages with a wrapper inferred for each host.
 
-The wrapper tells which texts belong to the site's template and how much varying text each element
-holds across the site. The article is the region where that text gathers and the prose beside it,
-without furniture and reader comments.
+The wrapper tells which texts belong to the site's template, which parts repeat or may be empty, and
+how much varying text each element holds across the site. `article_blocks` reads the article off that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
@@ -18,19 +16,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.llm.articles import article_blocks
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import unpacked, whole_text
-from reelcast.llm.html_tokens import FURNITURE, HEADINGS, LINK, PARAGRAPHS, TEXT, read_page, tag_of
-from reelcast.llm.wrappers import GROUP, Pattern
+from reelcast.llm.html_tokens import read_page
+from reelcast.llm.wrappers import Pattern
 from reelcast.operators.joins import lookup
 from reelcast.runtime import equip_workers
 
 MERGE_LANES = 64
-# A text is template if it stands, unchanged, on this many different pages and on half of its host's.
-MIN_TEMPLATE_PAGES = 3
-DOMINANT_SHARE = 0.6
-# Beside an article, a box with just one line this short and no paragraph markup is a nameless footer or sidebar.
-LINE_CHARS = 150
 
 _PARTIALS = "host string, lane long, shape long, wrapper string"
 
@@ -61,6 +55,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     `pages` has `url` and `html`. Without stored `wrappers`, they are inferred from these pages. A
     page whose host has none, or a part that the wrapper doesn't know, is judged by itself. Pages
     without a URL count as one host. Null HTML, or a page without an article, gives an empty text.
+    Pages of any length and depth are read whole; of equally likely articles, the first counts. Repeated
+    rows each get their text, an empty table gives no rows, and `text` replaces a column of that name.
     """
     equip_workers(pages.sparkSession)
     if wrappers is None:
@@ -79,10 +75,7 @@ def main_text(source: str, wrapper: str | None) -> str:
     """The article of one page, given its host's wrapper."""
     tree, blocks = read_page(source)
     page = Pattern.of_page(tree, blocks)
-    known = _parsed(wrapper) if wrapper else page
-    whole = _varying(page, known, known.n_pages)
-    regions = _article(_without_furniture(whole, whole.weight, in_article=False))
-    return "\n\n".join(blocks[number] for number in sorted({n for region in regions for n in region.all_blocks()}))
+    return "\n\n".join(blocks[number] for number in article_blocks(page, _parsed(wrapper) if wrapper else page))
 
 
 @lru_cache(256)
@@ -105,8 +98,7 @@ def _merge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def merged(rows: Iterable[tuple]) -> Pattern:
         by_shape = ((Pattern.from_json(row[3]) for row in alike) for _, alike in groupby(rows, itemgetter(2)))
-        wrapper = reduce(Pattern.absorb, (reduce(partial(Pattern.absorb, vote=False), alike) for alike in by_shape))
-        return wrapper.trim(wrapper.n_pages)
+        return reduce(Pattern.absorb, (reduce(partial(Pattern.absorb, vote=False), alike) for alike in by_shape))
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     yield from _as_batches((host, 0, lane, merged(own)) for (host, lane), own in groupby(rows, itemgetter(0, 1)))
@@ -115,117 +107,3 @@ def _merge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _as_batches(partials: Iterator[tuple[str, int, int, Pattern]]) -> Iterator[pa.RecordBatch]:
     while rows := [(*keys, pattern.to_json()) for *keys, pattern in islice(partials, 1000)]:
         yield pa.record_batch(list(map(list, zip(*rows))), names=["host", "lane", "shape", "wrapper"])
-
-
-@dataclass(slots=True)
-class _Region:
-    """A part of one page. `weight` is its varying text, other than links, on the host's average page.
-
-    `is_thread` says that on its host it holds reader comments, and `is_usual` that most
-    of the host's pages have its text.
-    """
-
-    tag: str
-    is_furniture: bool
-    weight: float
-    parts: list[_Region]
-    blocks: list[int]
-    is_thread: bool
-    is_usual: bool
-
-    def all_blocks(self) -> list[int]:
-        return self.blocks + [number for part in self.parts for number in part.all_blocks()]
-
-    def find(self, *tags: str) -> list[_Region]:
-        return [self] if self.tag in tags else [found for part in self.parts for found in part.find(*tags)]
-
-
-def _varying(own: Pattern, known: Pattern, host_pages: int) -> _Region:
-    """Match a page to its wrapper, and leave out the template's literals."""
-    parts = []
-    for known_part, part in known.match(own.parts):
-        region = _varying(part, known_part, host_pages)
-        parts += region.parts if part.label == GROUP else [region]
-    is_literal = known.literal is not None and known.literal == own.literal and known.article is None
-    is_template = is_literal and known.n_pages >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
-    weight = known.n_chars / known.n_pages if own.label == TEXT and not is_template else sum(p.weight for p in parts)
-    blocks = [] if is_template else own.blocks
-    if own.label == TEXT:
-        is_usual = known.usual == own.literal and known.lead >= max(MIN_TEMPLATE_PAGES, host_pages / 2)
-    else:
-        is_usual = all(part.is_usual or part.is_furniture for part in parts)
-    is_thread = _is_thread(own, known, opens_as_usual=bool(parts) and parts[0].is_usual)
-    return _Region(tag_of(own.label), own.label.endswith(FURNITURE), weight, parts, blocks, is_thread, is_usual)
-
-
-def _is_thread(own: Pattern, known: Pattern, opens_as_usual: bool) -> bool:
-    """Whether a box holds only signed entries, under a fixed caption or on a host where it may have none."""
-    parts = [part for part in own.parts if not part.label.endswith(FURNITURE)]
-    has_caption = bool(parts) and tag_of(parts[0].label) in HEADINGS - {"h1"}
-    entries = parts[has_caption:]
-    if not entries or not all(map(_is_signed, entries)):
-        return False
-    alike = [part for part in known.parts if part.label == entries[0].label]
-    return any(part.repeated and part.optional for part in alike) or (has_caption and opens_as_usual)
-
-
-def _is_signed(entry: Pattern) -> bool:
-    """Whether a box opens with a name line, not with a paragraph or a section's heading, and goes on."""
-    if tag_of(entry.label) != "div" or len(entry.parts) < 2:
-        return False
-    first = entry.parts[0]
-    is_short = first.n_chars <= LINE_CHARS * len(first.blocks)
-    return tag_of(first.label) in ("h4", "h5", "h6", TEXT, LINK) and is_short
-
-
-def _without_furniture(region: _Region, page_weight: float, in_article: bool) -> _Region:
-    in_article, parts = in_article or region.tag in ("article", "main"), []
-    for part in region.parts:
-        # A form or a "with-sidebar" element may well wrap the whole page.
-        if not part.is_furniture or (part.weight > page_weight / 2 and part.find("h1", "main") and part.find("p")):
-            part = _without_furniture(part, page_weight, in_article)
-            if part.weight or part.tag in PARAGRAPHS or part.tag in (LINK, "article", "main"):
-                parts.append(part)
-        elif in_article and part.tag != "aside":
-            parts += part.find(*(HEADINGS if part.tag == "header" else ["h1"]))
-    weight = sum(part.weight for part in parts) if region.parts else region.weight
-    return _Region(region.tag, False, weight, parts, region.blocks, region.is_thread, region.is_usual)
-
-
-def _article(region: _Region, in_main: bool = False) -> list[_Region]:
-    """Descend for as long as one part clearly holds the article's core, and bring along the prose beside it."""
-    boxes = [part for part in region.parts if _is_box(part)]
-    if region.tag == "article" or not boxes:
-        return [region] if region.weight else []
-    signs = [
-        (bool(box.find("article", "main")), bool(box.find("h1") and box.find("p")), not box.is_thread, box.weight)
-        for box in boxes
-    ]
-    (is_marked, is_titled, _, weight), best = max(zip(signs, boxes), key=itemgetter(0))
-    own_prose = sum(part.weight for part in region.parts if part.tag in ("p", "h1", TEXT))
-    has_headline = any(part.tag == "h1" and part.weight for part in region.parts)
-    dominates = not has_headline and weight >= DOMINANT_SHARE * region.weight
-    # What most pages say beside a text of their own is template, even if an odd page has something else there.
-    others = [part for part in region.parts if part is not best and (best.is_usual or not part.is_usual)]
-    if own_prose > weight or not (is_marked or is_titled or dominates):
-        return [region]
-    in_main = in_main or region.tag == "main"
-    headline = [] if best.find("h1") else [found for found in region.find("h1") if found.weight][:1]
-    # The page itself marks as furniture what lies outside its `main`, or outside an `article` with headline and text.
-    is_whole = any(own.tag == "main" or (own.find("h1") and own.find("p")) for own in best.find("article", "main"))
-    beside = [] if is_whole and not headline else [part for part in others if _is_prose(part, in_main)]
-    return headline + beside + _article(best, in_main)
-
-
-def _is_box(region: _Region) -> bool:
-    return bool(region.parts) and (region.tag not in PARAGRAPHS or region.tag == "td")
-
-
-def _is_prose(region: _Region, in_main: bool) -> bool:
-    """Whether a sibling of the article's core is more than template, reader comments or a stray line."""
-    if not _is_box(region):
-        return bool(region.weight)
-    while _is_box(region) and len(region.parts) == 1 and not region.is_thread:
-        (region,) = region.parts
-    is_stray = region.tag == TEXT and region.weight < LINE_CHARS and not in_main
-    return bool(region.weight) and not (region.is_thread or is_stray)

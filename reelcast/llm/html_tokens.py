@@ -4,23 +4,32 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 TEXT, LINK, PAGE = "#text", "#link", "#page"
-# Ends the label of an element that its tag or attributes mark as page furniture.
+# Ends the label of an element that HTML itself, by tag, role or hiding, marks as page furniture.
 FURNITURE = "!"
-MAX_DEPTH = 60
+# Ends the label of one whose class or id merely sounds like furniture.
+SUSPECT = "~"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("address blockquote caption dd dt figcaption li p pre summary td th".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav noscript select svg template".split())
-# Words in a class, id or role that name menus, adverts, notices, sidebars and reader comments.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation toolbar".split())
+# Words in a class or id that name adverts, and menus, notices, sidebars and reader comments.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    """alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright dialog disclaimer foot
+    footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies
+    reply share sharing side sidebar signup social subscribe toolbar widget""".split()
+)
+# Words that name an article, and words that only say where or in what form a thing stands.
+ARTICLE_WORDS = frozenset("article body content entry post story text".split())
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons col column container form inline inner item items left links list
+    main page panel posts primary reader right secondary section site slot stories top unit user wrap wrapper""".split()
 )
 
 _BLOCKS = PARAGRAPHS | set(
@@ -61,7 +70,7 @@ class Element:
 
 def tag_of(label: str) -> str:
     """The tag that a label starts with."""
-    return label.removesuffix(FURNITURE).partition(".")[0]
+    return label.rstrip(FURNITURE + SUSPECT).partition(".")[0]
 
 
 def read_page(source: str) -> tuple[Element, list[str]]:
@@ -69,6 +78,7 @@ def read_page(source: str) -> tuple[Element, list[str]]:
 
     Scripts, styles and comments vanish, inline tags leave their text, and a line break is white
     space. Unclosed elements end where a browser would end them, and stray end tags are ignored.
+    Elements may be nested to any depth.
     """
     reader = _Reader()
     pieces = _MARKUP.split(source)
@@ -86,7 +96,7 @@ def read_page(source: str) -> tuple[Element, list[str]]:
 
 class _Reader:
     def __init__(self):
-        self.path, self.tags, self.blocks = [Element(PAGE)], [PAGE], []
+        self.path, self.tags, self.n_open, self.blocks = [Element(PAGE)], [PAGE], Counter(), []
         self.pending, self.linked_chars, self.in_link, self.hidden_by = [], 0, False, None
 
     def add_text(self, text: str) -> None:
@@ -98,16 +108,16 @@ class _Reader:
         if tag in _BLOCKS:
             self.end_block()
             self._end_unclosed(tag)
-            label = _label(tag, attributes)
-            if tag not in _VOID and len(self.path) < MAX_DEPTH + label.endswith(FURNITURE):
-                self.path[-1].children.append(Element(label))
+            if tag not in _VOID:
+                self.path[-1].children.append(Element(_label(tag, attributes)))
                 self.path.append(self.path[-1].children[-1])
                 self.tags.append(tag)
+                self.n_open[tag] += 1
         elif tag == "br":
             self.pending.append(" ")
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith(("'/", '"/', " /")):
             self.in_link |= tag == "a"
-            if not self.hidden_by and _label(tag, attributes).endswith(FURNITURE):
+            if not self.hidden_by and _label(tag, attributes).endswith((FURNITURE, SUSPECT)):
                 self.hidden_by = tag
 
     def close(self, tag: str) -> None:
@@ -127,24 +137,39 @@ class _Reader:
 
     def _end_unclosed(self, tag: str) -> None:
         if self.tags[-1] == "p" or self.tags[-1] in HEADINGS:
-            del self.path[-1], self.tags[-1]
+            self._close_from(len(self.tags) - 1)
         if tag in _ENDS_SIBLING:
             self._leave(*_ENDS_SIBLING[tag])
 
     def _leave(self, tags: set[str], stop_at: set[str]) -> None:
-        for depth in range(len(self.tags) - 1, 0, -1):
-            if self.tags[depth] in stop_at:
-                return
-            if self.tags[depth] in tags:
-                del self.path[depth:], self.tags[depth:]
-                return
+        if any(map(self.n_open.get, tags)):
+            for depth in range(len(self.tags) - 1, 0, -1):
+                if self.tags[depth] in stop_at:
+                    return
+                if self.tags[depth] in tags:
+                    return self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.tags) > depth:
+            self.n_open[self.tags.pop()] -= 1
+        del self.path[depth:]
 
 
 @lru_cache(1 << 14)
 def _label(tag: str, attributes: str) -> str:
     """The tag and the first word of its class or id, which stays the same from page to page."""
     values = {name.lower(): value.strip("'\"") for name, value in _ATTRIBUTE.findall(attributes)}
-    words = [word.lower() for name in ("class", "id", "role") for word in _NAME_WORDS.findall(values.get(name, ""))]
+    spelled = f"{values.get('class', '')} {values.get('id', '')}".split()
+    names = [words for name in spelled if (words := [word.lower() for word in _NAME_WORDS.findall(name)])]
+    label = ".".join([tag, names[0][0]]) if names else tag
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    return ".".join([tag, *words[:1]]) + FURNITURE * is_furniture
+    if hidden or tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES:
+        return label + FURNITURE
+    telling = FURNITURE_WORDS if tag in _BLOCKS and tag not in HEADINGS else ADVERT_WORDS
+    return label + SUSPECT * _sounds_like(names, telling)
+
+
+def _sounds_like(names: list[list[str]], telling: frozenset[str]) -> bool:
+    """Whether a name says nothing else, as "ad-slot" does but "no-ads" and "related-work" don't."""
+    meanings = [set(words) - ARTICLE_WORDS - LAYOUT_WORDS for words in names]
+    return any(meaning and meaning <= telling for meaning in meanings) and not any(map(ARTICLE_WORDS.issuperset, names))

@@ -9,6 +9,7 @@ infer one from its own pages.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -17,35 +18,41 @@ from operator import attrgetter
 
 import xxhash
 
-from reelcast.llm.html_tokens import LINK, PAGE, PARAGRAPHS, TEXT, Element, tag_of
+from reelcast.llm.html_tokens import FURNITURE, HEADINGS, PAGE, Element, tag_of
 
-GROUP, MEDLEY = "#group", "#medley"
-MAX_GROUP_SIZE = 4
-# A part is rare if less than this share of the pages has it. All others keep their positions, however many.
+GROUP = "#group"
+# A part is rare if less than this share of the pages has it. A wrapper has no say on rare parts: each page's
+# own are judged by that page, in their own positions. It keeps the commonest few of each element, in case they
+# turn out not to be rare after all, and so stops growing.
 RARE_SHARE = 0.25
-# Among more siblings than this, rare paragraphs share a last part, `(a? b? c?)+`, so that a wrapper stops growing.
-# So do the rare containers beyond this many. A page's own siblings are never folded like that.
-MAX_PARTS = 24
+REMEMBERED_RARE_PARTS = 12
 
-_RUNNING_TEXT = (PARAGRAPHS - {"td"}) | {TEXT, LINK, "ul", "ol"}
+_FIGURES = attrgetter(*"article literal opening n_chars n_pages n_filled optional repeated usual lead".split())
+_REPETITION = re.compile(r"(..+?)\1+", re.DOTALL)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Pattern:
-    """An element, a `GROUP` or `MEDLEY` of siblings, or a text, with figures on the pages that it matched.
+    """An element, a `GROUP` of siblings, or a text, with figures on the `n_pages` that it matched.
 
     `literal` is the digest of a text for as long as every match had the same; then it is a slot.
+    `opening` is the same for just the first match on each page.
     `article` is the digest of a page's longest block for as long as all its pages were copies.
+    `n_filled` counts the pages on which it held text other than headings and furniture.
     `usual` is the digest of the text that most matches had, if there is one, and `lead` by how many pages at least.
     `blocks` lists the text blocks that it stands for in the pattern of a single page.
+
+    No method recurses, since pages may be nested deeper than Python's stack.
     """
 
     label: str
     parts: list[Pattern]
     article: int | None
     literal: int | None = None
+    opening: int | None = None
     n_chars: int = 0
     n_pages: int = 1
+    n_filled: int = 1
     optional: bool = False
     repeated: bool = False
     usual: int | None = None
@@ -55,72 +62,81 @@ class Pattern:
     @classmethod
     def of_page(cls, page: Element, blocks: list[str]) -> Pattern:
         """The most specific pattern of a page, with its repetitions folded."""
-        return _folded(page, blocks, _digest(max(blocks, key=len, default="")))
+        elements, patterns, article = [page], {}, _digest(max(blocks, key=len, default=""))
+        for element in elements:
+            elements += element.children
+        for element in reversed(elements):
+            if element.block is None:
+                own = _folded(element.label, [patterns.pop(id(child)) for child in element.children], article)
+            else:
+                text, size = _digest(blocks[element.block]), len(blocks[element.block])
+                own = cls(element.label, [], article, text, text, size, usual=text, lead=1, blocks=[element.block])
+            patterns[id(element)] = own
+        return patterns[id(page)]
 
     @classmethod
     def from_json(cls, text: str) -> Pattern:
         """Read what `to_json` wrote."""
-
-        def build(label: str, parts: list, *figures) -> Pattern:
-            return cls(label, [build(*part) for part in parts], *figures)
-
-        return build(*json.loads(text))
+        rows, first_part = json.loads(text), 1
+        patterns = [cls(label, [], *figures) for label, _, *figures in rows]
+        for pattern, (_, n_parts, *_) in zip(patterns, rows):
+            pattern.parts = patterns[first_part : (first_part := first_part + n_parts)]
+        return patterns[0]
 
     def to_json(self) -> str:
-        """The pattern and its figures as nested lists."""
-        figures = "article", "literal", "n_chars", "n_pages", "optional", "repeated", "usual", "lead"
-        return json.dumps(self, default=attrgetter("label", "parts", *figures), separators=(",", ":"))
+        """The label, number of parts and figures of every part, level by level."""
+        patterns = [self]
+        for pattern in patterns:
+            patterns += pattern.parts
+        return json.dumps([(one.label, len(one.parts), *_FIGURES(one)) for one in patterns], separators=(",", ":"))
 
     def expression(self) -> str:
         """The pattern as a regular expression over tokens, such as `<ul>(<li>#text</>)+</>`; `=` marks a literal."""
-        inside = "".join(part.expression() for part in self.parts)
-        if not self.label.startswith("#"):
-            inside = f"<{self.label}>{inside}</>"
-        elif self.label not in (GROUP, PAGE):
-            inside = self.label + "=" * (self.literal is not None)
-        count = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({inside}){count}" if count else inside
+        written, waiting = [], [self]
+        while waiting:
+            if isinstance(part := waiting.pop(), str):
+                written.append(part)
+                continue
+            if not part.label.startswith("#"):
+                start, end = f"<{part.label}>", "</>"
+            else:
+                start, end = "" if part.label in (GROUP, PAGE) else part.label + "=" * (part.literal is not None), ""
+            count = ("", ")?", ")+", ")*")[part.optional + 2 * part.repeated]
+            written.append("(" * bool(count) + start)
+            waiting += [end + count, *reversed(part.parts)]
+        return "".join(written)
 
     def absorb(self, other: Pattern, same_page: bool = False, vote: bool = True) -> Pattern:
         """Generalise this pattern to match all that `other`, which it uses up, matches. Returns itself.
 
         The `vote` on the usual text depends on the order of merging; without it, only a literal is usual.
         """
-        self.optional, self.repeated = self.optional or other.optional, self.repeated or other.repeated
-        self.literal = self.literal if self.literal == other.literal else None
-        self.article = self.article if self.article == other.article else None
-        self.n_chars += other.n_chars
-        self.n_pages = max(self.n_pages, other.n_pages) if same_page else self.n_pages + other.n_pages
-        self.blocks += other.blocks if same_page else []
-        if same_page or not vote:
-            self.usual, self.lead = self.literal, self.n_pages * (self.literal is not None)
-        elif self.usual == other.usual:
-            self.lead += other.lead
-        else:
-            self.usual, self.lead = self.usual if self.lead > other.lead else other.usual, abs(self.lead - other.lead)
-        (placed, surplus), (other_placed, other_surplus), parts = _split(self.parts), _split(other.parts), []
-        for ours, theirs in align(placed, other_placed):
-            if ours and theirs:
-                parts.append(ours.absorb(theirs, same_page, vote))
-            else:
-                parts.append(ours or theirs)
-                parts[-1].optional = True
-        self.parts = _bounded(parts, surplus + other_surplus, self.n_pages)
+        pairs = [(self, other)]
+        for merged, absorbed in pairs:
+            merged._add_figures(absorbed, same_page, vote)
+            if merged.parts or absorbed.parts:
+                aligned = list(align(merged.parts, absorbed.parts))
+                for ours, theirs in aligned:
+                    if ours and theirs:
+                        pairs.append((ours, theirs))
+                    else:
+                        (ours or theirs).optional = True
+                merged.parts = [ours or theirs for ours, theirs in aligned]
+        for merged, _ in pairs:
+            if len(merged.parts) > REMEMBERED_RARE_PARTS and merged.label != GROUP:
+                rare = [part for part in merged.parts if part.is_rare(self.n_pages)]
+                forgotten = set(sorted(rare, key=attrgetter("n_pages"))[:-REMEMBERED_RARE_PARTS])
+                merged.parts = [part for part in merged.parts if part not in forgotten]
         return self
 
-    def trim(self, n_pages: int) -> Pattern:
-        """At every level, fold the surplus of parts that are rare among `n_pages`. Returns itself."""
-        if self.label not in (GROUP, MEDLEY):
-            self.parts = _bounded(*_split(self.parts), n_pages)
-        for part in self.parts:
-            part.trim(n_pages)
-        return self
+    def is_rare(self, n_pages: int) -> bool:
+        """Whether few of so many pages have this part."""
+        return self.n_pages < RARE_SHARE * n_pages
 
-    def match(self, page_parts: list[Pattern]) -> Iterator[tuple[Pattern, Pattern]]:
-        """Each of a page's parts after what stands for it here: a part in position, one of the medley, or itself."""
-        placed, surplus = _split(self.parts)
-        by_label = {part.label: part for part in surplus}
-        return ((known or by_label.get(own.label, own), own) for known, own in align(placed, page_parts) if own)
+    def match(self, page_parts: list[Pattern], n_pages: int) -> list[tuple[Pattern, Pattern]]:
+        """Each of a page's parts after what stands for it here, or after itself if it is unknown or rare."""
+        aligned = [(known, own) for known, own in align(self.parts, page_parts) if own]
+        return [(own if known is None or known.is_rare(n_pages) else known, own) for known, own in aligned]
 
     def outline(self) -> tuple:
         """The label and those just below it, which tells apart elements that have the same tag and no class."""
@@ -132,6 +148,24 @@ class Pattern:
         """What two patterns must share to be aligned."""
         return self.outline() if self.label == GROUP else self.label
 
+    def _add_figures(self, other: Pattern, same_page: bool, vote: bool) -> None:
+        self.optional, self.repeated = self.optional or other.optional, self.repeated or other.repeated
+        self.literal = self.literal if self.literal == other.literal else None
+        self.article = self.article if self.article == other.article else None
+        self.n_chars += other.n_chars
+        if same_page:
+            self.n_filled = max(self.n_filled, other.n_filled)
+            self.blocks += other.blocks
+        else:
+            self.n_pages, self.n_filled = self.n_pages + other.n_pages, self.n_filled + other.n_filled
+            self.opening = self.opening if self.opening == other.opening else None
+        if same_page or not vote:
+            self.usual, self.lead = self.literal, self.n_pages * (self.literal is not None)
+        elif self.usual == other.usual:
+            self.lead += other.lead
+        else:
+            self.usual, self.lead = self.usual if self.lead > other.lead else other.usual, abs(self.lead - other.lead)
+
 
 def align(ours: list[Pattern], theirs: list[Pattern]) -> Iterator[tuple[Pattern | None, Pattern | None]]:
     """Pair two sequences. Where the parts that most pages have agree, these meet, and the others stay between them."""
@@ -198,68 +232,35 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"))
 
 
-def _folded(element: Element, blocks: list[str], article: int) -> Pattern:
-    if element.block is not None:
-        text = blocks[element.block]
-        digest = _digest(text)
-        return Pattern(element.label, [], article, digest, len(text), usual=digest, lead=1, blocks=[element.block])
-    parts, previous = [], None
-    for child in element.children:
-        part = _folded(child, blocks, article)
+def _folded(label: str, children: list[Pattern], article: int) -> Pattern:
+    n_chars, parts, previous = sum([child.n_chars for child in children]), [], None
+    can_be_filled = not label.endswith(FURNITURE) and tag_of(label) not in HEADINGS
+    n_filled = int(can_be_filled and any(child.n_filled for child in children))
+    for part in children:
         if (outline := part.outline()) == previous:
             parts[-1].absorb(part, same_page=True).repeated = True
         else:
             parts.append(part)
         previous = outline
-    return Pattern(element.label, _with_repeated_groups(parts) if len(parts) > 3 else parts, article)
-
-
-def _split(parts: list[Pattern]) -> tuple[list[Pattern], list[Pattern]]:
-    """The parts that have a position, and those of the medley."""
-    return (parts[:-1], parts[-1].parts) if parts and parts[-1].label == MEDLEY else (parts, [])
-
-
-def _bounded(parts: list[Pattern], surplus: list[Pattern], n_pages: int) -> list[Pattern]:
-    if surplus or len(parts) > MAX_PARTS:
-        rare = [place for place, part in enumerate(parts) if part.n_pages < RARE_SHARE * n_pages]
-        containers = [place for place in rare if not _is_running_text(parts[place])]
-        folded = set(rare) - set(sorted(containers, key=lambda place: -parts[place].n_pages)[:MAX_PARTS])
-        surplus = surplus + [parts[place] for place in sorted(folded)]
-        parts = [part for place, part in enumerate(parts) if place not in folded]
-    return [*parts, _medley(surplus)] if surplus else parts
-
-
-def _is_running_text(part: Pattern) -> bool:
-    return all(map(_is_running_text, part.parts)) if part.label == GROUP else tag_of(part.label) in _RUNNING_TEXT
-
-
-def _medley(parts: list[Pattern]) -> Pattern:
-    """One repeated group with an optional part for each label, which matches these parts in any order."""
-    by_label, waiting = {}, list(parts)
-    for part in waiting:
-        if part.label == GROUP:
-            waiting += part.parts
-        else:
-            by_label[part.label] = by_label[part.label].absorb(part) if part.label in by_label else part
-            by_label[part.label].optional = True
-    return Pattern(MEDLEY, [by_label[label] for label in sorted(by_label)], None, repeated=True)
+    parts = _with_repeated_groups(parts) if len(parts) > 3 else parts
+    return Pattern(label, parts, article, n_chars=n_chars, n_filled=n_filled)
 
 
 def _with_repeated_groups(parts: list[Pattern]) -> list[Pattern]:
-    """Replace each run of siblings that is directly followed by its like with one repeated group."""
-    outlines, folded, start = [part.outline() for part in parts], [], 0
-    while start < len(parts):
-        for size in range(2, MAX_GROUP_SIZE + 1):
-            unit = outlines[start : start + size]
-            if unit == outlines[start + size : start + 2 * size]:
-                folded.append(Pattern(GROUP, parts[start : start + size], parts[start].article, repeated=True))
-                while outlines[(start := start + size) : start + size] == unit:
-                    folded[-1].absorb(Pattern(GROUP, parts[start : start + size], parts[start].article), same_page=True)
-                break
-        else:
-            folded.append(parts[start])
-            start += 1
-    return folded
+    """Replace each run of siblings, of any length, that is directly followed by its like with one repeated group."""
+    letters, folded, done = {}, [], 0
+    spelled = "".join(letters.setdefault(part.outline(), chr(len(letters))) for part in parts)
+    for repetition in _REPETITION.finditer(spelled):
+        start, size = repetition.start(), len(repetition[1])
+        group, *rounds = (
+            Pattern(GROUP, parts[at : at + size], parts[at].article, repeated=True)
+            for at in range(start, repetition.end(), size)
+        )
+        for other in rounds:
+            group.absorb(other, same_page=True)
+        folded += [*parts[done:start], group]
+        done = repetition.end()
+    return folded + parts[done:]
 
 
 def _grouped_like(parts: list[Pattern], others: list[Pattern]) -> list[Pattern]:
@@ -269,7 +270,7 @@ def _grouped_like(parts: list[Pattern], others: list[Pattern]) -> list[Pattern]:
         while start < len(parts):
             run = parts[start : start + (len(unit) if labels[start : start + len(unit)] == unit else 1)]
             whole = Pattern(GROUP, run, run[0].article, optional=all(part.optional for part in run))
-            whole.n_pages = max(part.n_pages for part in run)
+            whole.n_pages = whole.n_filled = max(part.n_pages for part in run)
             grouped.append(whole if len(run) > 1 else run[0])
             start += len(run)
         parts = grouped
