@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by cosine, with a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots, in order, and is posted in the inverted file of each
-with that place. A query reads the files of its own nearest pivots, which gives its Spearman
-footrule distance to the posted vectors; the closest by that measure are reranked by exact cosine.
+A vector is represented by its nearest pivots, in order, and is posted in the inverted files of the
+first few. A query travels only to the files of its own nearest pivots. There the posted vectors are
+ranked by their Spearman footrule distance to it, and the close ones are reranked by exact cosine.
 
-The index is dealt into shards of bounded size by row, not by pivot, so a popular pivot or a crowd
-of equal vectors burdens no single task. Blocks of queries visit every shard.
+Files are packed into shards of bounded size, and the file of a popular pivot is split over several.
+Equal vectors are posted once, and equal queries are answered once.
 """
 
 from __future__ import annotations
@@ -13,182 +13,357 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.llm.cluster import Scratch, shard_count
-from reelcast.llm.words import offsets_of
-from reelcast.runtime import SEED, equip_workers
+from reelcast.llm.cluster import Scratch
+from reelcast.llm.columns import one_row_per
+from reelcast.llm.words import offsets_of, run_starts, spans
+from reelcast.operators.joins import SideTable, lookup
+from reelcast.runtime import SEED, collect_at_most, equip_workers, local_table
 
-SHARD_VECTORS = 32_768
+POSTED_IN = 3
+SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 32_768
+# Every task holds the pivots, and the list of files: one for each pivot and length of vector.
+MAX_PIVOT_BYTES = 64 << 20
+MAX_FILES = 1_000_000
 CALIBRATION_QUERIES = 200
 CALIBRATION_NEIGHBOURS = 10
+RECALL_QUERIES = 500
 
 _ROWS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 8192
+_MATCHES = "query binary, key binary, vec_id long, score double"
+
+
+class _Pivots(NamedTuple):
+    """Unit vectors of one length, and how many of the nearest make up a permutation."""
+
+    units: np.ndarray
+    prefix: int
+
+    def in_order(self, vectors: np.ndarray) -> np.ndarray:
+        """All pivots for each vector, nearest first. Vectors of another length are cut or padded for this."""
+        return np.argsort(-_resized(vectors, self.units.shape[1]) @ self.units.T).astype(np.int32)
+
+
+class _Files(NamedTuple):
+    """The files of one length of vector, by rising pivot: their sizes, and the shards that they lie on."""
+
+    pivots: np.ndarray
+    sizes: np.ndarray
+    first_shards: np.ndarray
+    n_shards: np.ndarray
+
+    def of(self, ordered_pivots: np.ndarray) -> np.ndarray:
+        """For rows of all pivots, the numbers of those that have a file, in the same order."""
+        present = ordered_pivots[np.isin(ordered_pivots, self.pivots)].reshape(len(ordered_pivots), -1)
+        return np.searchsorted(self.pivots, present)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The stored `rows` with their `permutation`s of the unit `pivots`.
+    """The stored `rows`, each with a `key` for its vector, and the `postings` of the distinct vectors.
 
-    `rerank_share` is how much of each shard a query reranks, and `recall` what that reached against
-    brute force on the calibration queries.
+    A query reads the files of its `n_visited` nearest pivots and reranks what lies within the footrule
+    `radius`, which about `rerank_share` of all vectors do. That reached `recall` on the `probes`.
     """
 
     rows: DataFrame
-    pivots: np.ndarray
-    prefix: int
-    n_shards: int
+    postings: DataFrame
+    pivots: _Pivots
+    files: dict[int, _Files]
+    probes: pa.Table
+    n_visited: int
+    radius: float = math.inf
     rerank_share: float = 1.0
     recall: float = 1.0
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`.
 
-        Ties go to the smaller id, and a row with the query's own id is never returned. With fewer
-        than `k` other rows, all are. Queries that `build_index` would leave out get no answer.
-        Where rows or queries share an id, their best match counts.
+        A query is compared with the vectors of its own length; if no more than `k` others have that, all
+        are returned. Ties go to the smaller id, and a row with the query's own id is never returned.
+        Queries that `build_index` would leave out get no answer. Where different vectors share an id,
+        its best match counts, and the others may leave the answer short.
+        """
+        scratch = Scratch(queries.sparkSession, "visits")
+        asked = scratch.store(_usable(queries))
+        visits = scratch.store(self.visits(one_row_per(asked, "key", "vec_id"), k + 1))
+        sizes = visits.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks"))
+        blocks = SideTable(scratch.store(sizes), ["shard"])
+        guests = blocks.join_to(visits, ["key"]).withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks"))
+        hosts = blocks.join_to(self.postings, ["key"], "inner")
+        hosts = hosts.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))")).drop("n_blocks")
+        pairs = hosts.groupBy("shard", "block").cogroup(guests.drop("n_blocks").groupBy("shard", "block"))
+        n_pivots, radius = len(self.pivots.units), self.radius
+
+        def search_shard(postings: pa.Table, block: pa.Table) -> pa.Table:
+            return pa.concat_tables(_search_shard(postings, block, n_pivots, radius, k + 1))
+
+        return self._ranked(pairs.applyInArrow(search_shard, _MATCHES), asked, k, scratch)
+
+    def visits(self, queries: DataFrame, count: int) -> DataFrame:
+        """Send queries to the shards of their nearest `pivots`, and further ones until those hold `count` vectors."""
+        route = partial(_route, self.pivots, self.files, self.n_visited, POSTED_IN * count)
+        kind = queries.schema["embedding"].dataType.simpleString()
+        schema = f"key binary, embedding {kind}, permutation array<int>, shard long, pivots array<long>"
+        return queries.select("key", "embedding").mapInArrow(route, schema)
+
+    def measure_recall(self, queries: DataFrame, k: int, found: DataFrame | None = None) -> float | None:
+        """The share of the true `k` nearest that `search` returns, or has `found`; None if there is none to find.
+
+        Brute force finds them for at most `RECALL_QUERIES` of the queries, drawn by hash from those
+        that took no part in the calibration.
         """
-        return self._nearest(queries, k).select("query_id", "rank", "vec_id", "score")
-
-    def measure_recall(self, queries: DataFrame, k: int) -> float:
-        """The share of the queries' true `k` nearest, found by brute force, that `search` returns."""
-        true = replace(self, rerank_share=1.0).search(queries, k)
-        found = self.search(queries, k).select("query_id", "vec_id", F.lit(1).alias("found"))
-        recall = true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("found"))).first()[0]
-        return 1.0 if recall is None else recall
-
-    def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        """`search`, with each neighbour's `depth`: the share of its shard that the footrule put before it."""
-        usable = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
-        n_blocks = max(1, math.ceil(usable.count() / BLOCK_QUERIES))
-        visits = _with_permutations(usable, self.pivots, self.prefix).withColumns(
-            {"block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)), "shard": _each_below(self.n_shards)}
-        )
-        hosts = self.rows.withColumn("block", _each_below(n_blocks))
-        n_pivots, share = len(self.pivots), self.rerank_share
-
-        def search_shard(rows: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(rows, block, n_pivots, share, k)
-
-        pairs = hosts.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
-        found = pairs.applyInArrow(search_shard, "query_id long, vec_id long, score double, depth double")
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("depth").alias("depth"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.withColumn("rank", rank).where(F.col("rank") <= k)
+        spark, scratch = queries.sparkSession, Scratch(queries.sparkSession, "recall")
+        probed = F.broadcast(local_table(spark, zip(self.probes["key"].to_pylist()), "key binary"))
+        unseen = _usable(queries).join(probed, "key", "anti")
+        sample = scratch.store(unseen.orderBy(F.xxhash64("vec_id"), "key").limit(RECALL_QUERIES))
+        true = self._ranked(self._exact(one_row_per(sample, "key", "vec_id").toArrow(), k + 1), sample, k, scratch)
+        found = (self.search(sample, k) if found is None else found).selectExpr("query_id", "vec_id", "1 as found")
+        return true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("found"))).first()[0]
+
+    def _exact(self, queries: pa.Table, count: int) -> DataFrame:
+        """For a few queries, the best matches of each task among all vectors."""
+        vectors = self.postings.where("place = 0").select("key", "vec_id", "embedding")
+        return vectors.mapInArrow(partial(_brute_force, queries, count), _MATCHES)
+
+    def _ranked(self, matches: DataFrame, asked: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+        """From matches of distinct vectors to those of rows. One more is kept throughout, for the query's own row."""
+        best_first = F.desc("score"), "vec_id"
+        once = matches.groupBy("query", "key", "vec_id").agg(F.max("score").alias("score"))
+        best = scratch.store(_first(once, "query", k + 1, *best_first).select("query", "key", "score"))
+        copies = _first(self.rows, "key", k + 1, "vec_id").join(best.select("key").distinct(), "key")
+        ids = copies.groupBy("key").agg(F.collect_list("vec_id").alias("ids"))
+        of_rows = lookup(best, scratch.store(ids), ["key"], ["query"]).withColumn("vec_id", F.explode("ids"))
+        answers = of_rows.groupBy(F.col("query").alias("key")).agg(F.collect_list(F.struct("vec_id", "score")))
+        asking = asked.selectExpr("vec_id as query_id", "key")
+        answered = lookup(asking, scratch.store(answers.toDF("key", "answer")), ["key"], ["query_id"], "inner")
+        others = answered.select("query_id", F.inline("answer")).where("vec_id != query_id")
+        by_id = others.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return _first(by_id, "query_id", k, *best_first).select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 4096, prefix: int = 96, target_recall: float = 0.98, seed: int = SEED
+    vectors: DataFrame, n_pivots: int | None = None, prefix: int = 64, target_recall: float = 0.98, seed: int = SEED
 ) -> PermutationIndex:
     """Index every row of `(vec_id, embedding)` by its `prefix` nearest among `n_pivots` sampled vectors.
 
-    Then brute force finds the true neighbours of `CALIBRATION_QUERIES` sampled rows, and the index
-    takes the smallest rerank share that reaches `target_recall` on them.
+    By default there are four times the root of the number of vectors, up to `MAX_PIVOT_BYTES`. Brute
+    force then finds the true neighbours of at most `CALIBRATION_QUERIES` other sampled vectors, and the
+    index takes the fewest visits and the smallest radius that reach `target_recall` on them. Nothing
+    depends on the size of the cluster.
 
-    Repeated rows count once. Left out are rows without an id, and vectors that are null, zero, hold
-    a null or non-finite number, or aren't of the commonest length.
+    Repeated rows count once, other columns are ignored, and an empty table gives an index that finds
+    nothing. Left out are rows without an id, and vectors that are null, zero, or hold a null or
+    non-finite number. Vectors may differ in length.
     """
-    equip_workers(vectors.sparkSession)
-    usable = _usable(vectors)
-    sizes = usable.groupBy(F.size("embedding").alias("size")).agg(
-        F.count("*").alias("n_rows"), F.approx_count_distinct(F.xxhash64("embedding"))
+    spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "permutations")
+    equip_workers(spark)
+    rows = scratch.store(_usable(vectors))
+    distinct = scratch.store(one_row_per(rows, "key", "vec_id"))
+    lengths, n_distinct = distinct.groupBy(F.size("embedding").alias("length")).count(), distinct.count()
+    width, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    n_pivots = max(1, n_pivots or min(math.ceil(4 * math.sqrt(n_distinct)), MAX_PIVOT_BYTES // (8 * width)))
+    drawn = _sample(distinct, n_distinct, n_pivots + min(CALIBRATION_QUERIES, n_distinct // 4), seed)
+    units = np.vstack([_resized(_unit(some), width) for _, some in _by_length(drawn[:n_pivots])] or [np.ones(width)])
+    pivots = _Pivots(units, min(prefix, math.ceil(len(units) / 4)))
+
+    schema = f"{distinct.schema.toDDL()}, permutation array<int>"
+    permuted = scratch.store(distinct.mapInArrow(partial(_permute, pivots), schema))
+    posted = permuted.select("*", F.posexplode(F.slice("permutation", 1, POSTED_IN)).alias("place", "pivot"))
+    posted = posted.withColumn("length", F.size("embedding"))
+    sizes = sorted(collect_at_most(posted.groupBy("length", "pivot").count(), MAX_FILES, "inverted files"))
+    sizes = np.array(sizes, np.int64).reshape(-1, 3)
+    shards = offsets_of(sizes[:, 2])[:-1] // SHARD_VECTORS, np.maximum(sizes[:, 2] // SHARD_VECTORS, 1)
+    layout = np.column_stack([sizes, *shards])
+    files = {int(length): _Files(*layout[layout[:, 0] == length, 1:].T) for length in np.unique(layout[:, 0])}
+    places = local_table(spark, layout.tolist(), "length int, pivot int, size long, first_shard long, n_shards long")
+    postings = posted.join(F.broadcast(places), ["length", "pivot"]).selectExpr(
+        *permuted.columns, "place", "pivot", "first_shard + pmod(xxhash64(key), n_shards) as shard"
     )
-    size, n_rows, n_distinct = sizes.orderBy(F.desc("n_rows"), "size").first() or (1, 0, 0)
-    usable = usable.where(F.size("embedding") == size)
-    drawn = _sample(usable, n_distinct, n_pivots, seed).toArrow()
-    pivots = _unit(_matrix(drawn["embedding"])) if len(drawn) else np.ones((1, size))
-    prefix, n_shards = min(prefix, math.ceil(len(pivots) / 4)), shard_count(vectors.sparkSession, n_rows, SHARD_VECTORS)
-    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards))
-    rows = _with_permutations(usable.distinct(), pivots, prefix).withColumn("shard", shard)
-    exhaustive = PermutationIndex(Scratch(vectors.sparkSession, "permutations").store(rows), pivots, prefix, n_shards)
-
-    probes = _sample(exhaustive.rows, n_distinct, CALIBRATION_QUERIES, seed + 1)
-    depths = exhaustive._nearest(probes, CALIBRATION_NEIGHBOURS).select("depth").toArrow()["depth"].to_numpy()
-    if not len(depths):
-        return exhaustive
-    share = float(np.quantile(depths, target_recall, method="higher"))
-    return replace(exhaustive, rerank_share=share, recall=float(np.mean(depths <= share)))
+    index = PermutationIndex(rows, scratch.store(postings), pivots, files, drawn[n_pivots:], len(units))
+    scratch.discard(distinct, permuted)
+    return _calibrated(index, target_recall)
+
+
+def footrule_distances(permutations: np.ndarray, queries: np.ndarray, n_pivots: int) -> np.ndarray:
+    """For each query, its footrule distance to every row; a pivot that a prefix lacks counts as just after its end."""
+    prefix = permutations.shape[1]
+    lead = np.zeros((n_pivots, len(queries)), np.min_scalar_type(prefix * (prefix + 1)))
+    lead[queries, np.arange(len(queries))[:, None]] = prefix - np.arange(prefix)
+    # Prefixes with nothing in common are prefix * (prefix + 1) apart, and each common pivot takes something off.
+    saved = sum(np.minimum(lead[permutations[:, place]], prefix - place) for place in range(prefix))
+    return (prefix * (prefix + 1) - 2 * saved).T
+
+
+def _calibrated(index: PermutationIndex, target_recall: float) -> PermutationIndex:
+    """Allow half of the misses for files that aren't visited, and the rest for vectors that aren't reranked."""
+    matches = index._exact(index.probes, CALIBRATION_NEIGHBOURS + 1).where("key != query")
+    nearest = F.broadcast(_first(matches, "query", CALIBRATION_NEIGHBOURS, F.desc("score"), "vec_id"))
+    true = index.postings.where("place = 0").select("key", "permutation").join(nearest, "key").toArrow()
+    if not len(true):
+        return index
+    (units, prefix), depths, distances, usual = index.pivots, [], [], []
+    sample = index.pivots.in_order(units[:_ROWS_AT_ONCE])[:, :prefix]
+    for probes, vectors in _by_length(index.probes):
+        files, orders = index.files[vectors.shape[1]], index.pivots.in_order(vectors)
+        usual += footrule_distances(sample, orders[:, :prefix], len(units)).ravel().tolist()
+        for key, order, visited in zip(probes["key"], orders, files.pivots[files.of(orders)], strict=True):
+            if len(own := true.filter(pc.equal(true["query"], key))):
+                permutations = _matrix(own["permutation"])
+                depths += [np.isin(visited, one[:POSTED_IN]).argmax() + 1 for one in permutations]
+                distances += footrule_distances(permutations, order[None, :prefix], len(units))[0].tolist()
+    n_needed = math.ceil(target_recall * len(depths))
+    n_visited = int(np.sort(depths)[(n_needed + len(depths) - 1) // 2])
+    reachable = np.sort(np.compress(np.array(depths) <= n_visited, distances))
+    radius = int(reachable[n_needed - 1])
+    figures = {"rerank_share": np.mean(np.array(usual) <= radius), "recall": np.sum(reachable <= radius) / len(depths)}
+    return replace(index, n_visited=n_visited, radius=radius, **figures)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The distinct rows that can be compared, with a `key` that equal vectors share."""
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda number: F.coalesce(F.abs(number) < math.inf, F.lit(False)))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda number: number != 0))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda number: number != 0))
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "embedding")), 16, "0") for half in (0, 1)]
+    return usable.distinct().withColumn("key", F.unhex(F.concat(*halves)))
 
 
-def _sample(rows: DataFrame, n_distinct: int, wanted: int, seed: int) -> DataFrame:
-    """At most `wanted` different vectors, by hash. Thinning first keeps the shuffle and the top-k merge small."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "embedding"), F.lit(max(n_distinct, 1)))
-    distinct = rows.where(draw < 2 * wanted).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
-    return distinct.orderBy(draw, "vec_id", "embedding").limit(wanted)
+def _sample(distinct: DataFrame, n_distinct: int, wanted: int, seed: int) -> pa.Table:
+    """At most `wanted` vectors, by hash. Thinning first keeps the top-k merge small."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(max(n_distinct, 1)))
+    return distinct.where(draw < 2 * wanted + 20).orderBy(draw, "key").limit(wanted).toArrow()
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _first(rows: DataFrame, group: str, count: int, *order) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """In double precision and scaled by a power of two, which changes no cosine but rules out overflow."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _by_length(rows: pa.Table | pa.RecordBatch, at_once: int | None = None) -> Iterator[tuple]:
+    """The rows of each length with their vectors, in double precision and scaled so that nothing overflows."""
+    lengths = np.asarray(pc.list_value_length(rows["embedding"]))
+    for length in np.unique(lengths):
+        alike = rows.filter(lengths == length)
+        for start in range(0, len(alike), at_once or len(alike)):
+            some = alike.slice(start, at_once)
+            vectors = _matrix(some["embedding"]).astype(np.float64)
+            # A power of two changes no cosine.
+            yield some, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = _scaled(vectors)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _with_permutations(rows: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            remoteness = -_unit(_matrix(vectors[start : start + _ROWS_AT_ONCE])) @ pivots.T
-            nearest = np.argpartition(remoteness, prefix - 1)[:, :prefix]
-            order = np.argsort(np.take_along_axis(remoteness, nearest, axis=1))
-            parts.append(np.take_along_axis(nearest, order, axis=1).astype(np.int32).ravel())
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * prefix, np.concatenate(parts))
-
-    return rows.withColumn("permutation", nearest_pivots("embedding"))
-
-
-def footrule_distances(permutations: np.ndarray, queries: np.ndarray, n_pivots: int) -> Iterator[np.ndarray]:
-    """For each query, its footrule distance to every row; a pivot that a prefix lacks counts as just after its end."""
-    n_rows, prefix = permutations.shape
-    by_pivot = np.argsort(permutations.ravel(), kind="stable")
-    ends = offsets_of(np.bincount(permutations.ravel(), minlength=n_pivots))
-    posted_rows, posted_places = (np.split(postings, ends[1:-1]) for postings in np.divmod(by_pivot, prefix))
-    for pivots in queries:
-        # Prefixes with nothing in common are prefix * (prefix + 1) apart, and each common pivot takes something off.
-        places = np.concatenate([posted_places[pivot] for pivot in pivots])
-        later = np.maximum(places, np.repeat(np.arange(prefix), ends[pivots + 1] - ends[pivots]))
-        saved = np.bincount(np.concatenate([posted_rows[pivot] for pivot in pivots]), prefix - later, n_rows)
-        yield prefix * (prefix + 1) - 2 * saved
-
-
-def _search_shard(rows: pa.Table, queries: pa.Table, n_pivots: int, share: float, k: int) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
-    if len(rows) and len(queries):
-        ids, vectors = rows["vec_id"].to_numpy(), _scaled(_matrix(rows["embedding"]))
-        norms = np.sqrt((vectors * vectors).sum(axis=1))
-        last = min(max(math.ceil(share * len(ids)), 2 * k), len(ids) - 1)
-        distances = footrule_distances(_matrix(rows["permutation"]), _matrix(queries["permutation"]), n_pivots)
-        query_vectors = _scaled(_matrix(queries["embedding"]))
-        for query_id, query, far in zip(queries["vec_id"].to_numpy(), query_vectors, distances):
-            near = np.flatnonzero((far <= np.partition(far, last)[last]) & (ids != query_id))
-            scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query * query).sum()))
-            order = np.lexsort((ids[near], -scores))
-            best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
-            depths = (far[near] < far[near[best], None]).sum(axis=1) / len(ids)
-            found.append((np.full(len(best), query_id), ids[near[best]], scores[best], depths))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "depth"])
+def _resized(vectors: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(vectors[:, :width], [(0, 0), (0, max(width - vectors.shape[1], 0))])
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(sizes), values.ravel())
+
+
+def _with_permutations(rows: pa.RecordBatch, orders: np.ndarray, prefix: int) -> pa.RecordBatch:
+    return rows.append_column("permutation", _lists(orders[:, :prefix], np.full(len(rows), prefix)))
+
+
+def _permute(pivots: _Pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, vectors in _by_length(batch, _ROWS_AT_ONCE):
+            yield _with_permutations(rows, pivots.in_order(vectors), pivots.prefix)
+
+
+def _route(
+    pivots: _Pivots, by_length: dict[int, _Files], n_visited: int, n_postings: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for queries, vectors in (alike for batch in batches for alike in _by_length(batch, _ROWS_AT_ONCE)):
+        if files := by_length.get(vectors.shape[1]):
+            orders = pivots.in_order(vectors)
+            nearest = files.of(orders)
+            is_short = np.cumsum(files.sizes[nearest], axis=1) - files.sizes[nearest] < n_postings
+            askers, places = np.nonzero(is_short | (np.arange(nearest.shape[1]) < n_visited))
+            chosen = nearest[askers, places]
+            shards = spans(files.first_shards[chosen], files.n_shards[chosen])
+            askers, wanted = (np.repeat(each, files.n_shards[chosen]) for each in (askers, files.pivots[chosen]))
+            order = np.lexsort((shards, askers))
+            starts = np.flatnonzero(run_starts(askers[order]) | run_starts(shards[order]))
+            sent = _with_permutations(queries, orders, pivots.prefix).take(askers[order[starts]])
+            sent = sent.append_column("shard", pa.array(shards[order[starts]]))
+            yield sent.append_column("pivots", _lists(wanted[order], np.diff(starts, append=len(order))))
+
+
+def _search_shard(postings: pa.Table, visits: pa.Table, n_pivots: int, radius: float, count: int) -> Iterator[pa.Table]:
+    """Each query's best matches in the files that it visits. It reranks at least `count` vectors of each."""
+    yield _matches(visits, postings, np.zeros((3, 0)), count)
+    posted = {vectors.shape[1]: (rows, vectors) for rows, vectors in _by_length(postings)}
+    for queries, query_vectors in _by_length(visits):
+        rows, vectors = posted.get(query_vectors.shape[1]) or (None, None)
+        if rows is None:
+            continue
+        permutations, query_permutations = _matrix(rows["permutation"]), _matrix(queries["permutation"])
+        wanted, askers = np.asarray(pc.list_flatten(queries["pivots"])), pc.list_parent_indices(queries["pivots"])
+        files, found = _grouped(np.arange(len(rows)), rows["pivot"].to_numpy()), [np.zeros((3, 0))]
+        for pivot, visitors in _grouped(np.asarray(askers), wanted).items():
+            for some in np.array_split(visitors, math.ceil(len(visitors) / _ROWS_AT_ONCE)) if pivot in files else []:
+                far = footrule_distances(permutations[files[pivot]], query_permutations[some], n_pivots)
+                is_close = (far <= radius) | _among_lowest(far, count)
+                scores = _cosines(query_vectors[some], vectors[files[pivot]], is_close)
+                asking, hit = np.nonzero(is_close & _among_lowest(-scores, count))
+                found.append([some[asking], files[pivot][hit], scores[asking, hit]])
+        yield _matches(queries, rows, np.hstack(found), count)
+
+
+def _brute_force(queries: pa.Table, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    asked = {vectors.shape[1]: (own, _unit(vectors)) for own, vectors in _by_length(queries)}
+    for rows, vectors in (alike for batch in batches for alike in _by_length(batch)):
+        if vectors.shape[1] in asked:
+            own, units = asked[vectors.shape[1]]
+            scores = units @ _unit(vectors).T
+            asking, hit = np.nonzero(_among_lowest(-scores, count))
+            yield from _matches(own, rows, np.array([asking, hit, scores[asking, hit]]), count).to_batches()
+
+
+def _grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    distinct, counts = np.unique(keys, return_counts=True)
+    return dict(zip(distinct.tolist(), np.split(values[np.argsort(keys)], np.cumsum(counts)[:-1])))
+
+
+def _among_lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """Mark each row's lowest values, with all that tie for the last place."""
+    last = min(count, values.shape[1]) - 1
+    return values <= np.partition(values, last, axis=1)[:, last, None]
+
+
+def _cosines(queries: np.ndarray, vectors: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """The cosines of the wanted pairs, and minus infinity for the others."""
+    scores, pairs = np.full(is_wanted.shape, -np.inf), np.argwhere(is_wanted)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        asking, hit = pairs[start : start + _PAIRS_AT_ONCE].T
+        scores[asking, hit] = np.einsum("ij,ij->i", queries[asking], vectors[hit])
+    return scores / np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
+
+
+def _matches(queries: pa.Table, rows: pa.Table | pa.RecordBatch, found: np.ndarray, count: int) -> pa.Table:
+    """From columns of a query's number, a row's number and their score, each query's best as `_MATCHES`."""
+    (asking, hit), scores = found[:2].astype(np.int64), found[2]
+    order = np.lexsort((hit, np.asarray(rows["vec_id"])[hit], -scores, asking))
+    places = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])
+    # A vector may have been found in each file that it is posted in.
+    best = order[places < POSTED_IN * count]
+    columns = [queries["key"].take(asking[best]), rows["key"].take(hit[best]), rows["vec_id"].take(hit[best])]
+    return pa.table([*columns, scores[best]], ["query", "key", "vec_id", "score"])

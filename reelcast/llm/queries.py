@@ -115,11 +115,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest vectors to each one whose id is divisible by 50, and report the index's measured recall.
 
-    `index_recall` is the share of these queries' true neighbours, found by brute force, that are returned.
+    `index_recall` is the share of the true neighbours that are returned, for a bounded sample of these queries.
     """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     index, queries = build_index(vectors), vectors.where("vec_id % 50 = 0")
-    return index.search(queries, k=5).withColumn("index_recall", F.lit(index.measure_recall(queries, k=5)))
+    found = Scratch(spark, "neighbours").store(index.search(queries, k=5))
+    return found.withColumn("index_recall", F.lit(index.measure_recall(queries, 5, found)).cast("double"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

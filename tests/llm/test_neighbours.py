@@ -43,7 +43,10 @@ def test_recall_with_several_shards_and_a_crowd_of_equal_vectors(spark, monkeypa
     cosines = (unit @ unit.T).round(12) - 3 * np.eye(3000)
     true = {(query, row) for query in range(0, 3000, 50) for row in np.argsort(-cosines[query], kind="stable")[:5]}
     recall = len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
-    assert recall >= 0.95 and index.measure_recall(queries, 5) == pytest.approx(recall)
+    unseen = {pair for pair in true if x[pair[0]].tolist() not in index.probes["embedding"].to_pylist()}
+    unseen_recall = len(unseen & {(row.query_id, row.vec_id) for row in found}) / len(unseen)
+    assert recall >= 0.95 and unseen < true and index.measure_recall(queries, 5) == pytest.approx(unseen_recall)
+    assert index.postings.count() == 2001 * neighbours.POSTED_IN and index.n_visited < 256 / neighbours.POSTED_IN
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 50) for rank in range(1, 6)]
     assert [row.vec_id for row in found[:5]] == [3, 6, 9, 12, 15]
     assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-11) for row in found)
@@ -57,6 +60,33 @@ def test_unusable_vectors_take_no_part_and_all_others_are_returned(spark):
     assert_same_rows(found.drop("rank"), [(0, 1, 0.6), (0, 2, 0.6), (0, 3, 0.0)])
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rng = np.random.default_rng(0)
+    rows = list(enumerate(rng.normal(size=length).tolist() for length in [8] * 200 + [3] * 5 + [20] * 4))
+    table = vector_table(spark, rows)
+    found = build_index(table).search(table.where("vec_id >= 199"), 5)
+    assert found.where("query_id = 199 and vec_id < 199").count() == 5
+    expected = [
+        (query, other, np.dot(own, vector) / np.linalg.norm(own) / np.linalg.norm(vector))
+        for query, own in rows[200:]
+        for other, vector in rows
+        if other != query and len(vector) == len(own)
+    ]
+    assert_same_rows(found.where("query_id >= 200").drop("rank"), expected)
+
+
+def test_a_popular_pivot_is_split_over_shards_and_a_query_skips_most_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    rng = np.random.default_rng(0)
+    x = np.repeat(rng.normal(size=(10, 16)), 200, axis=0) + 0.1 * rng.normal(size=(2000, 16))
+    table = vector_table(spark, list(enumerate(x.tolist())))
+    index = build_index(table, n_pivots=40)
+    by_pivot, by_shard = (index.postings.groupBy(key).count().agg({"count": "max"}) for key in ("pivot", "shard"))
+    assert by_shard.first()[0] < 300 < by_pivot.first()[0]
+    n_shards = index.postings.select("shard").distinct().count()
+    assert index.visits(index.rows, 6).count() < 0.25 * n_shards * len(x)
+
+
 def test_the_reported_recall_shows_lost_neighbours(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(neighbours, "CALIBRATION_QUERIES", 1)
     monkeypatch.setattr("reelcast.llm.queries.build_index", lambda vectors: build_index(vectors, n_pivots=32))
