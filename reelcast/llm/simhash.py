@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from itertools import combinations, pairwise
 from operator import add
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.llm.block_tables import BITS, MAX_BLOCKS, BlockTables, as_rows
 from reelcast.llm.cluster import Scratch
 from reelcast.llm.columns import text_function, unpacked, whole_text
+from reelcast.llm.components import connected_components
 from reelcast.llm.linking import BLOCK_NODES, link_classes
-from reelcast.llm.words import Words, chain, distinct_per_text, mix
+from reelcast.llm.words import Words, distinct_per_text, mix
 from reelcast.operators.joins import lookup
 from reelcast.runtime import equip_workers
 
-BITS = 128
 # Texts with a five-word Jaccard similarity of 0.8 or more lie about 8 bits apart, and about 98% within this.
 RADIUS = 16
-SHELF_ROWS = 500_000
 
 _DIGITS = BITS // 4
 _LENGTH_BITS = np.uint64(0xF)
@@ -33,7 +31,8 @@ _VOTES_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 def fingerprint(docs: DataFrame, outputs: Mapping[str, str] | None = None) -> DataFrame:
     """Add `fingerprint`, the 128-bit SimHash of the whole `text` as 32 hex digits; zeros if it has no words.
 
-    To fingerprint other columns, map the new names to them in `outputs`.
+    To fingerprint other columns, map the new names to them in `outputs`. A new column replaces one of
+    its name. Null counts as empty, equal texts get equal fingerprints, and an empty table gives no rows.
 
     Each distinct word, with A to Z in lower case, votes on every bit. Its weight grows with the
     logarithm of its count, and with its length, which stands in for its rarity; so a fingerprint
@@ -81,96 +80,48 @@ class Hamming(NamedTuple):
 
     def links(self, contents: list[bytes], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
         """Which pairs are within the radius."""
-        bits = _as_rows(contents)
+        bits = as_rows(contents)
         return np.bitwise_count(bits[firsts] ^ bits[seconds]).sum(axis=1) <= self.radius
 
     def centre(self, contents: list[bytes]) -> bytes:
         """The fingerprint with the commoner value of each bit."""
-        return np.packbits(np.unpackbits(_as_rows(contents).view(np.uint8), axis=1).mean(axis=0) > 0.5).tobytes()
+        return np.packbits(np.unpackbits(as_rows(contents).view(np.uint8), axis=1).mean(axis=0) > 0.5).tobytes()
 
     def central(self, contents: list[bytes], centre: bytes) -> np.ndarray:
         """Which fingerprints are within half the radius of the centre."""
-        return np.bitwise_count(_as_rows(contents) ^ _as_rows([centre])).sum(axis=1) <= self.radius // 2
+        return np.bitwise_count(as_rows(contents) ^ as_rows([centre])).sum(axis=1) <= self.radius // 2
 
 
 def hamming_classes(
-    prints: DataFrame, radius: int = RADIUS, key_blocks: int = 2, block_nodes: int = BLOCK_NODES
+    prints: DataFrame, radius: int = RADIUS, key_blocks: int | None = None, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
     """Link all rows whose `fingerprint`s differ in at most `radius` bits; none is missed.
 
     Adds `n_links`, the number of other rows that near, and `class_id`, the smallest `doc_id` that
-    links lead to. A null fingerprint counts as zeros.
+    links lead to, null last; they replace columns of those names. A null fingerprint counts as zeros,
+    repeated rows are linked to each other, and an empty table gives no rows.
 
-    Fingerprints are cut into `radius + key_blocks` blocks, of which two near ones must have
-    `key_blocks` in common, and there is a table for each choice of those. The defaults give 153
-    tables with keys of about 14 bits, where about 1 in 120 unrelated pairs meets by chance; for many
-    millions of documents, 3 key blocks give 969 tables and about 20 bits.
+    `BlockTables` find the groups that links connect, and the links are then counted within each group.
+    The more fingerprints there are, the more `key_blocks` the tables get, unless that is given.
     """
-    if radius < 0 or key_blocks < 1 or radius + key_blocks > _DIGITS:
-        raise ValueError(f"radius must be at least 0, key_blocks at least 1, and their sum at most {_DIGITS}")
+    if radius < 0 or not 1 <= (1 if key_blocks is None else key_blocks) <= MAX_BLOCKS - radius:
+        raise ValueError(f"radius must be at least 0, key_blocks at least 1, and their sum at most {MAX_BLOCKS}")
     equip_workers(prints.sparkSession)
     scratch = Scratch(prints.sparkSession, "fingerprints")
-    key = F.unhex(F.coalesce("fingerprint", F.lit("0" * _DIGITS))).alias("key")
-    rows = scratch.store(prints.select(F.struct("*").alias("row"), key))
-    buckets = scratch.store(_buckets(rows.select("key").distinct(), radius, key_blocks, block_nodes, scratch))
-    signed = lookup(rows, buckets, ["key"], spread_by=["row.doc_id"]).select(
-        "row", "row.doc_id", "key", F.col("key").alias("digest"), "buckets", F.lit(BITS // 8).alias("n_bytes")
+    key = F.unhex(F.coalesce("fingerprint", F.lit("0" * _DIGITS)))
+    rows = scratch.store(prints.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64(key).alias("node")))
+    distinct = scratch.store(rows.select("key", "node").distinct())
+    roots = connected_components(BlockTables.for_size(distinct.count(), radius, key_blocks).forest(distinct))
+    groups = scratch.store(roots.union(roots.select("root", "root").distinct()))
+    scratch.discard(distinct)
+    signed = lookup(rows, groups, ["node"], spread_by=["row.doc_id"]).select(
+        "row",
+        "row.doc_id",
+        "key",
+        F.col("key").alias("digest"),
+        F.when(F.isnotnull("root"), F.array("root")).alias("buckets"),
+        F.lit(BITS // 8).alias("n_bytes"),
     )
     within = Hamming(radius)
     classes = link_classes(signed, lambda nodes: nodes.withColumn("content", F.col("key")), within, block_nodes)
     return unpacked(classes.select("row", "class_id", "n_links"))
-
-
-def _buckets(keys: DataFrame, radius: int, key_blocks: int, crowd: int, scratch: Scratch) -> DataFrame:
-    """The `buckets`, by table, of each `key` that may have links. Where it has none, it gets a bucket to itself.
-
-    Short keys mostly meet by chance, so buckets are screened before they are linked. Tables that differ
-    only in their last block share a shelf, to which a fingerprint travels once for all of them. A shelf
-    that is too large for one task is split, and all its buckets are kept.
-    """
-    edges = [BITS * block // (radius + key_blocks) for block in range(radius + key_blocks + 1)]
-    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
-    leads = {chosen: lead for lead, chosen in enumerate(combinations(blocks[:-1], key_blocks - 1))}
-    tables = [(leads[chosen[:-1]], sum(chosen).to_bytes(BITS // 8)) for chosen in combinations(blocks, key_blocks)]
-
-    def screen(shelf: pa.Table) -> pa.Table:
-        bits, is_split, found = _as_rows(shelf["key"].to_pylist()), shelf["n_parts"][0].as_py() > 1, []
-        own_lead = shelf["lead"][0].as_py()
-        for table, (lead, mask) in enumerate(tables):
-            if lead == own_lead:
-                high, low = (bits & _as_rows([mask])).T
-                buckets = chain(mix(high), low).view(np.int64)
-                kept = np.arange(len(bits)) if is_split else _maybe_linked(bits, buckets, radius, crowd)
-                found.append((kept, np.full(len(kept), table), buckets[kept]))
-        kept, numbers, buckets = map(np.concatenate, zip(*found))
-        return pa.table({"key": shelf["key"].take(kept), "table": numbers, "bucket": buckets})
-
-    words = F.array([F.conv(F.hex(F.substring("key", at + 1, 4)), 16, 10).cast("long") for at in range(0, 16, 4)])
-    masks = F.lit([np.frombuffer(sum(chosen).to_bytes(BITS // 8), ">u4").tolist() for chosen in leads])
-    dealt = keys.withColumn("words", words).select("*", F.posexplode(masks).alias("lead", "mask"))
-    shelved = dealt.selectExpr("key", "lead", "xxhash64(lead, zip_with(words, mask, (a, b) -> a & b)) shelf")
-    sizes = shelved.groupBy("shelf").agg(F.ceil(F.count("*") / SHELF_ROWS).alias("n_parts"))
-    sized = lookup(shelved, scratch.store(sizes.where("n_parts > 1")), ["shelf"], spread_by=["key"])
-    parts = sized.fillna(1, ["n_parts"]).withColumn("part", F.pmod(F.xxhash64("key"), "n_parts"))
-    screened = parts.groupBy("lead", "shelf", "part").applyInArrow(screen, "key binary, table long, bucket long")
-    by_key = screened.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("table", "bucket"))).alias("kept"))
-    every = f"transform(sequence(0L, {len(tables) - 1}), at -> xxhash64(at, coalesce(kept[at], xxhash64(key))))"
-    return by_key.select("key", F.expr(every).alias("buckets"))
-
-
-def _maybe_linked(bits: np.ndarray, buckets: np.ndarray, radius: int, crowd: int) -> np.ndarray:
-    """The rows with a neighbour in their bucket, and, uncompared, all rows of buckets with more than `crowd`."""
-    order = np.argsort(buckets)
-    (high, low), sizes = bits[order].T, np.unique(buckets, return_counts=True)[1]
-    kept, ends = np.repeat(sizes > crowd, sizes), np.repeat(np.cumsum(sizes), sizes)
-    firsts, gap = np.flatnonzero(~kept), 1
-    while len(firsts := firsts[firsts + gap < ends[firsts]]):
-        seconds = firsts + gap
-        near = np.bitwise_count(high[firsts] ^ high[seconds]) + np.bitwise_count(low[firsts] ^ low[seconds]) <= radius
-        kept[firsts[near]] = kept[seconds[near]] = True
-        gap += 1
-    return order[kept]
-
-
-def _as_rows(prints: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(prints), np.uint64).reshape(len(prints), -1)

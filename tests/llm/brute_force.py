@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable
 from itertools import combinations
 
+import xxhash
+
 from tests.llm.corpora import words_of
 
 
@@ -113,3 +115,31 @@ def trie_nodes(chats: dict[int, tuple]) -> list[tuple]:
             n_leaves[node[:-1]] += n_leaves[node]
             saved[node[:-1]] += saved[node]
     return rows
+
+
+def simhash(text: str | None) -> str:
+    """Let each distinct word vote, bit by bit, with Python's integers."""
+    votes = [0] * 128
+    for word, count in Counter(word.lower() for word in words_of(text)).items():
+        first = _mixed(_word_hash(word) & ~15 | min(len(word), 15))
+        bits = f"{int.from_bytes(first.to_bytes(8, 'little') + _mixed(first).to_bytes(8, 'little')):0128b}"
+        weight = min(len(word), 15) * round(16 * (1 + math.log(count)))
+        votes = [vote + (weight if bit == "1" else -weight) for vote, bit in zip(votes, bits)]
+    return f"{int(''.join(str(int(vote > 0)) for vote in votes), 2):032x}"
+
+
+def _word_hash(word: bytes) -> int:
+    if len(word) > 32:
+        return xxhash.xxh3_64_intdigest(word)
+    state = len(word)
+    for start in range(0, len(word), 8):
+        state = _mixed(state * 0x9E3779B97F4A7C15 + int.from_bytes(word[start : start + 8], "little"))
+    return state
+
+
+def _mixed(value: int) -> int:
+    """One step of the SplitMix64 generator."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelcast.llm import minhash, simhash
+from reelcast.llm import block_tables, minhash
+from reelcast.llm.block_tables import BlockTables, near_roots
 from reelcast.llm.linking import Likeness, link_classes
 from reelcast.llm.minhash import Banding, Jaccard, drop_near_duplicates, jaccard_classes
 from reelcast.llm.simhash import Hamming, fingerprint, hamming_classes, likeness, simhashes
@@ -119,7 +120,7 @@ def test_fingerprints_drift_apart_as_texts_do():
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     rows = corpus()
     prints = fingerprint(with_clashes(documents(spark, rows)))
-    expected = [(key, *simhashes([(text or "").encode()])) for key, text in rows]
+    expected = [(key, brute_force.simhash(text)) for key, text in rows]
     found = prints.select("doc_id", "fingerprint", likeness("fingerprint", F.lit("f" * 32)))
     assert_same_rows(found, [(key, own, 1 - bits_apart(own, "f" * 32) / 128) for key, own in expected])
     assert (None, "0" * 32) in expected
@@ -152,14 +153,31 @@ def test_the_default_radius_links_near_copies_and_no_unrelated_texts(spark):
     assert np.mean([row.n_links for row in found]) >= 0.9
 
 
-@pytest.mark.parametrize("shelf_rows", [simhash.SHELF_ROWS, 1])
+@pytest.mark.parametrize("shelf_rows", [block_tables.SHELF_ROWS, 1])
 def test_pairs_that_share_just_one_table_are_linked(spark, monkeypatch, shelf_rows):
-    monkeypatch.setattr(simhash, "SHELF_ROWS", shelf_rows)
+    monkeypatch.setattr(block_tables, "SHELF_ROWS", shelf_rows)
     rng, prints = random.Random(0), []
     for own in (rng.getrandbits(128) for _ in range(60)):
         flips = [128 * block // 18 + rng.randrange(6) for block in rng.sample(range(18), 16)]
         prints += [own, own ^ sum(1 << bit for bit in flips + [flips[0] + 1] * rng.randrange(2))]
     rows = [(key, f"{own:032x}") for key, own in enumerate(prints)]
-    found = hamming_classes(local_table(spark, rows, "doc_id long, fingerprint string"))
+    found = hamming_classes(local_table(spark, rows, "doc_id long, fingerprint string"), key_blocks=2)
     expected = brute_force.classes(*zip(*rows), lambda one, other: bits_apart(one, other) <= 16)
     assert_same_rows(found.select("doc_id", "class_id", "n_links"), expected)
+
+
+def test_comparisons_per_fingerprint_do_not_grow_with_their_number():
+    def comparisons_each(n_rows: int) -> float:
+        tables = BlockTables.for_size(n_rows, 16)
+        masks = [mask for lead in tables.leads() for mask in tables.masks(lead)]
+        bits, some = np.random.default_rng(0).integers(0, 2**64, (n_rows, 2), np.uint64), masks[:: len(masks) // 6]
+        return near_roots(bits, some, 16)[1] / n_rows * len(masks) / len(some)
+
+    assert comparisons_each(1_000_000) < 2 * comparisons_each(100_000) < 1500
+
+
+def test_a_crowd_is_connected_without_comparing_its_pairs():
+    rng, tables = np.random.default_rng(0), BlockTables(16, 2, 1)
+    crowd = np.packbits(rng.random((20_000, 128)) < 0.04, axis=1).view(np.uint64)
+    roots, n_compared = near_roots(crowd, tables.masks((0,)) + tables.masks((1,)), 16)
+    assert np.bincount(roots).max() > 0.9 * len(crowd) and n_compared < 100 * len(crowd)
