@@ -73,7 +73,7 @@ class BucketedTable:
         salted = rows.withColumn("_key", key).join(hot, "_key", "left").withColumn("_salt", salt)
         joined = salted.join(self.table.hint("shuffle_hash"), [*self.on, "_salt"], "left")
         filled = {name: F.coalesce(name, F.col("_hot")[name]) for name in values}
-        return extract.join_to(joined, spread_by).withColumns(filled).drop("_key", "_salts", "_salt", "_hot")
+        return extract.join_to(joined.drop("_key", "_salts", "_salt"), spread_by).withColumns(filled).drop("_hot")
 
 
 @contextmanager
