@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from math import exp, inf, log, nan, pi, sqrt
 
 import pytest
 
+from reelcast.plans.encodings import text_lengths
+from reelcast.plans.overviews import overview_term_vocabulary
 from reelcast.sources.tables import BOOSTER_SETTINGS
 from tests.brute_force import LISTS
 from tests.compare import assert_same_rows, each_job
@@ -44,6 +47,24 @@ TABLES = {
 }
 ANSWERS = {
     "ratings_key_audit": [("train", "a", 2, 3, 2, 4), ("train", "c", 0, 1, 1, 0)],
+    "impute_means": [
+        ("train", 1, 10.0, None, None, None, 5.0, None, 1),
+        ("train", 2, 10.0, None, None, None, 5.0, None, 1),
+        ("train", 3, -2.0, None, None, None, 5.0, None, 0),
+        ("test", 4, 6.0, None, None, None, 5.0, None, 2),
+    ],
+    "impute_modes": [
+        ("train", 1, None, "2/20/15", *["[]"] * 4, named("x", "x", "y"), "[]", "[]", 0),
+        ("train", 2, None, "2015/3/1", *["[]"] * 4, named("y"), "[]", "[]", 0),
+        ("train", 3, None, "12/1/2015", *["[]"] * 4, "[{'cut", "[]", "[]", 1),
+        ("test", 4, None, "12/1/2015", *["[]"] * 4, named("Z", "y"), "[]", "[]", 0),
+    ],
+    "parse_mixed_dates": [
+        ("train", 1, "month_first", date(2015, 2, 20)),
+        ("train", 2, "year_first", date(2015, 3, 1)),
+        ("train", 3, "null", None),
+        ("test", 4, "month_first", date(2015, 12, 1)),
+    ],
     "films_still_missing": [("train", 2, ["release_date"]), ("train", 3, ["budget", "keywords"])],
     "list_vocabulary": [("keywords", "Z", 1, 1, 1), ("keywords", "x", 2, 2, 1), ("keywords", "y", 3, 3, 3)],
     "calendar_one_hot": [
@@ -119,3 +140,17 @@ def test_density_of_two_values_at_the_first_point(result):
     first = result.where("transform = 'identity' and point = 0")
     assert_same_rows(first, [("identity", 0, 1 - 3 * width, width, density)])
     assert result.count() == 500
+
+
+def test_text_lengths_count_code_points_and_split_at_single_spaces(spark, tmp_path):
+    film = {"id": 1, "title": "a  b", "original_title": "\U0001f3ac e\u0301", "tagline": ""}
+    data_dir = write_tables(tmp_path, films_train=[film], films_test=[])
+    assert_same_rows(text_lengths(spark, data_dir), [("train", 1, 4, 3, 4, 2, 0, 0, 0, 0)])
+
+
+def test_a_term_needs_five_training_overviews(spark, tmp_path):
+    overviews = ["Red fox, red fox."] * 4 + ["red fox", "RED", None]
+    films = [{"id": key, "overview": text} for key, text in enumerate(overviews)]
+    found = overview_term_vocabulary(spark, write_tables(tmp_path, films_train=films, films_test=films))
+    rare, common = log(8 / 6) + 1, log(8 / 7) + 1
+    assert_same_rows(found, [("fox", 1, 5, rare), ("red", 2, 6, common), ("red fox", 3, 5, rare)])
