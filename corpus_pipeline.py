@@ -30,7 +30,10 @@ from reelcast.llm.tokenizing import token_pieces
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality classifier, trained on `labels`, rejects. Without any label, all stay."""
+    """Drop the documents that a quality classifier, trained on `labels`, rejects. Without any label, all stay.
+
+    Texts of any length are judged whole, and a null or empty one fares like the typical labelled text.
+    """
     model = fit_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
     scored = model.score(docs.select(F.struct("*").alias("row"), "text"))
     return scored.where(F.col("score") >= GOOD_SCORE).select("row.*")
@@ -42,7 +45,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 35 words that recur, and update `n_chars`. A document that loses all its words goes."""
+    """Cut out all passages of 35 words that recur, and update `n_chars`. A document that loses all its words goes.
+
+    Texts of any length are searched whole. Null, empty and shorter texts stay as they are.
+    """
     cleaned = remove_repeats(docs.select(F.struct("*").dropFields("text").alias("row"), "text"), REPEAT_WINDOW)
     left = cleaned.where("n_removed = 0 or n_removed < n_words")
     if "n_chars" in docs.columns:
@@ -52,14 +58,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 5, 2, 1 in turn. Repeats keep their id."""
+    """Repeat or leave out documents so that the sources weigh 5, 2, 1 in turn. Repeats keep their id.
+
+    No text is cut. Null and empty texts weigh nothing and follow their source's rate; null is a source too.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and place its pieces in sequences of 4096 tokens.
 
-    Each piece keeps its token `ids`, so `assemble_sequences` needs nothing but the result.
+    Each piece keeps its token `ids`, so `assemble_sequences` needs nothing but the result. A null or
+    empty text is the end token alone, and a text that is too long for one sequence is cut into pieces.
     """
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_LENGTH, END_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
