@@ -58,7 +58,11 @@ class LanguageModel:
 
         Also `n_tokens`, `n_known` (tokens seen in training) and `base_score`, the log10 probability
         under unigram counts with additive `smoothing`. A null or empty text is just its end token,
-        and all unknown words share one vocabulary entry.
+        and all unknown words share one vocabulary entry. Texts of any length are scored whole, repeated
+        rows alike, an empty table gives no rows, and the new columns replace those of their names.
+
+        Every task reads all over the model, which has about one byte for each byte of its corpus. Unless
+        that lies on a mounted file system, each executor needs the disk space for a copy.
         """
         for table in (self.vocabulary, *self.ngrams):
             table.distribute(docs.sparkSession)

@@ -35,7 +35,9 @@ def plan_mix(
     excess goes to the others. A source without words has target and rate 0.
 
     A row gets floor(rate) copies, and one more with the probability of the fraction. The draw is a
-    hash of seed, id and text, so reruns agree and equal rows fare alike.
+    hash of seed, id and text, so reruns agree and equal rows fare alike. A source of few or very long
+    texts may therefore miss its target widely. A null or empty text has size 0, an empty table gives
+    no rows, and the new columns replace those of their names.
     """
     planned = _planned(docs, weights, share, max_repeats, seed)
     return unpacked(planned.select("row", "size", "source_size", "target", "rate", "copies"))

@@ -35,7 +35,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each row's `sequence_id` and its `offset` there; both run from 0 without gaps.
 
     Every row is placed once, repeated rows too, and reruns agree. A `length` that is null or not
-    from 1 to `capacity` is an error.
+    from 1 to `capacity` is an error. Pieces of equal length are told apart by a hash of their rows. An
+    empty table gives no rows, and the two columns replace those of their names.
     """
     spark, scratch = pieces.sparkSession, Scratch(pieces.sparkSession, "packing")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).cast("long")

@@ -35,7 +35,8 @@ class QualityModel:
         """Add `margin`, the bytes that the good dictionary saves over the bad one per byte, and `score`.
 
         The score is the probability that the text is good. Only the text counts, and all of it; a
-        null or empty one gets the typical margin. Nothing is shuffled.
+        null or empty one gets the typical margin. Equal texts get equal scores, an empty table gives no
+        rows, and the two columns replace those of their names. Nothing is shuffled.
         """
         return with_text_measures(docs, self.measures, "margin double, score double")
 
@@ -57,6 +58,9 @@ def fit_quality(
 
     `labels` has `doc_id` and `column`, in which 1 is good. With labels of one kind only, every text
     gets that kind; with none, every score is 0.5.
+
+    A kind's texts are its dictionary as they are for as long as they fit into twice `DICTIONARY_BYTES`.
+    Beyond that, zstandard's trainer picks their most useful passages; it fails on very little text.
     """
     return fit_quality_on(labelled_sample(docs, agreed_labels(labels, column), max_rows, max_bytes, seed))
 
