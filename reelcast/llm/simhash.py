@@ -111,9 +111,10 @@ def hamming_classes(
     key = F.unhex(F.coalesce("fingerprint", F.lit("0" * _DIGITS)))
     rows = scratch.store(prints.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64(key).alias("node")))
     distinct = scratch.store(rows.select("key", "node").distinct())
-    roots = connected_components(BlockTables.for_size(distinct.count(), radius, key_blocks).forest(distinct))
+    forest = scratch.store(BlockTables.for_size(distinct.count(), radius, key_blocks).forest(distinct))
+    roots = connected_components(forest)
     groups = scratch.store(roots.union(roots.select("root", "root").distinct()))
-    scratch.discard(distinct)
+    scratch.discard(distinct, forest)
     signed = lookup(rows, groups, ["node"], spread_by=["row.doc_id"]).select(
         "row",
         "row.doc_id",
