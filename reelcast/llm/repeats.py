@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.cluster import Scratch, shard_count
-from reelcast.llm.columns import one_row_per, text_key, unused_name, whole_text, with_text_measures
+from reelcast.llm.columns import one_row_per, text_key, unpacked, whole_text, with_text_measures
 from reelcast.llm.words import Words, distinct_per_text, run_starts, sliding, text_chunks
 from reelcast.operators.joins import SideTable, salted_join
 from reelcast.runtime import equip_workers
@@ -52,13 +52,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     `removed` ranges of word numbers, from 0 and without their ends; they replace columns of those names.
     Texts of any length are read whole, ids play no part, and an empty table gives no rows.
     """
-    key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    occurrences = locate_repeats(docs, window).toDF(key, found)
-    hashable = [docs[at] for at, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]
-    joined = salted_join(docs.withColumn(key, text_key()), occurrences, [key], hashable, "left")
-    result = F.arrow_udf(_cut_out, _REMOVAL)(F.col("text").cast("string"), found)
-    columns = {name: result[name] for name in ("text", "n_words", "n_removed", "removed")}
-    return joined.withColumns(columns).drop(key, found)
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
+    hashable = [F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind]
+    joined = salted_join(rows, locate_repeats(docs, window), ["key"], hashable, "left")
+    result = F.arrow_udf(_cut_out, _REMOVAL)(F.col("row.text").cast("string"), "found")
+    return unpacked(joined.select("row", result.alias("result")).select("row", "result.*"))
 
 
 def locate_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
