@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from reelcast.functions.numeric import finite
+from reelcast.operators.table import rename_positional
 from reelcast.runtime import local_table
 
 
@@ -28,9 +29,10 @@ def write_csv_file(df: DataFrame, target: str) -> None:
     spark, new_path = df.sparkSession, getattr(df.sparkSession._jvm, "org.apache.hadoop.fs.Path")
     folder = new_path(f"{target}.parts")
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    record = F.concat_ws(",", *[_cell(df[at], field) for at, field in enumerate(df.schema)])
+    plain, _ = rename_positional(df, df.columns)
+    record = F.concat_ws(",", *map(_cell, plain.schema))
     # A record of one empty cell must not look like a blank line.
-    df.select(F.coalesce(F.nullif(record, F.lit("")), F.lit('""'))).write.text(folder.toString())
+    plain.select(F.coalesce(F.nullif(record, F.lit("")), F.lit('""'))).write.text(folder.toString())
     found = [status for status in files.globStatus(new_path(folder, "part-*")) if status.getLen()]
     parts = sorted(found, key=lambda status: _place(status.getPath().getName()))
 
@@ -42,8 +44,8 @@ def write_csv_file(df: DataFrame, target: str) -> None:
     files.delete(folder, True)
 
 
-def _cell(value: Column, field: StructField) -> Column:
-    text = (finite(value) if isinstance(field.dataType, FloatType | DoubleType) else value).cast("string")
+def _cell(field: StructField) -> Column:
+    text = (finite if isinstance(field.dataType, FloatType | DoubleType) else F.col)(field.name).cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
