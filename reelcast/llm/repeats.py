@@ -55,7 +55,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
     hashable = [F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind]
     joined = salted_join(rows, locate_repeats(docs, window), ["key"], hashable, "left")
-    result = F.arrow_udf(_cut_out, _REMOVAL)(F.col("row.text").cast("string"), "found")
+    # Spark would run a deterministic function again, in a second worker per core, for any filter on its result.
+    result = F.arrow_udf(_cut_out, _REMOVAL).asNondeterministic()(F.col("row.text").cast("string"), "found")
     return unpacked(joined.select("row", result.alias("result")).select("row", "result.*"))
 
 
