@@ -14,9 +14,11 @@ from typing import Any, NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from reelcast.learning.moments import Moments, leave_each_out, moments, moments_by
+from reelcast.learning.moments import MAX_DENSE_FEATURES, Moments, leave_each_out, moments, moments_by
+from reelcast.learning.screened_folds import ScreenedFolds
 from reelcast.learning.screening import fit_screened
 from reelcast.operators.vectors import dot, width_of
+from reelcast.runtime import checkpoint
 
 # Penalty strengths: 12 from 1e-2 to 1e3 for base models, 100 from 1e-3 to 1e5 for meta-models.
 LASSO_SPACE = {
@@ -124,8 +126,15 @@ def lasso_scorer(splits: Sequence[tuple[Moments, Moments]]) -> Callable[[Mapping
 
 
 def lasso_validator(data: DataFrame) -> Callable[[Mapping[str, Any]], list[float]]:
-    """Return a function from Lasso settings to their held-out MSEs over the `fold` column."""
-    return lasso_scorer(leave_each_out(moments_by(data, "fold")))
+    """Return a function from Lasso settings to their held-out MSEs over the `fold` column.
+
+    While a dense solve can hold all features, one pass serves every candidate. Wider rows are screened,
+    which solves the same problem with a few passes per candidate.
+    """
+    if width_of(data) <= MAX_DENSE_FEATURES:
+        return lasso_scorer(leave_each_out(moments_by(data, "fold")))
+    folds = ScreenedFolds(checkpoint(data.select("features", "label", "fold")))
+    return lambda settings: folds.fit(Lasso(**settings)).losses
 
 
 def penalised_minimum(

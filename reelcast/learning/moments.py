@@ -55,6 +55,16 @@ class Moments(NamedTuple):
         scatter[is_constant] = scatter[:, is_constant] = 0.0
         return self.origin + totals / self.n, scatter
 
+    def of_features(self, places: np.ndarray) -> Moments:
+        """The moments that the same rows would have with only the features at these rising places."""
+        size = len(self.origin) + 1
+        kept = np.append(places, [size - 2, size - 1])
+        renumbered = np.full(size, -1)
+        renumbered[kept] = np.arange(len(kept))
+        rows, columns = (renumbered[side] for side in np.divmod(self.cells, size))
+        stays = (rows >= 0) & (columns >= 0)
+        return Moments(self.origin[kept[:-1]], (rows * len(kept) + columns)[stays], self.sums[stays])
+
     def mse(self, weights: np.ndarray, intercept: float) -> float:
         """Mean squared error of a linear model on these rows."""
         residual = np.append(-weights, [1.0, self.origin[-1] - weights @ self.origin[:-1] - intercept])

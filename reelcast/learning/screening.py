@@ -101,8 +101,7 @@ def _strongest_pulls(
     errors = model.transform(data).select(
         "features", F.expr("label - prediction as error"), F.monotonically_increasing_id().alias("row")
     )
-    slope = F.sum(F.col("error") * F.col("value")) / n_rows
-    pull = F.try_divide(slope if lasso.positive else F.abs(slope), _penalty_factor(lasso, n_rows))
+    pull = feature_pull(lasso, F.col("error"), F.col("value"), n_rows)
     by_feature = entry_rows(errors, "error", "row").where("value != 0").groupBy("position")
     pulls = by_feature.agg(pull.alias("pull"), F.bit_xor(F.xxhash64("row", "value")).alias("twins"))
     has_weight = F.array_contains(constant(model.positions.tolist(), "array<int>"), F.col("position"))
@@ -114,9 +113,15 @@ def _strongest_pulls(
     return strongest["position"].to_numpy(), strongest["pull"].to_numpy()
 
 
-def _penalty_factor(lasso: Lasso, n_rows: int) -> Column:
+def feature_pull(lasso: Lasso, error: Column, value: Column, n_rows: int) -> Column:
+    """Aggregate over a feature's nonzero values among `n_rows`: the `alpha` below which it would get a weight."""
+    slope = F.sum(error * value) / n_rows
+    return F.try_divide(slope if lasso.positive else F.abs(slope), _penalty_factor(lasso, value, n_rows))
+
+
+def _penalty_factor(lasso: Lasso, value: Column, n_rows: int) -> Column:
     """Aggregate over a feature's nonzero values: what its penalty is multiplied by."""
     if not (lasso.normalize and lasso.fit_intercept):
         return F.lit(1.0)
-    count, mean = F.count("value"), F.avg("value")
-    return F.sqrt(count * (F.var_pop("value") + mean * mean * (1 - count / n_rows)))
+    count, mean = F.count(value), F.avg(value)
+    return F.sqrt(count * (F.var_pop(value) + mean * mean * (1 - count / n_rows)))

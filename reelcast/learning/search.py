@@ -121,6 +121,10 @@ class Search:
         """Score random candidates. Each is saved as it ends, and a rerun goes on from there."""
         return self._finish(self._resumable(random_candidates(self.space, n_trials, self.seed), first=0))
 
+    def in_order(self) -> list[Trial]:
+        """Score the whole grid one by one, for a `score` that builds on the candidate before. Resumes like `random`."""
+        return self._finish([self._resumable([settings], first=at)[0] for at, settings in enumerate(grid(self.space))])
+
     def at_every_stage(self, n_draws: int) -> list[Trial]:
         """Draw all other settings at random, and score each draw at every value of the staged one, at no extra fit."""
         name, values = self.stages.setting, sorted(set(self.space[self.stages.setting]))

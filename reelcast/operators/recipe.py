@@ -10,7 +10,7 @@ after the wide text has been boiled down, so that a shuffle join moves only narr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Literal
 
@@ -129,6 +129,12 @@ class FittedRecipe(Model, MLReadable, MLWritable):
         rows = unscaled.select(*_carried(unscaled, self.recipe), *numbers, "indicators")
         return FeatureTable(min_max_scale(rows, self.ranges).fillna(0.0, numbers), numbers, self.vocabulary)
 
+    def keep(self, names: Collection[str]) -> FittedRecipe:
+        """The recipe that gives only these features, with the same values. It encodes without any join."""
+        ranges = {name: own for name, own in self.ranges.items() if name in names}
+        vocabulary = Vocabulary.of(self.vocabulary.table.sparkSession, set(names) - set(ranges))
+        return FittedRecipe(self.recipe, self.fills, ranges, vocabulary)
+
     def save_to(self, workspace: Workspace) -> None:
         """Store all that encoding needs, so that the fitting rows aren't needed again."""
         self.vocabulary.save(workspace)
