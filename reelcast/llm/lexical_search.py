@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property, partial, reduce
 
 import numpy as np
@@ -28,7 +28,7 @@ from reelcast.llm.columns import whole_text
 from reelcast.llm.signatures import BLOCKS, COUNT_LEVELS, TERM_PATTERN, Terms, presence, probes_of, sliced_blocks
 from reelcast.llm.words import distinct_per_text, offsets_of, spans, text_chunks
 from reelcast.operators.joins import lookup
-from reelcast.runtime import equip_workers
+from reelcast.runtime import equip_workers, local_table
 
 # Queries are answered in blocks of about this many terms, each of which is sent to every task.
 BLOCK_TERMS = 50_000
@@ -37,6 +37,7 @@ SEEDS_PER_RESULT = 4
 
 _MAX_GAIN = 10**6
 _TERMS_AT_ONCE = 256
+_SUMMARY = "checksum string, n_documents long, n_terms long, k1 long, b long"
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,36 @@ class LexicalIndex:
         blocks = [weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == at) for at in range(n_blocks)]
         return reduce(DataFrame.union, [self._search_block(block, k, scratch) for block in blocks])
 
+    def extended(self, docs: DataFrame) -> LexicalIndex:
+        """The index of these documents and the further `docs`, which ranks as one built on all of them does.
+
+        Signatures don't depend on the corpus totals, so only the new texts are read.
+        """
+        added = build_lexical_index(docs, self.scoring.k1, self.scoring.b)
+        counts = self.vocabulary.union(added.vocabulary).groupBy("term").agg(F.sum("df").alias("df"))
+        scoring = replace(
+            self.scoring,
+            n_documents=self.scoring.n_documents + added.scoring.n_documents,
+            n_terms=self.scoring.n_terms + added.scoring.n_terms,
+        )
+        vocabulary = Scratch(docs.sparkSession, "signatures").store(counts)
+        return LexicalIndex(self.docs.union(added.docs), self.blocks.union(added.blocks), vocabulary, scoring)
+
+    def save(self, folder: str) -> None:
+        """Store all but the texts in a new `folder`. The summary comes last, so an unfinished save can't be loaded."""
+        summary = local_table(self.docs.sparkSession, [(_checksum(self.docs), *astuple(self.scoring))], _SUMMARY)
+        for name, table in {"blocks": self.blocks, "vocabulary": self.vocabulary, "summary": summary}.items():
+            table.write.parquet(f"{folder}/{name}", compression="zstd")
+
+    @staticmethod
+    def load(docs: DataFrame, folder: str) -> LexicalIndex:
+        """Open a saved index of `docs`. One pass checks that they are unchanged, since stale bounds lose matches."""
+        read, keyed = docs.sparkSession.read.parquet, _keyed(docs)
+        checksum, *figures = read(f"{folder}/summary").first()
+        if checksum != _checksum(keyed):
+            raise ValueError(f"{folder} is the index of other documents")
+        return LexicalIndex(keyed, read(f"{folder}/blocks"), read(f"{folder}/vocabulary"), Scoring(*figures))
+
     def _search_block(self, weighted: DataFrame, k: int, scratch: Scratch) -> DataFrame:
         rows = weighted.toArrow()
         ids = rows["query_id"].combine_chunks().dictionary_encode(null_encoding="encode")
@@ -122,9 +153,7 @@ def build_lexical_index(docs: DataFrame, k1: int = Scoring.k1, b: int = Scoring.
     if k1 < 0 or not 0 <= b <= 100:
         raise ValueError("k1 must be at least 0, and b from 0 to 100")
     equip_workers(docs.sparkSession)
-    scratch, doc_id = Scratch(docs.sparkSession, "signatures"), F.col("doc_id").cast("long")
-    # Rows that share a key are only rescored together.
-    keyed = docs.select(doc_id, F.xxhash64(doc_id).alias("key"), whole_text().alias("text"))
+    scratch, keyed = Scratch(docs.sparkSession, "signatures"), _keyed(docs)
     blocks = scratch.store(keyed.drop("doc_id").mapInArrow(sliced_blocks, BLOCKS))
     counts = keyed.select("text").mapInArrow(_document_counts, "term binary, df long")
     vocabulary = scratch.store(counts.groupBy("term").agg(F.sum("df").alias("df")))
@@ -132,6 +161,17 @@ def build_lexical_index(docs: DataFrame, k1: int = Scoring.k1, b: int = Scoring.
     return LexicalIndex(keyed, blocks, vocabulary, Scoring(*totals, k1, b))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows that share a `key` are only rescored together."""
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(doc_id, F.xxhash64(doc_id).alias("key"), whole_text().alias("text"))
+
+
+def _checksum(keyed: DataFrame) -> str:
+    """A sum over all rows, whatever their order."""
+    return str(keyed.agg(F.sum(F.xxhash64("key", "text").cast("decimal(38)"))).first()[0])
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_chunks(batch["text"], 4 << 20):

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelcast.llm import lexical_search
 from reelcast.llm.lexical_search import LexicalIndex, build_lexical_index
@@ -94,3 +95,19 @@ def test_bounds_spare_nearly_all_documents_their_rescoring(spark, monkeypatch):
 @pytest.mark.parametrize(("docs", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, "a")] * 600, [(1, "a")])])
 def test_nothing_is_found_without_documents_queries_or_weight(spark, docs, queries):
     assert build_lexical_index(documents(spark, docs)).search(query_table(spark, queries), 3).isEmpty()
+
+
+def test_a_saved_index_grows_by_new_documents_as_if_built_on_all(spark, tmp_path):
+    rng = random.Random(1)
+    old = with_odd_rows([prose(rng, rng.randrange(1, 60)) for _ in range(60)])
+    new = [(50 + at, prose(rng, 200)) for at in range(40)] + [old[3], (None, "a novel term")]
+    folder = f"{tmp_path}/index"
+    build_lexical_index(documents(spark, old), k1=12, b=75).save(folder)
+    saved = LexicalIndex.load(documents(spark, old), folder)
+    grown = saved.extended(with_clashes(documents(spark, new)))
+    queries = list(enumerate([old[3][1], new[0][1], "novel", None]))
+    assert_same_rows(grown.search(query_table(spark, queries), 5), ranked(old + new, queries, 5, 12, 75))
+    with pytest.raises(AnalysisException, match="already exists"):
+        grown.save(folder)
+    with pytest.raises(ValueError, match="other documents"):
+        LexicalIndex.load(documents(spark, [(old[0][0], "rewritten"), *old[1:]]), folder)
