@@ -77,13 +77,17 @@ class HashArrays:
         if not isinstance(open_folder(self.folder)[0], fs.LocalFileSystem):
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Some value rows, and for each hash the number of its own. Absent hashes get row 0, which is all zeros."""
+    def lookup(self, hashes: np.ndarray, distributed: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Some value rows, and for each hash the number of its own. Absent hashes get row 0, which is all zeros.
+
+        A table that wasn't `distributed` is read where it lies, which suits a task that goes shard by shard.
+        """
+        open_shard = _mapped if distributed else _fetched
         distinct, inverse = np.unique(hashes, return_inverse=True)
         shards = shard_of(distinct, self.n_shards)
         rows, n_rows, numbers = [np.zeros((1, self.width), np.int64)], 1, np.zeros(len(distinct), np.int64)
         for start, end in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
-            if arrays := _mapped(self.folder, int(shards[start])):
+            if arrays := open_shard(self.folder, int(shards[start])):
                 places, found = _search(arrays, distinct[start:end])
                 rows.append(arrays["rows"].reshape(-1, self.width).take(_codes(arrays, places[found]), axis=0))
                 numbers[start:end][found] = np.arange(n_rows, n_rows + len(rows[-1]))
@@ -92,7 +96,7 @@ class HashArrays:
 
     def value_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct value rows, and how many entries have each."""
-        if arrays := _mapped(self.folder, shard):
+        if arrays := _fetched(self.folder, shard):
             uses = np.bincount(arrays["codes"])
             uses[arrays["codes"][-1]] += arrays["listed"][-1] - len(arrays["codes"])
             return arrays["rows"].reshape(-1, self.width).astype(np.int64), uses
@@ -130,14 +134,25 @@ def _codes(arrays: dict[str, np.ndarray], places: np.ndarray) -> np.ndarray:
 
 @lru_cache(MAPPED_SHARDS)
 def _mapped(location: str, shard: int) -> dict[str, np.ndarray]:
-    """Views of a shard's arrays in its mapped file; none for a shard without entries."""
+    """Views of a shard's arrays in its mapped file, which off a mounted file system is the executor's copy."""
     files, folder = open_folder(location)
     if not isinstance(files, fs.LocalFileSystem):
         files, folder = fs.LocalFileSystem(), SparkFiles.get(folder.rpartition("/")[2])
+    return _shard_arrays(files, folder, shard)
+
+
+@lru_cache(1)
+def _fetched(location: str, shard: int) -> dict[str, np.ndarray]:
+    """A shard's arrays from the table's own folder: mapped if that is mounted, and read otherwise."""
+    return _shard_arrays(*open_folder(location), shard)
+
+
+def _shard_arrays(files: fs.FileSystem, folder: str, shard: int) -> dict[str, np.ndarray]:
+    """A shard without entries has no file and no arrays."""
     if files.get_file_info(folder).type == fs.FileType.NotFound:
-        raise FileNotFoundError(f"this worker cannot see {location}")
-    if files.get_file_info(f"{folder}/{shard}.arrow").type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"this worker cannot see {folder}")
+    if files.get_file_info(path := f"{folder}/{shard}.arrow").type == fs.FileType.NotFound:
         return {}
-    with pa.memory_map(f"{folder}/{shard}.arrow") as file:
+    with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as file:
         row = pa.ipc.open_file(file).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}

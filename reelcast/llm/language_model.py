@@ -3,7 +3,8 @@
 Spark counts every n-gram of the corpus; none is pruned. The longest n-grams are counted from the
 text, and each shorter order from the one above it. All are plain sums by n-gram, so a frequent word
 or context is no hot key. Each order is stored as sorted hash arrays, which the scoring tasks
-memory-map, so scoring shuffles nothing.
+memory-map, so scoring shuffles nothing. A model too large for every executor to read stays sharded
+instead, and lookups travel to their shards; the scores are the same.
 
 Tokens are the words with A to Z in lower case, then one end token.
 """
@@ -12,24 +13,29 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelcast.llm.cluster import Scratch, lean_actions, shard_count
-from reelcast.llm.columns import whole_text, with_text_measures
+from reelcast.llm.columns import text_key, unpacked, whole_text, with_text_measures
 from reelcast.llm.counting import PACKED_SCHEMA, ShardedSum, Sums, key_hashes
+from reelcast.llm.excerpts import Excerpt, with_excerpts
 from reelcast.llm.hash_arrays import HashArrays, open_folder
 from reelcast.llm.words import Words, offsets_of, spans, text_chunks
+from reelcast.operators.joins import salted_join
 from reelcast.runtime import equip_workers
 
 TOKENS_PER_SHARD = 1_000_000
 COUNTING_BYTES = 6 << 20
 SCORING_BYTES = 2 << 20
+# Every executor reads whole tables only if they can't have more entries than this, which take about 5 GB.
+MAX_MAPPED_ENTRIES = 1_000_000_000
 # For n-grams seen once, twice and more often, where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -61,9 +67,11 @@ class LanguageModel:
         and all unknown words share one vocabulary entry. Texts of any length are scored whole, repeated
         rows alike, an empty table gives no rows, and the new columns replace those of their names.
 
-        Every task reads all over the model, which has about one byte for each byte of its corpus. Unless
-        that lies on a mounted file system, each executor needs the disk space for a copy.
+        Within `MAX_MAPPED_ENTRIES`, every task reads all over the model, and off a mounted file system each
+        executor keeps a copy. Beyond it no machine holds the model, at the price of shuffling the lookups.
         """
+        if (len(self.ngrams) + 1) * self.n_tokens > MAX_MAPPED_ENTRIES:
+            return self._score_by_excerpts(docs, smoothing)
         for table in (self.vocabulary, *self.ngrams):
             table.distribute(docs.sparkSession)
         return with_text_measures(docs, partial(self._scores, smoothing), _SCORES, chunk_bytes=SCORING_BYTES)
@@ -77,6 +85,33 @@ class LanguageModel:
         ngrams = [HashArrays(**table) for table in saved.pop("ngrams")]
         return LanguageModel(HashArrays(**saved.pop("vocabulary")), ngrams, **saved)
 
+    def _score_by_excerpts(self, docs: DataFrame, smoothing: float) -> DataFrame:
+        """Score each distinct text on its own excerpt of the model."""
+        equip_workers(docs.sparkSession)
+        scratch, order = Scratch(docs.sparkSession, "excerpts"), len(self.ngrams)
+        schema = StructType.fromDDL(f"key binary, {_SCORES}")
+
+        def ngram_wishes(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            tokens = _Tokens(texts, _vocabulary_for(rows, self.vocabulary), order)
+            starts = offsets_of(tokens.sizes + order - 1)[:-1]
+            for length in range(1, order + 1):
+                sizes = tokens.sizes + order - length
+                yield tokens.ngram_hashes(length)[spans(starts + length - 1, sizes)], sizes
+
+        def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, chunk in text_chunks(batch["text"], SCORING_BYTES):
+                    ngrams = Excerpt.of(batch["ngrams"][rows], self.ngrams)
+                    model = replace(self, vocabulary=_vocabulary_for(batch[rows], self.vocabulary), ngrams=ngrams)
+                    yield pa.record_batch([batch["key"][rows], *model._scores(smoothing, chunk)], names=schema.names)
+
+        texts = _with_words(docs.select(whole_text().alias("text")), self.vocabulary, scratch)
+        texts = with_excerpts(texts, "ngrams", self.ngrams, ngram_wishes, scratch)
+        scores = scratch.store(texts.mapInArrow(score_texts, schema))
+        rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
+        hashable = [F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind]
+        return unpacked(salted_join(rows, scores, ["key"], hashable, "left").drop("key"))
+
     def _scores(self, smoothing: float, texts: list[bytes]) -> list[np.ndarray]:
         tokens = _Tokens(texts, self.vocabulary, len(self.ngrams))
         chances = np.full(len(tokens.places), 1 / (self.n_types + 1))
@@ -85,7 +120,7 @@ class LanguageModel:
             _, once, twice, often, often_total = contexts.T
             totals = (once + 2 * twice + often_total)[context_of]
             freed = (discounts[0] * once + discounts[1] * twice + discounts[2] * often)[context_of]
-            rows, row_of = table.lookup(key_hashes([np.roll(tokens.ids, back) for back in reversed(range(length))]))
+            rows, row_of = table.lookup(tokens.ngram_hashes(length))
             kept = rows[:, 0] - np.array([0, *discounts])[np.minimum(rows[:, 0], 3)]
             np.divide(kept[row_of[tokens.places]] + freed * chances, totals, out=chances, where=totals > 0)
             contexts, context_of = rows, row_of[tokens.places - 1]
@@ -112,6 +147,10 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
         HashArrays.create(folder, f"{length}-grams", n_shards, _ROW_WIDTH if length < order else 1, compact=length > 1)
         for length in range(1, order + 1)
     ]
+    if n_types > MAX_MAPPED_ENTRIES:
+        texts = _with_words(texts, vocabulary, Scratch(spark, "excerpts"))
+    else:
+        vocabulary.distribute(spark)
     _count_ngrams(texts, vocabulary, ngrams)
     seen = _counts_of_counts(spark, ngrams)
     once, twice, _, _, unigrams, total = seen[0]
@@ -131,7 +170,7 @@ def _token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class _Tokens:
     """The `ids` of some texts, each after `order - 1` start marks, and the `places` of the real tokens among them."""
 
-    def __init__(self, texts: list[bytes], vocabulary: HashArrays, order: int):
+    def __init__(self, texts: list[bytes], vocabulary: HashArrays | Excerpt, order: int):
         hashes, self.sizes = _token_hashes(texts)
         rows, row_of = vocabulary.lookup(hashes)
         offsets = offsets_of(self.sizes + order - 1)
@@ -140,6 +179,20 @@ class _Tokens:
         self.ids = np.full(offsets[-1], _START_ID)
         self.ids[self.places] = rows[:, 1][row_of]
 
+    def ngram_hashes(self, length: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each of the `ids`."""
+        return key_hashes([np.roll(self.ids, back) for back in reversed(range(length))])
+
+
+def _with_words(texts: DataFrame, vocabulary: HashArrays, scratch: Scratch) -> DataFrame:
+    """Each distinct text with its `key`, its number of `copies`, and its excerpt of the vocabulary as `words`."""
+    distinct = scratch.store(texts.groupBy("text").agg(F.count("*").alias("copies")).withColumn("key", text_key()))
+    return with_excerpts(distinct, "words", [vocabulary], lambda _, chunk: [_token_hashes(chunk)], scratch)
+
+
+def _vocabulary_for(rows: pa.RecordBatch, vocabulary: HashArrays) -> HashArrays | Excerpt:
+    return Excerpt.of(rows["words"], [vocabulary])[0] if "words" in rows.schema.names else vocabulary
+
 
 def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
     """Store each token's count and id; return that table, the number of tokens and of different ones."""
@@ -163,7 +216,6 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
     shards = counter.gather(texts.mapInArrow(deal_words, PACKED_SCHEMA), store_words, "n_tokens long, n_types long")
     with lean_actions(spark):
         ((n_tokens, n_types),) = shards.groupBy().sum().fillna(0).collect()
-    vocabulary.distribute(spark)
     return vocabulary, n_tokens, n_types
 
 
@@ -171,15 +223,15 @@ def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, ngrams: list[HashArr
     """Fill the tables of all orders, with one shuffle for each."""
     order, n_shards = len(ngrams), ngrams[0].n_shards
 
-    def longest_ngrams(chunk: list[bytes]) -> list[np.ndarray]:
-        tokens = _Tokens(chunk, vocabulary, order)
-        return [tokens.ids[tokens.places - back] for back in reversed(range(order))]
+    def longest_ngrams(rows: pa.RecordBatch, chunk: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        tokens = _Tokens(chunk, _vocabulary_for(rows, vocabulary), order)
+        copies = rows["copies"].to_numpy() if "copies" in rows.schema.names else np.ones(len(chunk), np.uint8)
+        return [tokens.ids[tokens.places - back] for back in reversed(range(order))], [np.repeat(copies, tokens.sizes)]
 
     def deal_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, chunk in text_chunks(batch["text"], COUNTING_BYTES):
-                keys = longest_ngrams(chunk)
-                yield ShardedSum(n_shards, order).deal(keys, [np.ones(len(keys[0]), np.uint8)])
+            for rows, chunk in text_chunks(batch["text"], COUNTING_BYTES):
+                yield ShardedSum(n_shards, order).deal(*longest_ngrams(batch[rows], chunk))
 
     dealt = texts.mapInArrow(deal_ngrams, PACKED_SCHEMA)
     for length in range(order, 0, -1):

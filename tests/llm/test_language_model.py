@@ -6,9 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyarrow import fs
 
-from reelcast.llm import language_model
+from reelcast.llm import hash_arrays, language_model
+from reelcast.llm.hash_arrays import HashArrays
 from reelcast.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, fit_language_model
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import KneserNey
@@ -19,9 +22,17 @@ TRAINING = with_odd_rows([prose(_RNG, size) for size in [20, 40, 60] * 30 + [30_
 UNSEEN = list(enumerate([prose(_RNG, 50) for _ in range(20)] + ["never seen words", "KAKA kaka"], 1000))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_match_the_formulas(spark, tmp_path, monkeypatch, order):
+def keep_sharded(monkeypatch) -> None:
+    """Make every model too large to be handed to the executors, and fail if one is."""
+    monkeypatch.setattr(language_model, "MAX_MAPPED_ENTRIES", -1)
+    monkeypatch.delattr(HashArrays, "distribute")
+
+
+@pytest.mark.parametrize(("order", "sharded"), [(1, False), (3, False), (4, False), (1, True), (3, True)])
+def test_scores_match_the_formulas(spark, tmp_path, monkeypatch, order, sharded):
     monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 5000)
+    if sharded:
+        keep_sharded(monkeypatch)
     model = fit_language_model(with_clashes(documents(spark, TRAINING)), order, tmp_path)
     plain = KneserNey([text for _, text in TRAINING], order)
     counts = Counter(gram[-1] for _, text in TRAINING for gram in plain.ngrams(text))
@@ -44,7 +55,21 @@ def test_the_formulas_give_a_distribution(context):
     assert sum(plain.chance(context + word) for word in [*plain.counts[1], (b"unknown",)]) == pytest.approx(1)
 
 
-def test_a_model_of_nothing(spark):
+@pytest.mark.parametrize("sharded", [False, True])
+def test_a_model_of_nothing(spark, monkeypatch, sharded):
+    if sharded:
+        keep_sharded(monkeypatch)
     model = fit_language_model(documents(spark, []))
     scored = model.score(documents(spark, [(1, "a b")]))
     assert_same_rows(scored.drop("text"), [(1, 3, 0, 0.0, 0.0, 1.0)])
+    assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_shards_are_read_off_an_unmounted_file_system_without_a_copy(tmp_path, monkeypatch):
+    unmounted = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(hash_arrays, "open_folder", lambda location: (unmounted, location))
+    table = HashArrays.create("models", "words", n_shards=2, width=1)
+    table.write(0, np.array([3, 5, 8], np.uint64), [np.array([7, 9, 7])])
+    rows, row_of = table.lookup(np.array([8, 4, 5, 2**63], np.uint64), distributed=False)
+    assert rows[row_of, 0].tolist() == [7, 0, 9, 0]
+    assert [part.ravel().tolist() for part in table.value_counts(0)] == [[7, 9], [2, 1]]
