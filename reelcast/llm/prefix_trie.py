@@ -96,6 +96,36 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     )
 
 
+def with_node_turns(trie: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the `role` and `text` of each node's last turn, which makes the trie the corpus with each prefix stored once.
+
+    `turns` are those that gave the trie, with the same order and the same rules for odd rows. Both
+    columns are null at the root alone, and replace those of their names.
+    """
+    scratch, order = Scratch(turns.sparkSession, "trie"), ["turn", "role", "text", "copy"]
+    given = turns.select(
+        F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text(), F.monotonically_increasing_id()
+    )
+    told_apart = scratch.store(given.toDF("conv_id", *order).dropna(subset="conv_id"))
+    ranged = scratch.store(told_apart.repartitionByRange("conv_id", *order).withColumn("range", F.spark_partition_id()))
+    scratch.discard(told_apart)
+    numbered = _running(ranged.withColumn("depth", F.lit(1)), order, sums=["depth"])
+    node = ["conv_id", "depth"]
+    return trie.drop("role", "text").join(numbered.select(*node, "role", "text"), node, "left")
+
+
+def maximal_conversations(turns: DataFrame) -> DataFrame:
+    """Drop the conversations that another one contains as its opening, as logs of every request of a chat do.
+
+    Of equal conversations, that with the smallest id stays. Its rows come back unchanged, with all
+    their columns. Conversations are compared as in `prefix_trie`, and rows without a `conv_id` go.
+    """
+    leaves = prefix_trie(turns).where("n_children = 0").select("conv_id")
+    stored = Scratch(turns.sparkSession, "trie").store(leaves)
+    rows = turns.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+    return lookup(rows, stored, ["conv_id"], spread_by=["row.turn", "row.text"], how="semi").select("row.*")
+
+
 def _hashed_turns(turns: DataFrame, scratch: Scratch) -> DataFrame:
     """Each turn's `depth` from 1, `words` and hash, and the `range` of the sorted table in which it lies."""
     role, text = whole_text("role"), whole_text()
