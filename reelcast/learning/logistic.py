@@ -95,6 +95,16 @@ def convergence(models: Sequence[LogisticModel]) -> dict:
     }
 
 
+def weakest_features(model: LogisticModel, among: Sequence[int], names: Sequence[str], count: int) -> list[int]:
+    """The `count` positions with the smallest absolute weights, weakest first. Among near ties, the last name is."""
+    remaining, sizes, weakest = list(among), np.abs(model.weights), []
+    for _ in range(count):
+        smallest = sizes[remaining].min()
+        weakest.append(max((at for at in remaining if sizes[at] <= smallest + WEIGHT_TIE), key=names.__getitem__))
+        remaining.remove(weakest[-1])
+    return weakest
+
+
 class LogisticFitter:
     """Fits any number of models on one table, which the caller should have laid out for many passes."""
 
@@ -151,28 +161,31 @@ class LogisticFitter:
         remaining, dropped, refits = list(range(len(names))), {}, []
         while len(remaining) > keep:
             refits += self.fit([replace(learner, features=tuple(remaining))])
-            sizes = np.abs(refits[-1].weights)
-            for _ in range(min(step, len(remaining) - keep)):
-                smallest = sizes[remaining].min()
-                weakest = max((at for at in remaining if sizes[at] <= smallest + WEIGHT_TIE), key=names.__getitem__)
+            for weakest in weakest_features(refits[-1], remaining, names, min(step, len(remaining) - keep)):
                 remaining.remove(weakest)
                 dropped[names[weakest]] = len(refits)
         return dropped, refits
 
     def held_out_auc(self, learner: Logistic) -> tuple[list[float], list[LogisticModel]]:
-        """Cross-validate over the `fold` column, skipping folds where either side has one class.
-
-        Also returns the folds' models.
-        """
-        folds = sorted({row.fold for row in self._class_counts})
-        folds = [f for f in folds if self.class_sizes(f).all() and (self.class_sizes() - self.class_sizes(f)).all()]
+        """Cross-validate over the `usable_folds`. Also returns their models."""
+        folds = self.usable_folds()
         if not folds:
             return [], []
         models = self.fit([replace(learner, left_out=fold) for fold in folds])
-        place = F.array_position(F.lit(folds), F.col("fold")).cast("int") - 1
-        margin = dot_by("features", place, [(model.weights, model.intercept) for model in models])
-        areas = roc_auc(self.data.withColumn("score", margin), "fold", F.col("label") == 1, "score").collect()
-        return [row.auc for row in sorted(areas) if row.fold in folds], models
+        return self.areas(folds, models), models
+
+    def usable_folds(self) -> list[int]:
+        """The values of the `fold` column that leave both classes on either side."""
+        folds = sorted({row.fold for row in self._class_counts})
+        return [f for f in folds if self.class_sizes(f).all() and (self.class_sizes() - self.class_sizes(f)).all()]
+
+    def areas(self, folds: Sequence[int], models: Sequence[LogisticModel]) -> list[float]:
+        """Each model's area under the ROC curve on the rows of its fold, by one pass for all of them."""
+        tested_on = F.posexplode(constant(list(folds), "array<int>")).alias("fit", "tested_on")
+        rows = self.data.select("features", "label", "fold", tested_on).where("fold = tested_on")
+        margin = dot_by("features", "fit", [(model.weights, model.intercept) for model in models])
+        found = roc_auc(rows.withColumn("score", margin), "fit", F.col("label") == 1, "score").collect()
+        return [row.auc for row in sorted(found)]
 
     def _fit_within_residuals(self, learners: Sequence[Logistic]) -> list[LogisticModel]:
         models, tightened = map_fits(self.data, self._fit, learners), {}

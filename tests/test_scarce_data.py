@@ -31,6 +31,7 @@ EMPTY_WITHOUT_DATA = [
     "stratified_folds",
     "stream_film_fixes",
 ]
+HIT_JOBS = ["logistic_fit", "recursive_feature_elimination", "hit_feature_count_curve", "select_hit_features_predict"]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def test_without_data(name, result):
     assert all(value in (0, None) for row in rows for value in row if not isinstance(value, str))
 
 
-@pytest.mark.parametrize("name", ["logistic_fit", "recursive_feature_elimination", "compare_label_scales"])
+@pytest.mark.parametrize("name", [*HIT_JOBS, "compare_label_scales"])
 def test_no_answer_from_one_class_or_too_few_films(spark, three_flops, name):
     assert all_jobs()[name](spark, three_flops).isEmpty()
 
