@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.functions.numeric import constant
 from reelcast.jobs import job
 from reelcast.operators.bucketed import BucketedTable
 from reelcast.operators.joins import key_audit
@@ -21,6 +22,7 @@ from reelcast.plans.films import (
 )
 from reelcast.runtime import cached, checkpoint, concurrently
 from reelcast.sources.csv_files import BAD_VALUE, BAD_WIDTH, check_records, file_list, in_blocks
+from reelcast.sources.csv_types import census_fields, column_census
 from reelcast.sources.tables import LABELLED_FILM_FIELDS, files_digest, read_table
 from reelcast.sources.workspace import Workspace
 
@@ -77,6 +79,23 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_list(files).join(counts, "file_id", "left").fillna(0, counts.drop("file_id").columns)
 
 
+@job
+def infer_delivery_types(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, stray_share: float = 0.05
+) -> DataFrame:
+    """Work out the columns and types of the delivered CSV files from all their cells, beside the declared types.
+
+    A column gets the narrowest type that fits all but `stray_share` of its present cells. Where `kind`
+    and `declared_kind` differ, a supplier has changed or added a column, or it is always empty.
+    Stores `census`, and the inferred `fields`, with which `check_records` can load the files.
+    """
+    workspace, declared = Workspace(spark, out), constant(LABELLED_FILM_FIELDS, "map<string,string>")
+    counted = column_census(in_blocks(read_table(spark, data_dir, "film_files")), stray_share)
+    census = workspace.write("census", counted.withColumn("declared_kind", declared[F.col("name")]))
+    workspace.save("fields", census_fields(census))
+    return census
+
+
 @job
 def enrich_with_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Join each split's ratings to its films without losing or multiplying a film.

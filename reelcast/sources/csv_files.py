@@ -107,7 +107,7 @@ def check_records(files: DataFrame, fields: Mapping[str, str], required: Sequenc
     for at, (name, kind) in enumerate(fields.items()):
         value = text = F.get("values", at)
         if kind != "string":
-            value = F.when(text.rlike(_NUMBER_FORMATS[kind]), text.try_cast(kind))
+            value = as_number(text, kind)
             bad_value |= text.isNotNull() & value.isNull()
         if name in required:
             bad_value |= text.isNull()
@@ -116,15 +116,35 @@ def check_records(files: DataFrame, fields: Mapping[str, str], required: Sequenc
     return records.select(*file_list(files).columns, "header", "record_no", "record", *typed, reason.alias("reason"))
 
 
-def _records(files: DataFrame, **per_header: Column) -> DataFrame:
-    """Each `record` with its `record_no`, `cells` and `header`. The `per_header` columns are computed once a block."""
+def named_cells(files: DataFrame) -> DataFrame:
+    """The cells of the records that are as wide as their header: `name`, `position` and `cell`, null if missing.
+
+    Each block's header is there too, with `is_header` and a null `cell`, so that a column without records shows.
+    """
+    lines = _headed(files).select("header", F.posexplode("lines").alias("at", "line"))
+    cut = lines.select("header", (F.col("at") == 0).alias("is_header"), _cells(F.col("line")).alias("cells"))
+    pairs = F.when(F.size("cells") == F.size("header"), F.arrays_zip("header", "cells"))
+    cells = cut.select("is_header", F.posexplode(pairs).alias("position", "pair"))
+    cell = F.when(~F.col("is_header"), _unless_null_token(F.col("pair.cells")))
+    return cells.select(F.col("pair.header").alias("name"), "position", cell.alias("cell"), "is_header")
+
+
+def as_number(text: Column, kind: str) -> Column:
+    """A cell as a 'bigint' or 'double'; null if it isn't written as one."""
+    return F.when(text.rlike(_NUMBER_FORMATS[kind]), text.try_cast(kind))
+
+
+def _headed(files: DataFrame) -> DataFrame:
+    """Each block's `lines`, which begin with its `header`, and the `record_no` of the next one."""
     first = F.col("first_record") if "first_record" in files.columns else F.lit(1).cast("long")
     lines = F.array_remove(F.regexp_extract_all(_decoded(), F.lit(_RECORD), 1), "")
-    headed = (
-        files.select(*file_list(files).columns, first.alias("record_no"), lines.alias("lines"))
-        .withColumn("header", _cells(F.get("lines", 0)))
-        .withColumns(per_header)
-    )
+    blocks = files.select(*file_list(files).columns, first.alias("record_no"), lines.alias("lines"))
+    return blocks.withColumn("header", _cells(F.get("lines", 0)))
+
+
+def _records(files: DataFrame, **per_header: Column) -> DataFrame:
+    """Each `record` with its `record_no`, `cells` and `header`. The `per_header` columns are computed once a block."""
+    headed = _headed(files).withColumns(per_header)
     after_header = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record")
     records = headed.select(*headed.drop("lines").columns, after_header)
     return records.withColumns({"record_no": F.expr("record_no + at"), "cells": _cells(F.col("record"))})
