@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,7 +20,9 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelcast.llm.cluster import Scratch, wave_count
 from reelcast.llm.words import chain, mix, run_starts
 
 PACKED_SCHEMA = "shard long, block binary"
@@ -74,9 +77,14 @@ class ShardedSum:
     key_type: type = np.int64
     fan_out: int = FAN_OUT
 
-    def deal(self, keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """Pre-aggregate records and pack them as rows of `PACKED_SCHEMA`."""
-        return self._packed(sum_by_key(keys, values), self._spans()[0])
+    def deal(
+        self, keys: Sequence[np.ndarray], values: Sequence[np.ndarray], sender: int | None = None
+    ) -> pa.RecordBatch:
+        """Pre-aggregate records and pack them as rows of `PACKED_SCHEMA`.
+
+        The number of the `sender`, by default the task's, spreads the records over the stops of their first hop.
+        """
+        return self._packed(sum_by_key(keys, values), self._spans()[0], sender)
 
     def gather(self, dealt: DataFrame, finish: Callable[[int, Sums], pa.Table], schema: str) -> DataFrame:
         """Call `finish` with the number and the complete sums of each shard that has records."""
@@ -84,20 +92,41 @@ class ShardedSum:
             dealt = self._by_shard(dealt, lambda _, sums, span=span: pa.table(self._packed(sums, span)), PACKED_SCHEMA)
         return self._by_shard(dealt, finish, schema)
 
+    def gather_in_waves(
+        self, dealt: Iterable[DataFrame], finish: Callable[[int, Sums], pa.Table], schema: str
+    ) -> Iterator[DataFrame]:
+        """`gather` for a part of the shards at a time, so that the shuffles of all hops never lie on disk whole.
+
+        Records wait in storage for their wave and are deleted after it: use each result before taking the next.
+        """
+        if (n_waves := wave_count(self.n_shards)) == 1:
+            yield self.gather(reduce(DataFrame.union, dealt), finish, schema)
+            return
+        wave, stored = F.expr(f"shard div {self._spans()[0]} % {n_waves}"), []
+        for records in dealt:
+            scratch = Scratch(records.sparkSession, "waves")
+            stored.append((scratch, scratch.store_apart(records, wave)))
+        for number in range(n_waves):
+            if waiting := [parts[number] for _, parts in stored if number in parts]:
+                yield self.gather(reduce(DataFrame.union, waiting), finish, schema)
+            for scratch, _ in stored:
+                scratch.discard(*waiting)
+
     def _spans(self) -> list[int]:
         """For each hop, how many neighbouring shards it doesn't tell apart yet."""
         n_hops = max(1, math.ceil(math.log(self.n_shards, self.fan_out)))
         return [math.ceil(self.n_shards ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops))]
 
-    def _packed(self, sums: Sums, span: int) -> pa.RecordBatch:
+    def _packed(self, sums: Sums, span: int, sender: int | None = None) -> pa.RecordBatch:
         groups = shard_of(sums.hashes, self.n_shards) // span
         # Each task always takes the same stop within a group, so one that runs again sends the same sums there.
-        stop = TaskContext.get().partitionId() % span if TaskContext.get() else 0
+        if sender is None:
+            sender = TaskContext.get().partitionId() if TaskContext.get() else 0
         compressor = zstandard.ZstdCompressor(level=1)
         shards, blocks = [], []
         for start, end in pairwise([*np.flatnonzero(run_starts(groups)), len(groups)]):
             blocks.append(_pack([column[start:end] for column in (*sums.keys, *sums.values)], compressor))
-            shards.append(groups[start] * span + stop)
+            shards.append(groups[start] * span + sender % span)
         return pa.record_batch({"shard": pa.array(shards, pa.int64()), "block": pa.array(blocks, pa.binary())})
 
     def _by_shard(self, dealt: DataFrame, finish: Callable[[int, Sums], pa.Table], schema: str) -> DataFrame:

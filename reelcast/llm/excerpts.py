@@ -1,12 +1,14 @@
 """Lookups in hash arrays that are too large for one machine.
 
-Texts say which hashes they want. Each distinct hash goes once to the task that holds its shard, so a
-worker opens only its own shards, one at a time. The answers are joined back, with common hashes
-salted, and each text gets its excerpt: the entries that it asked for, at most one per token and table.
+Distinct texts are grouped into bundles of a few megabytes. A bundle sends each shard one row with the
+distinct hashes that it wants there, so a common hash is no hot key, and a worker opens only its own
+shards, one at a time. Just the values come back, in the same order: the bundle's excerpt of the table.
+Bundles go in waves, so that only one wave's lookups lie on disk at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,70 +18,110 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.cluster import Scratch
+from reelcast.llm.cluster import wave_count
+from reelcast.llm.columns import text_key
+from reelcast.llm.counting import shard_of
 from reelcast.llm.hash_arrays import HashArrays
-from reelcast.llm.words import distinct_per_text, text_chunks
-from reelcast.operators.joins import salted_join
+from reelcast.llm.words import run_starts
+from reelcast.runtime import local_table
 
-# Takes some rows and their texts. For each table it gives the wanted hashes, and how many are each text's.
-Wishes = Callable[[pa.RecordBatch, list[bytes]], Iterable[tuple[np.ndarray, np.ndarray]]]
+BUNDLE_BYTES = 3 << 20
 
-_ENTRY = ["table", "hash"]
+# A bundle's hashes for one shard of a table, or their value rows one after the other.
+_LOOKUPS = "bundle long, table long, shard long, numbers array<long>"
 
 
 @dataclass(frozen=True)
 class Excerpt:
-    """Some entries of a table, which stand in for it: ascending `hashes`, and their `rows` after one of zeros."""
+    """The value `rows` of the distinct hashes that a bundle wished for, by ascending hash."""
 
-    hashes: np.ndarray
     rows: np.ndarray
 
-    @classmethod
-    def of(cls, excerpts: pa.Array, tables: Sequence[HashArrays]) -> list[Excerpt]:
-        """Unite cells that `with_excerpts` filled, table by table."""
-        entries, united = excerpts.flatten(), []
-        for number, table in enumerate(tables):
-            own = entries.filter(pc.equal(entries.field("table"), number))
-            hashes, firsts = np.unique(own.field("hash").to_numpy().view(np.uint64), return_index=True)
-            rows = own.field("row").flatten().to_numpy().reshape(-1, table.width)[firsts]
-            united.append(cls(hashes, np.vstack([np.zeros((1, table.width), np.int64), rows])))
-        return united
-
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """As `HashArrays.lookup`."""
-        before, after = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
-        return self.rows, np.where(after > before, after, 0)
-
-
-def with_excerpts(
-    texts: DataFrame, name: str, tables: Sequence[HashArrays], wishes: Wishes, scratch: Scratch
-) -> DataFrame:
-    """Add the column `name` with each text's excerpt of the tables, null if empty. `texts` have a unique `key`."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, chunk in text_chunks(batch["text"]):
-                for number, (hashes, sizes) in enumerate(wishes(batch[rows], chunk)):
-                    distinct, _, offsets = distinct_per_text(hashes.view(np.int64), np.append(0, np.cumsum(sizes)))
-                    keys = batch["key"][rows].take(np.repeat(np.arange(len(chunk)), np.diff(offsets)))
-                    yield pa.record_batch({"key": keys, "table": np.full(len(keys), number), "hash": distinct})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in pc.unique(batch["table"]).to_pylist():
-                own, table = batch.filter(pc.equal(batch["table"], number)).select(_ENTRY), tables[number]
-                rows, row_of = table.lookup(own["hash"].to_numpy().view(np.uint64), distributed=False)
-                found = rows[row_of[row_of > 0]]
-                values = pa.ListArray.from_arrays(np.arange(len(found) + 1) * table.width, found.ravel())
-                yield own.filter(row_of > 0).append_column("row", values)
-
-    wanted = scratch.store(texts.mapInArrow(ask, "key binary, table long, hash long"))
-    demand = scratch.store(wanted.groupBy(_ENTRY).count())
-    n_shards = F.get(F.lit([table.n_shards for table in tables]), F.col("table").cast("int"))
-    routed = demand.select(*_ENTRY, F.shiftright(F.shiftrightunsigned("hash", 32) * n_shards, 32).alias("shard"))
-    in_order = routed.repartition("table", "shard").sortWithinPartitions("table", "shard")
-    answers = in_order.mapInArrow(answer, "table long, hash long, row array<long>")
-    entries = salted_join(wanted, answers, _ENTRY, ["key"], "inner", key_counts=demand)
-    excerpts = scratch.store(entries.groupBy("key").agg(F.collect_list(F.struct(*_ENTRY, "row")).alias(name)))
-    scratch.discard(wanted, demand)
-    return texts.join(excerpts.hint("merge"), "key", "left")
+        """As `HashArrays.lookup`, for just the hashes that were wished for."""
+        distinct, row_of = np.unique(hashes, return_inverse=True)
+        if len(distinct) != len(self.rows):
+            raise ValueError(f"{len(distinct):,} hashes are looked up, but {len(self.rows):,} were fetched")
+        return self.rows, row_of
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """Some `rows` with a distinct `text`, its `key` and its number of `copies`, and their `excerpts` of some tables."""
+
+    rows: pa.Table
+    excerpts: dict[HashArrays, Excerpt]
+
+    @property
+    def texts(self) -> list[bytes]:
+        """The texts in UTF-8."""
+        return self.rows["text"].cast(pa.large_binary()).to_pylist()
+
+    def view_of(self, table: HashArrays) -> HashArrays | Excerpt:
+        """The bundle's excerpt of a table if it has one, and otherwise the table."""
+        return self.excerpts.get(table, table)
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Bundles of `texts`, and the `answers` to their lookups in some `tables`."""
+
+    texts: DataFrame
+    answers: DataFrame
+    tables: tuple[HashArrays, ...] = ()
+
+    def apply(self, function: Callable[[Bundle], pa.Table], schema: str) -> DataFrame:
+        """Call `function` with each bundle, whose texts always come in the same order."""
+        tables = self.tables
+
+        def on_bundle(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            excerpts = {}
+            for number, table in enumerate(tables):
+                own = answers.filter(pc.equal(answers["table"], number)).sort_by("shard")
+                excerpts[table] = Excerpt(pc.list_flatten(own["numbers"]).to_numpy().reshape(-1, table.width))
+            return function(Bundle(rows.sort_by("key"), excerpts))
+
+        return self.texts.groupBy("bundle").cogroup(self.answers.groupBy("bundle")).applyInArrow(on_bundle, schema)
+
+    def fetching(self, tables: Sequence[HashArrays], wishes: Callable[[Bundle], Iterable[np.ndarray]]) -> Wave:
+        """Add excerpts of more tables. For each of them, `wishes` gives the hashes that a bundle will look up."""
+        first, all_tables = len(self.tables), (*self.tables, *tables)
+
+        def ask(bundle: Bundle) -> pa.Table:
+            requests = []
+            for number, hashes in enumerate(map(np.sort, wishes(bundle)), first):
+                distinct = hashes[run_starts(hashes)]
+                shards = shard_of(distinct, all_tables[number].n_shards)
+                starts = np.flatnonzero(run_starts(shards))
+                sender = {"bundle": bundle.rows["bundle"][0].as_py(), "table": number}
+                wanted = pa.ListArray.from_arrays(np.append(starts, len(distinct)), distinct.view(np.int64))
+                columns = {name: np.full(len(starts), value) for name, value in sender.items()}
+                requests.append(pa.table(columns | {"shard": shards[starts], "numbers": wanted}))
+            return pa.concat_tables(requests)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in pc.unique(batch["table"]).to_pylist():
+                    own, table = batch.filter(pc.equal(batch["table"], number)), all_tables[number]
+                    rows, row_of = table.lookup(own["numbers"].flatten().to_numpy().view(np.uint64), distributed=False)
+                    offsets = own["numbers"].offsets.to_numpy() * table.width
+                    values = pa.ListArray.from_arrays(offsets, rows[row_of].ravel())
+                    yield own.drop_columns("numbers").append_column("numbers", values)
+
+        in_order = self.apply(ask, _LOOKUPS).repartition("table", "shard").sortWithinPartitions("table", "shard")
+        return Wave(self.texts, self.answers.union(in_order.mapInArrow(answer, _LOOKUPS)), all_tables)
+
+
+def waves_of(texts: DataFrame) -> list[Wave]:
+    """Deal the distinct values of `text`, which is never null, into bundles. Every wave reads `texts` anew."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    n_bundles = math.ceil(n_bytes / BUNDLE_BYTES)
+    n_waves = wave_count(n_bundles)
+    bundled = texts.select(F.pmod(F.xxhash64("text"), F.lit(n_bundles)).alias("bundle"), "text")
+
+    def wave(number: int) -> Wave:
+        own = bundled.where(F.col("bundle") % n_waves == number)
+        distinct = own.groupBy("bundle", "text").agg(F.count("*").alias("copies")).withColumn("key", text_key())
+        return Wave(distinct, local_table(texts.sparkSession, [], _LOOKUPS))
+
+    return [wave(number) for number in range(n_waves)]

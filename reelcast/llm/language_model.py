@@ -3,8 +3,9 @@
 Spark counts every n-gram of the corpus; none is pruned. The longest n-grams are counted from the
 text, and each shorter order from the one above it. All are plain sums by n-gram, so a frequent word
 or context is no hot key. Each order is stored as sorted hash arrays, which the scoring tasks
-memory-map, so scoring shuffles nothing. A model too large for every executor to read stays sharded
-instead, and lookups travel to their shards; the scores are the same.
+memory-map, so scoring shuffles nothing. Orders too large for every executor to read stay sharded
+instead, and lookups travel to their shards; the scores are the same. A large corpus is summed and
+scored in waves, each of which frees its disk space for the next.
 
 Tokens are the words with A to Z in lower case, then one end token.
 """
@@ -14,7 +15,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql.types import StructType
 from reelcast.llm.cluster import Scratch, lean_actions, shard_count
 from reelcast.llm.columns import text_key, unpacked, whole_text, with_text_measures
 from reelcast.llm.counting import PACKED_SCHEMA, ShardedSum, Sums, key_hashes
-from reelcast.llm.excerpts import Excerpt, with_excerpts
+from reelcast.llm.excerpts import Bundle, Excerpt, Wave, waves_of
 from reelcast.llm.hash_arrays import HashArrays, open_folder
 from reelcast.llm.words import Words, offsets_of, spans, text_chunks
 from reelcast.operators.joins import salted_join
@@ -34,7 +36,7 @@ from reelcast.runtime import equip_workers
 TOKENS_PER_SHARD = 1_000_000
 COUNTING_BYTES = 6 << 20
 SCORING_BYTES = 2 << 20
-# Every executor reads whole tables only if they can't have more entries than this, which take about 5 GB.
+# Every executor reads whole tables only up to this many entries in all, which take about 5 GB.
 MAX_MAPPED_ENTRIES = 1_000_000_000
 # For n-grams seen once, twice and more often, where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -58,6 +60,7 @@ class LanguageModel:
     empty_context: list[int]
     n_tokens: int
     n_types: int
+    n_ngrams: list[int] | None = None
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Add `score`, the log10 probability of the whole text, and its `perplexity` per token.
@@ -67,13 +70,16 @@ class LanguageModel:
         and all unknown words share one vocabulary entry. Texts of any length are scored whole, repeated
         rows alike, an empty table gives no rows, and the new columns replace those of their names.
 
-        Within `MAX_MAPPED_ENTRIES`, every task reads all over the model, and off a mounted file system each
-        executor keeps a copy. Beyond it no machine holds the model, at the price of shuffling the lookups.
+        Every task reads all over the vocabulary and the lowest orders, as far as they fit `MAX_MAPPED_ENTRIES`,
+        and off a mounted file system each executor keeps a copy. No machine holds the other tables, at the
+        price of shuffling the lookups.
         """
-        if (len(self.ngrams) + 1) * self.n_tokens > MAX_MAPPED_ENTRIES:
-            return self._score_by_excerpts(docs, smoothing)
-        for table in (self.vocabulary, *self.ngrams):
+        tables, sizes = [self.vocabulary, *self.ngrams], self.n_ngrams or [self.n_tokens] * len(self.ngrams)
+        n_mapped = sum(total <= MAX_MAPPED_ENTRIES for total in accumulate([self.n_types, *sizes]))
+        for table in tables[:n_mapped]:
             table.distribute(docs.sparkSession)
+        if n_mapped < len(tables):
+            return self._score_by_excerpts(docs, smoothing, tables[n_mapped:])
         return with_text_measures(docs, partial(self._scores, smoothing), _SCORES, chunk_bytes=SCORING_BYTES)
 
     @staticmethod
@@ -85,29 +91,26 @@ class LanguageModel:
         ngrams = [HashArrays(**table) for table in saved.pop("ngrams")]
         return LanguageModel(HashArrays(**saved.pop("vocabulary")), ngrams, **saved)
 
-    def _score_by_excerpts(self, docs: DataFrame, smoothing: float) -> DataFrame:
-        """Score each distinct text on its own excerpt of the model."""
+    def _score_by_excerpts(self, docs: DataFrame, smoothing: float, sharded: list[HashArrays]) -> DataFrame:
+        """Score each bundle of distinct texts on its own excerpts of the `sharded` tables."""
         equip_workers(docs.sparkSession)
-        scratch, order = Scratch(docs.sparkSession, "excerpts"), len(self.ngrams)
-        schema = StructType.fromDDL(f"key binary, {_SCORES}")
-
-        def ngram_wishes(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            tokens = _Tokens(texts, _vocabulary_for(rows, self.vocabulary), order)
-            starts = offsets_of(tokens.sizes + order - 1)[:-1]
-            for length in range(1, order + 1):
-                sizes = tokens.sizes + order - length
-                yield tokens.ngram_hashes(length)[spans(starts + length - 1, sizes)], sizes
-
-        def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows, chunk in text_chunks(batch["text"], SCORING_BYTES):
-                    ngrams = Excerpt.of(batch["ngrams"][rows], self.ngrams)
-                    model = replace(self, vocabulary=_vocabulary_for(batch[rows], self.vocabulary), ngrams=ngrams)
-                    yield pa.record_batch([batch["key"][rows], *model._scores(smoothing, chunk)], names=schema.names)
-
-        texts = _with_words(docs.select(whole_text().alias("text")), self.vocabulary, scratch)
-        texts = with_excerpts(texts, "ngrams", self.ngrams, ngram_wishes, scratch)
-        scores = scratch.store(texts.mapInArrow(score_texts, schema))
+        scratch, schema = Scratch(docs.sparkSession, "excerpts"), f"key binary, {_SCORES}"
+        names = StructType.fromDDL(schema).names
+        orders = {length: table for length, table in enumerate(self.ngrams, 1) if table in sharded}
+
+        def ngram_wishes(bundle: Bundle) -> Iterator[np.ndarray]:
+            return map(_Tokens(bundle.texts, bundle.view_of(self.vocabulary), len(self.ngrams)).ngram_hashes, orders)
+
+        def score_bundle(bundle: Bundle) -> pa.Table:
+            vocabulary, *ngrams = map(bundle.view_of, [self.vocabulary, *self.ngrams])
+            scores = replace(self, vocabulary=vocabulary, ngrams=ngrams)._scores(smoothing, bundle.texts)
+            return pa.table([bundle.rows["key"], *scores], names=names)
+
+        def score_wave(wave: Wave) -> DataFrame:
+            wave = _with_words(wave, self.vocabulary) if self.vocabulary in sharded else wave
+            return scratch.store(wave.fetching(list(orders.values()), ngram_wishes).apply(score_bundle, schema))
+
+        scores = reduce(DataFrame.union, map(score_wave, waves_of(docs.select(whole_text().alias("text")))))
         rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
         hashable = [F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind]
         return unpacked(salted_join(rows, scores, ["key"], hashable, "left").drop("key"))
@@ -147,15 +150,12 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
         HashArrays.create(folder, f"{length}-grams", n_shards, _ROW_WIDTH if length < order else 1, compact=length > 1)
         for length in range(1, order + 1)
     ]
-    if n_types > MAX_MAPPED_ENTRIES:
-        texts = _with_words(texts, vocabulary, Scratch(spark, "excerpts"))
-    else:
-        vocabulary.distribute(spark)
-    _count_ngrams(texts, vocabulary, ngrams)
+    _count_ngrams(texts, vocabulary, ngrams, mapped=n_types <= MAX_MAPPED_ENTRIES)
     seen = _counts_of_counts(spark, ngrams)
     once, twice, _, _, unigrams, total = seen[0]
     empty_context = [0, once, twice, unigrams - once - twice, total - once - 2 * twice]
-    model = LanguageModel(vocabulary, ngrams, [_discounts(row[:4]) for row in seen], empty_context, n_tokens, n_types)
+    discounts, n_ngrams = [_discounts(row[:4]) for row in seen], [row[4] for row in seen]
+    model = LanguageModel(vocabulary, ngrams, discounts, empty_context, n_tokens, n_types, n_ngrams)
     files, path = open_folder(folder)
     with files.open_output_stream(f"{path}/model.json") as stream:
         stream.write(json.dumps(asdict(model), indent=1).encode())
@@ -184,14 +184,9 @@ class _Tokens:
         return key_hashes([np.roll(self.ids, back) for back in reversed(range(length))])
 
 
-def _with_words(texts: DataFrame, vocabulary: HashArrays, scratch: Scratch) -> DataFrame:
-    """Each distinct text with its `key`, its number of `copies`, and its excerpt of the vocabulary as `words`."""
-    distinct = scratch.store(texts.groupBy("text").agg(F.count("*").alias("copies")).withColumn("key", text_key()))
-    return with_excerpts(distinct, "words", [vocabulary], lambda _, chunk: [_token_hashes(chunk)], scratch)
-
-
-def _vocabulary_for(rows: pa.RecordBatch, vocabulary: HashArrays) -> HashArrays | Excerpt:
-    return Excerpt.of(rows["words"], [vocabulary])[0] if "words" in rows.schema.names else vocabulary
+def _with_words(wave: Wave, vocabulary: HashArrays) -> Wave:
+    """Give each bundle its excerpt of the vocabulary."""
+    return wave.fetching([vocabulary], lambda bundle: [_token_hashes(bundle.texts)[0]])
 
 
 def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
@@ -219,25 +214,34 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
     return vocabulary, n_tokens, n_types
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, ngrams: list[HashArrays]) -> None:
-    """Fill the tables of all orders, with one shuffle for each."""
+def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, ngrams: list[HashArrays], mapped: bool) -> None:
+    """Fill the tables of all orders, from the longest down. Executors read the vocabulary whole if it is `mapped`."""
     order, n_shards = len(ngrams), ngrams[0].n_shards
 
-    def longest_ngrams(rows: pa.RecordBatch, chunk: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        tokens = _Tokens(chunk, _vocabulary_for(rows, vocabulary), order)
-        copies = rows["copies"].to_numpy() if "copies" in rows.schema.names else np.ones(len(chunk), np.uint8)
-        return [tokens.ids[tokens.places - back] for back in reversed(range(order))], [np.repeat(copies, tokens.sizes)]
+    def longest_ngrams(chunk: list[bytes], words: HashArrays | Excerpt, copies: np.ndarray) -> pa.RecordBatch:
+        tokens = _Tokens(chunk, words, order)
+        keys = [tokens.ids[tokens.places - back] for back in reversed(range(order))]
+        return ShardedSum(n_shards, order).deal(keys, [np.repeat(copies, tokens.sizes)])
 
-    def deal_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, chunk in text_chunks(batch["text"], COUNTING_BYTES):
-                yield ShardedSum(n_shards, order).deal(*longest_ngrams(batch[rows], chunk))
+            for _, chunk in text_chunks(batch["text"], COUNTING_BYTES):
+                yield longest_ngrams(chunk, vocabulary, np.ones(len(chunk), np.uint8))
 
-    dealt = texts.mapInArrow(deal_ngrams, PACKED_SCHEMA)
+    def deal_bundle(bundle: Bundle) -> pa.Table:
+        return pa.table(longest_ngrams(bundle.texts, bundle.view_of(vocabulary), bundle.rows["copies"].to_numpy()))
+
+    if mapped:
+        vocabulary.distribute(texts.sparkSession)
+        dealt = [texts.mapInArrow(deal_batches, PACKED_SCHEMA)]
+    else:
+        dealt = [_with_words(wave, vocabulary).apply(deal_bundle, PACKED_SCHEMA) for wave in waves_of(texts)]
     for length in range(order, 0, -1):
-        dealt = ShardedSum(n_shards, length).gather(dealt, partial(_store_order, ngrams[length - 1]), PACKED_SCHEMA)
-    with lean_actions(texts.sparkSession):
-        dealt.count()
+        store = partial(_store_order, ngrams[length - 1])
+        dealt = ShardedSum(n_shards, length).gather_in_waves(dealt, store, PACKED_SCHEMA)
+    for wave in dealt:
+        with lean_actions(texts.sparkSession):
+            wave.count()
 
 
 def _store_order(table: HashArrays, shard: int, sums: Sums) -> pa.Table:
@@ -248,8 +252,8 @@ def _store_order(table: HashArrays, shard: int, sums: Sums) -> pa.Table:
     seen = sums.values[0] > 0
     keys, counts = [column[seen] for column in sums.keys], sums.values[0][seen]
     zeros, below = np.zeros(len(counts), np.uint8), ShardedSum(table.n_shards, len(keys) - 1)
-    continuations = below.deal(keys[1:], [zeros + 1, zeros, zeros, zeros, zeros])
-    contexts = below.deal(keys[:-1], [zeros, counts == 1, counts == 2, counts > 2, counts * (counts > 2)])
+    continuations = below.deal(keys[1:], [zeros + 1, zeros, zeros, zeros, zeros], shard)
+    contexts = below.deal(keys[:-1], [zeros, counts == 1, counts == 2, counts > 2, counts * (counts > 2)], shard)
     return pa.Table.from_batches([continuations, contexts])
 
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyarrow import fs
 
-from reelcast.llm import hash_arrays, language_model
+from reelcast.llm import cluster, excerpts, hash_arrays, language_model
+from reelcast.llm.counting import ShardedSum
 from reelcast.llm.hash_arrays import HashArrays
 from reelcast.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, fit_language_model
+from reelcast.runtime import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import assert_extras_survive, documents, prose, with_clashes, with_odd_rows
@@ -49,6 +54,33 @@ def test_scores_match_the_formulas(spark, tmp_path, monkeypatch, order, sharded)
     assert_extras_survive(scored, "score")
 
 
+@pytest.mark.parametrize("sharded", [False, True])
+def test_waves_give_the_same_scores_and_leave_no_counts_behind(spark, monkeypatch, sharded):
+    training, docs = documents(spark, TRAINING), documents(spark, TRAINING + UNSEEN)
+    expected = fit_language_model(training).score(docs).drop("text").collect()
+    monkeypatch.setattr(cluster, "PIECES_PER_WAVE", 1)
+    monkeypatch.setattr(cluster, "MAX_WAVES", 2)
+    monkeypatch.setattr(excerpts, "BUNDLE_BYTES", 50_000)
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 5000)
+    monkeypatch.setattr(language_model, "ShardedSum", partial(ShardedSum, fan_out=3))
+    if sharded:
+        keep_sharded(monkeypatch)
+    assert_same_rows(fit_language_model(training).score(docs).drop("text"), list(map(tuple, expected)), tolerance=0)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    assert list(shared.glob("waves-*"))
+    assert not list(shared.glob("waves-*/**/*.parquet"))
+
+
+def test_only_the_orders_that_do_not_fit_stay_sharded(spark, monkeypatch):
+    model, docs = fit_language_model(documents(spark, TRAINING)), documents(spark, TRAINING + UNSEEN)
+    expected, mapped = list(map(tuple, model.score(docs).drop("text").collect())), []
+    monkeypatch.setattr(language_model, "MAX_MAPPED_ENTRIES", model.n_types + sum(model.n_ngrams[:2]))
+    monkeypatch.setattr(HashArrays, "distribute", lambda table, _: mapped.append(table))
+    assert_same_rows(model.score(docs).drop("text"), expected, tolerance=0)
+    assert mapped == [model.vocabulary, *model.ngrams[:2]]
+    assert_same_rows(replace(model, n_ngrams=None).score(docs).drop("text"), expected, tolerance=0)
+
+
 @pytest.mark.parametrize("context", [("start", "start"), (b"kaka", b"kaka"), (b"the", b"the"), (b"new", b"kalo")])
 def test_the_formulas_give_a_distribution(context):
     plain = KneserNey([text for _, text in TRAINING], 3)
