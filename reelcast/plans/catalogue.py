@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.jobs import job
+from reelcast.operators.bucketed import StoredRecords
 from reelcast.operators.joins import row_versions
 from reelcast.operators.table import combine
 from reelcast.plans.films import RATING_KEY, RATING_MEASURES, SPLITS, Ratings
@@ -45,7 +48,10 @@ def export_catalogue(workspace: Workspace, data_dir: str) -> str:
 
 
 def load_catalogue(workspace: Workspace, csv_dir: str) -> DataFrame:
-    """Check the four files of a folder, join ratings to films, and store the result."""
+    """Check the four files of a folder, join ratings to films, and store the result.
+
+    Only the films' keys travel to the ratings; their text is parsed and stored once, and never shuffled.
+    """
     spark = workspace.spark
 
     def checked(name: str) -> DataFrame:
@@ -54,20 +60,33 @@ def load_catalogue(workspace: Workspace, csv_dir: str) -> DataFrame:
         rejected_text = F.when(F.isnotnull("reason"), F.col("record")).alias("record")
         return records.select("file_name", F.expr("record_no - 1 as record_no"), *fields, "reason", rejected_text)
 
-    def both_splits(kind: str) -> DataFrame:
-        tables = map_concurrently(spark, checked, [f"{kind}_{split}" for split in SPLITS])
-        return checkpoint(combine(**dict(zip(SPLITS, tables, strict=True))))
+    def stored(split: str) -> StoredRecords:
+        n_bytes = spark.read.load(f"{csv_dir}/films_{split}.csv", "binaryFile").agg(F.sum("length")).first()[0]
+        return StoredRecords.write(checked(f"films_{split}"), n_bytes or 0, f"{parsed.root}/{split}")
+
+    def both_splits(tables: Iterable[DataFrame]) -> DataFrame:
+        return combine(**dict(zip(SPLITS, tables, strict=True)))
+
+    def rated(split: str, records: StoredRecords) -> DataFrame:
+        accepted = records.rows.where("reason is null").withColumn("split", F.lit(split))
+        return records.extended(ratings.join_to(accepted), ["matched", *RATING_MEASURES])
 
     def store_films() -> DataFrame:
-        rated = ratings.join_to(films.where("reason is null"))
         columns = ["split", "record_no", *LABELLED_FILM_FIELDS, "matched", *RATING_MEASURES]
-        return workspace.write("films", rated.select(columns), "split")
+        table = both_splits(map(rated, SPLITS, films)).select(columns)
+        return workspace.write_by("films", table, "split", SPLITS, compression="zstd")
 
     def set_aside() -> None:
         kept = ["file_name", "record_no", "reason", "record"]
-        workspace.write("quarantine", films.select(kept).union(measures.select(kept)).where("reason is not null"))
+        records = both_splits(one.rows for one in films).select(kept).union(measures.select(kept))
+        workspace.write("quarantine", records.where("reason is not null"))
         ratings.quarantine(workspace)
 
-    films, measures = map_concurrently(spark, both_splits, ["films", "ratings"])
-    ratings = Ratings(row_versions(measures.where("reason is null"), RATING_KEY, RATING_MEASURES))
-    return concurrently(spark, store_films, set_aside)[0]
+    with Workspace.temporary(spark) as parsed:
+        films, measures = concurrently(
+            spark,
+            lambda: map_concurrently(spark, stored, SPLITS),
+            lambda: checkpoint(both_splits(map_concurrently(spark, checked, [f"ratings_{split}" for split in SPLITS]))),
+        )
+        ratings = Ratings(row_versions(measures.where("reason is null"), RATING_KEY, RATING_MEASURES))
+        return concurrently(spark, store_films, set_aside)[0]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from reelcast.operators import bucketed, joins
 from reelcast.plans.catalogue import CATALOGUE, load_catalogue_csv
 from reelcast.sources import csv_files
 from reelcast.sources.workspace import Workspace
@@ -26,6 +29,24 @@ def test_text_comes_back_unchanged_unless_it_reads_as_missing(spark, tmp_path):
     assert_same_rows(found, expected, tolerance=0)
 
 
+def test_many_ratings_are_joined_without_shuffling_the_films_text(spark, tmp_path, monkeypatch):
+    def shuffled_bytes() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(bucketed, "RECORDS_PER_RUN", 16)
+    rng = random.Random(0)
+    films = "id,imdb_id,overview\n" + "".join(f"{key},k{key % 3},{rng.randbytes(5000).hex()}\n" for key in range(200))
+    for name, text in zip(CATALOGUE, [films, "id\n7\n", "imdb_id,rating\nk0,0\nk1,1\n", ""], strict=True):
+        (tmp_path / f"{name}.csv").write_text(text)
+    before = shuffled_bytes()
+    found = load_catalogue_csv(spark, str(tmp_path), tmp_path / "out", export=False)
+    assert shuffled_bytes() - before < len(films) / 4
+    expected = [("train", key, key, [0.0, 1.0, None][key % 3]) for key in range(200)] + [("test", 0, 7, None)]
+    assert_same_rows(found.select("split", "record_no", "id", "rating"), expected)
+
+
 def test_given_files_keep_their_own_order_and_bad_records_are_set_aside(spark, tmp_path):
     files = {
         "films_train": "imdb_id,id,revenue\nb,9,1\n\na,2,2\na,x,3\nc,5,4\n",
