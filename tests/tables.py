@@ -12,7 +12,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelcast.operators.vectors import assemble
+from reelcast.runtime import checkpoint
 from reelcast.sources.tables import BOOSTER_SETTINGS, FILM_FIELDS, LABELLED_FILM_FIELDS, TABLES
 
 ARROW_TYPES = {
@@ -167,3 +171,21 @@ AWKWARD_ROWS = {
         {"id": -4, "split": "test", "revenue": 5, "pred_a": 1.0, "pred_b": 1.0, "pred_c": -inf},
     ],
 }
+
+
+def random_training_rows(spark: SparkSession, n_rows: int) -> DataFrame:
+    """A training table in three partitions and four folds: five numbers of several kinds, and twelve indicators."""
+    numbers = {
+        "even": F.rand(1),
+        "signed": F.randn(2),
+        "steps": F.floor(F.rand(3) * 5).cast("double"),
+        "mostly_zero": F.greatest(F.rand(4) - 0.7, F.lit(0.0)),
+        "fixed": F.lit(1.0),
+    }
+    names = [f"item_{at}" for at in range(12)]
+    drawn = [F.when(F.rand(10 + at) < 0.5 / (at + 1), name) for at, name in enumerate(names)]
+    present = F.array_compact(F.array(*drawn))
+    rows = spark.range(0, n_rows, 1, 3).withColumns(numbers | {"indicators": present, "fold": F.col("id") % 4})
+    label = F.expr("3 * even + sin(signed) * steps + 4 * mostly_zero + size(indicators) + randn(5) / 3")
+    rows = assemble(rows.withColumn("label", label), list(numbers), names)
+    return checkpoint(rows.select("id", "fold", "label", "features"))
